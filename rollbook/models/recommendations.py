@@ -38,7 +38,7 @@ def learner_baskets(enrolments: DataFrame) -> DataFrame:
 def fit_tastes(pairs: DataFrame, groups: list[str], passes: int) -> tuple[DataFrame, DataFrame]:
     """Fit the mixture to distinct pairs of ``userid`` and ``courseid``.
 
-    Returns, with one column per group, each course's chance of being picked and each learner's membership.
+    Returns, with one column per group, each course's chance of being picked and each learner's log-likelihood.
     """
     # Courses are dealt out to the groups first, so that learners who share a course begin close to each other.
     dealt = F.pmod(F.xxhash64("courseid"), F.lit(len(groups)))
@@ -48,9 +48,10 @@ def fit_tastes(pairs: DataFrame, groups: list[str], passes: int) -> tuple[DataFr
         sizes = totals(counts, **{name: F.zeroifnull(F.sum(name)) for name in ["picks", *groups]})
         prior = SMOOTHING * F.col("picks") / max(sizes["picks"], 1)
         chances = counts.withColumns({group: (F.col(group) + prior) / (sizes[group] + SMOOTHING) for group in groups})
-        memberships = _memberships(pairs, chances, {group: sizes[group] + SMOOTHING for group in groups})
-        shares = memberships.withColumn("courseid", F.explode("courses"))
-    return chances, memberships
+        evidence = {group: F.sum(F.log(group)) + math.log(sizes[group] + SMOOTHING) for group in groups}
+        learners = aggregate(pairs.join(chances, "courseid"), ["userid"], courses=F.collect_list("courseid"), **evidence)
+        shares = _softmax(learners, groups).withColumn("courseid", F.explode("courses"))
+    return chances, learners
 
 
 def course_recommendations(
@@ -69,14 +70,14 @@ def course_recommendations(
     enrolments = active(Workspace(spark, data_dir, output).read("user_enrolments"))
     baskets = materialize(learner_baskets(enrolments))
     groups = [f"group_{number}" for number in range(taste_groups)]
-    chances, memberships = fit_tastes(baskets.select("userid", F.explode("courses").alias("courseid")), groups, passes)
+    chances, likelihoods = fit_tastes(baskets.select("userid", F.explode("courses").alias("courseid")), groups, passes)
 
     scores = chances.select("courseid", F.posexplode(F.array(*groups)).alias("taste", "score"))
     rank = F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "courseid"))
     favourites = materialize(scores.withColumn("rank", rank))
 
     strongest = F.array_position(F.array(*groups), F.array_max(F.array(*groups))) - 1
-    learners = baskets.join(memberships.select("userid", strongest.cast("int").alias("taste")), "userid")
+    learners = baskets.join(likelihoods.select("userid", strongest.cast("int").alias("taste")), "userid")
     # However many of the favourites a learner has taken, the best others are among this many.
     wanted = learners.withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("courses") + places)))
     candidates = wanted.join(favourites, ["taste", "rank"]).where(~F.array_contains("courses", F.col("courseid")))
@@ -84,12 +85,9 @@ def course_recommendations(
     return top_per_group(marked, ["userid"], ["rank"], places).select("userid", "place", "courseid", "score", "hit")
 
 
-def _memberships(pairs: DataFrame, chances: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Per learner: their ``courses``, and the chance of belonging to each group given those courses."""
-    evidence = {group: F.sum(F.log(group)) + math.log(weight) for group, weight in weights.items()}
-    learners = aggregate(pairs.join(chances, "courseid"), ["userid"], courses=F.collect_list("courseid"), **evidence)
-    odds = learners.withColumn("peak", F.array_max(F.array(*weights))).withColumns(
-        {group: F.exp(F.col(group) - F.col("peak")) for group in weights}
-    )
-    summed = odds.withColumn("total", reduce(add, map(F.col, weights)))
-    return summed.withColumns({group: F.col(group) / F.col("total") for group in weights}).drop("peak", "total")
+def _softmax(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Turn columns of log-likelihoods into shares that add up to 1."""
+    peaked = rows.withColumn("peak", F.array_max(F.array(*names)))
+    odds = peaked.withColumns({name: F.exp(F.col(name) - F.col("peak")) for name in names})
+    summed = odds.withColumn("total", reduce(add, map(F.col, names)))
+    return summed.withColumns({name: F.col(name) / F.col("total") for name in names}).drop("peak", "total")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.keyed import aggregate, totals
@@ -46,12 +46,14 @@ def learner_segments(spark: SparkSession, data_dir: str, *, output: str | None =
     workspace = Workspace(spark, data_dir, output)
     enrolments = active(workspace.read("user_enrolments"))
     learners = materialize(learner_counts(enrolments, workspace.read("assessment_aggregator")))
-    if learners.isEmpty():
-        return learners.withColumn("segment", F.lit(0))
+    assigned = materialize(_cluster(materialize(weighted_points(learners)), segments).select(*COUNTS, "segment"))
+    return learners.join(assigned, COUNTS).select("userid", *COUNTS, "segment")
+
 
-    points = materialize(weighted_points(learners))
+def _cluster(points: DataFrame, segments: int) -> DataFrame:
+    """Add each point's ``segment``. With no more points than segments, each is a segment of its own."""
+    if points.count() <= segments:
+        return points.withColumn("segment", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*COUNTS)) - 1)
     k_means = KMeans(k=segments, weightCol="users", predictionCol="segment", maxIter=50, tol=0.01)
     fits = [k_means.setSeed(seed).fit(points) for seed in range(STARTS)]
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    assigned = materialize(best.transform(points).select(*COUNTS, "segment"))
-    return learners.join(assigned, COUNTS).select("userid", *COUNTS, "segment")
+    return min(fits, key=lambda model: model.summary.trainingCost).transform(points)

@@ -6,10 +6,10 @@ import re
 from importlib.resources import files
 
 
-def load_sql(name: str) -> str:
-    """The statement in ``<name>.sql``, like ``reports/progress_report``.
+def load_sql(name: str, package: str = "rollbook") -> str:
+    """The statement in the package's ``<name>.sql``, like ``reports/progress_report``.
 
-    ``${plans/user_places}`` inside a statement stands for the text of that file.
+    ``${plans/user_places}`` inside a statement stands for the text of that file of this library.
     """
-    text = files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{([\w/]+)\}", lambda reference: load_sql(reference[1]), text)
