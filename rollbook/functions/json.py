@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from rollbook.functions.text import as_column
+from rollbook.functions.nested import once
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNestingDepth": "1000000"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -13,17 +14,17 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 
 def is_object(text: Column | str) -> Column:
     """Whether the text is exactly one JSON object; never null."""
-    return _is_single_value(text, "{")
+    return _parse(text, StructType()).isNotNull()
 
 
 def parse_object(text: Column | str, fields: str) -> Column:
     """A struct of ``fields``; one that is absent or of another type is null."""
-    return F.from_json(F.when(is_object(text), as_column(text)), fields, STRICT)
+    return _parse(text, StructType.fromDDL(fields))
 
 
 def parse_list(text: Column | str, element: str) -> Column:
     """An array of the type ``element``."""
-    return F.from_json(F.when(_is_single_value(text, "["), as_column(text)), f"array<{element}>", STRICT)
+    return _parse(text, DataType.fromDDL(f"array<{element}>"))
 
 
 def record(**fields: Column | str | int | bool) -> Column:
@@ -34,12 +35,22 @@ def record(**fields: Column | str | int | bool) -> Column:
 def display_json(values: Column | str) -> Column:
     """A list as JSON for a spreadsheet cell: without escaped line breaks or backslashes, in single quotes."""
     compact = F.coalesce(F.to_json(values), F.lit("[]"))
-    return F.translate(F.replace(compact, F.lit("\\n")), '"\\', "'")
+    unescaped = F.replace(F.replace(compact, F.lit("\\n")), F.lit("\\"))
+    return F.replace(unescaped, F.lit('"'), F.lit("'"))
 
 
-def _is_single_value(text: Column | str, opener: str) -> Column:
-    # from_json keeps the fields that it read before text broke off, and ignores what follows a value. It only
-    # reaches a field placed after the text if the text is one complete value.
+def _parse(text: Column | str, value_type: DataType) -> Column:
+    """Parse text that is one complete JSON value.
+
+    On its own, ``from_json`` keeps the fields that it read before text broke off, and ignores what follows a
+    value. Enclosed with a marker behind it, text is complete exactly if the marker is reached. Only after an
+    error is it read again, to tell broken text from a field of another type.
+    """
     enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))
-    complete = F.from_json(enclosed, "reached_end boolean", STRICT)["reached_end"].isNotNull()
-    return F.rlike(text, F.lit(rf"^\s*\{opener}")) & complete
+    schema = StructType().add("value", value_type).add("reached_end", "boolean").add("error", "string")
+    complete = F.from_json(enclosed, "reached_end boolean", STRICT)["reached_end"]
+
+    def accepted(parsed: Column) -> Column:
+        return F.when((parsed["reached_end"] & parsed["error"].isNull()) | complete, parsed["value"])
+
+    return once(F.from_json(enclosed, schema, STRICT | {"columnNameOfCorruptRecord": "error"}), accepted)

@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` a single time however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def entry_count(collection: Column | str) -> Column:
     return F.greatest(F.size(collection), F.lit(0))
 

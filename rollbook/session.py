@@ -7,25 +7,44 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# What the jobs' plans count on. A session that sets one of these itself keeps its own value.
+PLAN_SETTINGS = {
     # Split a hot join key even where that costs the next step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Judge whether a table can be broadcast by its likely size in memory, not by its compressed files.
+    "spark.sql.sources.fileCompressionFactor": "4",
+}
+
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
+# On a local disk the default manager starts a process for every rename of a streaming checkpoint file.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``cores`` local threads, or on the master that spark-submit names."""
-    builder = SparkSession.builder.appName("rollbook").config(map=SESSION_SETTINGS)
+    builder = SparkSession.builder.appName("rollbook").config(map=STARTUP_SETTINGS)
     if cores is not None:
-        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.master(f"local[{cores}]").config(map=LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": cores})
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` that the session has not set."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

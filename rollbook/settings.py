@@ -23,12 +23,14 @@ class Settings:
     template_base_url: str
     certificate_base_url: str
     local_zone: str
+    profile_source: str
     max_failures: int
     batches_per_request: int
     batches_per_channel: int
     bytes_per_channel: int
     message_bytes: int
     rows_per_file: int
+    files_per_portion: int
 
     @classmethod
     def load(cls, spark: SparkSession, **overrides: object) -> Settings:

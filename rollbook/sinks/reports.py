@@ -72,7 +72,7 @@ class Reports:
         return Reports(self.headers.unionByName(other.headers), self.lines.unionByName(other.lines))
 
     def only(self, paths: DataFrame) -> Reports:
-        return Reports(self.headers.join(paths, "path", "left_semi"), self.lines)
+        return Reports(self.headers.join(paths, "path", "left_semi"), self.lines.join(paths, "path", "left_semi"))
 
     def sizes(self) -> DataFrame:
         """Each report's ``path`` and its ``file_size`` in bytes, known before anything is written."""
@@ -103,15 +103,16 @@ class Reports:
     def _in_parts(self, rows_per_file: int) -> DataFrame:
         """Header and body lines, each with the ``piece`` (part number and path) that it belongs to."""
         counts = self.lines.groupBy("path").agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
-        reports = self.headers.join(counts, "path", "left").fillna({"parts": 1})
+        # Rendered lines are far larger than Spark estimates. On the left of an outer join they cannot be broadcast.
+        large, parts = counts.where(F.col("parts") > 1), F.coalesce("parts", F.lit(1))
         if "line_number" in self.lines.columns:
-            placed = {"part": F.floor((F.col("line_number") - 1) / rows_per_file)}
+            body = self.lines.withColumn("part", F.floor((F.col("line_number") - 1) / rows_per_file))
         else:
-            placed = {"part": F.pmod(F.xxhash64("line"), "parts"), "line_number": F.lit(1)}
-        body = self.lines.join(reports.drop("header"), "path").withColumns(placed).drop("parts")
-        heads = reports.where(F.col("header").isNotNull()).select(
+            spread = {"part": F.pmod(F.xxhash64("line"), parts), "line_number": F.lit(1)}
+            body = self.lines.join(large, "path", "left").withColumns(spread).drop("parts")
+        heads = self.headers.dropna().join(large, "path", "left").select(
             "path",
-            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+            F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
             F.lit(0).alias("line_number"),
             F.col("header").alias("line"),
         )
@@ -126,8 +127,6 @@ def _publish(target: Folder, staging: str) -> None:
         staged[path][int(part)] = name
 
     def publish(path: str) -> None:
-        if target.exists(path):
-            return
         if len(staged[path]) == 1:
             (source,) = staged[path].values()
         else:
@@ -137,6 +136,10 @@ def _publish(target: Folder, staging: str) -> None:
                 target.rename(name, f"{source}/part-{part:05d}{posixpath.splitext(path)[1]}")
         target.rename(source, path)
 
+    def prepare(folder: str) -> list[str]:
+        target.make_folder(folder)
+        return target.glob(posixpath.join(folder, "*"))
+
     with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        list(pool.map(target.make_folder, {posixpath.dirname(path) for path in staged}))
-        list(pool.map(publish, staged))
+        finished = set().union(*pool.map(prepare, {posixpath.dirname(path) for path in staged}))
+        list(pool.map(publish, staged.keys() - finished))

@@ -94,9 +94,10 @@ class Table:
     def delete(self, keys: DataFrame) -> None:
         self.put(self._no_rows(), drop=keys)
 
-    def compact(self) -> None:
-        """Fold all writes into one, so that readers no longer have to merge them."""
-        self.replace(self.read())
+    def compact(self, min_writes: int = 0) -> None:
+        """Fold the writes into one if there are ``min_writes`` of them, so that readers no longer merge them."""
+        if len(self._current_versions()) >= min_writes:
+            self.replace(self.read())
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer open, for the storage's retention process to remove."""

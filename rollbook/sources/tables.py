@@ -20,4 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     source = spark.conf.get(f"{PREFIX}source.{name}", None)
     if source is None:
         return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return spark.read.load(**json.loads(source)).to(StructType.fromDDL(SCHEMAS[name]))
+    rows, schema = spark.read.load(**json.loads(source)), StructType.fromDDL(SCHEMAS[name])
+    # Some stores hand out numbers and flags as text, such as 'TRUE'.
+    texts = [column for column, kind in rows.dtypes if kind == "string" and column in schema.names]
+    return rows.withColumns({column: rows[column].try_cast(schema[column].dataType) for column in texts}).to(schema)

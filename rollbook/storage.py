@@ -25,9 +25,6 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
-    def exists(self, name: str) -> bool:
-        return self._system.exists(self._resolve(name))
-
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._resolve(name))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.keyed import aggregate
@@ -10,18 +10,19 @@ from rollbook.plans.batches import BATCH
 from rollbook.plans.enrolments import ENROLMENT, active, enrolment_time, outcome_counts, outcome_flags
 from rollbook.plans.places import user_places
 from rollbook.scratch import materialize
-from rollbook.streaming.runner import Inbox, keep_current
+from rollbook.streaming.runner import keep_current, read_inbox
 from rollbook.workspace import Workspace
 
 
-def track_batch_summary(workspace: Workspace, inbox: Inbox) -> DataFrame:
+def track_batch_summary(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Keep enrolment, completion and certificate counts per batch and state in ``batch_summary``; returns that table.
 
     The state has one row per batch and state, so it needs no watermark, and no enrolment is ever too late.
     """
+    workspace = Workspace(spark, data_dir, output)
     # Resolved once per run; left lazy, the users' place lists would be parsed again for every portion.
     states = materialize(user_places(workspace.read("user_account"), workspace.read("geo_location"), ["state"]).dropna())
-    arriving = active(inbox.read(workspace, "user_enrolments"))
+    arriving = active(read_inbox(workspace, inbox, "user_enrolments"))
     enrolments = arriving.select(*ENROLMENT, *outcome_flags(), enrolment_time().alias("enrolled_at"))
     placed = enrolments.join(workspace.read("course_batch"), BATCH, "left_semi").join(states, "userid", "left")
     counts = aggregate(placed.fillna(""), [*BATCH, "state"], **outcome_counts(), last_enrolled=F.max("enrolled_at"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import has_text
@@ -12,7 +12,7 @@ from rollbook.operators.keyed import aggregate
 from rollbook.plans.events import is_complete, play_identity, plays
 from rollbook.scratch import materialize
 from rollbook.sources.schemas import SCHEMAS
-from rollbook.streaming.runner import LONGEST_DELAY, LONGEST_LEAD, Inbox, catch_up, is_timely, keep_current
+from rollbook.streaming.runner import LONGEST_DELAY, LONGEST_LEAD, catch_up, is_timely, keep_current, read_inbox
 from rollbook.telemetry.ingest import first_arrivals
 from rollbook.workspace import Workspace
 
@@ -21,12 +21,13 @@ from rollbook.workspace import Workspace
 WATERMARK = LONGEST_LEAD + LONGEST_DELAY + timedelta(hours=1)
 
 
-def deliver_events_once(workspace: Workspace, inbox: Inbox) -> DataFrame:
+def deliver_events_once(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Append the first row of every message to ``delivered_events``, and incomplete rows to ``rejected_events``.
 
     A repeat may come months later, so no watermark could ever drop an id from a state store. The delivered
     table, which holds all ids anyway, is the memory instead. Returns that table.
     """
+    workspace = Workspace(spark, data_dir, output)
     delivered = workspace.table("delivered_events", SCHEMAS["telemetry"])
     rejected = workspace.table("rejected_events", SCHEMAS["telemetry"])
 
@@ -35,17 +36,18 @@ def deliver_events_once(workspace: Workspace, inbox: Inbox) -> DataFrame:
         rejected.append(events.where(~is_complete()), label)
         delivered.append(first_arrivals(events.where(is_complete()), delivered.read()), label)
 
-    catch_up(workspace, "delivered_events", inbox.read(workspace, "telemetry"), handle)
+    catch_up(workspace, "delivered_events", read_inbox(workspace, inbox, "telemetry"), handle)
     return delivered.read()
 
 
-def track_course_play_hours(workspace: Workspace, inbox: Inbox) -> DataFrame:
+def track_course_play_hours(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Keep distinct plays and their minutes per course and hour in ``course_play_hours``, and return that table.
 
     Untimely plays go to ``untimely_plays``. That bounds how late a play can be, so a watermark can clear old
     hours from the state without losing any.
     """
-    events = inbox.read(workspace, "telemetry").dropna(subset=["mid", "ets"]).where(has_text("object_rollup_l1"))
+    workspace = Workspace(spark, data_dir, output)
+    events = read_inbox(workspace, inbox, "telemetry").dropna(subset=["mid", "ets"]).where(has_text("object_rollup_l1"))
     untimely = workspace.table("untimely_plays", SCHEMAS["telemetry"])
     catch_up(workspace, "untimely_plays", plays(events.where(~is_timely())), untimely.append)
 

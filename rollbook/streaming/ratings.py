@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import time_slot
@@ -17,7 +17,7 @@ from rollbook.functions.json import record
 from rollbook.operators.keyed import aggregate, totals, union_all
 from rollbook.plans.events import plays, ratings
 from rollbook.scratch import materialize
-from rollbook.streaming.runner import Inbox, catch_up, is_timely
+from rollbook.streaming.runner import catch_up, is_timely, read_inbox, tidied
 from rollbook.workspace import Workspace
 
 LOOKBACK = timedelta(minutes=30)
@@ -54,8 +54,9 @@ def match_ratings(signals: DataFrame) -> DataFrame:
     )
 
 
-def track_rating_plays(workspace: Workspace, inbox: Inbox) -> DataFrame:
+def track_rating_plays(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Keep every rating, matched or not, in ``rating_plays``, and return that table."""
+    workspace = Workspace(spark, data_dir, output)
     log = workspace.table("rating_signals", "mid string, actor_id string, content_id string, ets timestamp, rating double")
     table = workspace.table("rating_plays", match_ratings(in_cells(log.read())).schema, RATING)
 
@@ -67,7 +68,7 @@ def track_rating_plays(workspace: Workspace, inbox: Inbox) -> DataFrame:
         recent = in_cells(log.read().where(F.col("ets") >= F.timestamp_micros(F.lit(first).cast("long"))))
         table.put(match_ratings(recent.join(in_cells(signals), CELL, "left_semi")), label=label)
 
-    stream = inbox.read(workspace, "telemetry").where(is_timely()).dropna(subset=["mid", "actor_id", "object_id"])
+    stream = read_inbox(workspace, inbox, "telemetry").where(is_timely()).dropna(subset=["mid", "actor_id", "object_id"])
     both = union_all(plays(stream), ratings(stream)).withColumnRenamed("object_id", "content_id")
     catch_up(workspace, "rating_plays", both.select(*log.schema.names), handle)
-    return table.read()
+    return tidied(table)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.session import set_defaults
+from rollbook.sinks.table import Table
 from rollbook.sources.schemas import SCHEMAS
 from rollbook.workspace import Workspace
 
@@ -16,6 +17,16 @@ from rollbook.workspace import Workspace
 LONGEST_DELAY = timedelta(days=7)
 LONGEST_LEAD = timedelta(days=1)
 
+# State lives on the executors' disks instead of in their memory, and each portion saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+WRITES_BEFORE_COMPACTION = 50
+
 PortionHandler = Callable[[DataFrame, str], None]
 """Takes a portion and its label. A portion that is replayed after a stop comes with the same label."""
 
@@ -24,18 +35,10 @@ def is_timely() -> Column:
     return F.col("syncts").between(F.col("ets") - F.lit(LONGEST_LEAD), F.col("ets") + F.lit(LONGEST_DELAY))
 
 
-@dataclass(frozen=True)
-class Inbox:
-    """A folder in which Parquet files of one table arrive. They are read oldest first."""
-
-    folder: str
-    files_per_portion: int | None = None
-
-    def read(self, workspace: Workspace, table: str) -> DataFrame:
-        reader = workspace.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
-        if self.files_per_portion is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_portion)
-        return reader.parquet(self.folder)
+def read_inbox(workspace: Workspace, inbox: str, table: str) -> DataFrame:
+    """The Parquet files of ``table`` that arrive in the folder ``inbox``, oldest first."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": workspace.settings.files_per_portion}
+    return workspace.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
 def catch_up(workspace: Workspace, name: str, stream: DataFrame, handle: PortionHandler) -> None:
@@ -44,6 +47,7 @@ def catch_up(workspace: Workspace, name: str, stream: DataFrame, handle: Portion
     Progress and state are saved in the workspace under ``name``. Of an aggregated stream, a portion holds the
     groups that changed.
     """
+    set_defaults(workspace.spark, STATE_SETTINGS)
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda portion, number: handle(portion, f"{name}-{number}"))
@@ -64,4 +68,10 @@ def keep_current(workspace: Workspace, name: str, totals: DataFrame, keys: Seque
     """
     table = workspace.table(name, totals.schema, keys)
     catch_up(workspace, name, totals, lambda changed, _: table.put(changed))
+    return tidied(table)
+
+
+def tidied(table: Table) -> DataFrame:
+    """The rows of a table that every portion upserts into, compacted now and then."""
+    table.compact(WRITES_BEFORE_COMPACTION)
     return table.read()

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.keyed import aggregate
 from rollbook.plans.attempts import ATTEMPTED_CONTENT
 from rollbook.plans.events import answers, with_payload
 from rollbook.scratch import materialize
-from rollbook.streaming.runner import Inbox, catch_up, keep_current
+from rollbook.streaming.runner import catch_up, keep_current, read_inbox, tidied
 from rollbook.workspace import Workspace
 
 ATTEMPT = ["userid", "courseid", "content_id", "attempt_id"]
 
 
-def track_attempt_scores(workspace: Workspace, inbox: Inbox) -> DataFrame:
+def track_attempt_scores(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Keep each attempt's totals in ``attempt_scores`` as answer events arrive, and return that table.
 
     The latest answer to a question holds, however late it arrives. The stream's state picks it; each portion
     then sums up again only the attempts that it touched.
     """
-    events = answers(inbox.read(workspace, "telemetry"), workspace.read("content_catalog"))
+    workspace = Workspace(spark, data_dir, output)
+    events = answers(read_inbox(workspace, inbox, "telemetry"), workspace.read("content_catalog"))
     parsed = with_payload(events, "item struct<id: string, maxscore: double>, score double")
     graded = parsed.withColumn("question_id", F.col("item.id")).dropna(subset=["question_id", "ets"])
     answer = F.struct("ets", F.zeroifnull("score").alias("score"), F.zeroifnull("item.maxscore").alias("max_score"))
@@ -37,15 +38,17 @@ def track_attempt_scores(workspace: Workspace, inbox: Inbox) -> DataFrame:
         score_table.put(_attempt_totals(answer_table.read().join(changed, ATTEMPT, "left_semi")), label=label)
 
     catch_up(workspace, "attempt_scores", holding, handle)
-    return score_table.read()
+    tidied(answer_table)
+    return tidied(score_table)
 
 
-def track_best_scores(workspace: Workspace, inbox: Inbox) -> DataFrame:
+def track_best_scores(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Keep each learner's best attempt and number of attempts per content in ``best_scores``, and return that table."""
+    workspace = Workspace(spark, data_dir, output)
     score = F.col("total_score")
     ranking = F.struct(score.isNull().alias("unscored"), (-score).alias("shortfall"), "attempt_id", "total_score")
     best = aggregate(
-        inbox.read(workspace, "assessment_aggregator"),
+        read_inbox(workspace, inbox, "assessment_aggregator"),
         ATTEMPTED_CONTENT,
         attempts=F.count("*"),
         best_attempt_id=F.min(ranking)["attempt_id"],

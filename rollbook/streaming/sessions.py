@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import time_slot
 from rollbook.operators.keyed import aggregate, totals
 from rollbook.scratch import materialize
-from rollbook.streaming.runner import Inbox, catch_up, is_timely
+from rollbook.streaming.runner import catch_up, is_timely, read_inbox, tidied
 from rollbook.workspace import Workspace
 
 LONGEST_PAUSE = timedelta(minutes=30)
@@ -45,11 +45,12 @@ def covered_slots(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("slot", F.explode(slots))
 
 
-def track_learner_sessions(workspace: Workspace, inbox: Inbox) -> DataFrame:
+def track_learner_sessions(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Keep all study sessions, open ones included, in ``learner_sessions``, and return that table.
 
     A late event may extend a session or join two; a portion rewrites just the sessions that it touches.
     """
+    workspace = Workspace(spark, data_dir, output)
     log = workspace.table("session_events", "actor_id string, slot bigint, mid string, courseid string")
     schema = "actor_id string, session_start timestamp, session_end timestamp, events bigint, courses bigint"
     table = workspace.table("learner_sessions", schema, SESSION)
@@ -72,7 +73,7 @@ def track_learner_sessions(workspace: Workspace, inbox: Inbox) -> DataFrame:
         absorbed = stored.withColumn("slot", time_slot("session_start", LONGEST_PAUSE)).join(touched, SLOT, "left_semi")
         table.put(sessions, drop=absorbed, label=label)
 
-    stream = inbox.read(workspace, "telemetry").where((F.col("actor_type") == "User") & is_timely())
+    stream = read_inbox(workspace, inbox, "telemetry").where((F.col("actor_type") == "User") & is_timely())
     events = stream.dropna(subset=["actor_id", "mid"]).select(
         "actor_id",
         "mid",
@@ -81,4 +82,4 @@ def track_learner_sessions(workspace: Workspace, inbox: Inbox) -> DataFrame:
         F.nullif("object_rollup_l1", F.lit("")).alias("courseid"),
     )
     catch_up(workspace, "learner_sessions", events, handle)
-    return table.read()
+    return tidied(table)

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import legacy_time
+from rollbook.functions.json import parse_list
 from rollbook.functions.text import escape_brackets
 from rollbook.plans.places import LEVELS
 from rollbook.plans.profiles import user_profiles
@@ -42,6 +43,16 @@ def cache_rows(workspace: Workspace, users: DataFrame) -> DataFrame:
     return profiles.withColumns(derived).select(*INDEXED_COLUMNS)
 
 
+def is_visitor() -> Column:
+    return F.col("usersignintype").isNull() | (F.col("usersignintype") == "Anonymous")
+
+
+def cached_profiles(workspace: Workspace) -> DataFrame:
+    """The cached users for reports. Other services store ``board`` as a JSON list, of which the first entry counts."""
+    board = F.coalesce(F.get(parse_list("board", "string"), 0), "board")
+    return user_cache(workspace).read().where(~is_visitor()).withColumn("board", board)
+
+
 def user_cache_index(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write every user's profile, places, user types, organisation and school into the cache, and return it."""
     workspace = Workspace(spark, data_dir, output)
@@ -83,7 +94,7 @@ def user_cache_refresh(
     """
     workspace = Workspace(spark, data_dir, output)
     cache = user_cache(workspace)
-    visitors = cache.read().where(F.col("usersignintype").isNull() | (F.col("usersignintype") == "Anonymous"))
+    visitors = cache.read().where(is_visitor())
     if copy_anonymous_to is not None:
         cache = user_cache(workspace, copy_anonymous_to)
         cache.upsert(visitors, keep_on_null=True)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.scratch import scratch_folder
+from rollbook.session import PLAN_SETTINGS, set_defaults
 from rollbook.settings import Settings
 from rollbook.sinks.table import Table
 from rollbook.sources.schemas import KEYS
@@ -32,6 +33,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None, **settings: object):
         # Stored days are UTC days, and Spark takes the day of a timestamp in the session's zone.
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+        set_defaults(spark, PLAN_SETTINGS)
         self.spark = spark
         self.data_dir = str(data_dir)
         self.settings = Settings.load(spark, **settings)
