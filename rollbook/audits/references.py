@@ -1,4 +1,4 @@
-"""Rows that refer to something missing, or that two tables tell differently."""
+"""Rows that refer to something that is missing or does not refer back."""
 
 from __future__ import annotations
 
@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.nested import or_no_entries
-from rollbook.functions.text import after_prefix, has_text
+from rollbook.functions.text import has_text
 from rollbook.operators.keyed import aggregate, union_all
-from rollbook.plans.attempts import ATTEMPTED_CONTENT, ENROLMENT_NAMES, SCORE_PREFIX, course_activity
+from rollbook.plans.attempts import ENROLMENT_NAMES
 from rollbook.plans.batches import BATCH
 from rollbook.plans.enrolments import ENROLMENT
 from rollbook.repairs.certificates import registered_certificates
+from rollbook.scratch import materialize
 from rollbook.sources.schemas import KEYS
 from rollbook.workspace import Workspace
 
@@ -64,33 +65,22 @@ def certificate_registry_audit(spark: SparkSession, data_dir: str, *, output: st
     listed = workspace.read("user_enrolments").select(
         F.struct(*ENROLMENT).alias("listed_for"), F.explode(identifiers).alias("certificate_id")
     )
-    registered = registered_certificates(workspace.read("cert_registry")).select(
-        F.col("id").alias("certificate_id"), F.struct(*ENROLMENT).alias("issued_for"), "isrevoked"
+    registry = registered_certificates(workspace.read("cert_registry")).withColumnRenamed("id", "certificate_id")
+    registered = materialize(registry.select("certificate_id", F.struct(*ENROLMENT).alias("issued_for"), "isrevoked"))
+    # One certificate may be listed very often. A full join cannot split such a key, so it sees only the counts.
+    listings = aggregate(
+        listed.where(has_text("certificate_id")).join(registered, "certificate_id", "left"),
+        ["certificate_id"],
+        enrolments=F.count("*"),
+        matches=F.bool_or(F.col("listed_for") == F.col("issued_for")),
     )
     finding = (
-        F.when(F.count("issued_for") == 0, "not_registered")
-        .when(F.count("listed_for") == 0, "not_listed")
-        .when(F.bool_or("isrevoked"), "revoked")
-        .when(F.bool_or(F.col("listed_for") == F.col("issued_for")), "ok")
+        F.when(F.col("issued_for").isNull(), "not_registered")
+        .when(F.col("enrolments").isNull(), "not_listed")
+        .when(F.col("isrevoked"), "revoked")
+        .when(F.col("matches"), "ok")
         .otherwise("mismatch")
     )
-    both = listed.where(has_text("certificate_id")).join(registered, "certificate_id", "full")
-    return aggregate(both, ["certificate_id"], enrolments=F.count("listed_for"), finding=finding)
-
-
-def score_source_drift(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Show where the activity counters disagree with the best attempts, so that the two progress reports differ."""
-    workspace = Workspace(spark, data_dir, output)
-    scored = workspace.read("assessment_aggregator").where(F.col("total_score").isNotNull())
-    best = aggregate(scored, ATTEMPTED_CONTENT, attempt_score=F.max("total_score"))
-    entries = course_activity(workspace.read("user_activity_agg")).select(*ENROLMENT, F.explode("aggregates"))
-    counters = entries.select(*ENROLMENT, after_prefix(SCORE_PREFIX, "key"), "value").toDF(*ATTEMPTED_CONTENT, "counter_score")
-
-    attempt, counter = F.col("attempt_score"), F.col("counter_score")
-    finding = (
-        F.when(counter.isNull(), "no_counter")
-        .when(attempt.isNull(), "no_attempt")
-        .when(counter < attempt, "counter_lower")
-        .when(counter > attempt, "counter_higher")
+    return listings.join(registered, "certificate_id", "full").select(
+        "certificate_id", F.zeroifnull("enrolments").alias("enrolments"), finding.alias("finding")
     )
-    return best.join(counters.dropna(), ATTEMPTED_CONTENT, "full").withColumn("finding", finding).dropna(subset="finding")

@@ -57,6 +57,16 @@ def printed_day(time: Column | str) -> Column:
     return F.date_format(time, "dd/MM/yyyy")
 
 
+def oldest_first(time: str) -> list[Column]:
+    """Ascending sort keys that put missing times last."""
+    return [F.isnull(time), F.col(time)]
+
+
+def newest_first(time: str) -> list[Column]:
+    """Ascending sort keys that put the latest time first and missing times last."""
+    return [F.isnull(time), -F.unix_micros(time)]
+
+
 def within(value: Column, first: date | datetime | None, last: date | datetime | None) -> Column:
     """Whether ``value`` is set and lies between the bounds, both included; a missing bound is open."""
     condition = value.isNotNull()

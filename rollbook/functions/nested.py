@@ -21,6 +21,11 @@ def or_no_entries(values: Column | str) -> Column:
     return F.coalesce(values, F.array())
 
 
+def list_sum(numbers: Column | str) -> Column:
+    """The sum of the non-null entries, 0 if there are none."""
+    return F.zeroifnull(F.aggregate(numbers, F.lit(0.0), lambda total, number: total + F.zeroifnull(number)))
+
+
 def first_where(values: Column | str, condition: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(values, condition), 0)
 

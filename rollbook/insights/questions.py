@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.nested import list_sum
 from rollbook.operators.keyed import aggregate
 from rollbook.operators.ranking import exact_median, first_per_group
 from rollbook.plans.attempts import ATTEMPTED_CONTENT, earliest_first, is_correct, is_graded, question_fields
@@ -23,7 +24,7 @@ def first_answers(attempts: DataFrame) -> DataFrame:
     narrow = attempts.select(*ATTEMPTED_CONTENT, "attempt_id", "last_attempted_on", graded.alias("graded"))
     once = F.filter("graded", lambda entry, index: F.array_position("graded.id", entry["id"]) == index + 1)
     firsts = first_per_group(narrow, ATTEMPTED_CONTENT, earliest_first()).select("content_id", once.alias("answers"))
-    totalled = firsts.withColumn("total", F.aggregate("answers.score", F.lit(0.0), lambda total, score: total + score))
+    totalled = firsts.withColumn("total", list_sum("answers.score"))
     answer = F.col("answer")
     return totalled.withColumn("answer", F.explode("answers")).select(
         "content_id",

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.percent import score_percent
 from rollbook.operators.keyed import aggregate
-from rollbook.operators.ranking import top_per_group
-from rollbook.plans.attempts import ATTEMPTED_CONTENT, ENROLMENT_NAMES, by_enrolment
+from rollbook.operators.ranking import first_by, top_per_group
+from rollbook.plans.attempts import ATTEMPTED_CONTENT, ENROLMENT_NAMES, by_enrolment, latest_first
 from rollbook.plans.batches import BATCH
 from rollbook.plans.enrolments import ENROLMENT, active
 from rollbook.workspace import Workspace
@@ -17,11 +17,10 @@ from rollbook.workspace import Workspace
 def latest_attempt_scores(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Score learners by their latest attempt per content, with their best score and the enrolment's total beside it."""
     attempts = Workspace(spark, data_dir, output).read("assessment_aggregator")
-    latest_first = F.struct(F.col("last_attempted_on").isNull(), -F.unix_micros("last_attempted_on"), "attempt_id")
     latest = aggregate(
         attempts,
         ATTEMPTED_CONTENT,
-        shown=F.min_by(F.struct("attempt_id", "total_score", "total_max_score"), latest_first),
+        shown=first_by(F.struct("attempt_id", "total_score", "total_max_score"), latest_first()),
         attempts=F.count("*"),
         best_score=F.max("total_score"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.keyed import aggregate, totals
-from rollbook.operators.ranking import first_per_group
+from rollbook.operators.ranking import first_by
 from rollbook.plans.attempts import ATTEMPTED_CONTENT, earliest_first, is_correct, is_graded, question_fields
 from rollbook.scratch import materialize
 from rollbook.workspace import Workspace
@@ -33,9 +33,9 @@ def first_graded_answers(attempts: DataFrame) -> DataFrame:
         F.posexplode(question_fields("id", "score", "max_score")).alias("position", "entry"),
     )
     entry = F.col("entry")
-    graded = entries.where(is_graded(entry)).withColumns({"question_id": entry["id"], "correct": is_correct(entry).cast("int")})
     order = [*earliest_first(), "course_id", "batch_id", "content_id", "position"]
-    return first_per_group(graded, ["user_id", "question_id"], order).select("user_id", "question_id", "correct")
+    correct = first_by(is_correct(entry).cast("int"), order)
+    return aggregate(entries.where(is_graded(entry)), ["user_id", entry["id"].alias("question_id")], correct=correct)
 
 
 def fit_difficulties(answers: DataFrame, tolerance: float, max_passes: int) -> DataFrame:

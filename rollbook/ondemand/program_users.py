@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.contacts import readable_contact
-from rollbook.functions.dates import printed_day
+from rollbook.functions.dates import newest_first, printed_day
 from rollbook.functions.json import parse_object
 from rollbook.functions.nested import entry_count, first_where
 from rollbook.functions.text import file_name, single_quoted
@@ -92,9 +92,9 @@ def program_members(users: DataFrame) -> DataFrame:
 
 def shown_members(members: DataFrame, consents: DataFrame, settings: Settings) -> DataFrame:
     """Members as the report shows them. The latest consent for the program decides about personal data."""
-    newest_first = [F.desc_nulls_last("last_updated_on"), "consumer_id"]
-    latest = first_per_group(consents, ["user_id", "object_id"], newest_first).where(gives_consent())
-    given = latest.select(
+    order = [*newest_first("last_updated_on"), "consumer_id"]
+    latest = first_per_group(consents.drop("object_type", "expiry"), ["user_id", "object_id"], order)
+    given = latest.where(gives_consent()).select(
         F.col("user_id").alias("userid"), F.col("object_id").alias("program_id"), "consumer_id", "last_updated_on"
     )
     consented = F.col("pii_consent_required") & F.col("consumer_id").isNotNull()

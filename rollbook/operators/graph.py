@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.keyed import aggregate
+from rollbook.operators.keyed import aggregate, join_groups, with_group_totals
 from rollbook.scratch import materialize
 
 
@@ -47,14 +47,14 @@ def _shortest(chains: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its smallest neighbour."""
     smallest = aggregate(edges, [F.col("node").alias("root")], smallest=F.min("root"))
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    return join_groups(edges, smallest, ["root"], "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its smaller neighbours to its smallest neighbour."""
-    smallest = aggregate(edges, ["node"], smallest=F.min("root"))
+    compared = with_group_totals(edges, ["node"], smallest=F.min("root"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    return compared.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -15,19 +15,20 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     return reduce(and_, (F.col(f"{left}.`{key}`").eqNullSafe(F.col(f"{right}.`{key}`")) for key in keys))
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to each row the columns of its group; as in ``groupBy``, null keys are equal."""
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add to each row the columns of its group; as in ``groupBy``, null keys are equal.
+
+    The null-safe condition also gives ``groups`` a shuffle of its own. A plain join would reuse that of the
+    aggregation, and adaptive execution could then not split a hot key of ``rows``.
+    """
     added = [f"groups.{name}" for name in groups.columns if name not in keys]
-    return rows.alias("rows").join(groups.alias("groups"), same_keys("rows", "groups", keys)).select("rows.*", *added)
+    joined = rows.alias("rows").join(groups.alias("groups"), same_keys("rows", "groups", keys), how)
+    return joined.select("rows.*", *added)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's group.
-
-    A window would move a whole group to one task. This aggregates before the shuffle and joins back, and
-    adaptive execution can split a hot key of that join.
-    """
-    return join_groups(rows, aggregate(rows, keys, **aggregates), keys)
+    """Add aggregates of each row's group, without moving the group to one task as a window would."""
+    return join_groups(rows, aggregate(rows, keys, **aggregates), keys, "left")
 
 
 def aggregate(rows: DataFrame, keys: Sequence[Column | str], /, **aggregates: Column) -> DataFrame:

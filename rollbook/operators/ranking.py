@@ -22,8 +22,15 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
+def first_by(value: Column | str, order: Order) -> Column:
+    """An aggregate: the ``value`` of the group's first row. ``order`` holds plain expressions, all ascending."""
+    return F.min_by(value, F.struct(*order))
+
+
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    return top_per_group(rows, group, order, 1).drop("place")
+    """The first row of each group. Every task reduces its part of a group to one row before the shuffle."""
+    others = F.struct(*(name for name in rows.columns if name not in group))
+    return aggregate(rows, group, _first=first_by(others, order)).select(*group, "_first.*")
 
 
 def running_totals(rows: DataFrame, group: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
@@ -73,6 +80,6 @@ def _running_totals(rows: DataFrame, group: Sequence[str], order: Order, amounts
         *(F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(name) for name in amounts),
         *(F.sum(name).over(whole_group).alias(f"{name}_in_group") for name in amounts),
     )
-    return join_groups(blocks, offsets, block).withColumns(
+    return join_groups(blocks, offsets, block, "left").withColumns(
         {name: F.col(name) + F.zeroifnull(F.sum(amount).over(earlier_rows)) for name, amount in amounts.items()}
     ).drop("_block")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.dates import newest_first, oldest_first
 from rollbook.functions.text import after_prefix
 
 # The attempts table spells the enrolment key differently.
@@ -22,15 +23,15 @@ def by_enrolment(attempts: DataFrame) -> DataFrame:
 
 
 def best_first() -> list[Column]:
-    return [F.desc_nulls_last("total_score"), F.asc("attempt_id")]
+    return [F.isnull("total_score"), -F.col("total_score"), F.col("attempt_id")]
 
 
 def latest_first() -> list[Column]:
-    return [F.desc_nulls_last("last_attempted_on"), F.asc("attempt_id")]
+    return [*newest_first("last_attempted_on"), F.col("attempt_id")]
 
 
 def earliest_first() -> list[Column]:
-    return [F.asc_nulls_last("last_attempted_on"), F.asc("attempt_id")]
+    return [*oldest_first("last_attempted_on"), F.col("attempt_id")]
 
 
 def question_fields(*names: str) -> Column:

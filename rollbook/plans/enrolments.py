@@ -48,9 +48,13 @@ def is_certified() -> Column:
     return certificate_count() > 0
 
 
+def finished_contents(statuses: Column | str = "contentstatus") -> Column:
+    """The ids of the finished contents in a content status map."""
+    return F.map_keys(F.map_filter(statuses, lambda _, status: status == DONE))
+
+
 def done_count(statuses: Column | str) -> Column:
-    """The number of finished contents in a content status map."""
-    return entry_count(F.filter(F.map_values(statuses), lambda status: status == DONE))
+    return entry_count(finished_contents(statuses))
 
 
 def outcome_flags() -> list[Column]:

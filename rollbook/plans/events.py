@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from rollbook.functions.json import parse_object
 from rollbook.functions.nested import id_of_type
 from rollbook.functions.text import has_text, or_empty
+from rollbook.operators.keyed import aggregate
 from rollbook.plans.courses import self_assessments
 
 SUMMARY = "ME_WORKFLOW_SUMMARY"
 
+# Events name no batch reliably, so this is all that identifies the attempt of an answer.
+ANSWERED_ATTEMPT = ["userid", "courseid", "content_id", "attempt_id"]
+
 
 def with_payload(events: DataFrame, fields: str) -> DataFrame:
     """Add the ``fields`` of ``edata`` as columns; they are null where it is unreadable."""
@@ -54,3 +58,24 @@ def answers(events: DataFrame, catalog: DataFrame) -> DataFrame:
         {"content_id": F.col("object_id"), "attempt_id": or_empty(id_of_type("cdata", "AttemptId"))}
     )
     return assessed.join(self_assessments(catalog), "content_id", "left_semi")
+
+
+def holding_answers(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per attempt and ``question_id``, the latest answer's ``ets``, ``score`` and ``max_score``; ties go to the higher."""
+    parsed = with_payload(answers(events, catalog), "item struct<id: string, maxscore: double>, score double")
+    graded = parsed.withColumn("question_id", F.col("item.id")).dropna(subset=["question_id", "ets"])
+    answer = F.struct("ets", F.zeroifnull("score").alias("score"), F.zeroifnull("item.maxscore").alias("max_score"))
+    question = [*ANSWERED_ATTEMPT, "question_id"]
+    return aggregate(graded, question, answer=F.max(answer)).select(*question, "answer.*")
+
+
+def attempt_totals(holding: DataFrame) -> DataFrame:
+    """Sum :func:`holding_answers` up per attempt."""
+    return aggregate(
+        holding,
+        ANSWERED_ATTEMPT,
+        questions=F.count("*"),
+        total_score=F.sum("score"),
+        total_max_score=F.sum("max_score"),
+        last_attempted_on=F.max("ets"),
+    )

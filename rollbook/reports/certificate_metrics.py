@@ -10,7 +10,8 @@ from rollbook.plans.attempts import by_enrolment
 from rollbook.plans.batches import BATCH
 from rollbook.plans.enrolments import ENROLMENT, active, is_certified
 from rollbook.scratch import materialize
-from rollbook.sinks.reports import Reports
+from rollbook.sinks.files import write_files
+from rollbook.sinks.reports import labelled
 from rollbook.sources.formats import READ_OPTIONS
 from rollbook.workspace import Workspace
 
@@ -56,8 +57,9 @@ def course_certificate_metrics(
     enrolments = active(workspace.read("user_enrolments")).join(batches, BATCH, "left_semi")
     metrics = materialize(certificate_metrics(enrolments, workspace.read("assessment_aggregator")))
 
-    report = Reports.csv(metrics.withColumn("path", F.lit("certificate-metrics.csv")), CERTIFICATE_METRICS_LAYOUT)
-    report.write(workspace.run_folder("certificate-metrics"), workspace.settings.rows_per_file)
+    # One row per course of the catalog is little enough for a single file.
+    report = labelled(metrics, CERTIFICATE_METRICS_LAYOUT).coalesce(1)
+    write_files(report, workspace.run_folder("certificate-metrics"), "csv")
     enrolled = totals(metrics, enrolments=F.zeroifnull(F.sum("enrolments")))
     workspace.record("course_certificate_metrics", batches=batches.count(), **enrolled)
     return metrics

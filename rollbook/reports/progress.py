@@ -24,7 +24,7 @@ from rollbook.plans.attempts import (
 )
 from rollbook.plans.batches import BATCH, BatchIds
 from rollbook.plans.courses import course_assessments
-from rollbook.plans.enrolments import DONE, ENROLMENT, enrolment_time, is_certified, is_completed
+from rollbook.plans.enrolments import ENROLMENT, enrolment_time, finished_contents, is_certified, is_completed
 from rollbook.reports.batch_report import LEADING_COLUMNS, BatchReport, profiles, unit_enrolments, visible
 from rollbook.scratch import materialize
 from rollbook.sinks.reports import Layout, Reports, csv_header, csv_line
@@ -78,8 +78,9 @@ def counter_scores(workspace: Workspace, assessments: DataFrame) -> DataFrame:
 
 
 def _attempt_scores(workspace: Workspace, assessments: DataFrame, order: Order) -> DataFrame:
-    attempts = by_enrolment(workspace.read("assessment_aggregator")).join(assessments, assessments.columns, "left_semi")
-    taken = first_per_group(attempts, [*ENROLMENT, "content_id"], order)
+    attempts = by_enrolment(workspace.read("assessment_aggregator")).drop("question", "updated_on")
+    in_course = attempts.join(assessments, assessments.columns, "left_semi")
+    taken = first_per_group(in_course, [*ENROLMENT, "content_id"], order)
     scores = taken.withColumnsRenamed({"total_score": "score", "total_max_score": "maximum"})
     return _per_enrolment(scores, fraction_percent("grand_total"))
 
@@ -97,8 +98,7 @@ def _per_enrolment(scores: DataFrame, percent: Column) -> DataFrame:
 
 def course_progress() -> Column:
     """The percentage of its course's required contents that an enrolment has finished."""
-    finished = F.map_keys(F.map_filter("contentstatus", lambda _, status: status == DONE))
-    done = entry_count(F.array_except(finished, or_no_entries("optionalnodes")))
+    done = entry_count(F.array_except(finished_contents(), or_no_entries("optionalnodes")))
     return F.when(is_completed(), 100).otherwise(rounded_progress(done, F.zeroifnull("outline.leafNodesCount")))
 
 

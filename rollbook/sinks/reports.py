@@ -16,6 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.scratch import materialize
 from rollbook.sinks.files import writer
 from rollbook.sources.formats import CSV_DIALECT
 from rollbook.storage import Folder
@@ -72,7 +73,8 @@ class Reports:
         return Reports(self.headers.unionByName(other.headers), self.lines.unionByName(other.lines))
 
     def only(self, paths: DataFrame) -> Reports:
-        return Reports(self.headers.join(paths, "path", "left_semi"), self.lines.join(paths, "path", "left_semi"))
+        wanted = paths.select("path").distinct()
+        return Reports(self.headers.join(wanted, "path", "left_semi"), self.lines.join(wanted, "path", "left_semi"))
 
     def sizes(self) -> DataFrame:
         """Each report's ``path`` and its ``file_size`` in bytes, known before anything is written."""
@@ -104,7 +106,7 @@ class Reports:
         """Header and body lines, each with the ``piece`` (part number and path) that it belongs to."""
         counts = self.lines.groupBy("path").agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
         # Rendered lines are far larger than Spark estimates. On the left of an outer join they cannot be broadcast.
-        large, parts = counts.where(F.col("parts") > 1), F.coalesce("parts", F.lit(1))
+        large, parts = materialize(counts.where(F.col("parts") > 1)), F.coalesce("parts", F.lit(1))
         if "line_number" in self.lines.columns:
             body = self.lines.withColumn("part", F.floor((F.col("line_number") - 1) / rows_per_file))
         else:

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import within
 from rollbook.functions.json import parse_object
 from rollbook.sources.schemas import SCHEMAS
+from rollbook.storage import Folder
 
 
 def read_backups(
@@ -17,9 +17,14 @@ def read_backups(
 ) -> DataFrame:
     """One row per line of the chosen days: its ``sync_day``, the raw ``line`` and the telemetry columns.
 
-    Only those days' files are opened. A broken line has null in all telemetry columns; ``edata`` may be nested
+    Only those days' folders are listed. A broken line has null in all telemetry columns; ``edata`` may be nested
     in the line and comes back as JSON text.
     """
-    lines = spark.read.schema("line string, sync_day date").text(folder)
-    chosen = lines.where(within(F.col("sync_day"), first_day, last_day))
-    return chosen.select("*", F.inline(F.array(parse_object("line", SCHEMAS["telemetry"]))))
+    backups = Folder(spark, folder)
+    if not backups.glob("*"):
+        raise FileNotFoundError(f"There are no backups in {folder}")
+    first, last = (f"sync_day={day}" for day in (first_day or date.min, last_day or date.max))
+    days = [f"{folder}/{name}" for name in backups.glob("sync_day=*") if first <= name <= last]
+    schema = "line string, sync_day date"
+    lines = spark.read.schema(schema).option("basePath", folder).text(days) if days else spark.createDataFrame([], schema)
+    return lines.select("*", F.inline(F.array(parse_object("line", SCHEMAS["telemetry"]))))

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.keyed import aggregate
-from rollbook.plans.attempts import ATTEMPTED_CONTENT
-from rollbook.plans.events import answers, with_payload
+from rollbook.operators.ranking import first_by
+from rollbook.plans.attempts import ATTEMPTED_CONTENT, best_first
+from rollbook.plans.events import ANSWERED_ATTEMPT, attempt_totals, holding_answers
 from rollbook.scratch import materialize
 from rollbook.streaming.runner import catch_up, keep_current, read_inbox, tidied
 from rollbook.workspace import Workspace
 
-ATTEMPT = ["userid", "courseid", "content_id", "attempt_id"]
-
 
 def track_attempt_scores(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Keep each attempt's totals in ``attempt_scores`` as answer events arrive, and return that table.
@@ -22,20 +21,17 @@ def track_attempt_scores(spark: SparkSession, data_dir: str, *, inbox: str, outp
     then sums up again only the attempts that it touched.
     """
     workspace = Workspace(spark, data_dir, output)
-    events = answers(read_inbox(workspace, inbox, "telemetry"), workspace.read("content_catalog"))
-    parsed = with_payload(events, "item struct<id: string, maxscore: double>, score double")
-    graded = parsed.withColumn("question_id", F.col("item.id")).dropna(subset=["question_id", "ets"])
-    answer = F.struct("ets", F.zeroifnull("score").alias("score"), F.zeroifnull("item.maxscore").alias("max_score"))
-    question = [*ATTEMPT, "question_id"]
-    holding = aggregate(graded, question, answer=F.max(answer)).select(*question, "answer.*")
-
-    answer_table = workspace.table("attempt_answers", holding.schema, question)
-    score_table = workspace.table("attempt_scores", _attempt_totals(answer_table.read()).schema, ATTEMPT)
+    # A stateful stream is not planned again at run time, so the static side has to show its true, small size.
+    catalog = materialize(workspace.read("content_catalog").select("identifier", "contenttype"))
+    holding = holding_answers(read_inbox(workspace, inbox, "telemetry"), catalog)
+    answer_table = workspace.table("attempt_answers", holding.schema, [*ANSWERED_ATTEMPT, "question_id"])
+    score_table = workspace.table("attempt_scores", attempt_totals(answer_table.read()).schema, ANSWERED_ATTEMPT)
 
     def handle(portion: DataFrame, label: str) -> None:
         changed = materialize(portion)
         answer_table.put(changed, label=label)
-        score_table.put(_attempt_totals(answer_table.read().join(changed, ATTEMPT, "left_semi")), label=label)
+        touched = answer_table.read().join(changed, ANSWERED_ATTEMPT, "left_semi")
+        score_table.put(attempt_totals(touched), label=label)
 
     catch_up(workspace, "attempt_scores", holding, handle)
     tidied(answer_table)
@@ -45,25 +41,12 @@ def track_attempt_scores(spark: SparkSession, data_dir: str, *, inbox: str, outp
 def track_best_scores(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Keep each learner's best attempt and number of attempts per content in ``best_scores``, and return that table."""
     workspace = Workspace(spark, data_dir, output)
-    score = F.col("total_score")
-    ranking = F.struct(score.isNull().alias("unscored"), (-score).alias("shortfall"), "attempt_id", "total_score")
     best = aggregate(
         read_inbox(workspace, inbox, "assessment_aggregator"),
         ATTEMPTED_CONTENT,
         attempts=F.count("*"),
-        best_attempt_id=F.min(ranking)["attempt_id"],
-        best_score=F.min(ranking)["total_score"],
+        best_attempt_id=first_by("attempt_id", best_first()),
+        best_score=F.max("total_score"),
         last_attempted_on=F.max("last_attempted_on"),
     )
     return keep_current(workspace, "best_scores", best, ATTEMPTED_CONTENT)
-
-
-def _attempt_totals(holding: DataFrame) -> DataFrame:
-    return aggregate(
-        holding,
-        ATTEMPT,
-        questions=F.count("*"),
-        total_score=F.sum("score"),
-        total_max_score=F.sum("max_score"),
-        last_attempted_on=F.max("ets"),
-    )

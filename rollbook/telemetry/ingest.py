@@ -29,7 +29,7 @@ def quarantined_lines(workspace: Workspace) -> Table:
 def first_arrivals(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The earliest row of each message that ``stored`` does not hold yet."""
     # Narrowing the stored ids to those that arrive now spares shuffling the whole history for a small load.
-    seen = stored.select("mid").join(events.select("mid"), "mid", "left_semi")
+    seen = stored.select("mid").join(events.select("mid").distinct(), "mid", "left_semi")
     return first_per_group(events, ["mid"], ["syncts", "ets", "eid"]).join(seen, "mid", "left_anti")
 
 

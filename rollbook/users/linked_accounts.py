@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.contacts import readable_contact
 from rollbook.operators.graph import connected_components
-from rollbook.operators.keyed import aggregate
+from rollbook.operators.keyed import aggregate, join_groups
 from rollbook.scratch import materialize
 from rollbook.settings import Settings
 from rollbook.workspace import Workspace
@@ -31,7 +31,7 @@ def account_links(users: DataFrame, settings: Settings) -> DataFrame:
     shared = aggregate(contacts, ["contact"], other=F.min("userid"), users=F.count("*")).where(F.col("users") > 1)
     managers = users.select("userid", F.col("managedby").alias("other")).dropna()
     known_managers = managers.join(users.select(F.col("userid").alias("other")), "other", "left_semi")
-    return contacts.join(shared, "contact").select("userid", "other").unionByName(known_managers)
+    return join_groups(contacts, shared, ["contact"]).select("userid", "other").unionByName(known_managers)
 
 
 def linked_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,6 @@ def linked_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     members = connected_components(account_links(users, workspace.settings)).toDF("userid", "cluster_id")
     others = aggregate(members, ["cluster_id"], others=F.count("*"))
     clustered = users.join(members, "userid", "left").select("userid", F.coalesce("cluster_id", "userid").alias("cluster_id"))
-    return clustered.join(others, "cluster_id", "left").select(
+    return join_groups(clustered, others, ["cluster_id"], "left").select(
         "userid", "cluster_id", (F.zeroifnull("others") + 1).alias("cluster_size")
     )

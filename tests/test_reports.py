@@ -177,7 +177,7 @@ def test_certificate_metrics_for_a_list_of_courses(school, tmp_path):
     (tmp_path / "courses.csv").write_text("note,courseid\nfirst,c\nagain,c\n")
     school.fill(assessment_aggregator=[rows.attempt(name, user_id="v", batch_id="008") for name in "ab"])
     school.run(course_certificate_metrics, course_list=str(tmp_path / "courses.csv"))
-    (row,) = school.csv("certificate-metrics/*/certificate-metrics.csv")
+    (row,) = school.csv("certificate-metrics/*/*.csv")
     assert list(row.values()) == ["c", "2", "1", "1", "0", "1", "0", "0"]
     summary = school.last_record("course_certificate_metrics")
     assert (summary["batches"], summary["enrolments"]) == (2, 2)
