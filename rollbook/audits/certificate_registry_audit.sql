@@ -12,5 +12,5 @@ SELECT coalesce(l.id, r.id) AS certificate_id, coalesce(enrolments, 0) AS enrolm
             WHEN e.id IS NULL THEN 'mismatch'
             ELSE 'ok' END AS finding
 FROM listed l
-FULL JOIN (${repairs/registered_certificates}) r ON r.id = l.id
+FULL JOIN (${plans/registered_certificates}) r ON r.id = l.id
 LEFT JOIN entries e ON e.id = r.id AND e.userid = r.userid AND e.courseid = r.courseid AND e.batchid = r.batchid

@@ -10,7 +10,8 @@ WITH links(link, referred, found) AS (
            [user_id, course_id, batch_id] IN (SELECT [userid, courseid, batchid] FROM user_enrolments)
     FROM assessment_aggregator
     UNION ALL
-    SELECT 'attempt_content', [content_id], content_id IN (SELECT identifier FROM content_catalog) FROM assessment_aggregator
+    SELECT 'attempt_content', [content_id], content_id IN (SELECT identifier FROM content_catalog)
+    FROM assessment_aggregator
     UNION ALL
     SELECT 'consent_user', [user_id], user_id IN (SELECT userid FROM user_account) FROM user_consent
     UNION ALL

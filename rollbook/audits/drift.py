@@ -26,7 +26,8 @@ def score_source_drift(spark: SparkSession, data_dir: str, *, output: str | None
     scored = workspace.read("assessment_aggregator").where(F.col("total_score").isNotNull())
     best = aggregate(scored, ATTEMPTED_CONTENT, attempt_score=F.max("total_score"))
     entries = course_activity(workspace.read("user_activity_agg")).select(*ENROLMENT, F.explode("aggregates"))
-    counters = entries.select(*ENROLMENT, after_prefix(SCORE_PREFIX, "key"), "value").toDF(*ATTEMPTED_CONTENT, "counter_score")
+    scores = entries.select(*ENROLMENT, after_prefix(SCORE_PREFIX, "key"), "value")
+    counters = scores.toDF(*ATTEMPTED_CONTENT, "counter_score").dropna()
 
     attempt, counter = F.col("attempt_score"), F.col("counter_score")
     finding = (
@@ -35,7 +36,7 @@ def score_source_drift(spark: SparkSession, data_dir: str, *, output: str | None
         .when(counter < attempt, "counter_lower")
         .when(counter > attempt, "counter_higher")
     )
-    return best.join(counters.dropna(), ATTEMPTED_CONTENT, "full").withColumn("finding", finding).dropna(subset="finding")
+    return best.join(counters, ATTEMPTED_CONTENT, "full").withColumn("finding", finding).dropna(subset="finding")
 
 
 def completed_count_drift(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

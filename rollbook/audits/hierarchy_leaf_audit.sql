@@ -3,7 +3,8 @@ WITH found AS (
            list(DISTINCT node_id) FILTER (is_assessment) AS assessed
     FROM (${plans/course_nodes}) WHERE node_id IS NOT NULL GROUP BY courseid
 ), courses AS (
-    SELECT courseid, root, declared_count, coalesce(actual, []) AS actual, list_distinct(coalesce(leaves, [])) AS listed, assessed
+    SELECT courseid, root, declared_count, coalesce(actual, []) AS actual,
+           list_distinct(coalesce(leaves, [])) AS listed, assessed
     FROM (SELECT identifier AS courseid FROM content_catalog WHERE contenttype = 'Course')
     LEFT JOIN (${plans/course_outlines}) USING (courseid)
     LEFT JOIN found USING (courseid)
@@ -12,5 +13,6 @@ SELECT courseid, root IS NOT NULL AS readable, declared_count, len(actual)::INT
        list_sort([id FOR id IN actual IF NOT list_contains(listed, id)]) AS unlisted,
        list_sort([id FOR id IN listed IF NOT list_contains(actual, id)]) AS absent,
        list_sort(coalesce(assessed, [])) AS assessments,
-       (SELECT count(*) FROM user_enrolments e WHERE e.courseid = c.courseid AND active AND completedon IS NULL) AS open_enrolments
+       (SELECT count(*) FROM user_enrolments e
+           WHERE e.courseid = c.courseid AND active AND completedon IS NULL) AS open_enrolments
 FROM courses c

@@ -11,6 +11,8 @@ WITH RECURSIVE walks AS (
     FROM (SELECT userid, unnest(TRY_CAST(profilelocation AS JSON) ->> '$[*].id') AS id FROM user_account)
     JOIN chains USING (id)
 )
-SELECT id, CASE WHEN next IS NULL THEN 'rooted' WHEN list_contains(chain, next) THEN 'loop' ELSE 'orphan' END AS outcome,
-       len(chain)::INT AS chain_length, CASE WHEN outcome <> 'loop' THEN chain[-1] END AS top_id, coalesce(users, 0) AS users
+SELECT id, CASE WHEN next IS NULL THEN 'rooted' WHEN list_contains(chain, next)
+       THEN 'loop' ELSE 'orphan' END AS outcome,
+       len(chain)::INT AS chain_length, CASE WHEN outcome <> 'loop' THEN chain[-1] END AS top_id,
+       coalesce(users, 0) AS users
 FROM chains LEFT JOIN (SELECT id, count(DISTINCT userid) AS users FROM residents GROUP BY id) USING (id)

@@ -12,8 +12,8 @@ from rollbook.functions.text import has_text
 from rollbook.operators.keyed import aggregate, union_all
 from rollbook.plans.attempts import ENROLMENT_NAMES
 from rollbook.plans.batches import BATCH
+from rollbook.plans.certificates import registered_certificates
 from rollbook.plans.enrolments import ENROLMENT
-from rollbook.repairs.certificates import registered_certificates
 from rollbook.scratch import materialize
 from rollbook.sources.schemas import KEYS
 from rollbook.workspace import Workspace

@@ -5,7 +5,8 @@ WITH attempts AS (
     SELECT user_id, activity_id AS course_id, context_id[4:] AS batch_id, counter.key[7:] AS content_id,
            counter.value AS counter_score
     FROM (SELECT *, unnest(map_entries(aggregates)) AS counter FROM user_activity_agg)
-    WHERE activity_type = 'Course' AND context_id LIKE 'cb:%' AND counter.key LIKE 'score:%' AND counter.value IS NOT NULL
+    WHERE activity_type = 'Course' AND context_id LIKE 'cb:%' AND counter.key LIKE 'score:%'
+      AND counter.value IS NOT NULL
 )
 SELECT user_id, course_id, batch_id, content_id, attempt_score, counter_score,
        CASE WHEN counter_score IS NULL THEN 'no_counter' WHEN attempt_score IS NULL THEN 'no_attempt'

@@ -43,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--result", help="new folder for the job's result as Parquet; without it, some rows are shown")
     shared.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a setting")
 
-    parser = argparse.ArgumentParser(prog="rollbook", description="Reports, repairs and analytics for a learning platform.")
+    parser = argparse.ArgumentParser(prog="rollbook", description="Spark jobs for a learning platform.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in all_jobs().items():
         text = inspect.getdoc(job).replace("%", "%%")

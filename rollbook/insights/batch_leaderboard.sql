@@ -6,7 +6,8 @@ WITH contents AS (
     SELECT courseid, batchid, userid, sum(best) AS score, count(*) AS contents, sum(tries)::BIGINT AS attempts
     FROM contents GROUP BY ALL
 )
-SELECT courseid, batchid, row_number() OVER (PARTITION BY courseid, batchid ORDER BY score DESC, attempts, userid)::INT AS place,
+SELECT courseid, batchid,
+       row_number() OVER (PARTITION BY courseid, batchid ORDER BY score DESC, attempts, userid)::INT AS place,
        userid, score, contents, attempts
 FROM learners
 QUALIFY place <= 10

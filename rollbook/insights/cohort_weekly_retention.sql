@@ -8,6 +8,8 @@ WITH learners AS (
     UNION
     SELECT courseid, cohort_week, 0, NULL FROM learners
 )
-SELECT courseid, cohort_week, week_no, cohort_size, count(userid) AS active_learners, count(userid) / cohort_size AS retention
-FROM visits JOIN (SELECT courseid, cohort_week, count(*) AS cohort_size FROM learners GROUP BY ALL) USING (courseid, cohort_week)
+SELECT courseid, cohort_week, week_no, cohort_size, count(userid) AS active_learners,
+       count(userid) / cohort_size AS retention
+FROM visits JOIN (SELECT courseid, cohort_week, count(*) AS cohort_size FROM learners GROUP BY ALL)
+    USING (courseid, cohort_week)
 GROUP BY courseid, cohort_week, week_no, cohort_size

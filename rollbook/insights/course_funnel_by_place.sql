@@ -1,8 +1,10 @@
 WITH learners AS (
-    SELECT e.*, state, district, unnest(['district', 'state', 'course']) AS level, tried.userid IS NOT NULL AS has_attempt
+    SELECT e.*, state, district, unnest(['district', 'state', 'course']) AS level,
+           tried.userid IS NOT NULL AS has_attempt
     FROM (${plans/enrolment_facts}) e
     JOIN (${plans/user_places}) USING (userid)
-    LEFT JOIN (SELECT DISTINCT user_id, course_id, batch_id FROM assessment_aggregator) AS tried(userid, courseid, batchid)
+    LEFT JOIN (SELECT DISTINCT user_id, course_id, batch_id
+        FROM assessment_aggregator) AS tried(userid, courseid, batchid)
         USING (userid, courseid, batchid)
     WHERE active
 )

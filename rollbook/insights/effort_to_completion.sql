@@ -4,7 +4,8 @@ WITH distinct_plays AS (
     SELECT userid, courseid, batchid, (epoch_us(completedon) - epoch_us(enrolment_time)) / 86400e6 AS days,
            coalesce(sum(time_spent), 0) / 60 AS minutes
     FROM (${plans/enrolment_facts})
-    LEFT JOIN distinct_plays ON actor_id = userid AND object_rollup_l1 = courseid AND ets BETWEEN enrolment_time AND completedon
+    LEFT JOIN distinct_plays
+        ON actor_id = userid AND object_rollup_l1 = courseid AND ets BETWEEN enrolment_time AND completedon
     WHERE active AND completedon >= enrolment_time
     GROUP BY ALL
 )

@@ -44,20 +44,20 @@ def cohort_weekly_retention(spark: SparkSession, data_dir: str, *, output: str |
 def effort_to_completion(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Measure per course the days, and the minutes of play, that learners need from enrolment to completion."""
     workspace = Workspace(spark, data_dir, output)
-    dated = active(workspace.read("user_enrolments")).select(*ENROLMENT, enrolment_time().alias("enrolled"), "completedon")
-    completions = materialize(dated.where(F.col("completedon") >= F.col("enrolled")))
+    dated = active(workspace.read("user_enrolments")).withColumn("enrolled", enrolment_time())
+    start, end = F.col("enrolled"), F.col("completedon")
+    completions = materialize(dated.where(end >= start).select(*ENROLMENT, start, end))
 
-    distinct_plays = (
-        plays(workspace.read("telemetry"))
-        .where(F.col("time_spent") > 0)
-        .select(F.col("actor_id").alias("userid"), F.col("object_rollup_l1").alias("courseid"), *play_identity(), "time_spent")
-        .distinct()
-    )
-    while_enrolled = distinct_plays.join(completions, LEARNER).where(F.col("ets").between(F.col("enrolled"), F.col("completedon")))
+    timed = plays(workspace.read("telemetry")).where(F.col("time_spent") > 0)
+    by_learner = timed.withColumnsRenamed({"actor_id": "userid", "object_rollup_l1": "courseid"})
+    distinct_plays = by_learner.select(*LEARNER, *play_identity(), "time_spent").distinct()
     played = aggregate(
-        while_enrolled, ["courseid"], with_plays=F.count_distinct("userid", "batchid"), minutes=F.sum("time_spent") / 60
+        distinct_plays.join(completions, LEARNER).where(F.col("ets").between(start, end)),
+        ["courseid"],
+        with_plays=F.count_distinct("userid", "batchid"),
+        minutes=F.sum("time_spent") / 60,
     )
-    days = completions.withColumn("days", (F.unix_micros("completedon") - F.unix_micros("enrolled")) / MICROS_PER_DAY)
+    days = completions.withColumn("days", (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_DAY)
     return (
         aggregate(completions, ["courseid"], completions=F.count("*"))
         .join(played, "courseid", "left")

@@ -43,7 +43,8 @@ def approx_course_overlap(
 
     sketches = courses.select("courseid", "audience", "sketch")
     for side in "ab":
-        candidates = candidates.join(sketches.toDF(f"course_{side}", f"audience_{side}", f"sketch_{side}"), f"course_{side}")
+        one_side = sketches.toDF(f"course_{side}", f"audience_{side}", f"sketch_{side}")
+        candidates = candidates.join(one_side, f"course_{side}")
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     overlap = F.least(both / (F.col("audience_a") + F.col("audience_b") - both), F.lit(1.0))
     estimated = candidates.select("course_a", "course_b", "audience_a", "audience_b", overlap.alias("overlap"))

@@ -56,9 +56,9 @@ def response_option_shares(spark: SparkSession, data_dir: str, *, output: str |
     entries = attempts.select("user_id", "content_id", F.inline(question_fields("id", "type", "score", "resvalues")))
     asked = entries.where((F.col("type") == "mcq") & F.col("id").isNotNull()).withColumnRenamed("id", "question_id")
     picked = F.array_distinct(F.flatten(F.transform(F.array_compact("resvalues"), F.map_keys)))
-    choices = asked.select("*", F.posexplode_outer(picked).alias("position", "choice")).fillna({"position": 0, "choice": ""})
+    choices = asked.select("*", F.posexplode_outer(picked).alias("position", "choice"))
     counts = aggregate(
-        choices,
+        choices.fillna({"position": 0, "choice": ""}),
         [*QUESTION, "choice"],
         chosen=F.count("*"),
         users=F.count_distinct("user_id"),

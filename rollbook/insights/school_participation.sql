@@ -3,7 +3,8 @@ WITH members AS (
     FROM (SELECT userid, unnest(memberships) AS m FROM user_account) WHERE NOT m.isdeleted
 ), schools AS (
     SELECT id AS school_id, coalesce(district_id, '') AS district_id, count(DISTINCT m.userid) AS members,
-           count(DISTINCT e.userid) AS enrolled_members, count(e.userid) AS enrolments, count(completedon) AS completions
+           count(DISTINCT e.userid) AS enrolled_members, count(e.userid) AS enrolments,
+           count(completedon) AS completions
     FROM organisation o
     LEFT JOIN (${plans/organisation_places}) USING (id)
     LEFT JOIN members m USING (id)

@@ -20,7 +20,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"{__package__}.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for job, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] and not job.startswith("_"):
-                    jobs[job] = function
+            jobs.update(inspect.getmembers(importlib.import_module(found.name), _is_job))
     return jobs
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

@@ -7,6 +7,8 @@ fit into one machine.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from rollbook.workspace import Workspace
 # creep. Overshooting each step by this factor (successive over-relaxation) needs far fewer passes.
 OVER_RELAXATION = 1.4
 
-# Far from the minimum a Newton step can overshoot wildly; it is cut to this length.
-LONGEST_STEP = 1.0
+# Far from the minimum a Newton step can overshoot wildly. Cut to this length, every step improves the fit.
+LONGEST_STEP = 0.9
 
 
 def first_graded_answers(attempts: DataFrame) -> DataFrame:
@@ -43,20 +45,20 @@ def fit_difficulties(answers: DataFrame, tolerance: float, max_passes: int) -> D
     right = F.sum("correct")
     log_odds = F.log((F.count("*") - right + 2) / (right + 2))
     questions = materialize(aggregate(answers, ["question_id"], difficulty=log_odds))
-    rated, last_move = answers.withColumn("ability", F.lit(0.0)), None
+    rated, moves = answers.withColumn("ability", F.lit(0.0)), []
     for _ in range(max_passes):
-        users = _newton_step(rated.join(questions.drop("move"), "question_id"), "user_id", "ability", sign=1)
-        rated = answers.join(users.drop("move"), "user_id")
-        questions = _newton_step(rated.join(questions.drop("move"), "question_id"), "question_id", "difficulty", sign=-1)
-        move = totals(questions, move=F.zeroifnull(F.max(F.abs("move"))))["move"]
-        if _distance_left(move, last_move) < tolerance:
-            return questions.select("question_id", "difficulty")
-        last_move = move
-    raise RuntimeError(f"The difficulties still moved by {move:.4f} after {max_passes} passes")
+        users = _newton_step(rated.join(questions, "question_id", "left"), "user_id", "ability", sign=1)
+        rated = answers.join(users.drop("move"), "user_id", "left")
+        moved = _newton_step(rated.join(questions, "question_id", "left"), "question_id", "difficulty", sign=-1)
+        moves.append(totals(moved, move=F.zeroifnull(F.max(F.abs("move"))))["move"])
+        questions = moved.drop("move")
+        if _has_settled(moves, tolerance):
+            return questions
+    raise RuntimeError(f"The difficulties had not settled after {max_passes} passes")
 
 
 def question_difficulty_model(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, tolerance: float = 0.015, max_passes: int = 200
+    spark: SparkSession, data_dir: str, *, output: str | None = None, tolerance: float = 0.03, max_passes: int = 200
 ) -> DataFrame:
     """Learn every question's difficulty from its users' first answers; 0 is even odds for an average learner."""
     answers = materialize(first_graded_answers(Workspace(spark, data_dir, output).read("assessment_aggregator")))
@@ -74,10 +76,8 @@ def _newton_step(answers: DataFrame, key: str, parameter: str, sign: int) -> Dat
     return materialize(moved)
 
 
-def _distance_left(move: float, last_move: float | None) -> float:
-    """The sum of all moves to come if they keep shrinking at this rate, and at least the latest move."""
-    if move == 0:
-        return 0
-    if last_move is None or move >= last_move:
-        return float("inf")
-    return max(move, move * move / (last_move - move))
+def _has_settled(moves: list[float], tolerance: float) -> bool:
+    """Whether, twice in a row, the latest move and all to come at its rate of shrinking are within ``tolerance``."""
+    if len(moves) < 3:
+        return False
+    return all(move * earlier <= tolerance * (earlier - move) or move < 1e-6 for earlier, move in pairwise(moves[-3:]))

@@ -31,7 +31,8 @@ def learner_baskets(enrolments: DataFrame) -> DataFrame:
     """Per ``userid``: the ``hidden`` course, if any, and the other ``courses``, at most as many as exist."""
     baskets = aggregate(enrolments, ["userid"], courses=F.collect_set("courseid"))
     drawn = F.transform("courses", lambda course: F.struct(F.md5(F.concat("userid", course)), course.alias("course")))
-    hiding = baskets.withColumn("hidden", F.when(F.size("courses") >= COURSES_FOR_HOLDOUT, F.array_min(drawn)["course"]))
+    hidden = F.when(F.size("courses") >= COURSES_FOR_HOLDOUT, F.array_min(drawn)["course"])
+    hiding = baskets.withColumn("hidden", hidden)
     return hiding.withColumn("courses", F.array_except("courses", F.array("hidden")))
 
 
@@ -44,12 +45,14 @@ def fit_tastes(pairs: DataFrame, groups: list[str], passes: int) -> tuple[DataFr
     dealt = F.pmod(F.xxhash64("courseid"), F.lit(len(groups)))
     shares = pairs.withColumns({group: (dealt == number).cast("double") for number, group in enumerate(groups)})
     for _ in range(passes):
-        counts = materialize(aggregate(shares, ["courseid"], picks=F.count("*"), **{group: F.sum(group) for group in groups}))
+        expected = {group: F.sum(group) for group in groups}
+        counts = materialize(aggregate(shares, ["courseid"], picks=F.count("*"), **expected))
         sizes = totals(counts, **{name: F.zeroifnull(F.sum(name)) for name in ["picks", *groups]})
         prior = SMOOTHING * F.col("picks") / max(sizes["picks"], 1)
         chances = counts.withColumns({group: (F.col(group) + prior) / (sizes[group] + SMOOTHING) for group in groups})
         evidence = {group: F.sum(F.log(group)) + math.log(sizes[group] + SMOOTHING) for group in groups}
-        learners = aggregate(pairs.join(chances, "courseid"), ["userid"], courses=F.collect_list("courseid"), **evidence)
+        picked = pairs.join(chances, "courseid", "left")
+        learners = aggregate(picked, ["userid"], courses=F.collect_list("courseid"), **evidence)
         shares = _softmax(learners, groups).withColumn("courseid", F.explode("courses"))
     return chances, learners
 
@@ -81,7 +84,8 @@ def course_recommendations(
     # However many of the favourites a learner has taken, the best others are among this many.
     wanted = learners.withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("courses") + places)))
     candidates = wanted.join(favourites, ["taste", "rank"]).where(~F.array_contains("courses", F.col("courseid")))
-    marked = candidates.select("userid", "rank", "courseid", "score", F.col("courseid").eqNullSafe(F.col("hidden")).alias("hit"))
+    hit = F.col("courseid").eqNullSafe(F.col("hidden"))
+    marked = candidates.select("userid", "rank", "courseid", "score", hit.alias("hit"))
     return top_per_group(marked, ["userid"], ["rank"], places).select("userid", "place", "courseid", "score", "hit")
 
 

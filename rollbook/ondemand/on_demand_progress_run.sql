@@ -1,6 +1,7 @@
 WITH units AS (
     SELECT *, row_number() OVER (
-        PARTITION BY requested_channel ORDER BY dt_job_submitted NULLS LAST, request_id, batchid, courseid) <= 30 AS runs
+        PARTITION BY requested_channel ORDER BY dt_job_submitted NULLS LAST, request_id, batchid,
+        courseid) <= 30 AS runs
     FROM (${ondemand/asked_batches})
     WHERE job_id = 'progress-exhaust' AND request_id = original_id AND published AND NOT processed AND NOT too_many
       AND courseid IN (SELECT courseid FROM (${plans/course_outlines}))

@@ -18,6 +18,7 @@ from rollbook.ondemand.queue import (
     PROGRAM_JOB,
     SUCCESS,
     is_original,
+    millis_since,
     pending_requests,
     share_results,
     store_results,
@@ -74,7 +75,9 @@ def with_filters(requests: DataFrame) -> DataFrame:
         table_name: string, table_filters: array<struct<name: string, operator: string, value: string>>>>>"""
     tables = parse_object("request_data", fields)["params"]["filters"]
     filters = first_where(tables, lambda table: table["table_name"] == "program_enrollment")["table_filters"]
-    supported = F.forall("filters", lambda test: test["name"].isin(*FILTER_FIELDS) & test["operator"].isin(*COMPARISONS))
+    supported = F.forall(
+        "filters", lambda test: test["name"].isin(*FILTER_FIELDS) & test["operator"].isin(*COMPARISONS)
+    )
     message = (
         F.when(F.col("encryption_key").isNull(), "This report needs an encryption key")
         .when(entry_count("filters") == 0, "The request has no filter on program members")
@@ -86,7 +89,8 @@ def with_filters(requests: DataFrame) -> DataFrame:
 def program_members(users: DataFrame) -> DataFrame:
     """One row per complete program membership, with the texts that filters compare as the map ``fields``."""
     complete = F.col("pii_consent_required").isNotNull() & (entry_count("user_locations") > 0)
-    fields = F.map_from_arrays(F.lit(list(FILTER_FIELDS)), F.array(*(F.col(name).cast("string") for name in FILTER_FIELDS)))
+    texts = F.array(*(F.col(name).cast("string") for name in FILTER_FIELDS))
+    fields = F.map_from_arrays(F.lit(list(FILTER_FIELDS)), texts)
     return users.select("*", F.inline("programs")).where(complete).withColumn("fields", fields)
 
 
@@ -127,8 +131,8 @@ def filter_lookups(requests: DataFrame, members: DataFrame) -> DataFrame:
         return F.struct((test["operator"] != "=").alias("inexact"), rank.alias("rank"), test.alias("test"))
 
     lead = F.col("lead")
-    leading = requests.select("request_id", "filters", F.array_min(F.transform("filters", by_selectivity))["test"].alias("lead"))
-    leading = leading.withColumn("field", lead["name"])
+    most_selective = F.array_min(F.transform("filters", by_selectivity))["test"]
+    leading = requests.select("request_id", "filters", most_selective.alias("lead")).withColumn("field", lead["name"])
     exact = leading.where(lead["operator"] == "=").withColumn("text", lead["value"])
     texts = members.select(F.explode("fields").alias("field", "text")).distinct()
     ranged = leading.where(lead["operator"] != "=").join(texts, "field").where(_passes(F.col("text"), lead))
@@ -169,13 +173,13 @@ def program_user_report(
     reports = _render(rows.withColumn("path", path), layout)
     reports.write(folder, settings.rows_per_file)
 
-    written = originals.withColumn("path", path).join(reports.sizes(), "path").select(
-        "request_id", F.lit(SUCCESS).alias("status"), F.concat(F.lit(f"{folder}/"), "path").alias("file"), "file_size"
-    )
-    invalid = originals.where(F.col("message").isNotNull()).select("request_id", F.lit(FAILED).alias("status"), "message")
-    outcomes = union_all(written, invalid).withColumns(dict.fromkeys(BATCH, F.lit("")))
-    elapsed = F.lit(round(1000 * (time.monotonic() - started))).cast("long")
-    results = share_results(requests, roll_up(originals, outcomes, settings).withColumn("execution_time", elapsed))
+    written = originals.withColumn("path", path).join(reports.sizes(), "path")
+    files = written.select("request_id", F.concat(F.lit(f"{folder}/"), "path").alias("file"), "file_size")
+    invalid = originals.select("request_id", "message").dropna()
+    outcomes = union_all(files.withColumn("status", F.lit(SUCCESS)), invalid.withColumn("status", F.lit(FAILED)))
+    # A program report is rolled up like a request for a single, nameless batch.
+    rolled = roll_up(originals, outcomes.withColumns(dict.fromkeys(BATCH, F.lit(""))), settings)
+    results = share_results(requests, rolled.withColumn("execution_time", millis_since(started)))
     store_results(workspace, "program_user_report", materialize(results))
     return share_results(requests, rows).select(
         *("request_id", "userid", "program_id", "program_name", "consent", "username", "email", "phone"),
@@ -185,8 +189,8 @@ def program_user_report(
 
 def _passes(text: Column, test: Column) -> Column:
     """Whether ``text`` passes one filter; null if either side is missing."""
-    cases = (F.when(test["operator"] == symbol, compare(text, test["value"])) for symbol, compare in COMPARISONS.items())
-    return F.coalesce(*cases)
+    symbol, value = test["operator"], test["value"]
+    return F.coalesce(*(F.when(symbol == name, compare(text, value)) for name, compare in COMPARISONS.items()))
 
 
 def _render(rows: DataFrame, layout: Layout) -> Reports:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ from rollbook.ondemand.queue import (
     SUCCESS,
     USER_INFO_JOB,
     is_original,
+    millis_since,
     pending_requests,
     processed_files,
     share_results,
@@ -92,7 +93,7 @@ class QueueRun:
         delivered = self._deliver(units.where(F.col("message").isNull()), earlier_passes)
 
         rolled = roll_up(originals, self._batch_results(originals, units, delivered), self.workspace.settings)
-        rolled = rolled.withColumn("execution_time", F.lit(round(1000 * (time.monotonic() - started))).cast("long"))
+        rolled = rolled.withColumn("execution_time", millis_since(started))
         if self.give_up:
             last_try = F.when(F.col("status") == FAILED, self.workspace.settings.max_failures)
             rolled = rolled.withColumn("iteration", last_try.otherwise(F.col("iteration")))
@@ -135,7 +136,8 @@ class QueueRun:
         files = due.dropDuplicates(["path", *BATCH]) if self.share_files else due
         rendered, row_counts = [], []
         for job_id in self.job_ids:
-            report, job_files = REPORTS[job_id], files.where(F.col("job_id") == job_id)
+            report = replace(REPORTS[job_id], few_batches=self.passes == 1)
+            job_files = files.where(F.col("job_id") == job_id)
             rows = materialize(report.rows(workspace, job_files))
             rendered.append(report.render(rows, job_files))
             row_counts.append(aggregate(rows, ["path", *BATCH], report_rows=F.count("*")))

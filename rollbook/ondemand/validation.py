@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.json import is_object, parse_object
 from rollbook.functions.nested import entry_count, lookup, or_no_entries
 from rollbook.functions.text import or_empty
-from rollbook.ondemand.planning import asked_batches, with_selectors
+from rollbook.ondemand.planning import asked_batches, known_batches, with_selectors
 from rollbook.ondemand.queue import BATCH_JOBS, PROGRAM_JOB, USER_INFO_JOB, failure_fields, pending_requests
 from rollbook.operators.keyed import aggregate
-from rollbook.plans.batches import BATCH
-from rollbook.plans.courses import is_published
 from rollbook.scratch import materialize
 from rollbook.settings import Settings
 from rollbook.workspace import Workspace
@@ -28,18 +26,17 @@ PERSONAL_FIELDS = ("email", "phone", "username")
 
 def with_reason(workspace: Workspace, requests: DataFrame) -> DataFrame:
     """Add the first ``reason`` for which a request cannot be served, or ``ok``."""
-    courses = workspace.read("content_catalog").select(F.col("identifier").alias("courseid"), is_published().alias("_live"))
-    batches = workspace.read("course_batch").select(*BATCH).join(courses, "courseid", "left")
-    asked = asked_batches(requests.select("request_id", "request_data"), batches)
-    found = aggregate(asked, ["request_id"], published_batches=F.count_if("_live"))
+    asked = asked_batches(requests.select("request_id", "request_data"), known_batches(workspace))
+    found = aggregate(asked, ["request_id"], published_batches=F.count_if("published"))
 
     no_single_batch = F.col("one_batch").isNull()
+    long_list = entry_count("batch_list") > workspace.settings.batches_per_request
     reason = (
         F.when(~is_object("request_data"), "no_data")
         .when(F.col("encryption_key").isNull() & F.col("job_id").isin(USER_INFO_JOB, PROGRAM_JOB), "no_key")
         .when(~F.col("job_id").isin(*BATCH_JOBS), VALID)
         .when(no_single_batch & F.col("batch_list").isNull() & F.col("course_search").isNull(), "no_selector")
-        .when(no_single_batch & (entry_count("batch_list") > workspace.settings.batches_per_request), "too_many_batches")
+        .when(no_single_batch & long_list, "too_many_batches")
         .when(F.col("published_batches").isNull(), "no_batch")
         .when(F.col("published_batches") == 0, "retired")
         .otherwise(VALID)

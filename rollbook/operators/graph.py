@@ -34,7 +34,8 @@ def ancestors(parents: DataFrame) -> DataFrame:
     chains = _shortest(own.unionByName(direct.join(own.select("ancestor"), "ancestor", "left_semi")))
     reach = 1
     while not (frontier := chains.where(F.col("steps") == reach)).isEmpty():
-        onward = frontier.select("id", F.col("ancestor").alias("via")).join(chains.withColumnRenamed("id", "via"), "via")
+        halfway = frontier.select("id", F.col("ancestor").alias("via"))
+        onward = halfway.join(chains.withColumnRenamed("id", "via"), "via")
         chains = _shortest(chains.unionByName(onward.drop("via").withColumn("steps", F.col("steps") + reach)))
         reach *= 2
     return chains

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_NODE_COLUMNS = """
-    path string, depth int, node_id string, parent_id string, is_leaf boolean, descendants bigint"""
+_NODE_COLUMNS = "path string, depth int, node_id string, parent_id string, is_leaf boolean, descendants bigint"
+_NODES_PER_BATCH = 10_000
 
 
 def tree_nodes(trees: DataFrame, key: str, tree: str, fields: Sequence[str] = ()) -> DataFrame:
@@ -55,16 +56,19 @@ def tree_nodes(trees: DataFrame, key: str, tree: str, fields: Sequence[str] = ()
             parent["descendants"] += child["descendants"] + 1
         return rows
 
-    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            rows = []
             for entry in batch.to_pylist():
                 try:
                     root = json.loads(entry[tree])
                 except ValueError:
                     continue
                 if isinstance(root, dict):
-                    rows += walk(entry[key], root)
+                    yield from walk(entry[key], root)
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remaining = nodes(batches)
+        while rows := list(islice(remaining, _NODES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return trees.select(key, tree).dropna(subset=[tree]).mapInArrow(flatten, schema)

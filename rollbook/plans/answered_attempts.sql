@@ -1,5 +1,6 @@
 WITH holding AS (
-    SELECT userid, courseid, content_id, attempt, ets, TRY_CAST(edata AS JSON) AS payload, payload ->> '$.item.id' AS item,
+    SELECT userid, courseid, content_id, attempt, ets, TRY_CAST(edata AS JSON) AS payload,
+           payload ->> '$.item.id' AS item,
            coalesce(TRY_CAST((payload -> 'score')::VARCHAR AS DOUBLE), 0) AS score,
            coalesce(TRY_CAST((payload -> '$.item.maxscore')::VARCHAR AS DOUBLE), 0) AS maxscore
     FROM (${plans/answers})

@@ -61,7 +61,7 @@ def answers(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def holding_answers(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per attempt and ``question_id``, the latest answer's ``ets``, ``score`` and ``max_score``; ties go to the higher."""
+    """The latest answer's ``ets``, ``score`` and ``max_score`` per attempt and question; ties go to the higher."""
     parsed = with_payload(answers(events, catalog), "item struct<id: string, maxscore: double>, score double")
     graded = parsed.withColumn("question_id", F.col("item.id")).dropna(subset=["question_id", "ets"])
     answer = F.struct("ets", F.zeroifnull("score").alias("score"), F.zeroifnull("item.maxscore").alias("max_score"))

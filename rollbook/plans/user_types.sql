@@ -1,7 +1,9 @@
 WITH roles AS (
     SELECT userid,
-           list_filter(json_extract_string(TRY_CAST(profileusertypes AS JSON), '$[*].type'), lambda t: t <> '') AS types,
-           list_filter(json_extract_string(TRY_CAST(profileusertypes AS JSON), '$[*].subType'), lambda t: t <> '') AS subs
+           list_filter(json_extract_string(TRY_CAST(profileusertypes AS JSON), '$[*].type'),
+               lambda t: t <> '') AS types,
+           list_filter(json_extract_string(TRY_CAST(profileusertypes AS JSON), '$[*].subType'),
+               lambda t: t <> '') AS subs
     FROM user_account
 )
 SELECT userid,

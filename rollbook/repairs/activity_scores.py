@@ -36,6 +36,23 @@ def detail_list() -> Column:
     return ordered_list(detail, "content_id", "attempt_id")
 
 
+def fresh_counters(attempts: DataFrame) -> DataFrame:
+    """Per activity row: the map of ``fresh`` counters that its attempts give, and their ``details``."""
+    figures = {
+        SCORE_PREFIX: F.max("total_score"),
+        MAX_SCORE_PREFIX: F.min("total_max_score"),
+        ATTEMPTS_PREFIX: F.count("*").cast("double"),
+    }
+    counters = F.array(*(record(key=prefixed(prefix, "content_id"), value=value) for prefix, value in figures.items()))
+    per_content = aggregate(attempts, [*ACTIVITY, "content_id"], counters=counters, details=detail_list())
+
+    def joined(lists: str) -> Column:
+        return F.flatten(ordered_list(F.col(lists), "content_id"))
+
+    known = F.filter(joined("counters"), lambda counter: counter["value"].isNotNull())
+    return aggregate(per_content, ACTIVITY, fresh=F.map_from_entries(known), details=joined("details"))
+
+
 def score_metric_migration(
     spark: SparkSession, data_dir: str, *, output: str | None = None, batch_ids: BatchIds = None
 ) -> DataFrame:
@@ -46,18 +63,10 @@ def score_metric_migration(
     """
     workspace = Workspace(spark, data_dir, output)
     table = workspace.working_copy("user_activity_agg")
-    figures = {SCORE_PREFIX: F.max("total_score"), MAX_SCORE_PREFIX: F.min("total_max_score"), ATTEMPTS_PREFIX: F.count("*")}
-    counters = [record(key=prefixed(prefix, "content_id"), value=value.cast("double")) for prefix, value in figures.items()]
-    per_content = aggregate(
-        attempts_by_activity(workspace, batch_ids), [*ACTIVITY, "content_id"], counters=F.array(*counters), details=detail_list()
-    )
-    known = F.filter(F.flatten(ordered_list(F.col("counters"), "content_id")), lambda counter: counter["value"].isNotNull())
-    fresh = aggregate(
-        per_content, ACTIVITY, fresh=F.map_from_entries(known), details=F.flatten(ordered_list(F.col("details"), "content_id"))
-    )
+    fresh = fresh_counters(attempts_by_activity(workspace, batch_ids))
 
-    old_times = F.col("agg_last_updated")
-    new_times = F.transform_values("fresh", lambda key, _: F.coalesce(old_times[key], F.lit(workspace.settings.run_time)))
+    old_times, now = F.col("agg_last_updated"), F.lit(workspace.settings.run_time)
+    new_times = F.transform_values("fresh", lambda key, _: F.coalesce(old_times[key], now))
     old_counters = overlay_maps(F.col("agg").cast("map<string, double>"), F.col("aggregates"))
     merged = {
         "aggregates": overlay_maps(old_counters, F.col("fresh")),

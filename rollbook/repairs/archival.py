@@ -26,7 +26,8 @@ def assessment_archival(
     """Archive the attempts of a range of days, and return an account per week that is read back from the files."""
     workspace = Workspace(spark, data_dir, output)
     archive = AttemptArchive(workspace)
-    archive.store(workspace.read("assessment_aggregator").where(on_days(F.col("last_attempted_on"), first_day, last_day)))
+    in_range = on_days(F.col("last_attempted_on"), first_day, last_day)
+    archive.store(workspace.read("assessment_aggregator").where(in_range))
     return aggregate(
         archive.read(),
         FOLDERS,

@@ -3,7 +3,8 @@ WITH attempts AS (
            list(attempt_id ORDER BY content_id, attempt_id) AS made
     FROM assessment_aggregator GROUP BY ALL
 ), lists AS (
-    SELECT *, coalesce([json_extract_string(TRY_CAST(entry AS JSON), '$.attempt_id') FOR entry IN agg_details], []) AS listed,
+    SELECT *, coalesce([json_extract_string(TRY_CAST(entry AS JSON), '$.attempt_id') FOR entry IN agg_details],
+           []) AS listed,
            list_filter(made, lambda id: NOT list_contains(listed, id)) AS missing
     FROM user_activity_agg JOIN attempts USING (user_id, activity_id, context_id)
 )

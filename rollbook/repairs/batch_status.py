@@ -74,7 +74,8 @@ def course_open_batches(
     Run it before :func:`batch_status_update` stores those changes.
     """
     workspace = Workspace(spark, data_dir, output, run_date=run_date)
-    batches = with_due_status(workspace.read("course_batch"), workspace.settings).withColumn("status", F.col("due_status"))
+    stored = workspace.read("course_batch")
+    batches = with_due_status(stored, workspace.settings).withColumn("status", F.col("due_status"))
     touched = batches.where("changed").select("courseid").distinct()
     shown = ["courseid", "batchid", "name", "status", "start_day", "end_day", "enrolment_end_day", "enrollmenttype"]
     still_open = batches.where(F.col("status") < EXPIRED).select(*shown, "createdfor")

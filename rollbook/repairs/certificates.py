@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.json import parse_object, record
+from rollbook.functions.json import record
 from rollbook.functions.nested import first_where
 from rollbook.functions.text import has_text, or_empty, prefixed
 from rollbook.operators.keyed import totals
 from rollbook.plans.batches import BATCH, in_batches
+from rollbook.plans.certificates import registered_certificates
 from rollbook.plans.enrolments import ENROLMENT, is_certified, is_completed
 from rollbook.scratch import materialize
 from rollbook.settings import Settings
@@ -41,21 +42,8 @@ def issue_requests(enrolments: DataFrame, batches: DataFrame, settings: Settings
         courseId=F.col("courseid"),
     )
     subject = record(id=F.col("object_id"), type="CourseCertificateGeneration")
-    return identified.withColumn("event", _job_event(F.col("mid"), "Course Certificate Generator", subject, order, settings))
-
-
-def registered_certificates(registry: DataFrame) -> DataFrame:
-    """The old registry with its JSON opened: ``userid``, ``courseid``, ``batchid``, ``recipient`` and ``data``."""
-    badge = "badge struct<name: string, criteria: struct<narrative: string>>, issuedOn string"
-    opened = registry.withColumns(
-        {
-            "data": parse_object("data", badge),
-            "related": parse_object("related", "type string, courseId string, batchId string"),
-            "recipient": parse_object("recipient", "id string, name string"),
-        }
-    )
-    ids = {"userid": "recipient.id", "courseid": "related.courseId", "batchid": "related.batchId"}
-    return opened.withColumns({name: F.col(field) for name, field in ids.items()})
+    event = _job_event(F.col("mid"), "Course Certificate Generator", subject, order, settings)
+    return identified.withColumn("event", event)
 
 
 def migration_requests(registry: DataFrame, batches: DataFrame, settings: Settings) -> DataFrame:
@@ -67,6 +55,7 @@ def migration_requests(registry: DataFrame, batches: DataFrame, settings: Settin
     )
     narrative, template = or_empty("data.badge.criteria.narrative"), F.col("template")
     named = first_where("templates", lambda entry: F.lower(or_empty(entry["name"])) == F.lower(narrative))
+    outcome = F.when(template.isNull(), "no_template").when(has_text(template["url"]), "event").otherwise("no_url")
     texts = {
         "old_id": F.col("id"),
         "courseid": F.col("courseid"),
@@ -77,32 +66,12 @@ def migration_requests(registry: DataFrame, batches: DataFrame, settings: Settin
         "issued_date": F.coalesce("data.issuedOn", F.date_format("createdat", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         "template_id": template["identifier"],
         "template_url": F.replace(template["url"], F.lit(BASE_URL_PLACEHOLDER), F.lit(settings.template_base_url)),
-        "outcome": F.when(template.isNull(), "no_template").when(has_text(template["url"]), "event").otherwise("no_url"),
+        "outcome": outcome,
     }
     described = certificates.withColumn("template", named).withColumns(
         {name: or_empty(text) for name, text in texts.items()}
     )
-    certificate = record(
-        identifier=F.col("old_id"),
-        oldId=F.col("old_id"),
-        issuedDate=F.col("issued_date"),
-        basePath=settings.certificate_base_url,
-        userId=F.col("user_id"),
-        orgId="",
-        data=F.array(record(recipientId=F.col("user_id"), recipientName=F.col("recipient_name"))),
-        courseName=F.col("course_name"),
-        related=F.col("related"),
-        tag=F.col("batchid"),
-        criteria=record(narrative=narrative),
-        templateId=F.col("template_id"),
-        name=or_empty(template["name"]),
-        svgTemplate=F.col("template_url"),
-        issuer=F.coalesce(F.try_parse_json(template["issuer"]), F.parse_json(F.lit("{}"))),
-        signatoryList=F.coalesce(F.try_parse_json(template["signatoryList"]), F.parse_json(F.lit("[]"))),
-    )
-    subject = record(id=F.col("user_id"), type="MigrateCertificate")
-    event = _job_event(_message_id("LMS.", ["old_id"], settings), "Certificate Migrator", subject, certificate, settings)
-    return described.select(*texts, F.when(F.col("outcome") == "event", event).alias("event"))
+    return described.select(*texts, F.when(F.col("outcome") == "event", _migration_event(settings)).alias("event"))
 
 
 def missing_certificate_events(
@@ -150,6 +119,30 @@ def certificate_migration_events(
     return requests.drop("event")
 
 
+def _migration_event(settings: Settings) -> Column:
+    template = F.col("template")
+    certificate = record(
+        identifier=F.col("old_id"),
+        oldId=F.col("old_id"),
+        issuedDate=F.col("issued_date"),
+        basePath=settings.certificate_base_url,
+        userId=F.col("user_id"),
+        orgId="",
+        data=F.array(record(recipientId=F.col("user_id"), recipientName=F.col("recipient_name"))),
+        courseName=F.col("course_name"),
+        related=F.col("related"),
+        tag=F.col("batchid"),
+        criteria=record(narrative=or_empty("data.badge.criteria.narrative")),
+        templateId=F.col("template_id"),
+        name=or_empty(template["name"]),
+        svgTemplate=F.col("template_url"),
+        issuer=F.coalesce(F.try_parse_json(template["issuer"]), F.parse_json(F.lit("{}"))),
+        signatoryList=F.coalesce(F.try_parse_json(template["signatoryList"]), F.parse_json(F.lit("[]"))),
+    )
+    subject = record(id=F.col("user_id"), type="MigrateCertificate")
+    return _job_event(_message_id("LMS.", ["old_id"], settings), "Certificate Migrator", subject, certificate, settings)
+
+
 def _message_id(prefix: str, keys: Sequence[str], settings: Settings) -> Column:
     """An id that a repeated task or run gives again, so that receivers can drop a message sent twice."""
     return prefixed(prefix, F.sha2(F.to_json(F.array(*keys, F.lit(settings.run_stamp))), 256))
@@ -157,4 +150,6 @@ def _message_id(prefix: str, keys: Sequence[str], settings: Settings) -> Column:
 
 def _job_event(mid: Column, actor: str, subject: Column, edata: Column, settings: Settings) -> Column:
     sender = record(id=actor, type="System")
-    return F.to_json(record(eid="BE_JOB_REQUEST", ets=settings.run_millis, mid=mid, actor=sender, object=subject, edata=edata))
+    return F.to_json(
+        record(eid="BE_JOB_REQUEST", ets=settings.run_millis, mid=mid, actor=sender, object=subject, edata=edata)
+    )

@@ -3,7 +3,8 @@ WITH stored AS (FROM (${repairs/enrolment_states}) WHERE known_batch), phases AS
     UNION ALL
     SELECT true, undated AND first_read IS NULL AND start_day IS NULL,
            if(undated, greatest(first_read, start_day::TIMESTAMPTZ), enrolment_time),
-           coalesce(completedon, CASE WHEN finished AND last_read IS NOT NULL THEN least(last_read, end_day::TIMESTAMPTZ) END),
+           coalesce(completedon, CASE WHEN finished AND last_read IS NOT NULL
+               THEN least(last_read, end_day::TIMESTAMPTZ) END),
            start_day, end_day, finished
     FROM stored
 ), findings AS (

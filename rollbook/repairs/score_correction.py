@@ -40,10 +40,9 @@ def doubtful_certificates(checked: DataFrame, enrolments: DataFrame) -> DataFram
         valid_attempts=F.count_if(~F.col("invalid")),
     )
     identifiers = F.array_distinct(F.transform("issued_certificates", lambda certificate: certificate["identifier"]))
-    issued = enrolments.select(*ENROLMENT, F.explode(identifiers).alias("certificate_id")).where(has_text("certificate_id"))
-    return counts.where(F.col("invalid_attempts") > 0).join(issued, ENROLMENT).select(
-        *BATCH, "userid", "content_id", "certificate_id", "invalid_attempts", "valid_attempts"
-    )
+    issued = enrolments.select(*ENROLMENT, F.explode(identifiers).alias("certificate_id"))
+    doubtful = counts.where(F.col("invalid_attempts") > 0).join(issued.where(has_text("certificate_id")), ENROLMENT)
+    return doubtful.select(*BATCH, "userid", "content_id", "certificate_id", "invalid_attempts", "valid_attempts")
 
 
 def assessment_score_correction(
@@ -73,7 +72,8 @@ def assessment_score_correction(
     deliver(invalid.select(*ATTEMPTED_CONTENT).distinct().select(F.to_json(instruction)), f"{folder}/instructions")
     certificates = doubtful_certificates(invalid, workspace.read("user_enrolments"))
     write_files(certificates.drop("valid_attempts"), f"{folder}/certificates", "csv")
-    write_files(attempted.where(F.col("total_questions").isNull()).select(*content), f"{folder}/unknown-contents", "csv")
+    unknown = attempted.where(F.col("total_questions").isNull()).select(*content)
+    write_files(unknown, f"{folder}/unknown-contents", "csv")
     if not dry_run:
         table.delete(invalid)
 

@@ -15,6 +15,7 @@ WITH contents AS (
         USING (user_id, activity_id, context_id)
 )
 SELECT activity_type, activity_id, user_id, context_id, metric, value,
-       coalesce(agg_last_updated[metric], CASE WHEN layer = 3 THEN TIMESTAMPTZ '2024-07-01 00:00:00+00' END) AS updated_on
+       coalesce(agg_last_updated[metric], CASE WHEN layer = 3
+           THEN TIMESTAMPTZ '2024-07-01 00:00:00+00' END) AS updated_on
 FROM layers
 QUALIFY row_number() OVER (PARTITION BY activity_type, activity_id, user_id, context_id, metric ORDER BY layer DESC) = 1

@@ -9,7 +9,8 @@ WITH counted AS (
 )
 SELECT courseid, 'batch-' || batchid AS batchid, state, district, enrolled, completed, certified,
        c.name AS collection_name, c.channel, c.status AS content_status, coalesce(c.keywords, []) AS keywords,
-       b.name AS batch_name, start_day, end_day, if(cardinality(cert_templates) > 0, 'Y', 'N') AS has_certificate, o.orgname
+       b.name AS batch_name, start_day, end_day, if(cardinality(cert_templates) > 0, 'Y', 'N') AS has_certificate,
+       o.orgname
 FROM counts
 JOIN (${plans/batch_days}) b USING (courseid, batchid)
 JOIN (SELECT courseid, batchid, min(userid) AS userid FROM counted GROUP BY ALL) USING (courseid, batchid)

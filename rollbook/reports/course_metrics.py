@@ -119,5 +119,6 @@ def course_enrolment_report(
 
 def _write_per_tenant(workspace: Workspace, report: DataFrame, layout: Layout, name: str) -> DataFrame:
     rows = labelled(report, {**layout, "slug": "slug"})
-    write_files(rows.withColumn("report", F.lit(name)), workspace.run_folder("course-metrics"), "csv", ["slug", "report"])
+    folder = workspace.run_folder("course-metrics")
+    write_files(rows.withColumn("report", F.lit(name)), folder, "csv", ["slug", "report"])
     return rows

@@ -25,7 +25,7 @@ from rollbook.plans.attempts import (
 from rollbook.plans.batches import BATCH, BatchIds
 from rollbook.plans.courses import course_assessments
 from rollbook.plans.enrolments import ENROLMENT, enrolment_time, finished_contents, is_certified, is_completed
-from rollbook.reports.batch_report import LEADING_COLUMNS, BatchReport, profiles, unit_enrolments, visible
+from rollbook.reports.batch_report import LEADING_COLUMNS, BatchReport, unit_enrolments, visible
 from rollbook.scratch import materialize
 from rollbook.sinks.reports import Layout, Reports, csv_header, csv_line
 from rollbook.workspace import Workspace
@@ -125,7 +125,8 @@ class ProgressReport(BatchReport):
                 "progress": course_progress(),
             }
         )
-        scored = visible(enrolments, profiles(workspace)).join(self.scores(workspace, assessments), ENROLMENT, "left")
+        learners = visible(enrolments, self.profiles(workspace, enrolments))
+        scored = learners.join(self.scores(workspace, assessments), ENROLMENT, "left")
         return scored.select("path", "batchid", *PROGRESS_LAYOUT, "scores").fillna("")
 
     def render(self, rows: DataFrame, units: DataFrame) -> Reports:

@@ -6,7 +6,8 @@ WITH entries AS (
         replace(replace(replace(to_json(coalesce(maps, []))::VARCHAR, '\n', ''), '\', ''), '"', ''''))) AS shown
     FROM entries
 )
-SELECT courseid, batchid, userid, content_id, attempt_id, entry_no::INT AS entry_no, coalesce(c.name, '') AS content_name,
+SELECT courseid, batchid, userid, content_id, attempt_id, entry_no::INT AS entry_no,
+       coalesce(c.name, '') AS content_name,
        last_attempted_on AS attempted_on, coalesce(q.id, '') AS question_id, coalesce(q.type, '') AS question_type,
        coalesce(q.title, '') AS question_title, round(q.duration)::BIGINT AS duration, q.score AS score,
        q.max_score AS max_score, shown[1] AS options, shown[2] AS response

@@ -12,7 +12,7 @@ from rollbook.functions.dates import printed_day
 from rollbook.plans.batches import BATCH, BatchIds
 from rollbook.plans.places import LEVELS
 from rollbook.plans.profiles import full_name, gives_consent
-from rollbook.reports.batch_report import LEADING_COLUMNS, BatchReport, profiles, unit_enrolments, visible
+from rollbook.reports.batch_report import LEADING_COLUMNS, BatchReport, unit_enrolments, visible
 from rollbook.sinks.reports import Layout
 from rollbook.workspace import Workspace
 
@@ -54,7 +54,7 @@ class UserInfoReport(BatchReport):
             printed_day("last_updated_on").alias("consent_date"),
         )
         consenting = unit_enrolments(workspace, units).join(consents, ["userid", "requester", "courseid"])
-        shown = visible(consenting, profiles(workspace)).withColumns(
+        shown = visible(consenting, self.profiles(workspace, consenting)).withColumns(
             {
                 "username": full_name(),
                 "email": readable_contact("email", settings),

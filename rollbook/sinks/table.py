@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -58,19 +60,21 @@ class Table:
     write_options: Mapping[str, str] = field(default_factory=dict)
     origin: DataFrame | None = None
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not affect the result."""
+    def read(self, **key_values: object) -> DataFrame:
+        """The rows as they are now, or those with the given values of key columns. Later writes do not show."""
+        wanted = reduce(and_, (F.col(key) == value for key, value in key_values.items()), F.lit(True))
         versions = self._current_versions()
         if not versions:
-            return self._no_rows() if self.origin is None else self.origin
+            return self._no_rows() if self.origin is None else self.origin.where(wanted)
         rows = self._load(versions)
         if self.origin is not None and versions[0].kind != "full":
             rows = rows.unionByName(self.origin.withColumn("version", F.lit("")))
         replacing = [version for version in versions if version.kind in ("put", "drop")]
         if replacing:
+            last_writes = self._last_writes(replacing).where(wanted)
             outdated = same_keys("old", "new", self.keys) & (F.col("old.version") < F.col("new.version"))
-            rows = rows.alias("old").join(self._last_writes(replacing).alias("new"), outdated, "left_anti")
-        return rows.select(*self.schema.names)
+            rows = rows.alias("old").join(last_writes.alias("new"), outdated, "left_anti")
+        return rows.where(wanted).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only content."""

@@ -51,8 +51,9 @@ class AttemptArchive:
         iso_week: int | None = None,
     ) -> DataFrame:
         """Archived attempts with their types restored. Only the selected folders are opened."""
-        stored = self.table.read()
-        for name, value in zip(FOLDERS, (batch_id, course_id, iso_year, iso_week), strict=True):
+        keys = {"batch_id": batch_id, "course_id": course_id}
+        stored = self.table.read(**{name: value for name, value in keys.items() if value is not None})
+        for name, value in (("iso_year", iso_year), ("iso_week", iso_week)):
             if value is not None:
                 stored = stored.where(F.col(name) == value)
         parsed = stored.withColumn("question", F.from_json("question", _STORED_QUESTIONS))

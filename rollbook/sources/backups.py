@@ -26,5 +26,8 @@ def read_backups(
     first, last = (f"sync_day={day}" for day in (first_day or date.min, last_day or date.max))
     days = [f"{folder}/{name}" for name in backups.glob("sync_day=*") if first <= name <= last]
     schema = "line string, sync_day date"
-    lines = spark.read.schema(schema).option("basePath", folder).text(days) if days else spark.createDataFrame([], schema)
+    if days:
+        lines = spark.read.schema(schema).option("basePath", folder).text(days)
+    else:
+        lines = spark.createDataFrame([], schema)
     return lines.select("*", F.inline(F.array(parse_object("line", SCHEMAS["telemetry"]))))

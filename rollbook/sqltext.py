@@ -12,4 +12,4 @@ def load_sql(name: str, package: str = "rollbook") -> str:
     ``${plans/user_places}`` inside a statement stands for the text of that file of this library.
     """
     text = files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$\{([\w/]+)\}", lambda reference: load_sql(reference[1]), text)
+    return re.sub(r"\$\{([\w/]+)\}", lambda match: load_sql(match[1]), text)

@@ -21,7 +21,8 @@ def track_batch_summary(spark: SparkSession, data_dir: str, *, inbox: str, outpu
     """
     workspace = Workspace(spark, data_dir, output)
     # Resolved once per run; left lazy, the users' place lists would be parsed again for every portion.
-    states = materialize(user_places(workspace.read("user_account"), workspace.read("geo_location"), ["state"]).dropna())
+    users, locations = workspace.read("user_account"), workspace.read("geo_location")
+    states = materialize(user_places(users, locations, ["state"]).dropna())
     batches = materialize(workspace.read("course_batch").select(*BATCH))
     arriving = active(read_inbox(workspace, inbox, "user_enrolments"))
     enrolments = arriving.select(*ENROLMENT, *outcome_flags(), enrolment_time().alias("enrolled_at"))

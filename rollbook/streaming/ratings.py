@@ -57,7 +57,8 @@ def match_ratings(signals: DataFrame) -> DataFrame:
 def track_rating_plays(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Keep every rating, matched or not, in ``rating_plays``, and return that table."""
     workspace = Workspace(spark, data_dir, output)
-    log = workspace.table("rating_signals", "mid string, actor_id string, content_id string, ets timestamp, rating double")
+    schema = "mid string, actor_id string, content_id string, ets timestamp, rating double"
+    log = workspace.table("rating_signals", schema)
     table = workspace.table("rating_plays", match_ratings(in_cells(log.read())).schema, RATING)
 
     def handle(portion: DataFrame, label: str) -> None:
@@ -68,7 +69,8 @@ def track_rating_plays(spark: SparkSession, data_dir: str, *, inbox: str, output
         recent = in_cells(log.read().where(F.col("ets") >= F.timestamp_micros(F.lit(first).cast("long"))))
         table.put(match_ratings(recent.join(in_cells(signals), CELL, "left_semi")), label=label)
 
-    stream = read_inbox(workspace, inbox, "telemetry").where(is_timely()).dropna(subset=["mid", "actor_id", "object_id"])
+    timely = read_inbox(workspace, inbox, "telemetry").where(is_timely())
+    stream = timely.dropna(subset=["mid", "actor_id", "object_id"])
     both = union_all(plays(stream), ratings(stream)).withColumnRenamed("object_id", "content_id")
     catch_up(workspace, "rating_plays", both.select(*log.schema.names), handle)
     return tidied(table)

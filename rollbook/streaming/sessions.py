@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import time_slot
-from rollbook.operators.keyed import aggregate, totals
+from rollbook.operators.keyed import aggregate, totals, union_all
 from rollbook.scratch import materialize
 from rollbook.streaming.runner import catch_up, is_timely, read_inbox, tidied
 from rollbook.workspace import Workspace
@@ -60,7 +60,7 @@ def track_learner_sessions(spark: SparkSession, data_dir: str, *, inbox: str, ou
         log.append(events, label)
         new_spans = aggregate(events, SLOT, session_start=F.min("ets"), session_end=F.max("ets"))
         stored = table.read().select(*SESSION, "session_end").join(events.select("actor_id").distinct(), "actor_id")
-        spans = new_spans.drop("slot").withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        spans = union_all(new_spans.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False)))
         touched = materialize(covered_slots(merge_spans(spans)))
 
         recent = log.read().where(F.col("slot") >= F.lit(totals(touched, first=F.min("slot"))["first"]))

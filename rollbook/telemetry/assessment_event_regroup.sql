@@ -12,7 +12,8 @@ WITH events AS (
     FROM (${plans/answers}) JOIN user_enrolments USING (userid, courseid)
     WHERE active AND enrolleddate IS NOT NULL
 )
-SELECT courseid, batchid, userid, content_id, attempt_id, count(*) AS events, min(ets) AS first_ets, max(ets) AS last_ets,
+SELECT courseid, batchid, userid, content_id, attempt_id, count(*) AS events, min(ets) AS first_ets,
+       max(ets) AS last_ets,
        coalesce(sum(strlen(edata)), 0)::BIGINT AS edata_bytes,
        strlen(to_json({
            'assessmentTs': epoch_ms(TIMESTAMP '2024-07-01'), 'batchId': batchid, 'courseId': courseid, 'userId': userid,

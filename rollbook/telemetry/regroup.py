@@ -27,7 +27,9 @@ ATTEMPT = [*BATCH, "userid", "content_id", "attempt_id"]
 LARGEST_ASSEMBLED_MESSAGE = 16_000_000
 
 
-def enrolled_answers(workspace: Workspace, events: DataFrame, batch_ids: BatchIds, extra: Sequence[str] = ()) -> DataFrame:
+def enrolled_answers(
+    workspace: Workspace, events: DataFrame, batch_ids: BatchIds, extra: Sequence[str] = ()
+) -> DataFrame:
     """Pair each answer with its learner's enrolments in the course, and render it as the JSON ``event``.
 
     An answer that names no attempt gets an id derived from its content and enrolment.
@@ -50,7 +52,11 @@ def enrolled_answers(workspace: Workspace, events: DataFrame, batch_ids: BatchId
         edata=F.coalesce(F.try_parse_json("edata"), F.col("edata").try_cast("variant")),
     )
     return paired.withColumn("attempt_id", F.coalesce(F.nullif("attempt_id", F.lit("")), derived_id)).select(
-        *extra, *ATTEMPT, "ets", F.zeroifnull(F.octet_length("edata")).alias("edata_bytes"), F.to_json(event).alias("event")
+        *extra,
+        *ATTEMPT,
+        "ets",
+        F.zeroifnull(F.octet_length("edata")).alias("edata_bytes"),
+        F.to_json(event).alias("event"),
     )
 
 
@@ -70,7 +76,11 @@ def measure_messages(events: DataFrame, keys: Sequence[str], settings: Settings)
 
 
 def assemble_messages(
-    events: DataFrame, sizes: DataFrame, keys: Sequence[str], settings: Settings, largest: int = LARGEST_ASSEMBLED_MESSAGE
+    events: DataFrame,
+    sizes: DataFrame,
+    keys: Sequence[str],
+    settings: Settings,
+    largest: int = LARGEST_ASSEMBLED_MESSAGE,
 ) -> DataFrame:
     """Each ``message`` with its ``keys``, its number of ``events`` and whether it is ``oversize``."""
     fits = F.col("message_bytes") <= max(largest, settings.message_bytes)
@@ -81,18 +91,25 @@ def assemble_messages(
         events=F.count("*"),
         body=F.concat_ws(",", ordered_list(F.col("event"), "ets")),
     )
-    apart = sized.where(~F.col("fits")).select(*keys, "oversize", F.lit(1).alias("events"), F.col("event").alias("body"))
-    return whole.unionByName(apart).withColumn("message", _message(F.col("body"), settings)).drop("body")
+    apart = sized.where(~F.col("fits")).withColumns({"events": F.lit(1), "body": F.col("event")})
+    bodies = whole.unionByName(apart.select(*whole.columns))
+    return bodies.withColumn("message", _message(F.col("body"), settings)).drop("body")
 
 
 def replayed_messages(workspace: Workspace) -> Table:
     """The output of replays, replaceable day by day."""
-    schema = ", ".join(["day date", *(f"{key} string" for key in ATTEMPT), "oversize boolean, events bigint, message string"])
+    schema = """day date, courseid string, batchid string, userid string, content_id string, attempt_id string,
+        oversize boolean, events bigint, message string"""
     return workspace.table("replayed_messages", schema, ["day"], partition_by=["day"])
 
 
 def assessment_event_regroup(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, batch_ids: BatchIds = None, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    batch_ids: BatchIds = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Send one JSON message per attempt and batch to ``target``, or to a file; returns a row per message.
 
@@ -102,8 +119,8 @@ def assessment_event_regroup(
     telemetry = workspace.read("telemetry")
     events = materialize(enrolled_answers(workspace, telemetry, batch_ids))
     sizes = materialize(measure_messages(events, ATTEMPT, workspace.settings))
-    destinations = {False: target or workspace.run_folder("assessment-messages"), True: workspace.run_folder("skipped-events")}
-    for oversize, destination in destinations.items():
+    sent, skipped = target or workspace.run_folder("assessment-messages"), workspace.run_folder("skipped-events")
+    for oversize, destination in ((False, sent), (True, skipped)):
         messages = assemble_messages(events, sizes.where(F.col("oversize") == oversize), ATTEMPT, workspace.settings)
         deliver(messages.select("message"), destination)
 

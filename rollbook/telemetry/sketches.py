@@ -65,7 +65,8 @@ def approx_play_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         longest=F.max("time_spent"),
         quantiles=F.percentile_approx("time_spent", list(QUANTILES.values()), QUANTILE_ACCURACY),
     )
-    return summary.withColumns({name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)}).drop("quantiles")
+    estimates = {name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)}
+    return summary.withColumns(estimates).drop("quantiles")
 
 
 def approx_busiest_contents(spark: SparkSession, data_dir: str, *, min_share: float = 0.004) -> DataFrame:

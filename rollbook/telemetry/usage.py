@@ -49,7 +49,7 @@ def contents_used_between(
     workspace = Workspace(spark, data_dir)
     end = end or workspace.settings.run_time
     in_period = within(F.col("ets"), start or end - DEFAULT_PERIOD, end)
-    summaries = workspace.read("telemetry").where((F.col("eid") == SUMMARY) & F.col("object_id").isNotNull() & in_period)
+    summaries = workspace.read("telemetry").where((F.col("eid") == SUMMARY) & in_period).dropna(subset="object_id")
     used = aggregate(summaries, [F.col("object_id").alias("content_id")], last_used=F.max("ets"))
     named = used.join(workspace.read("content_catalog"), F.col("content_id") == F.col("identifier"), "left")
     return named.select(*used.columns, F.col("identifier").isNotNull().alias("known"), "name")

@@ -62,7 +62,12 @@ def user_cache_index(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def user_cache_incremental(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, since: date | None = None, user_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    since: date | None = None,
+    user_id: str | None = None,
 ) -> DataFrame:
     """Upsert the users changed ``since`` a date (or never stamped), one user, or all users.
 

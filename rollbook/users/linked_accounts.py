@@ -43,7 +43,8 @@ def linked_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     users = workspace.read("user_account")
     members = connected_components(account_links(users, workspace.settings)).toDF("userid", "cluster_id")
     others = aggregate(members, ["cluster_id"], others=F.count("*"))
-    clustered = users.join(members, "userid", "left").select("userid", F.coalesce("cluster_id", "userid").alias("cluster_id"))
+    cluster_id = F.coalesce("cluster_id", "userid").alias("cluster_id")
+    clustered = users.join(members, "userid", "left").select("userid", cluster_id)
     return join_groups(clustered, others, ["cluster_id"], "left").select(
         "userid", "cluster_id", (F.zeroifnull("others") + 1).alias("cluster_size")
     )

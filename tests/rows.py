@@ -14,7 +14,9 @@ def node(identifier: str, content_type: str = "Resource", **fields) -> dict:
 def course(identifier: str = "c", leaves: tuple[dict, ...] | None = None, **columns) -> dict:
     leaves = (node("lesson"), node("quiz", "SelfAssess")) if leaves is None else leaves
     listed = [leaf["identifier"] for leaf in leaves]
-    tree = node(identifier, "Course", leafNodes=listed, leafNodesCount=len(listed), children=[node("unit", children=leaves)])
+    tree = node(
+        identifier, "Course", leafNodes=listed, leafNodesCount=len(listed), children=[node("unit", children=leaves)]
+    )
     ordinary = {"name": "Algebra", "contenttype": "Course", "status": "Live", "channel": TENANT, "userconsent": "Yes"}
     return ordinary | {"identifier": identifier, "hierarchy": json.dumps(tree)} | columns
 
@@ -24,7 +26,8 @@ def quiz(identifier: str = "quiz", **columns) -> dict:
 
 
 def batch(batchid: str = "007", courseid: str = "c", **columns) -> dict:
-    return {"courseid": courseid, "batchid": batchid, "name": "Spring", "status": 1, "startdate": "2024-01-10"} | columns
+    ordinary = {"name": "Spring", "status": 1, "startdate": "2024-01-10"}
+    return ordinary | {"courseid": courseid, "batchid": batchid} | columns
 
 
 def place_list(**ids: str) -> str:
@@ -81,7 +84,9 @@ def event(mid: str | None, time: str, eid: str = "START", edata: dict | None = N
 
 
 def play(mid: str, time: str, seconds: float = 60, **columns) -> dict:
-    return event(mid, time, "ME_WORKFLOW_SUMMARY", {"type": "content", "mode": "play", "time_spent": seconds}, **columns)
+    return event(
+        mid, time, "ME_WORKFLOW_SUMMARY", {"type": "content", "mode": "play", "time_spent": seconds}, **columns
+    )
 
 
 def answer(mid: str, time: str, item: str = "q", score: float = 1, attempt_id: str = "a", **columns) -> dict:

@@ -136,10 +136,14 @@ def roughen(source: Path, target: Path, seed: int = 1, rate: float = 0.03) -> st
 
     for name, keys in KEYS.items():
         kept = {*keys, "syncts"}
-        rows = [{column: value if column in kept else damage(value) for column, value in row.items()}
-                for row in read_rows(source, name)]
+        rows = [
+            {column: value if column in kept else damage(value) for column, value in row.items()}
+            for row in read_rows(source, name)
+        ]
         if name == "course_batch":
-            shared = {(row["courseid"], other["batchid"]): row for row, other in zip(rows[:40], rows[40:], strict=False)}
+            # Some batch ids then occur in two courses.
+            pairs = zip(rows[:40], rows[40:], strict=False)
+            shared = {(row["courseid"], other["batchid"]): row for row, other in pairs}
             known = {(row["courseid"], row["batchid"]) for row in rows}
             rows += [row | {"batchid": key[1]} for key, row in shared.items() if key not in known]
         schema = pq.read_schema(source / f"{name}.parquet")

@@ -14,8 +14,14 @@ def parse(*arguments: str) -> dict:
 
 
 def test_options_follow_the_jobs_parameters():
-    progress = parse("progress_report", "in", "--batch-ids", "007", "008", "--latest-attempts", "--layout", '{"userid":"Who"}')
-    assert [progress[name] for name in ("batch_ids", "latest_attempts", "layout")] == [["007", "008"], True, {"userid": "Who"}]
+    progress = parse(
+        "progress_report", "in", "--batch-ids", "007", "008", "--latest-attempts", "--layout", '{"userid":"Who"}'
+    )
+    assert [progress[name] for name in ("batch_ids", "latest_attempts", "layout")] == [
+        ["007", "008"],
+        True,
+        {"userid": "Who"},
+    ]
     assert parse("contents_used_between", "in", "--end", "2024-03-01T10:00")["end"] == at("2024-03-01 10:00")
     assert parse("collection_summary_snapshot", "in", "--backfill", "2024-03-01")["backfill"] == [date(2024, 3, 1)]
     assert parse("enrolment_reconciliation", "in", "--no-dry-run")["dry_run"] is False

@@ -35,13 +35,19 @@ def test_active_learners_are_close_to_the_distinct_count(spark, folder):
 
 def test_active_learners_come_from_stored_sketches(platform):
     def visits(day, users):
-        return [{"actor_id": f"u{user}", "actor_type": "User", "object_rollup_l1": "c", "ets": at(day)} for user in users]
+        return [
+            {"actor_id": f"u{user}", "actor_type": "User", "object_rollup_l1": "c", "ets": at(day)} for user in users
+        ]
 
     platform.fill(telemetry=visits("2024-03-31", range(20_000))).run(approx_active_learners)
     platform.fill(telemetry=2 * visits("2024-04-01", range(10_000, 30_000)))
     for _ in range(2):
         result = records(platform.run(approx_active_learners, first_day=date(2024, 4, 1)), "period")
-    assert [(row["period"], row["events"]) for row in result] == [("2024-03", 20_000), ("2024-04", 40_000), ("all", 60_000)]
+    assert [(row["period"], row["events"]) for row in result] == [
+        ("2024-03", 20_000),
+        ("2024-04", 40_000),
+        ("all", 60_000),
+    ]
     assert [row["learners"] for row in result] == pytest.approx([20_000, 20_000, 30_000], rel=0.05)
 
 

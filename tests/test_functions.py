@@ -66,8 +66,11 @@ def test_the_local_day_turns_at_half_past_six(check):
 
 
 # Deliberately broken JSON, made up for the tests.
-BROKEN_JSON = [None, "", "null", "7", '"a"', '{"a":"x","n":1', '{"a":"x","l":[{"k"', "{'a':'x'}", '{"a":"x"} junk',
-               '{"a":"x"}}', '{"n":tru,"a":"x"}', '{"a":"x",}', '{"n":NaN}', '[{"a":"x"},{"a":', '[{"a":"x"}]]']
+BROKEN_JSON = [
+    *(None, "", "null", "7", '"a"', "{'a':'x'}", '{"a":"x",}', '{"n":NaN}', '{"n":tru,"a":"x"}'),
+    *('{"a":"x","n":1', '{"a":"x","l":[{"k"', '[{"a":"x"},{"a":'),
+    *('{"a":"x"} junk', '{"a":"x"}}', '[{"a":"x"}]]'),
+]
 
 
 def test_only_a_complete_object_is_readable(check):
@@ -110,7 +113,9 @@ def test_progress_rounding(check):
 def test_text_helpers(check):
     check(lambda text: abbreviate(text, 5), {None: None, "äöüßé": "äöüßé", "äöüßéx": "äö..."})
     check(escape_brackets, {"School [2]": r"School \[2\]"})
-    check(file_name, {None: "~null", "": "~empty", "~null": "%7Enull", "../x": "%2E.%2Fx", "_a*": "%5Fa%2A", "007": "007"})
+    check(
+        file_name, {None: "~null", "": "~empty", "~null": "%7Enull", "../x": "%2E.%2Fx", "_a*": "%5Fa%2A", "007": "007"}
+    )
 
 
 def test_collection_helpers(evaluate):

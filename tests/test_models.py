@@ -120,7 +120,9 @@ def check_difficulties(spark, folder):
     fitted = {row["question_id"]: row for row in records(question_difficulty_model(spark, folder))}
     assert {name: row["answers"] for name, row in fitted.items()} == Counter(answer[1] for answer in answers)
     assert Counter({name: row["correct"] for name, row in fitted.items()}) == Counter(a[1] for a in answers if a[2])
-    assert {name: row["difficulty"] for name, row in fitted.items()} == pytest.approx(exact_difficulties(answers), abs=0.03)
+    assert {name: row["difficulty"] for name, row in fitted.items()} == pytest.approx(
+        exact_difficulties(answers), abs=0.03
+    )
 
 
 def test_difficulties_match_the_exact_minimum(spark, samples):

@@ -107,7 +107,9 @@ def test_the_queue_is_drained_within_each_channels_limits(spark, queue, passes_p
 
 def test_a_run_can_take_one_numbered_group(queue):
     requests = [rows.request(name, {"batchId": "001"}) for name in "abc"]
-    queue.fill(job_request=[*requests, rows.request("d", {}, status="SUCCESS")]).run(request_group_numbering, group_size=2)
+    queue.fill(job_request=[*requests, rows.request("d", {}, status="SUCCESS")]).run(
+        request_group_numbering, group_size=2
+    )
     queue.run(on_demand_progress_run, group_number=2)
     assert tuples(queue.stored("job_request"), "request_id", "batch_number", "status") == [
         ("a", 1, "SUBMITTED"),
@@ -145,7 +147,7 @@ def test_batch_results_roll_up_and_finished_files_are_remembered(spark, queue):
             for name, outcome in outcomes.items()
             for batchid, status in (("3", outcome), ("2", "SUCCESS"), ("1", outcome))
         ],
-        "request_id string, courseid string, batchid string, status string, message string, file string, file_size long",
+        ["request_id", "courseid", "batchid", "status", "message", "file", "file_size"],
     )
     assert tuples(store_batch_results(queue.workspace(), results)) == [
         ("empty", "FAILED", 1, "No data found", [], 0),
@@ -159,7 +161,11 @@ def test_batch_results_roll_up_and_finished_files_are_remembered(spark, queue):
 
 def test_program_reports_are_sorted_shared_and_hide_what_needs_no_consent(platform):
     def member(userid, program, district, day):
-        membership = {"program_id": program, "pii_consent_required": program == "private", "created_at": date(2024, 1, day)}
+        membership = {
+            "program_id": program,
+            "pii_consent_required": program == "private",
+            "created_at": date(2024, 1, day),
+        }
         return rows.user(userid, programs=[membership | {"user_locations": {"district_name": district}}])
 
     def asking(request_id, name, operator, value, **columns):
@@ -169,7 +175,9 @@ def test_program_reports_are_sorted_shared_and_hide_what_needs_no_consent(platfo
         return rows.request(request_id, data, job_id="program-user-exhaust", encryption_key="k", **columns)
 
     platform.fill(
-        user_account=[member("u", "private", "Hill", 1), member("v", "private", "Dale", 2), member("w", "open", "Hill", 3)],
+        user_account=[
+            member("u", "private", "Hill", 1), member("v", "private", "Dale", 2), member("w", "open", "Hill", 3)
+        ],
         user_consent=[rows.consent(object_id="private")],
         job_request=[
             asking("private", "program_id", "=", "private"),
@@ -186,6 +194,8 @@ def test_program_reports_are_sorted_shared_and_hide_what_needs_no_consent(platfo
     private, recent = (read_csv(after[name]["download_urls"][0]) for name in ("private", "recent"))
     assert [(row["User UUID"], row["User Name(On user consent)"]) for row in private] == [("v", ""), ("u", "'Ana'")]
     assert [list(row.items())[:2] for row in recent] == [[("User UUID", "w"), ("Program Name", "")]]
-    assert [(after[name]["status"], after[name]["iteration"]) for name in ("injection", "invalid")] == [("FAILED", 1)] * 2
+    assert [
+        (after[name]["status"], after[name]["iteration"]) for name in ("injection", "invalid")
+    ] == [("FAILED", 1)] * 2
     record = platform.last_record("program_user_report")
     assert [record[name] for name in ("total", "successful", "failed", "duplicate")] == [5, 3, 2, 1]

@@ -25,7 +25,9 @@ def skewed(spark):
         group = chance.choice(["hot", "hot", None, "", chance.choice("abcdefgh"), f"single{position}"])
         groups[group].append((position, chance.randint(0, 12)))
     rows = [(group, *row) for group, members in groups.items() for row in members]
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}):
+    with configured(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
+    ):
         yield groups, spark.createDataFrame(rows, "team string, position int, amount int")
 
 
@@ -46,7 +48,11 @@ def test_ties_share_a_rank(skewed):
     groups, rows = skewed
     assert_same_rows(
         tuples(ranked(rows, ["team"], "amount", "rank"), "position", "rank"),
-        [(position, 1 + sum(other > own for _, other in members)) for members in groups.values() for position, own in members],
+        [
+            (position, 1 + sum(other > own for _, other in members))
+            for members in groups.values()
+            for position, own in members
+        ],
     )
 
 

@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections import Counter, defaultdict
+from collections import defaultdict
 from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
@@ -54,7 +54,9 @@ def users(tables) -> dict[str, dict]:
 def plain(spark, users) -> dict[str, str]:
     """The stored contacts that decrypt, each proved by encrypting the result again."""
     settings = Settings.load(spark)
-    stored = spark.createDataFrame([(value,) for user in users.values() for _, value in contacts(user)], "stored string")
+    stored = spark.createDataFrame(
+        [(value,) for user in users.values() for _, value in contacts(user)], "stored string"
+    )
     opened = stored.withColumn("plain", decrypt("stored", settings)).dropna()
     rows = tuples(opened.withColumn("again", encrypt("plain", settings)))
     assert len(rows) > len(users) and all(again == value.strip(" ") for value, _, again in rows)
@@ -120,7 +122,8 @@ def test_declared_user_report(spark, tables, users, plain):
 def member_filters(request: dict) -> list:
     try:
         listed = json.loads(request["request_data"])["params"]["filters"]
-        return next(entry for entry in listed if entry and entry["table_name"] == "program_enrollment")["table_filters"] or []
+        members = next(entry for entry in listed if entry and entry["table_name"] == "program_enrollment")
+        return members["table_filters"] or []
     except (ValueError, TypeError, KeyError, StopIteration):
         return []
 
@@ -131,7 +134,8 @@ def passes(program: dict, test: dict | None) -> bool:
     if not test or test["name"] not in fields or test["operator"] not in symbols:
         return False
     value = program[test["name"]]
-    return None not in (value, test["value"]) and getattr(operator, symbols[test["operator"]])(str(value), test["value"])
+    compare = getattr(operator, symbols[test["operator"]])
+    return None not in (value, test["value"]) and compare(str(value), test["value"])
 
 
 def test_program_user_report(spark, tables, users, plain):

@@ -59,7 +59,11 @@ def enrolments(platform) -> dict[str, dict]:
 
 @pytest.mark.parametrize(
     ("job", "userid"),
-    [(reconcile_content_status, "leftover"), (reconcile_completion_dates, "finished"), (reconcile_enrolment_dates, "undated")],
+    [
+        (reconcile_content_status, "leftover"),
+        (reconcile_completion_dates, "finished"),
+        (reconcile_enrolment_dates, "undated"),
+    ],
 )
 def test_a_repair_sets_only_its_own_columns(damaged, job, userid):
     before = enrolments(damaged)
@@ -115,7 +119,9 @@ def test_old_certificates_become_events_or_are_set_aside(damaged):
 def test_batches_move_on_by_their_local_days(platform):
     platform.fill(
         course_batch=[
-            rows.batch("begun", status=0, start_date=at("2024-06-30 18:30"), enddate="2030-06-30", createdfor=["board"]),
+            rows.batch(
+                "begun", status=0, start_date=at("2024-06-30 18:30"), enddate="2030-06-30", createdfor=["board"]
+            ),
             rows.batch("tomorrow", status=0, start_date=at("2024-07-01 18:30")),
             rows.batch("ended", "closed", end_date=at("2024-06-30 18:29:59")),
             rows.batch("unset", "quiet", status=None),
@@ -135,7 +141,9 @@ def test_batches_move_on_by_their_local_days(platform):
     assert {row["batchid"] for row in platform.json("batch-status-changes/*/*")} == {"begun", "ended"}
     assert platform.last_record("batch_status_update")["changed_to_expired"] == 1
     assert platform.run(batch_status_update).where("changed").count() == 0
-    assert tuples(platform.run(batch_status_update, run_date=date(2024, 7, 2)).where("changed"), "batchid") == [("tomorrow",)]
+    assert tuples(
+        platform.run(batch_status_update, run_date=date(2024, 7, 2)).where("changed"), "batchid"
+    ) == [("tomorrow",)]
 
 
 def test_invalid_attempts_are_recorded_before_they_are_deleted(platform):
@@ -173,7 +181,9 @@ def counters(platform):
     old = {"agg": {"completedCount": 4}, "agg_details": ['{"attempt_id":"b"}', '{"attempt_id":"a"']}
     return platform.fill(
         user_activity_agg=[key | old | {"user_id": userid} for userid in ("u", "v")],
-        assessment_aggregator=[rows.attempt("b", 6.0, total_max_score=10.0), rows.attempt("a", 7.5, total_max_score=10.0)],
+        assessment_aggregator=[
+            rows.attempt("b", 6.0, total_max_score=10.0), rows.attempt("a", 7.5, total_max_score=10.0)
+        ],
     )
 
 
@@ -182,7 +192,12 @@ def test_score_migration_merges_counters_and_rebuilds_details(counters):
     assert tuples(counters.run(score_metric_migration)) == tuples(counters.run(score_metric_migration))
     updated, other = records(counters.stored("user_activity_agg"), "user_id")
     assert other == untouched and updated["agg"] == {"completedCount": 4}
-    assert updated["aggregates"] == {"completedCount": 4, "score:quiz": 7.5, "max_score:quiz": 10, "attempts_count:quiz": 2}
+    assert updated["aggregates"] == {
+        "completedCount": 4,
+        "score:quiz": 7.5,
+        "max_score:quiz": 10,
+        "attempts_count:quiz": 2,
+    }
     shared = {"max_score": 10, "type": "attempt_metrics", "content_id": "quiz", "attempted_on": 1706745600}
     assert [json.loads(entry) for entry in updated["agg_details"]] == [
         shared | {"attempt_id": "a", "score": 7.5},
@@ -197,7 +212,9 @@ def test_details_are_appended_once(counters):
 
 
 def test_the_archive_gives_back_exactly_what_left_the_live_table(platform):
-    odd = rows.question(title=' "Q",\r\n\\ é ', duration=Decimal("4.25"), assess_ts=at("2024-01-01 00:00:00.123"), params=[{"1": None}])
+    odd = rows.question(
+        title=' "Q",\r\n\\ é ', duration=Decimal("4.25"), assess_ts=at("2024-01-01 00:00:00.123"), params=[{"1": None}]
+    )
     platform.fill(
         assessment_aggregator=[
             rows.attempt("old", last_attempted_on=at("2023-01-01"), question=[odd, None], grand_total=""),
@@ -225,7 +242,9 @@ def test_the_archive_gives_back_exactly_what_left_the_live_table(platform):
 def test_a_copy_replaces_the_target_and_is_organised_by_batch(damaged):
     expected = records(damaged.stored("user_enrolments"), "userid")
     assert records(copy_table(damaged.workspace(), "user_enrolments", "copy", ["batchid"]), "userid") == expected
-    account = damaged.fill(user_enrolments=[rows.enrolment(batchid="008")]).run(enrolment_table_migration, target="copy")
+    account = damaged.fill(user_enrolments=[rows.enrolment(batchid="008")]).run(
+        enrolment_table_migration, target="copy"
+    )
     assert tuples(account, "batchid", "row_count") == [("008", 1)]
     assert damaged.files("tables/copy/rows/*/batchid=008/*")
     assert damaged.last_record("table_copy").items() >= {"status": "SUCCESS", "rows_copied": 1}.items()

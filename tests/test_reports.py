@@ -79,14 +79,18 @@ def test_progress_of_one_batch_by_latest_attempts_in_another_layout(school):
 def test_counter_scores_match_whole_content_ids(school):
     counters = {"score:quiz": 1.0, "max_score:quiz": 4.0, "score:quiz2": 9.0, "max_score:quiz2": 9.0, "score:exam": 1.0}
     key = {"activity_type": "Course", "activity_id": "c", "user_id": "u", "context_id": "cb:007"}
-    school.fill(user_activity_agg=[key | {"aggregates": counters}]).run(progress_report_from_activity, batch_ids=["007"])
+    school.fill(user_activity_agg=[key | {"aggregates": counters}]).run(
+        progress_report_from_activity, batch_ids=["007"]
+    )
     (learner,) = school.csv("progress/*/*")
     assert list(learner.items())[-3:] == [("Total Score", "50%"), ("exam - Score", ""), ("quiz - Score", "25%")]
 
 
 def test_reports_can_read_profiles_from_the_cache(spark, school):
     school.run(user_cache_index)
-    user_cache(school.workspace()).update(spark.createDataFrame([("u", '["Central","State"]')], "userid string, board string"))
+    user_cache(school.workspace()).update(
+        spark.createDataFrame([("u", '["Central","State"]')], "userid string, board string")
+    )
     with configured(spark, {"spark.rollbook.profile_source": "cache"}):
         school.fill(user_account=[]).run(progress_report, batch_ids="007")
     assert [(row["State"], row["Declared Board"]) for row in school.csv("progress/*/*")] == [("North", "Central")]
@@ -120,8 +124,13 @@ def test_archived_responses_fill_in_behind_live_ones(school):
 def test_user_info_needs_consent_and_a_course_that_asks_for_it(school):
     consents = [rows.consent(status="REVOKED"), rows.consent(consumer_id="other"), rows.consent("v", status="active")]
     school.fill(user_consent=[*consents, rows.consent("v", object_id="broken")]).run(user_info_report)
-    assert [path.name for path in school.files("userinfo/*/*")] == ["007_userinfo_20240701.csv", "008_userinfo_20240701.csv"]
-    assert [(row["Email ID"], row["Consent Provided"]) for row in school.csv("userinfo/*/*")] == [("v@mail.example", "true")]
+    assert [path.name for path in school.files("userinfo/*/*")] == [
+        "007_userinfo_20240701.csv",
+        "008_userinfo_20240701.csv",
+    ]
+    assert [(row["Email ID"], row["Consent Provided"]) for row in school.csv("userinfo/*/*")] == [
+        ("v@mail.example", "true")
+    ]
     assert [row["batchid"] for row in school.json("userinfo-status/*/*") if row["status"] == "FAILED"] == ["009"]
 
 
@@ -150,7 +159,10 @@ def test_the_summary_selects_batches(school, selection, batchid):
 def test_a_snapshot_load_replaces_only_its_own_day(school):
     school.run(collection_summary_snapshot, backfill=[date(2024, 6, 30)])
     snapshot = school.fill(user_enrolments=[]).run(collection_summary_snapshot, backfill=[])
-    assert tuples(snapshot, "snapshot_day", "batch_id") == [(date(2024, 6, 30), "batch-007"), (date(2024, 6, 30), "batch-008")]
+    assert tuples(snapshot, "snapshot_day", "batch_id") == [
+        (date(2024, 6, 30), "batch-007"),
+        (date(2024, 6, 30), "batch-008"),
+    ]
 
 
 def test_the_running_enrolment_report_keeps_earlier_dates(school):
@@ -158,15 +170,23 @@ def test_the_running_enrolment_report_keeps_earlier_dates(school):
     school.run(course_enrolment_report)
     school.fill(course_batch=[rows.batch()]).run(course_enrolment_report)
     running = school.workspace().table(
-        "course_enrollments", "Date string, a string, b string, c string, d int, e int, slug string", ["Date"], file_format="csv"
+        "course_enrollments",
+        "Date string, a string, b string, c string, d int, e int, slug string",
+        ["Date"],
+        file_format="csv",
     )
-    assert tuples(running.read().groupBy("slug", "Date").count()) == [("board", "01-07-2024", 1), ("board", "30-06-2024", 3)]
+    assert tuples(running.read().groupBy("slug", "Date").count()) == [
+        ("board", "01-07-2024", 1),
+        ("board", "30-06-2024", 3),
+    ]
     assert school.csv("course-metrics/*/slug=board/report=course_enrollments/*")[-1]["Enrollment Count"] == "1"
 
 
 def test_consumption_is_split_by_tenant_for_a_range_of_days(school):
     plays = [("2024-06-01 23:59:59", "007"), ("2024-06-01", "gone"), ("2024-06-02", "007"), ("2024-05-31", "007")]
-    school.fill(telemetry=[rows.play("m", time, 90, cdata=[{"type": "batch", "id": batchid}]) for time, batchid in plays])
+    school.fill(
+        telemetry=[rows.play("m", time, 90, cdata=[{"type": "batch", "id": batchid}]) for time, batchid in plays]
+    )
     school.run(course_consumption_report, first_day=date(2024, 6, 1), last_day=date(2024, 6, 1))
     for slug, name in (("board", "Algebra"), ("unknown", "")):
         (row,) = school.csv(f"course-metrics/*/slug={slug}/report=course_usage/*")
@@ -185,7 +205,9 @@ def test_certificate_metrics_for_a_list_of_courses(school, tmp_path):
 
 def test_declared_details_are_written_per_provider(school):
     declaration = {"orgid": rows.TENANT, "userinfo": {"declared-ext-id": "0042"}}
-    school.fill(user_account=[rows.user(declarations=[declaration])], user_consent=[rows.consent(object_type="Organisation")])
+    school.fill(
+        user_account=[rows.user(declarations=[declaration])], user_consent=[rows.consent(object_type="Organisation")]
+    )
     school.run(declared_user_report)
     (row,) = school.csv("declared-user-detail/*/BOARD.csv")
     assert [row[name] for name in ("State provided ext. ID", "State", "Block", "Cluster")] == ["0042", "North", "", ""]
@@ -193,10 +215,14 @@ def test_declared_details_are_written_per_provider(school):
 
 def test_geo_reports_are_written_per_tenant(school):
     places = {"1": rows.place_list(district="d1", block="b1"), "2": rows.place_list(district="d2"), "3": "[]"}
-    school.fill(organisation=[rows.tenant(name, orglocation=listed, externalid=name) for name, listed in places.items()])
+    school.fill(
+        organisation=[rows.tenant(name, orglocation=listed, externalid=name) for name, listed in places.items()]
+    )
     for job in (geo_school_report, geo_tenant_summary, geo_district_summary):
         school.run(job)
-    assert [(row["index"], row["School id"]) for row in school.csv("geo-detail/*/board.csv")] == [("1", "2"), ("2", "1")]
+    assert [
+        (row["index"], row["School id"]) for row in school.csv("geo-detail/*/board.csv")
+    ] == [("1", "2"), ("2", "1")]
     assert school.json("geo-summary/*/board.json") == [{"schools": 2, "districts": 2, "blocks": 1}]
     assert json.loads(school.files("geo-summary-district/*/board.json")[0].read_text()) == [
         {"index": 1, "districtName": "Dale", "blocks": 0, "schools": 1},

@@ -9,7 +9,9 @@ from rollbook.sqltext import load_sql
 from tests.support import assert_matches_sql
 
 STATEMENTS = {name: f"{job.__module__.split('.')[1]}/{name}" for name, job in all_jobs().items()}
-STATED_JOBS = [name for name, statement in STATEMENTS.items() if files("rollbook").joinpath(f"{statement}.sql").is_file()]
+STATED_JOBS = [
+    name for name, statement in STATEMENTS.items() if files("rollbook").joinpath(f"{statement}.sql").is_file()
+]
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)

@@ -57,7 +57,13 @@ def test_slices_are_replaced_whole_and_keep_odd_folder_values(platform, frame):
     table.put(frame(*((key, "old", size) for key in (None, "", "007", "a/b=c") for size in (1, 2))))
     table.put(frame((None, "new", 3)), drop=frame(("a/b=c", "", 0)))
     table.put(frame())
-    assert tuples(table.read()) == [(None, "new", 3), ("", "old", 1), ("", "old", 2), ("007", "old", 1), ("007", "old", 2)]
+    assert tuples(table.read()) == [
+        (None, "new", 3),
+        ("", "old", 1),
+        ("", "old", 2),
+        ("007", "old", 1),
+        ("007", "old", 2),
+    ]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -99,9 +105,14 @@ def test_a_finished_report_is_kept(spark, tmp_path):
 def test_a_table_can_come_from_another_source(spark, tmp_path):
     lines = [{"userid": "u", "active": "TRUE", "status": "2", "extra": 1}, {"userid": "v", "active": "maybe"}]
     (tmp_path / "rows.json").write_text("\n".join(map(json.dumps, lines)))
-    with configured(spark, {"spark.rollbook.source.user_enrolments": json.dumps({"format": "json", "path": str(tmp_path)})}):
+    with configured(
+        spark, {"spark.rollbook.source.user_enrolments": json.dumps({"format": "json", "path": str(tmp_path)})}
+    ):
         rows = read_table(spark, "unused", "user_enrolments")
-    assert tuples(rows, "userid", "active", "status", "contentstatus") == [("u", True, 2, None), ("v", None, None, None)]
+    assert tuples(rows, "userid", "active", "status", "contentstatus") == [
+        ("u", True, 2, None),
+        ("v", None, None, None),
+    ]
 
 
 def test_settings_come_from_the_session_and_hide_the_key(spark):

@@ -43,17 +43,26 @@ def march(clock: str) -> str:
 
 
 def test_every_message_is_delivered_once(platform, arrive):
-    arrive(deliver_events_once, [rows.event("a", "2024-01-02"), rows.event("a", "2024-01-01"), rows.event("b", "2024-01-01", "")])
+    arrive(
+        deliver_events_once,
+        [rows.event("a", "2024-01-02"), rows.event("a", "2024-01-01"), rows.event("b", "2024-01-01", "")],
+    )
     later = [rows.event("a", "2024-06-01"), rows.event("b", "2024-06-01"), rows.event(None, "2024-06-01")]
     delivered = arrive(deliver_events_once, later, crash_after="rejected_events")
     assert tuples(delivered, "mid", "syncts") == [("a", at("2024-01-01")), ("b", at("2024-06-01"))]
-    assert tuples(platform.workspace().table("rejected_events", SCHEMAS["telemetry"]).read(), "mid") == [(None,), ("b",)]
+    assert tuples(
+        platform.workspace().table("rejected_events", SCHEMAS["telemetry"]).read(), "mid"
+    ) == [(None,), ("b",)]
 
 
 def test_a_play_at_the_very_limits_of_lateness_still_counts(platform, arrive):
     now = {"syncts": at("2024-03-08 10:00")}
     arrive(track_course_play_hours, [rows.play("a", march("10:00")), rows.play("ahead", "2024-03-09 10:00", -5, **now)])
-    late = [rows.play("a", march("10:00"), **now), rows.play("b", march("10:00"), 30, **now), rows.play("c", march("09:59"), **now)]
+    late = [
+        rows.play("a", march("10:00"), **now),
+        rows.play("b", march("10:00"), 30, **now),
+        rows.play("c", march("09:59"), **now),
+    ]
     hours = arrive(track_course_play_hours, late, crash_after="course_play_hours")
     assert tuples(hours) == [("c", at(march("10:00")), 2, 1.5), ("c", at("2024-03-09 10:00"), 1, 0)]
     assert tuples(platform.workspace().table("untimely_plays", SCHEMAS["telemetry"]).read(), "mid") == [("c",)]
@@ -87,7 +96,11 @@ def test_batch_counts_grow_with_every_portion(platform, arrive):
 def test_a_late_event_joins_two_sessions(arrive):
     first = [rows.event(clock, march(clock)) for clock in ("10:00", "11:00", "11:30:00.001")]
     assert arrive(track_learner_sessions, first).count() == 3
-    second = [first[0], rows.event("bridge", march("10:30"), object_rollup_l1="other"), rows.event("early", march("09:45"))]
+    second = [
+        first[0],
+        rows.event("bridge", march("10:30"), object_rollup_l1="other"),
+        rows.event("early", march("09:45")),
+    ]
     assert tuples(arrive(track_learner_sessions, second, crash_after="learner_sessions")) == [
         ("u", at(march("09:45")), at(march("11:00")), 4, 2),
         ("u", at(march("11:30:00.001")), at(march("11:30:00.001")), 1, 1),
@@ -97,6 +110,15 @@ def test_a_late_event_joins_two_sessions(arrive):
 def test_plays_count_even_when_they_arrive_after_their_rating(arrive):
     ratings = [rows.event("r", march("10:10"), "FEEDBACK", {"rating": stars}) for stars in (3, 5, 0)]
     assert tuples(arrive(track_rating_plays, ratings), "rating", "plays", "last_play") == [(5, 0, None)]
-    times = [("old", "09:39:59.999"), ("edge", "09:40"), ("twice", "09:20"), ("twice", "09:45"), ("twice", "10:10"), ("after", "10:11")]
-    matched = arrive(track_rating_plays, [rows.play(mid, march(clock)) for mid, clock in times], crash_after="rating_signals")
+    times = [
+        ("old", "09:39:59.999"),
+        ("edge", "09:40"),
+        ("twice", "09:20"),
+        ("twice", "09:45"),
+        ("twice", "10:10"),
+        ("after", "10:11"),
+    ]
+    matched = arrive(
+        track_rating_plays, [rows.play(mid, march(clock)) for mid, clock in times], crash_after="rating_signals"
+    )
     assert tuples(matched, "rating", "plays", "last_play") == [(5, 2, at(march("10:10")))]

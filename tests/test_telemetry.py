@@ -49,7 +49,9 @@ def test_backups_load_once_and_bad_lines_are_quarantined(platform, tmp_path):
 
 @pytest.fixture
 def enrolled(platform):
-    return platform.fill(content_catalog=[rows.quiz()], user_enrolments=[rows.enrolment(), rows.enrolment(batchid="008")])
+    return platform.fill(
+        content_catalog=[rows.quiz()], user_enrolments=[rows.enrolment(), rows.enrolment(batchid="008")]
+    )
 
 
 def test_a_message_is_skipped_exactly_when_it_exceeds_the_limit(spark, enrolled):
@@ -64,7 +66,9 @@ def test_a_message_is_skipped_exactly_when_it_exceeds_the_limit(spark, enrolled)
         with configured(spark, {"spark.rollbook.message_bytes": str(limit)}):
             enrolled.run(regroup.assessment_event_regroup, batch_ids="007")
         record = enrolled.last_record("assessment_event_regroup")
-        assert [record[name] for name in ("input_events", "sent_messages", "skipped_messages")] == [2, 1 - skipped, skipped]
+        assert [
+            record[name] for name in ("input_events", "sent_messages", "skipped_messages")
+        ] == [2, 1 - skipped, skipped]
     assert enrolled.json("skipped-events/*/*") == [message]
 
 
@@ -133,5 +137,9 @@ def test_periods_include_both_ends(spark, platform):
     metrics = [rows.event("m", time, "METRIC", {"job-name": "mailer", "batch-error-count": 1}) for time in times]
     platform.fill(telemetry=metrics + [rows.play("m", time, object_id=time) for time in times])
     period = {"start": at(times[1]), "end": at(times[2])}
-    assert tuples(contents_used_between(spark, str(platform.data), **period), "content_id") == [(times[1],), (times[2],)]
-    assert tuples(job_counter_audit(spark, str(platform.data), job_names=["mailer"], **period), "batch_error_count") == [(2,)]
+    assert tuples(
+        contents_used_between(spark, str(platform.data), **period), "content_id"
+    ) == [(times[1],), (times[2],)]
+    assert tuples(
+        job_counter_audit(spark, str(platform.data), job_names=["mailer"], **period), "batch_error_count"
+    ) == [(2,)]

@@ -17,7 +17,9 @@ def cached(spark, platform):
     """Two accounts, and a cache that holds one of them, a deleted user and an anonymous visitor."""
     platform.fill(
         user_account=[
-            rows.user(firstname=None, updateddate="2024-06-02 00:00:00:000+0000", framework={"medium": ["Hindi", "Ürdu"]}),
+            rows.user(
+                firstname=None, updateddate="2024-06-02 00:00:00:000+0000", framework={"medium": ["Hindi", "Ürdu"]}
+            ),
             rows.user("v", updateddate="2024-05-31 23:59:59:999+0000"),
         ],
         geo_location=rows.PLACES,
@@ -33,7 +35,12 @@ def test_indexing_keeps_what_other_services_wrote(cached):
     first = records(user_cache(cached.workspace()).read(), "userid")
     cached.run(user_cache_index)
     assert records(user_cache(cached.workspace()).read(), "userid") == first
-    assert [first[2][name] for name in ("userid", "firstname", "userlogintype", "medium")] == ["u", None, "password", '["Hindi","Ürdu"]']
+    assert [first[2][name] for name in ("userid", "firstname", "userlogintype", "medium")] == [
+        "u",
+        None,
+        "password",
+        '["Hindi","Ürdu"]',
+    ]
 
 
 def test_incremental_runs_touch_only_due_users(cached):
@@ -53,7 +60,11 @@ def test_a_refresh_that_stops_before_the_restore_loses_no_visitor(cached, monkey
         crash.setattr(Table, "upsert", lambda *_, **__: 1 / 0)
         cached.run(user_cache_refresh)
     assert tuples(user_cache(cached.workspace()).read(), "userid") == [("u",), ("v",)]
-    assert tuples(cached.run(user_cache_refresh)) == [VISITOR, ("u", None, "Validated", None), ("v", "Ana", "Validated", None)]
+    assert tuples(cached.run(user_cache_refresh)) == [
+        VISITOR,
+        ("u", None, "Validated", None),
+        ("v", "Ana", "Validated", None),
+    ]
 
 
 def test_visitors_can_be_copied_without_a_refresh(cached):
