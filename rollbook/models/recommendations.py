@@ -36,14 +36,25 @@ def learner_baskets(enrolments: DataFrame) -> DataFrame:
     return hiding.withColumn("courses", F.array_except("courses", F.array("hidden")))
 
 
-def fit_tastes(pairs: DataFrame, groups: list[str], passes: int) -> tuple[DataFrame, DataFrame]:
-    """Fit the mixture to distinct pairs of ``userid`` and ``courseid``.
+def first_shares(baskets: DataFrame, groups: list[str]) -> DataFrame:
+    """Start each group from what the learners of one of the most popular courses take besides it."""
+    picks = baskets.withColumn("courseid", F.explode("courses"))
+    popular = picks.groupBy("courseid").count().orderBy(F.desc("count"), "courseid").limit(len(groups))
+    seeds = totals(popular, seeds=F.sort_array(F.collect_list("courseid")))["seeds"]
+    besides = {
+        group: (F.array_contains("courses", seed) & (F.col("courseid") != seed)).cast("double")
+        for group, seed in zip(groups, seeds, strict=False)
+    }
+    return picks.withColumns(dict.fromkeys(groups, F.lit(0.0)) | besides)
+
+
+def fit_tastes(baskets: DataFrame, groups: list[str], passes: int) -> tuple[DataFrame, DataFrame]:
+    """Fit the mixture to the learners' ``courses``.
 
     Returns, with one column per group, each course's chance of being picked and each learner's log-likelihood.
     """
-    # Courses are dealt out to the groups first, so that learners who share a course begin close to each other.
-    dealt = F.pmod(F.xxhash64("courseid"), F.lit(len(groups)))
-    shares = pairs.withColumns({group: (dealt == number).cast("double") for number, group in enumerate(groups)})
+    pairs = baskets.select("userid", F.explode("courses").alias("courseid"))
+    shares = first_shares(baskets, groups)
     for _ in range(passes):
         expected = {group: F.sum(group) for group in groups}
         counts = materialize(aggregate(shares, ["courseid"], picks=F.count("*"), **expected))
@@ -63,8 +74,8 @@ def course_recommendations(
     *,
     output: str | None = None,
     places: int = 10,
-    taste_groups: int = 12,
-    passes: int = 8,
+    taste_groups: int = 16,
+    passes: int = 5,
 ) -> DataFrame:
     """Recommend to every learner the favourite courses of their taste group that they have not taken.
 
@@ -73,7 +84,7 @@ def course_recommendations(
     enrolments = active(Workspace(spark, data_dir, output).read("user_enrolments"))
     baskets = materialize(learner_baskets(enrolments))
     groups = [f"group_{number}" for number in range(taste_groups)]
-    chances, likelihoods = fit_tastes(baskets.select("userid", F.explode("courses").alias("courseid")), groups, passes)
+    chances, likelihoods = fit_tastes(baskets, groups, passes)
 
     scores = chances.select("courseid", F.posexplode(F.array(*groups)).alias("taste", "score"))
     rank = F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "courseid"))

@@ -105,15 +105,14 @@ def course_enrolment_report(
     enrolments = active(workspace.read("user_enrolments"))
     counts = aggregate(enrolments, BATCH, enrolments=F.count("*"), completions=F.count_if(is_completed()))
     rows = tenant_batches(workspace).join(counts, BATCH, "left").fillna(0)
-    day = F.lit(f"{workspace.settings.run_date:%d-%m-%Y}").alias("report_date")
-    report = materialize(rows.select(*BATCH, day, *(name for name in rows.columns if name not in BATCH)))
+    day = F.lit(f"{workspace.settings.run_date:%d-%m-%Y}")
+    report = materialize(rows.select(*BATCH, day.alias("report_date"), *rows.drop(*BATCH).columns))
 
     dated_layout = {"report_date": "Date"} | dict(layout)
     written = _write_per_tenant(workspace, report, dated_layout, "course_enrollments")
-    running = workspace.table(
-        "course_enrollments", written.schema, [dated_layout["report_date"]], partition_by=["slug"], file_format="csv"
-    )
-    running.put(written)
+    running = workspace.table("course_enrollments", written.schema, partition_by=["slug"], file_format="csv")
+    # The whole report is written again, so that a tenant finds all its dates in one folder.
+    running.replace(running.read().where(F.col(dated_layout["report_date"]) != day).unionByName(written))
     return report
 
 

@@ -10,10 +10,17 @@ import pytest
 from rollbook import build_session
 from tests.support import Platform, roughen
 
+SESSION_SETTINGS = {
+    "spark.driver.memory": "4g",
+    # Tests run many short queries, for which the JVM's optimising compiler costs more than it saves.
+    "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(4, {"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"})
+    session = build_session(4, SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -96,6 +96,7 @@ def query(folder: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(rows: DataFrame, folder: str | Path, sql: str) -> None:
     columns, expected = query(folder, sql)
+    assert expected, "a comparison without rows would show nothing"
     assert rows.columns == columns
     assert_same_rows(tuples(rows), expected)
 

@@ -82,7 +82,7 @@ def test_recommendations_find_hidden_courses_more_often_than_popularity(spark, s
     folder = str(samples / "sf0.1")
     _, pairs = query(folder, "SELECT userid, courseid FROM user_enrolments WHERE active")
     hits, baseline = check_recommendations(records(course_recommendations(spark, folder)), pairs)
-    assert hits >= 1.4 * baseline
+    assert hits >= 1.8 * baseline
 
 
 def test_recommendations_with_few_candidates(platform):

@@ -169,16 +169,8 @@ def test_the_running_enrolment_report_keeps_earlier_dates(school):
     school.run(course_enrolment_report, run_date=date(2024, 6, 30))
     school.run(course_enrolment_report)
     school.fill(course_batch=[rows.batch()]).run(course_enrolment_report)
-    running = school.workspace().table(
-        "course_enrollments",
-        "Date string, a string, b string, c string, d int, e int, slug string",
-        ["Date"],
-        file_format="csv",
-    )
-    assert tuples(running.read().groupBy("slug", "Date").count()) == [
-        ("board", "01-07-2024", 1),
-        ("board", "30-06-2024", 3),
-    ]
+    running = school.csv("tables/course_enrollments/rows/version=000000003.*/slug=board/*")
+    assert sorted(row["Date"] for row in running) == ["01-07-2024"] + ["30-06-2024"] * 3
     assert school.csv("course-metrics/*/slug=board/report=course_enrollments/*")[-1]["Enrollment Count"] == "1"
 
 

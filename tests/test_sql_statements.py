@@ -1,4 +1,4 @@
-"""Every job that has an SQL statement beside it returns what that statement says."""
+"""Every job that has an SQL statement beside it returns what that statement says, sound rows or damaged."""
 
 from importlib.resources import files
 
@@ -15,5 +15,5 @@ STATED_JOBS = [
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, tables, name):
-    assert_matches_sql(all_jobs()[name](spark, tables), tables, load_sql(STATEMENTS[name]))
+def test_job_matches_its_statement(spark, rough_tables, name):
+    assert_matches_sql(all_jobs()[name](spark, rough_tables), rough_tables, load_sql(STATEMENTS[name]))
