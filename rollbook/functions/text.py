@@ -8,6 +8,10 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.functions.nested import once
+
+LONGEST_NAME = 80
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -51,7 +55,7 @@ def file_name(text: Column | str, extension: str = "") -> Column:
     name = F.url_encode(text)
     for unsafe, replacement in ((r"^\.", "%2E"), ("^_", "%5F"), (r"\*", "%2A"), ("^$", "~empty")):
         name = F.regexp_replace(name, unsafe, replacement)
-    return F.concat(F.coalesce(name, F.lit("~null")), F.lit(extension))
+    return F.concat(F.coalesce(once(name, _shortened), F.lit("~null")), F.lit(extension))
 
 
 def slug(text: Column | str) -> Column:
@@ -63,6 +67,12 @@ def slug(text: Column | str) -> Column:
     return F.nullif(F.lower(F.btrim(dashed, F.lit("-"))), F.lit(""))
 
 
+def _shortened(name: Column) -> Column:
+    """Replace the end of a long name by a hash. Spark escapes a name again for a folder, so that length counts."""
+    hashed = F.concat_ws("~", F.substring(name, 1, 24), F.md5(name))
+    return F.when(F.length(F.url_encode(name)) > LONGEST_NAME, hashed).otherwise(name)
+
+
 @cache
 def _accented_letters() -> tuple[str, str]:
     """Every character that Unicode decomposes into an ASCII letter and marks, and those letters."""

@@ -7,7 +7,7 @@ all of them.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -39,7 +39,7 @@ from rollbook.ondemand.validation import reason_message, with_policy, with_reaso
 from rollbook.operators.keyed import aggregate, union_all
 from rollbook.plans.batches import BATCH
 from rollbook.reports.batch_report import BatchReport
-from rollbook.reports.progress import ProgressReport
+from rollbook.reports.progress import ProgressReport, best_attempt_scores, counter_scores
 from rollbook.reports.responses import ResponseReport
 from rollbook.reports.user_info import UserInfoReport
 from rollbook.scratch import materialize
@@ -47,15 +47,21 @@ from rollbook.sinks.files import write_files
 from rollbook.sinks.reports import Reports
 from rollbook.workspace import Workspace
 
-REPORTS: dict[str, BatchReport] = {
-    PROGRESS_JOB: ProgressReport(),
-    RESPONSE_JOB: ResponseReport(),
-    USER_INFO_JOB: UserInfoReport(),
-}
-
 UNPROTECTED = "The tenant's data policy does not protect the personal fields of this report"
 
 
+def queue_reports(job_ids: Sequence[str], from_activity: bool, with_archive: bool) -> dict[str, BatchReport]:
+    """The report that serves each of ``job_ids``."""
+    reports = {
+        PROGRESS_JOB: ProgressReport(scores=counter_scores if from_activity else best_attempt_scores),
+        RESPONSE_JOB: ResponseReport(with_archive=with_archive),
+        USER_INFO_JOB: UserInfoReport(),
+    }
+    if not job_ids or not set(job_ids) <= set(reports):
+        raise ValueError(f"Name one or more of {', '.join(reports)}.")
+    return {job_id: reports[job_id] for job_id in job_ids}
+
+
 @dataclass(frozen=True)
 class QueueRun:
     """One trip from the stored queue back to the stored queue, covering up to ``passes`` throttled passes.
@@ -65,17 +71,13 @@ class QueueRun:
     """
 
     workspace: Workspace
-    job_ids: Sequence[str]
+    reports: Mapping[str, BatchReport]
     group_number: int | None = None
     byte_limit: int | None = None
     passes: int = 1
     share_files: bool = False
     give_up: bool = False
 
-    def __post_init__(self) -> None:
-        if unknown := set(self.job_ids) - set(REPORTS):
-            raise ValueError(f"Not a batch report: {sorted(unknown)}")
-
     @property
     def folder(self) -> str:
         return f"{self.workspace.output}/requested-reports"
@@ -114,7 +116,9 @@ class QueueRun:
     def _checked_requests(self) -> DataFrame:
         """Pending requests with their original, policy and, if they cannot be served, a ``message``."""
         workspace = self.workspace
-        requests = with_originals(pending_requests(workspace, self.job_ids, self.group_number))
+        # Consent and policy belong to a channel, so contact data is never handed on from another channel's request.
+        channel = F.when(F.col("job_id") == USER_INFO_JOB, F.col("requested_channel"))
+        requests = with_originals(pending_requests(workspace, list(self.reports), self.group_number), [channel])
         checked = with_policy(with_reason(workspace, requests), workspace.read("organisation"))
         return checked.withColumn(
             "message", F.coalesce(reason_message(workspace.settings), F.when(~F.col("allowed"), UNPROTECTED))
@@ -122,7 +126,7 @@ class QueueRun:
 
     def _units(self, requests: DataFrame) -> DataFrame:
         """The open units of ``requests``; those that their report refuses have a ``message``."""
-        refusals = [F.when(F.col("job_id") == job_id, REPORTS[job_id].refusal()) for job_id in self.job_ids]
+        refusals = [F.when(F.col("job_id") == job_id, report.refusal()) for job_id, report in self.reports.items()]
         units = open_units(self.workspace, requests).withColumn("message", F.coalesce(*refusals))
         if self.share_files:
             folder = F.concat_ws("/", F.lit(self.workspace.run_id), file_name("requested_channel"))
@@ -135,8 +139,8 @@ class QueueRun:
         due = materialize(next_units(units, settings.batches_per_channel, self.passes))
         files = due.dropDuplicates(["path", *BATCH]) if self.share_files else due
         rendered, row_counts = [], []
-        for job_id in self.job_ids:
-            report = replace(REPORTS[job_id], few_batches=self.passes == 1)
+        for job_id, kind in self.reports.items():
+            report = replace(kind, few_batches=self.passes == 1)
             job_files = files.where(F.col("job_id") == job_id)
             rows = materialize(report.rows(workspace, job_files))
             rendered.append(report.render(rows, job_files))
@@ -184,13 +188,17 @@ def on_demand_progress_run(
     job_id: str = PROGRESS_JOB,
     group_number: int | None = None,
     byte_limit: int | None = None,
+    from_activity: bool = False,
+    with_archive: bool = False,
 ) -> DataFrame:
     """Make one pass over one job's pending requests, by default those for progress reports.
 
     Each channel gets its first batches in queue order. A request with batches left stays submitted, and the
-    next run on the same ``output`` goes on where this one stopped.
+    next run on the same ``output`` goes on where this one stopped. ``from_activity`` takes progress scores from
+    the activity counters, and ``with_archive`` adds archived attempts to response reports.
     """
-    run = QueueRun(Workspace(spark, data_dir, output), [job_id], group_number, byte_limit)
+    reports = queue_reports([job_id], from_activity, with_archive)
+    run = QueueRun(Workspace(spark, data_dir, output), reports, group_number, byte_limit)
     return run.serve().select(
         "request_id",
         F.col("original_id").alias("served_by"),
@@ -209,6 +217,8 @@ def on_demand_all_reports_run(
     job_ids: Sequence[str] = BATCH_JOBS,
     group_number: int | None = None,
     passes_per_save: int = 1000,
+    from_activity: bool = False,
+    with_archive: bool = False,
 ) -> DataFrame:
     """Serve progress, response and user-info requests, pass after pass, until none is pending.
 
@@ -218,8 +228,8 @@ def on_demand_all_reports_run(
     grow with the number of requests. A failed request is given up, because the same tables would fail it again.
     """
     workspace = Workspace(spark, data_dir, output)
-    byte_limit = workspace.settings.bytes_per_channel
-    run = QueueRun(workspace, job_ids, group_number, byte_limit, passes_per_save, share_files=True, give_up=True)
+    reports, byte_limit = queue_reports(job_ids, from_activity, with_archive), workspace.settings.bytes_per_channel
+    run = QueueRun(workspace, reports, group_number, byte_limit, passes_per_save, share_files=True, give_up=True)
     saves = [run.serve()]
     while not saves[-1].where(F.col("status") == SUBMITTED).isEmpty():
         saves.append(run.serve(earlier_passes=len(saves) * passes_per_save))

@@ -149,14 +149,14 @@ def _run(workspace: Workspace, repair: Repair, dry_run: bool, details: dict[str,
     """Store one repair's columns, in the enrolments or in a table of their own, and return them with ``details``."""
     table = workspace.working_copy("user_enrolments")
     affected = with_course_and_batch(workspace, table.read()).where(repair.applies)
-    columns = [value.alias(name) for name, value in (repair.values | details).items()]
-    rows = materialize(affected.select(*ENROLMENT, *columns))
-    changes = rows.drop(*details)
+    # Taking whole rows along spares joining the changes back to the table, so a repair needs no shuffle.
+    repaired = materialize(affected.withColumns(repair.values | details).select(*table.schema.names, *details))
+    changes = repaired.select(*ENROLMENT, *repair.values)
     if dry_run:
         workspace.table(f"dry_runs/{repair.name}", changes.schema).replace(changes)
     else:
-        table.update(changes)
-    return rows
+        table.put(repaired)
+    return repaired.select(*changes.columns, *details)
 
 
 def _kept_statuses() -> Column:

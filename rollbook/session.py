@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 PLAN_SETTINGS = {
     # Split a hot join key even where that costs the next step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Judge whether a table can be broadcast by its likely size in memory, not by its compressed files.
+    # Decide whether a table can be broadcast by its likely size in memory, not by its compressed files.
     "spark.sql.sources.fileCompressionFactor": "4",
 }
 

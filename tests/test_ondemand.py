@@ -11,6 +11,7 @@ from rollbook.ondemand.queue import request_duplicates, request_group_numbering
 from rollbook.ondemand.rollup import store_batch_results
 from rollbook.ondemand.serving import on_demand_all_reports_run, on_demand_progress_run
 from rollbook.ondemand.validation import request_validation
+from rollbook.repairs.archival import assessment_archival
 from rollbook.session import configured
 from tests import rows
 from tests.support import at, read_csv, records, tuples
@@ -78,7 +79,7 @@ def test_a_throttled_request_is_finished_by_later_runs_despite_a_crash(spark, qu
 @pytest.mark.parametrize("passes_per_save", [2, 1000])
 def test_the_queue_is_drained_within_each_channels_limits(spark, queue, passes_per_save):
     # The encryption keys are made up for the test.
-    contacts = {"job_id": "userinfo-exhaust", "encryption_key": "k"}
+    contacts = {"job_id": "userinfo-exhaust", "encryption_key": "k", "requested_by": "same person"}
     queue.fill(
         job_request=[
             rows.request("a", {"searchFilter": {"identifier": ["c"]}}),
@@ -105,6 +106,16 @@ def test_the_queue_is_drained_within_each_channels_limits(spark, queue, passes_p
     assert levels["protected"] == "TEXT_KEY_ENCRYPTED_DATASET" and "policy" in after["unprotected"]["err_message"]
 
 
+def test_requested_responses_can_include_the_archive(queue):
+    queue.fill(assessment_aggregator=[rows.attempt(user_id="own", batch_id="001")]).run(assessment_archival)
+    request = rows.request("a", {"batchId": "001"}, job_id="response-exhaust")
+    queue.fill(assessment_aggregator=[], job_request=[request])
+    queue.run(on_demand_progress_run, job_id="response-exhaust", with_archive=True)
+    assert [row["Attempt Id"] for row in queue.csv("requested-reports/response-exhaust/a/*")] == ["a"]
+    with pytest.raises(ValueError, match="Name one or more"):
+        queue.run(on_demand_progress_run, job_id="program-user-exhaust")
+
+
 def test_a_run_can_take_one_numbered_group(queue):
     requests = [rows.request(name, {"batchId": "001"}) for name in "abc"]
     queue.fill(job_request=[*requests, rows.request("d", {}, status="SUCCESS")]).run(

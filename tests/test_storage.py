@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rollbook import Settings
+from rollbook.functions.text import file_name
 from rollbook.scratch import materialize
 from rollbook.session import configured
 from rollbook.sinks.events import event_target
@@ -95,6 +96,12 @@ def test_a_large_report_is_cut_into_parts_with_headers(spark, tmp_path, line_num
     assert len(parts) == 4 and (ids if line_number else sorted(ids)) == list(range(1, 1001))
 
 
+def test_long_names_in_any_script_give_separate_files(spark, tmp_path):
+    rows = spark.createDataFrame([("विद्यालय" * 40 + end,) for end in "ab"], "name string")
+    Reports.csv(rows.withColumn("path", file_name("name", ".csv")), {"name": "Name"}).write(str(tmp_path), 10)
+    assert sorted(row["Name"][-1] for (row,) in map(read_csv, tmp_path.iterdir())) == ["a", "b"]
+
+
 def test_a_finished_report_is_kept(spark, tmp_path):
     (tmp_path / "0.csv").write_text("finished")
     rows = spark.range(2).withColumn("path", F.format_string("%d.csv", "id"))
