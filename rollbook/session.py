@@ -20,6 +20,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # On a local disk the default manager starts a process for every rename of a streaming checkpoint file.
