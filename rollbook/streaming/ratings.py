@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import time_slot
 from rollbook.functions.json import record
-from rollbook.operators.keyed import aggregate, totals, union_all
+from rollbook.operators.keyed import aggregate, union_all
 from rollbook.plans.events import plays, ratings
 from rollbook.scratch import materialize
-from rollbook.streaming.runner import catch_up, is_timely, read_inbox, tidied
+from rollbook.streaming.runner import catch_up, earliest, is_timely, read_inbox, tidied
 from rollbook.workspace import Workspace
 
 LOOKBACK = timedelta(minutes=30)
@@ -65,8 +65,7 @@ def track_rating_plays(spark: SparkSession, data_dir: str, *, inbox: str, output
         signals = materialize(portion)
         log.append(signals, label)
         # A cell's signals lie less than two slots apart, so older files of the log need not be opened.
-        first = totals(signals, micros=F.unix_micros(F.min("ets") - F.lit(2 * LOOKBACK)))["micros"]
-        recent = in_cells(log.read().where(F.col("ets") >= F.timestamp_micros(F.lit(first).cast("long"))))
+        recent = in_cells(log.read().where(F.col("ets") >= earliest(signals, "ets") - F.lit(2 * LOOKBACK)))
         table.put(match_ratings(recent.join(in_cells(signals), CELL, "left_semi")), label=label)
 
     timely = read_inbox(workspace, inbox, "telemetry").where(is_timely())

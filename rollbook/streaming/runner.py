@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.keyed import totals
 from rollbook.session import set_defaults
 from rollbook.sinks.table import Table
 from rollbook.sources.schemas import SCHEMAS
@@ -35,6 +36,12 @@ def is_timely() -> Column:
     return F.col("syncts").between(F.col("ets") - F.lit(LONGEST_LEAD), F.col("ets") + F.lit(LONGEST_DELAY))
 
 
+def earliest(rows: DataFrame, time: str) -> Column:
+    """The smallest ``time`` as a constant, with which a filter can skip a table's older files."""
+    micros = totals(rows, first=F.unix_micros(F.min(time)))["first"]
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def read_inbox(workspace: Workspace, inbox: str, table: str) -> DataFrame:
     """The Parquet files of ``table`` that arrive in the folder ``inbox``, oldest first."""
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": workspace.settings.files_per_portion}
@@ -47,10 +54,16 @@ def catch_up(workspace: Workspace, name: str, stream: DataFrame, handle: Portion
     Progress and state are saved in the workspace under ``name``. Of an aggregated stream, a portion holds the
     groups that changed.
     """
+
+    def labelled(portion: DataFrame, number: int) -> None:
+        # The id is saved with the progress, so a stream that starts afresh does not reuse an earlier one's labels.
+        stream_id = workspace.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(portion, f"{stream_id}-{number}")
+
     set_defaults(workspace.spark, STATE_SETTINGS)
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda portion, number: handle(portion, f"{name}-{number}"))
+        .foreachBatch(labelled)
         .option("checkpointLocation", f"{workspace.output}/streams/{name}")
         .trigger(availableNow=True)
         .start()
@@ -61,13 +74,13 @@ def catch_up(workspace: Workspace, name: str, stream: DataFrame, handle: Portion
         query.stop()
 
 
-def keep_current(workspace: Workspace, name: str, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keep_current(workspace: Workspace, name: str, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert the changed groups of an aggregated stream into table ``name`` after each portion; returns the table.
 
     Portions carry totals, not increments, so storing one twice changes nothing.
     """
-    table = workspace.table(name, totals.schema, keys)
-    catch_up(workspace, name, totals, lambda changed, _: table.put(changed))
+    table = workspace.table(name, groups.schema, keys)
+    catch_up(workspace, name, groups, lambda changed, _: table.put(changed))
     return tidied(table)
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import time_slot
-from rollbook.operators.keyed import aggregate, totals, union_all
+from rollbook.operators.keyed import aggregate, union_all
 from rollbook.scratch import materialize
-from rollbook.streaming.runner import catch_up, is_timely, read_inbox, tidied
+from rollbook.streaming.runner import catch_up, earliest, is_timely, read_inbox, tidied
 from rollbook.workspace import Workspace
 
 LONGEST_PAUSE = timedelta(minutes=30)
@@ -59,11 +59,12 @@ def track_learner_sessions(spark: SparkSession, data_dir: str, *, inbox: str, ou
         events = materialize(portion)
         log.append(events, label)
         new_spans = aggregate(events, SLOT, session_start=F.min("ets"), session_end=F.max("ets"))
-        stored = table.read().select(*SESSION, "session_end").join(events.select("actor_id").distinct(), "actor_id")
+        reachable = table.read().where(F.col("session_end") >= earliest(events, "ets") - F.lit(LONGEST_PAUSE))
+        stored = reachable.select(*SESSION, "session_end").join(events.select("actor_id").distinct(), "actor_id")
         spans = union_all(new_spans.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False)))
         touched = materialize(covered_slots(merge_spans(spans)))
 
-        recent = log.read().where(F.col("slot") >= F.lit(totals(touched, first=F.min("slot"))["first"]))
+        recent = log.read().where(F.col("slot") >= time_slot(earliest(touched, "session_start"), LONGEST_PAUSE))
         sessions = aggregate(
             recent.join(touched, SLOT),
             [*SESSION, "session_end"],

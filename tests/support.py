@@ -110,7 +110,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def roughen(source: Path, target: Path, seed: int = 1, rate: float = 0.03) -> str:
-    """Copy the tables with made-up damage: nulls, blanks, repeats and broken JSON anywhere but in the keys."""
+    """Copy the tables with made-up damage outside the keys: nulls, blanks, repeats, ties, odd numbers, broken JSON."""
     chance = random.Random(seed)
 
     def damage(value: object) -> object:
@@ -125,6 +125,10 @@ def roughen(source: Path, target: Path, seed: int = 1, rate: float = 0.03) -> st
             return damage_json(value)
         if isinstance(value, str) and chance.random() < rate:
             return chance.choice(["", value.upper(), f" {value} ", f'{value},"\\\r\né'])
+        if type(value) in (int, float) and chance.random() < rate:
+            return chance.choice([value * 0, -value])
+        if isinstance(value, datetime) and chance.random() < rate:
+            return value.replace(hour=0, minute=0, second=0, microsecond=0)
         return value
 
     def damage_json(text: str) -> str:

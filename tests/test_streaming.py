@@ -8,6 +8,7 @@ from rollbook.sources.schemas import SCHEMAS
 from rollbook.streaming.enrolments import track_batch_summary
 from rollbook.streaming.events import deliver_events_once, track_course_play_hours
 from rollbook.streaming.ratings import track_rating_plays
+from rollbook.streaming.runner import catch_up, read_inbox
 from rollbook.streaming.scores import track_attempt_scores, track_best_scores
 from rollbook.streaming.sessions import track_learner_sessions
 from tests import rows
@@ -55,6 +56,15 @@ def test_every_message_is_delivered_once(platform, arrive):
     ) == [(None,), ("b",)]
 
 
+def test_portion_labels_differ_between_streams(platform, tmp_path):
+    write_rows(tmp_path / "inbox/0.parquet", "telemetry", [rows.event("a", "2024-01-01")])
+    workspace, labels = platform.workspace(), []
+    stream = read_inbox(workspace, str(tmp_path / "inbox"), "telemetry")
+    for name in ("first", "second"):
+        catch_up(workspace, name, stream, lambda _, label: labels.append(label))
+    assert len(set(labels)) == 2
+
+
 def test_a_play_at_the_very_limits_of_lateness_still_counts(platform, arrive):
     now = {"syncts": at("2024-03-08 10:00")}
     arrive(track_course_play_hours, [rows.play("a", march("10:00")), rows.play("ahead", "2024-03-09 10:00", -5, **now)])
