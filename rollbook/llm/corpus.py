@@ -45,6 +45,16 @@ def identity() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
 
 
+def unpack(rows: DataFrame, /, **added: Column) -> DataFrame:
+    """The fields of the struct ``row``, and then the ``added`` columns, which replace fields of the same name.
+
+    Operators carry a caller's columns in that struct, so that no name of theirs can clash with one of the caller's.
+    """
+    if added:
+        rows = rows.withColumn("row", F.col("row").dropFields(*added))
+    return rows.select("row.*", *(column.alias(name) for name, column in added.items()))
+
+
 def lookup_side(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
     """Store ``rows`` for a join, and have them broadcast if their measured size allows; else the join shuffles."""
     stored = materialize(rows)

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import lookup_side, whole_text, word_list
+from rollbook.llm.corpus import lookup_side, unpack, whole_text, word_list
 from rollbook.operators.keyed import aggregate, join_groups, totals
 from rollbook.scratch import materialize
 
@@ -46,7 +46,7 @@ def tag_topics(docs: DataFrame, keywords: Mapping[str, Sequence[str]] = TOPIC_KE
     counted = split.select("row", F.size("words").cast("long").alias("n_tokens"), found.alias("found"))
     votes = F.array(F.lit(0), *(F.size(F.array_intersect("found", F.lit(list(words)))) for words in keywords.values()))
     topic = F.element_at(F.lit([GENERAL_TOPIC, *keywords]), F.array_position(votes, F.array_max(votes)).cast("int"))
-    return _unpack(counted.withColumn("topic", topic), "topic", "n_tokens")
+    return unpack(counted, topic=topic, n_tokens=F.col("n_tokens"))
 
 
 def mix(
@@ -66,7 +66,7 @@ def mix(
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), name), 11) / (1 << 53)
     packed = docs.select(F.struct("*").alias("row"), *_margins(targets), draw.alias("draw"))
     rated = join_groups(packed, lookup_side(rates, name_bytes + 64), keys)
-    return _unpack(rated.where(F.col("draw") < F.col("probability")), "probability")
+    return unpack(rated.where(F.col("draw") < F.col("probability")), probability=F.col("probability"))
 
 
 def rake(
@@ -147,8 +147,3 @@ def _margin_keys(targets: Mapping[str, Target]) -> list[str]:
 
 def _margins(targets: Mapping[str, Target]) -> list[Column]:
     return [F.col(name).cast("string").alias(key) for name, key in zip(targets, _margin_keys(targets), strict=True)]
-
-
-def _unpack(rows: DataFrame, *added: str) -> DataFrame:
-    """The fields of ``row`` and then the ``added`` columns, which replace fields of the same name."""
-    return rows.withColumn("row", F.col("row").dropFields(*added)).select("row.*", *added)

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from rollbook.llm.corpus import held_out, read_corpus
 from rollbook.llm.decontamination import benchmark_matches
 from rollbook.llm.embeddings import embedding_groups
+from rollbook.llm.extraction import extract_main_text
 from rollbook.llm.language_model import score_documents, train_language_model
+from rollbook.llm.licenses import scan_licenses
 from rollbook.llm.mixing import mix, tag_topics
+from rollbook.llm.pii import pseudonymize
 from rollbook.llm.simhash import simhash_groups
+from rollbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from rollbook.llm.urls import content_outcomes, judge_urls
 
+SURROGATE_SECRET = "spark.rollbook.surrogate_secret"
+
 # Exponents that flatten the present shares, so that large sources, languages and topics give way to small ones.
 MIX_TARGETS = {"source": 0.5, "lang": 0.8, "topic": 0.95}
 MIX_TOKEN_SHARE = 0.6
@@ -40,11 +46,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out(10), "n_tokens", "n_known", learned, "base_score", "score", "perplexity")
 
 
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license statement in the documents, with its coverage and span."""
+    return scan_licenses(read_corpus(spark, data_dir, "documents"))
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, keyed by the setting ``SURROGATE_SECRET`` if given."""
+    return pseudonymize(read_corpus(spark, data_dir, "documents"), spark.conf.get(SURROGATE_SECRET, None))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links and group at a cosine of 0.9 or more."""
     return embedding_groups(read_corpus(spark, data_dir, "embeddings"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its length."""
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a benchmark item, once for each such item."""
     return benchmark_matches(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
@@ -62,3 +84,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.tvf.inline(listed).toDF("host", "path", "verdict")
     return judge_urls(pages, content_outcomes(pages), rules)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether it reaches one half."""
+    scores = score_toxicity(read_corpus(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out(5), "score", predicted, "first_word")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the labelled documents, a fifth of which are held out to measure it."""
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out(5))
+    return train_toxicity_model(read_corpus(spark, data_dir, "documents"), labels)
