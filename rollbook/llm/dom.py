@@ -37,7 +37,9 @@ ENDED_BY = {
 }
 
 # Tags, and words in a class, id or role, by which a page declares something not to be its article.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "

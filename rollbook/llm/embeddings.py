@@ -201,7 +201,10 @@ def _tiled(places: DataFrame, cell_rows: int) -> DataFrame:
     as_probe = F.sequence(row * columns, (row + 1) * columns - 1)
     as_both = F.array_union(as_probe, F.sequence(column, rows * columns - 1, columns))
     dealt = shaped.withColumn("tile", F.explode(F.when(F.col("resides"), as_both).otherwise(as_probe)))
-    roles = [(F.floor(tile / columns) == row).alias("probe"), (F.col("resides") & (tile % columns == column)).alias("target")]
+    roles = [
+        (F.floor(tile / columns) == row).alias("probe"),
+        (F.col("resides") & (tile % columns == column)).alias("target"),
+    ]
     return dealt.select(*CELL, "tile", "node", "copies", "vector", "point", "resides", *roles)
 
 

@@ -62,7 +62,8 @@ FORMATS = {
     "secret": Format(
         r"A[KS]IA|gh[opsu]_|xox[abp]-|sk-|(?i:passw(?:or)?d|secret|token|key)[\"']?\s*[=:]",
         r"\b(?:A[KS]IA\K[A-Z0-9]{16}\b|(?:gh[opsu]_|xox[abp]-|sk-)\K[A-Za-z0-9_-]{20,})"
-        r"|(?i:passw(?:or)?d|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?(?:= ?[\"']?|: ?(?:[\"']|(?=\S{0,64}\d)))"
+        r"|(?i:passw(?:or)?d|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?"
+        r"(?:= ?[\"']?|: ?(?:[\"']|(?=\S{0,64}\d)))"
         r"\K(?=\S{0,8}[A-Za-z0-9]{2})[^\s\"',;]{6,}",
         str,
     ),
@@ -78,7 +79,8 @@ FORMATS = {
     "phone": Format(
         r"\+\d|\d{3}[\s.-]\d{4}",
         r"(?<![\w+])(?:\+[0-9]{1,3}[\s.-]?)?\K(?:\([0-9]{3}\)\s?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"
-        r"|(?<![\w+])\+(?:[0-9]{1,3}[ .-]\K(?:\([0-9]{1,4}\))?[ .-]?[0-9](?:[ .-]?[0-9]){6,11}|[0-9]{1,5}\K[0-9]{10})\b",
+        r"|(?<![\w+])\+(?:[0-9]{1,3}[ .-]\K(?:\([0-9]{1,4}\))?[ .-]?[0-9](?:[ .-]?[0-9]){6,11}"
+        r"|[0-9]{1,5}\K[0-9]{10})\b",
         _signs,
     ),
 }
@@ -108,7 +110,8 @@ class Detector:
         caseless = (regex.escape(name) for parts in lists for name in parts["family"] if not name.istitle())
         family = "|".join([r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)?", *caseless])
         first_names = rf"(?:(?P<given>{given}) (?:\p{{Lu}}\. )?)"
-        self.person = regex.compile(rf"\b(?:(?:{titles}) {first_names}{{0,3}}|{first_names}{{1,3}})(?P<family>{family})\b")
+        opening = f"(?:{titles}) {first_names}{{0,3}}|{first_names}{{1,3}}"
+        self.person = regex.compile(rf"\b(?:{opening})(?P<family>{family})\b")
         self.patterns = {kind: regex.compile(form.pattern) for kind, form in FORMATS.items()}
         self.hints = {kind: form.hint for kind, form in FORMATS.items()} | {"person": f"(?:{given}|{titles}) "}
 

@@ -55,7 +55,8 @@ def extract_main_text(pages: DataFrame, *, template_share: float = 0.5, template
         for html, reference, template, fresh in zip(*(column.to_pylist() for column in columns), strict=True):
             page = Page(html)
             slots = align(page.layout, reference or BARE_LAYOUT)
-            texts.append("\n".join(block.text for block in _article(page, slots, set(template or ()), dict(fresh or ()))))
+            blocks = _article(page, slots, set(template or ()), dict(fresh or ()))
+            texts.append("\n".join(block.text for block in blocks))
         return [texts]
 
     return map_texts(wrapped, extract, "text string", ["reference", "template", "fresh"])
@@ -80,7 +81,8 @@ def induce_wrappers(pages: DataFrame, *, template_share: float = 0.5, template_n
 
     form = F.xxhash64("host", "layout").alias("form")
     pairs = layouts.join(hosts, "host").select(form, F.col("layout").alias("text"), "reference")
-    aligned = outlines.select(form, "host", "blocks").join(map_texts(pairs, align, "slots array<long>", ["reference"]), "form")
+    alignments = map_texts(pairs, align, "slots array<long>", ["reference"])
+    aligned = outlines.select(form, "host", "blocks").join(alignments, "form")
     blocks = aligned.select("host", "slots", F.inline("blocks")).withColumn("slot", F.col("slots")[F.col("place")])
     counts = {"uses": F.count("*"), "chars": F.sum("chars"), "pages": F.count_if("first"), "opens": F.count_if("opens")}
     unique = F.zeroifnull(F.sum(F.when(F.col("uses") == 1, F.col("chars"))))
@@ -109,7 +111,8 @@ def _outlines(htmls: pa.Array) -> list[list]:
         seen, blocks = set(), []
         for node, text, plain in page.blocks:
             keys = node.place, (node.place, _container(node))
-            blocks.append((node.place, xxh3_64_intdigest(text.encode()) >> 1, plain + 1, *(key not in seen for key in keys)))
+            first, opens = (key not in seen for key in keys)
+            blocks.append((node.place, xxh3_64_intdigest(text.encode()) >> 1, plain + 1, first, opens))
             seen.update(keys)
         layouts.append(page.layout)
         outlines.append(blocks)
@@ -151,7 +154,9 @@ def _article(page: Page, slots: list[int], template: Collection[int], fresh: Map
     region = next((node for node in around if node.tag == "article"), around[0])
 
     def is_kept(block: Block) -> bool:
-        return is_content(block) or block.node.tag in HEADINGS and core.parent is not None and _container(block.node) is core
+        return is_content(block) or block.node.tag in HEADINGS and core.parent is not None and _container(
+            block.node
+        ) is core
 
     kept = list(filter(is_kept, page.blocks))
     inside = [number for number, block in enumerate(kept) if region in block.node.lineage()]

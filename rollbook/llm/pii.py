@@ -52,7 +52,8 @@ def pseudonymize(
     mentions = materialize(listed.select("text_hash", F.inline("entities")).distinct())
     secret = (_derived_key(mentions) if key is None else key).encode()
     redrawn = assign_surrogates(mentions.select(*ENTITY), secret, detector).where("attempt > 0")
-    notes = aggregate(mentions.join(redrawn, ENTITY), ["text_hash"], redrawn=F.collect_list(F.struct(*ENTITY, "attempt")))
+    per_text = F.collect_list(F.struct(*ENTITY, "attempt"))
+    notes = aggregate(mentions.join(redrawn, ENTITY), ["text_hash"], redrawn=per_text)
 
     def rewrite(texts: pa.Array, noted: pa.Array) -> list:
         found = _detect(detector, texts)
@@ -93,7 +94,7 @@ def assign_surrogates(entities: DataFrame, key: bytes, detector: Detector) -> Da
             return union_all(*assigned)
         pending = materialize(pending.join(assigned[-1], ENTITY, "anti"))
         attempts = range(attempts.stop, attempts.stop + ATTEMPTS_PER_ROUND)
-    raise ValueError(f"The corpus uses up nearly all values of the kind {pending.first().kind}; none is left to invent.")
+    raise ValueError(f"The corpus leaves too few unused values of the kind {pending.first().kind}.")
 
 
 def _candidates(entities: DataFrame, key: bytes, attempts: range, detector: Detector) -> DataFrame:

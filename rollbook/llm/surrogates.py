@@ -39,12 +39,11 @@ def invent(key: bytes, kind: str, value: str, attempt: int, names: NameLists) ->
         ranges = ((0, 255) if widening else OCTETS_BY_DIGITS[len(octet)] for octet in value.split("."))
         return ".".join(str(random.randint(*bounds)) for bounds in ranges)
     if kind == "ipv6":
-        groups = re.sub(r"\w+", lambda group: f"{random.randrange(16 ** len(group[0]) // 16, 16 ** len(group[0])):x}", value)
-        return ip_address(groups).compressed
+        return ip_address(re.sub(r"\w+", lambda group: _hexadecimal(len(group[0]), random), value)).compressed
     if kind in ("phone", "national_id"):
         return f"{random.randint(2, 8)}{_redraw(value[1:], random)}"
     if re.fullmatch("[0-9a-f]*[a-f][0-9a-f]*", value[:256]):
-        return "".join(random.choices("0123456789abcdef", k=len(value)))
+        return _hexadecimal(len(value), random)
     return _redraw(value + "0" * widening, random)
 
 
@@ -67,6 +66,10 @@ def _keyed(key: bytes, *parts: object) -> Random:
     return Random(hmac.digest(key, "\0".join(map(str, parts)).encode(), "sha256"))
 
 
+def _hexadecimal(digits: int, random: Random) -> str:
+    return "".join(random.choices("0123456789abcdef", k=digits))
+
+
 def _name(part: str, value: str, widening: int, names: NameLists, random: Random) -> str:
     """A listed name; when these run out, one lengthened at the front, since the ending carries the gender."""
     lists = names.get(script_of(value))

@@ -47,9 +47,9 @@ def content_outcomes(pages: DataFrame, *, min_letters: int = 200, min_letter_sha
     """
     hidden = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>|&#?\w{1,32};|\s+"
     shown = pages.select("page_id", F.regexp_replace(F.col("html").cast("string"), hidden, "").alias("shown"))
-    sizes = shown.select("page_id", F.length("shown").alias("signs"), F.regexp_count("shown", F.lit(r"\PL")).alias("other"))
-    letters = F.col("signs") - F.col("other")
-    return sizes.select("page_id", (letters < F.greatest(F.lit(min_letters), min_letter_share * F.col("signs"))).alias("bad"))
+    sizes = shown.withColumns({"signs": F.length("shown"), "other": F.regexp_count("shown", F.lit(r"\PL"))})
+    needed = F.greatest(F.lit(min_letters), min_letter_share * F.col("signs"))
+    return sizes.select("page_id", (F.col("signs") - F.col("other") < needed).alias("bad"))
 
 
 def judge_urls(
@@ -113,7 +113,10 @@ def host_reputation(
 
     rate = F.col("bad_rate")
     margin = NormalDist().inv_cdf(confidence) * F.sqrt(rate * (1 - rate) / (weight + 1))
-    bounds = {"bad_rate_low": F.greatest(rate - margin, F.lit(0.0)), "bad_rate_high": F.least(rate + margin, F.lit(1.0))}
+    bounds = {
+        "bad_rate_low": F.greatest(rate - margin, F.lit(0.0)),
+        "bad_rate_high": F.least(rate + margin, F.lit(1.0)),
+    }
     rated = hosts.withColumn("bad_rate", alpha / weight).withColumns(bounds)
     return rated.select("host", "domain", "suffix", "pages", "bad", "bad_rate", *bounds)
 
@@ -134,7 +137,8 @@ def _prior_strength(members: DataFrame, pages: Column, bad: Column, prior: Colum
 
 def _with_levels(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
     site, tails = F.col("site"), F.col("tails")
-    named = hosts.withColumn("site", F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")).withColumn("tails", _tails(site))
+    bare = F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")
+    named = hosts.withColumn("site", bare).withColumn("tails", _tails(site))
     listed = F.transform(tails, lambda tail, index: F.when(tail.isin(*suffixes), index))
     depth = F.zeroifnull(F.array_max(listed))
     numeric = site.rlike(r"^(\[.*\]|[\d.]+)$")

@@ -62,13 +62,17 @@ def test_edited_and_cut_items_are_found_exactly_when_similar_enough(spark, no_py
 def test_the_index_finds_each_fingerprint_within_the_radius_once(spark, radius):
     chance = random.Random(radius)
     items = [chance.getrandbits(64) for _ in range(20)]
-    probes = [item ^ sum(1 << bit for bit in chance.sample(range(64), radius + more)) for item in items for more in (0, 1)]
+    probes = [
+        item ^ sum(1 << bit for bit in chance.sample(range(64), radius + more)) for item in items for more in (0, 1)
+    ]
 
     def frame(values, key):
         rows = [(number, 9, value - (value >> 63 << 64)) for number, value in enumerate(values)]
         return spark.createDataFrame(rows, f"{key} long, size int, fingerprint long")
 
-    pairs = [(p, i, (probe ^ item).bit_count()) for p, probe in enumerate(probes + items) for i, item in enumerate(items)]
+    pairs = [
+        (p, i, (probe ^ item).bit_count()) for p, probe in enumerate(probes + items) for i, item in enumerate(items)
+    ]
     found = within_radius(frame(probes + items, "probe"), frame(items, "item"), radius)
     assert tuples(found, "probe", "item", "distance") == [pair for pair in pairs if pair[2] <= radius]
 

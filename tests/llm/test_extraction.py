@@ -71,7 +71,9 @@ def test_the_sample_gives_its_articles(spark, samples):
         blocks = re.split("</?(?:p|h1)>", html.partition("<article>")[2].partition("</article>")[0])
         return "\n".join(filter(None, (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
 
-    texts = [(row["page_id"], row["url"], inside_article(row["html"])) for row in read_rows(samples / "sf0.01", "pages")]
+    texts = [
+        (row["page_id"], row["url"], inside_article(row["html"])) for row in read_rows(samples / "sf0.01", "pages")
+    ]
     assert tuples(page_texts(spark, str(samples / "sf0.01"))) == [(*row, len(row[2])) for row in sorted(texts)]
 
 
@@ -91,15 +93,24 @@ def test_templates_are_learned_where_the_markup_says_nothing(spark):
         parts = "".join(f"<section><p>{line}</p></section>" for line in body)
         return f"<h1>{plea}</h1><div class=x{number}><h1>{title}</h1>{parts}</div><div class=y>{about}</div>"
 
-    pages = [(f"http://{site.__name__}.example/", site(n, *article(n))) for site in (boxes, cells, sections) for n in range(12)]
+    pages = [
+        (f"http://{site.__name__}.example/", site(n, *article(n)))
+        for site in (boxes, cells, sections)
+        for n in range(12)
+    ]
     assert extracted(spark, pages) == ["\n".join(article(n)) for n in range(12)] * 3
 
 
 def test_articles_survive_on_hosts_full_of_copies_and_shared_lines(spark):
     shared = prose(60, "shared")
-    stories = [article(5)] * 10 + [[*article(5), f"edit {n}"] for n in range(20)] + [[*article(n), shared] for n in range(6)]
+    stories = [article(5)] * 10 + [[*article(5), f"edit {n}"] for n in range(20)] + [
+        [*article(n), shared] for n in range(6)
+    ]
     pages = [
-        (f"http://{tag}.example/", f"<div><p>{prose(40, 'about')}</div><{tag}><h1>{title}</h1>{paragraphs(body)}</{tag}>")
+        (
+            f"http://{tag}.example/",
+            f"<div><p>{prose(40, 'about')}</div><{tag}><h1>{title}</h1>{paragraphs(body)}</{tag}>",
+        )
         for tag in ("article", "div")
         for title, *body in stories
     ]

@@ -60,7 +60,9 @@ def test_counts_are_exact_whether_they_are_broadcast_or_joined(spark, max_common
 
     expected = [(1, 4, 3, base(2, 0, 1, 4))] * 2 + [(1, 1, 1, base(4)), (None, 1, 1, base(4))]
     scores = score_documents(with_extras(docs, "row score rare"), model)
-    assert_same_rows(tuples(scores.drop("score", "perplexity")), [*expected, (3, 200_001, 1, 200_000 * base(0) + base(4))])
+    assert_same_rows(
+        tuples(scores.drop("score", "perplexity")), [*expected, (3, 200_001, 1, 200_000 * base(0) + base(4))]
+    )
     assert all(float("-inf") < score < 0 for (score,) in tuples(scores, "score"))
 
 

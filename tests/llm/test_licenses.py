@@ -53,7 +53,9 @@ def test_the_sample_has_a_statement_wherever_it_has_the_wording(spark, samples):
 
 
 def test_edited_cut_repeated_and_odd_texts(spark):
-    edited = NOTICES["MIT"].replace("THE AUTHORS", "ACME, ITS STAFF AND ALL THEIR FRIENDS").replace("free of charge,", "")
+    edited = NOTICES["MIT"].replace(
+        "THE AUTHORS", "ACME, ITS STAFF AND ALL THEIR FRIENDS"
+    ).replace("free of charge,", "")
     commented = fill(edited, 60, initial_indent=" * ", subsequent_indent=" * ")
     texts = {
         1: f"😀 İ\n{commented}\n{prose(50, 0)}",
@@ -79,6 +81,8 @@ def test_edited_cut_repeated_and_odd_texts(spark):
 
 
 def test_empty_tables_and_unusable_templates(spark):
-    assert scan_licenses(documents(spark, [])).count() == scan_licenses(documents(spark, [(1, "a b c")]), []).count() == 0
+    assert scan_licenses(documents(spark, [])).count() == scan_licenses(
+        documents(spark, [(1, "a b c")]), []
+    ).count() == 0
     with pytest.raises(ValueError, match="fewer than 3 words"):
         scan_licenses(documents(spark, []), [("Mine", "hands off")])

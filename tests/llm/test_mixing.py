@@ -59,8 +59,17 @@ def test_the_sample_has_the_target_shares_however_it_is_partitioned(spark, no_py
 
 
 def test_odd_rows_are_tagged_and_mixed(spark):
-    texts = [None, "", "The PATIENT, a doctor and the market.", "court market", "court market", prose(100_000, 0) + " api"]
-    docs = with_extras(documents(spark, zip([1, None, 2, 3, 3, 4], texts)), "topic n_tokens probability draw margin_0 row")
+    texts = [
+        None,
+        "",
+        "The PATIENT, a doctor and the market.",
+        "court market",
+        "court market",
+        prose(100_000, 0) + " api",
+    ]
+    docs = with_extras(
+        documents(spark, zip([1, None, 2, 3, 3, 4], texts)), "topic n_tokens probability draw margin_0 row"
+    )
     sample = mix(tag_topics(docs.withColumn("lang", F.lit(None))), {"lang": 1.0, "topic": 1.0}, 1.0)
     assert tuples(sample, "doc_id", "topic", "n_tokens", "probability", "draw") == [
         (None, "general", 0, 1, "mine"),

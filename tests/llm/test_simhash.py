@@ -71,7 +71,9 @@ def test_odd_rows_get_groups(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    docs = with_extras(documents(spark, ODD_ROWS), "row text_hash leader").withColumn("tags", F.create_map("row", "row"))
+    docs = with_extras(documents(spark, ODD_ROWS), "row text_hash leader").withColumn(
+        "tags", F.create_map("row", "row")
+    )
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert tuples(kept, "doc_id", "text") == [(None, prose(40, 3)), (3, " "), (7, prose(40, 1)), (8, prose(40, 2))]

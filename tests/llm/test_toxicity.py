@@ -25,7 +25,13 @@ def model(spark):
         for _ in range(0 if number % 4 else 2):
             text.insert(chance.randrange(len(text)), "grobnik" + chance.choice(SYLLABLES))
         texts.append(" ".join(text))
-    marks = [(number, int(number % 4 == 0)) for number in range(400)] + [(0, 0), (1, None), (None, 1), (400, 1), (999, 1)]
+    marks = [(number, int(number % 4 == 0)) for number in range(400)] + [
+        (0, 0),
+        (1, None),
+        (None, 1),
+        (400, 1),
+        (999, 1),
+    ]
     docs = with_extras(documents(spark, [*enumerate(texts), (400, None), (3, texts[3])]), "toxic lot")
     return train_toxicity_model(docs, with_extras(labels(spark, marks), "text"), steps=40)
 

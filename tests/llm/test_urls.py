@@ -1,7 +1,6 @@
 """URL rules and host reputations."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.queries import URL_RULES, url_verdicts
@@ -65,7 +64,9 @@ def test_shrunken_rates_are_nearer_the_truth_and_their_bounds_hold(spark):
     chance = np.random.default_rng(0)
     domains = chance.beta(2, 5, 60)
     truth = {f"h{n}.d{d}.org": chance.beta(30 * p, 30 * (1 - p)) for d, p in enumerate(domains) for n in range(10)}
-    evidence = [(host, bool(chance.random() < rate)) for host, rate in truth.items() for _ in range(chance.integers(1, 30))]
+    evidence = [
+        (host, bool(chance.random() < rate)) for host, rate in truth.items() for _ in range(chance.integers(1, 30))
+    ]
     reputations = host_reputation(spark.createDataFrame(evidence, "host string, bad boolean"))
     hosts, *figures = zip(*tuples(reputations, "host", "pages", "bad", "bad_rate", "bad_rate_low", "bad_rate_high"))
     rates, (pages, bad, estimate, low, high) = np.array([truth[host] for host in hosts]), np.array(figures)
