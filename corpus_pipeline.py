@@ -39,7 +39,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mix, and set ``topic``, ``n_tokens`` and ``probability``. A null source or language is one of its own."""
+    """Draw the mix, and set ``topic``, ``n_tokens`` and ``probability``. Null is a source or language too."""
     return mix(tag_topics(docs), MIX_TARGETS, MIX_TOKEN_SHARE)
 
 
