@@ -91,7 +91,8 @@ class Page:
     def __init__(self, html: str):
         root = Node("", "", None)
         self.blocks: list[Block] = []
-        self._open, self._open_tags, self._pieces, self._linked = [Open("", root, False, False)], Counter(), [], 0
+        self._open, self._open_tags = [Open("", root, False, False)], Counter()
+        self._pieces, self._linked, self._after_break = [], 0, False
         position = 0
         while markup := MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
@@ -114,6 +115,7 @@ class Page:
         if text and not self._open[-1].hidden:
             self._pieces.append(text := unescape(text))
             self._linked += len(text) * self._open[-1].linked
+            self._after_break &= text.isspace()
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
@@ -121,10 +123,11 @@ class Page:
         self._pieces, self._linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag == "br":
-            self._add_text(" ")
-        elif tag == "hr":
+        if tag == "hr" or tag == "br" and self._after_break:
             self._end_block()
+        elif tag == "br":
+            self._add_text(" ")
+            self._after_break = True
         elif tag in BLOCK_TAGS:
             self._start_block(tag, attributes)
         elif tag not in EMPTY_TAGS and (tag == "a" or not attributes.endswith("/")):
@@ -145,6 +148,9 @@ class Page:
                 outer.furniture &= outer.tag not in ("article", "div", "form", "main", "section")
         elif tag == "header":
             disowned = not (self._open_tags["article"] or self._open_tags["main"])
+        elif tag == "article":
+            # An article inside another is a comment on it.
+            disowned |= self._open_tags["article"] > 0
         if node.depth < MAX_DEPTH:
             furniture = tag in FURNITURE_TAGS or disowned and tag not in HEADINGS and tag != "main"
             node.children.append(node := Node(tag, f"{tag}.{name}", node, furniture, node.depth + 1))
@@ -171,7 +177,8 @@ def align_layout(layout: str, reference: str) -> list[int]:
     """A slot for each place of ``layout``, equal for the nodes of all pages that match one node of ``reference``.
 
     This is simple tree matching (Yang, 1991): nodes match if their tags and parents do, and children are paired in
-    order so that most nodes match. An unmatched node is named by its label under its parent's slot.
+    order so that most nodes match. A node that has only moved keeps the slot of the one sibling with its label, and
+    any other is named by its label under its parent's slot.
     """
     tables, slots = {}, []
 
@@ -201,8 +208,10 @@ def align_layout(layout: str, reference: str) -> list[int]:
                 row -= 1
             else:
                 partners[row], row, column = column, row - 1, column - 1
+        labels = [other[0] for other in (right or [])[1:]]
+        single = {label: labels.index(label) + 1 for label, count in Counter(labels).items() if count == 1}
         for row, child in enumerate(left[1:], 1):
-            column = partners.get(row)
+            column = single.get(child[0], partners.get(row))
             assign(child, column and right[column], xxh64_intdigest(f"{column}/{child[0]}".encode(), slot) >> 1)
 
     assign(json.loads(layout), json.loads(reference), 0)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
 from functools import cache
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +35,7 @@ BARE_LAYOUT = '[""]'
 
 # A slot on a smaller share of its host's pages is no part of the wrapper, and is weighed on each page by itself.
 MIN_SLOT_SHARE = 0.05
+SIGN_WEIGHT = 4
 
 OUTLINE = "layout string, blocks array<struct<place int, text long, chars long, first boolean, opens boolean>>"
 
@@ -137,28 +139,47 @@ def _article(page: Page, slots: list[int], template: Collection[int], fresh: Map
         mostly_links = block.plain < 0.3 * len(block.text) and node.tag != "p" and node.tag not in HEADINGS
         return slots[node.place] not in template and not mostly_links
 
-    sizes = defaultdict(Counter)
-    for block in filter(is_content, page.blocks):
-        sizes[_container(block.node)][slots[block.node.place]] += block.plain
-    if not sizes:
+    content = list(filter(is_content, page.blocks))
+    if not content:
         return []
-
-    def weight(container: Node) -> float:
-        declared = any(node.tag in ("article", "main") for node in container.lineage())
-        return sum(fresh.get(slot, own) + own / 10 for slot, own in sizes[container].items()) * (4 if declared else 1)
-
-    core = max(sizes, key=weight)
-    sections = [other.lineage() for other in sizes if other.label == core.label and other.parent is core.parent]
-    sections += [other.lineage() for other in sizes if other.place == core.place]
-    around = [node for node in core.lineage() if all(node in lineage for lineage in sections)]
+    # A box that opens with template, such as the heading 'Comments', is furniture unless it holds the article.
+    openers = {box: block for block in reversed(page.blocks) for box in _container(block.node).lineage()}
+    captioned = {box for box, block in openers.items() if slots[block.node.place] in template}
+    core, sections = _core_sections(content, slots, fresh, captioned)
+    furniture = captioned.difference(*(section.lineage() for section in sections))
+    around = [node for node in core.lineage() if all(node in section.lineage() for section in sections)]
     region = next((node for node in around if node.tag == "article"), around[0])
 
     def is_kept(block: Block) -> bool:
-        return is_content(block) or block.node.tag in HEADINGS and core.parent is not None and _container(
-            block.node
-        ) is core
+        container = _container(block.node)
+        if block.node.tag in HEADINGS and container is core and core.parent is not None:
+            return True
+        return is_content(block) and (block.node.tag == "h1" or furniture.isdisjoint(container.lineage()))
 
     kept = list(filter(is_kept, page.blocks))
     inside = [number for number, block in enumerate(kept) if region in block.node.lineage()]
     headlines = [number for number, block in enumerate(kept[: inside[-1] + 1]) if block.node.tag == "h1"]
     return kept[min([inside[0], *headlines[-1:]]) : inside[-1] + 1]
+
+
+def _core_sections(
+    content: list[Block], slots: list[int], fresh: Mapping[int, float], captioned: Collection[Node]
+) -> tuple[Node, list[Node]]:
+    """The container that brings most new text, and all containers like it, into which an article may be divided.
+
+    It weighs more where the markup declares an article or the text after a headline begins, less if ``captioned``.
+    """
+    sizes = defaultdict(Counter)
+    for block in content:
+        sizes[_container(block.node)][slots[block.node.place]] += block.plain
+    headed = {_container(block.node) for before, block in pairwise(content) if before.node.tag == "h1"}
+
+    def weight(container: Node) -> float:
+        declared = any(node.tag in ("article", "main") for node in container.lineage())
+        signs = declared + (container in headed) - (container in captioned)
+        return sum(fresh.get(slot, own) + own / 10 for slot, own in sizes[container].items()) * SIGN_WEIGHT**signs
+
+    core = max(sizes, key=weight)
+    named = core.tag == "section" or not core.label.endswith(".")
+    alike = (core.label, core.parent) if named else None
+    return core, [other for other in sizes if other.place == core.place or (other.label, other.parent) == alike]

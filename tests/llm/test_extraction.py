@@ -37,6 +37,7 @@ def links(seed: int) -> str:
     [
         ("<p>a<b>b</b> &amp;\n\tc&#233;<br>d<p>e &lt;p&gt; 1 < 2", ["ab & cé d", "e <p> 1 < 2"]),
         ("<title>t</title><script>x='</p>'</SCRIPT ><style>p{}</style><!-- <p>c --><P title='a>b'>kept", ["kept"]),
+        ("a<br>b<br>\n<br/>c", ["a b", "c"]),
         ("<b><p>one</b> two</p>three<hr>four</div></p>", ["one two", "three", "four"]),
         ("<ul><li>a<ul><li>b<li>c</ul>d<li>e</ul><table><tr><td>f<td>g<tr><td>h", list("abcdefgh")),
         ("<p>a<span class='ad'>x<span>y</span>z</span>b<button>x</button><i hidden>x</i><svg/>c", ["abc"]),
@@ -84,7 +85,8 @@ def test_templates_are_learned_where_the_markup_says_nothing(spark):
         banner = f"<div>{prose(30, number % 2)}</div>" if number % 3 else ""
         remarks = "".join(f"<div><p>{prose(12, (number, n, 'remark'))}</p></div>" for n in range(number % 5))
         story = f"<div><h1>{title}</h1>{paragraphs(body)}<div>{plea}</div></div>"
-        return f"{banner}<div>{links(0)}</div><div><p>{about}</p></div>{story}<div>{remarks}</div><div>{links(number)}</div>"
+        above = f"{banner}<div>{links(0)}</div><div><p>{about}</p></div>"
+        return f"{above}{story}<div>{remarks}</div><div>{links(number)}</div>"
 
     def cells(number: int, title: str, *body: str) -> str:
         return f"<h1>{title}</h1><table><tr><td><p>{about}</p>{links(number)}<td>{paragraphs(body)}</table><p>{plea}"
@@ -101,6 +103,19 @@ def test_templates_are_learned_where_the_markup_says_nothing(spark):
     assert extracted(spark, pages) == ["\n".join(article(n)) for n in range(12)] * 3
 
 
+def test_wandering_adverts_and_long_discussions_stay_out_of_the_article(spark):
+    def page(number: int, nested: bool) -> str:
+        title, *body = article(number)
+        body = [f"<h2>{line}</h2>" if place % 2 else f"<p>{line}</p>" for place, line in enumerate(body)]
+        body.insert(number % 3, f"<div class=k>{prose(15, ('advert', number % 4))}</div>")
+        remarks = f"<div><h3>Your say</h3>{paragraphs([prose(40, (number, n, 'remark')) for n in range(5)])}</div>"
+        story = f"<h1>{title}</h1>{''.join(body)}"
+        return f"<article>{story}{remarks}</article>" if nested else f"<div>{story}</div>{remarks}"
+
+    pages = [(f"http://{nested}.example/", page(number, nested)) for nested in (False, True) for number in range(12)]
+    assert extracted(spark, pages) == ["\n".join(article(number)) for number in range(12)] * 2
+
+
 def test_articles_survive_on_hosts_full_of_copies_and_shared_lines(spark):
     shared = prose(60, "shared")
     stories = [article(5)] * 10 + [[*article(5), f"edit {n}"] for n in range(20)] + [

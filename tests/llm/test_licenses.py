@@ -61,7 +61,7 @@ def test_edited_cut_repeated_and_odd_texts(spark):
         1: f"😀 İ\n{commented}\n{prose(50, 0)}",
         2: " ".join(NOTICES["Apache-2.0"].split()[:50]),
         3: "All rights reserved. " * 3 + NOTICES["ISC"] + NOTICES["ISC"],
-        4: "Released under the ACME License, not under the GNU General Public License, version 4. Some rights reserved.",
+        4: "Under the ACME License, not under the GNU General Public License, version 4. Some rights reserved.",
         5: f"{prose(200_000, 0)} under CC BY-NC-SA 4.0",
         6: "",
         7: None,
