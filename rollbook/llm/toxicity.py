@@ -8,7 +8,7 @@ text's worst window and learning from these windows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import log
 from string import punctuation
@@ -19,8 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import Words, byte_buffer, find_sorted, hash_words, map_texts, scramble, split_words
-from rollbook.llm.corpus import filter_documents, identity, lookup_side, whole_text
+from rollbook.llm.batches import (
+    Words,
+    byte_buffer,
+    find_sorted,
+    hash_words,
+    map_texts,
+    scramble,
+    split_words,
+    text_slices,
+)
+from rollbook.llm.corpus import lookup_side, whole_text
 from rollbook.llm.recurrent import Adam, Weights, forward, initial_weights, sigmoid
 from rollbook.operators.keyed import aggregate, totals
 from rollbook.scratch import materialize
@@ -129,13 +138,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only the text matters. A null or blank one has no window and scores 0. Repeated rows give repeated results.
     """
-    return _scored(docs.select("doc_id", whole_text()), model)
+    return map_texts(docs.select("doc_id", whole_text()), _scorer(docs, model), "score double, first_word long")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all columns and repeats, that score below ``threshold``."""
-    scored = _scored(docs.select(*identity(), whole_text()), model)
-    return filter_documents(docs, scored.where(F.col("score") >= threshold), keep=False)
+    """The rows, with all columns and repeats, that score below ``threshold``. This needs no shuffle."""
+    score = _scorer(docs, model)
+
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([score(some["text"])[0] < threshold for some in slices]))
+
+    return docs.where(is_clean(whole_text()))
 
 
 def fit(
@@ -197,8 +212,8 @@ def _learn(
             np.subtract.at(column, grams.ravel(), np.tile(change, len(grams)))
 
 
-def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(vars(model))
+def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[pa.Array], list[np.ndarray]]:
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(batch: pa.Array) -> list[np.ndarray]:
         windows = Windows.of(batch)
@@ -208,7 +223,7 @@ def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
         scores[owners], places[owners] = sigmoid(logits[worst]), windows.starts[worst] - windows.words.offsets[owners]
         return [scores, places]
 
-    return map_texts(texts, score, "score double, first_word long")
+    return score
 
 
 def _character_grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
