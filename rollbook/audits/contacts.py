@@ -16,9 +16,9 @@ PROFILE_FIELDS = ("email", "phone")
 DECLARED_FIELDS = ("declared-email", "declared-phone")
 
 
-def contact_decrypt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_decrypt_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Count per tenant and contact field the values that are blank, that decrypt, and that have to stay as stored."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     contacts = workspace.read("user_account").select(or_empty("rootorgid").alias("rootorgid"), F.inline(_contacts()))
     opened = contacts.withColumn("plain", decrypt("stored", workspace.settings))
     filled = has_text(F.trim("stored"))

@@ -13,7 +13,7 @@ from rollbook.plans.attempts import ATTEMPTED_CONTENT, SCORE_PREFIX, by_enrolmen
 from rollbook.plans.batches import BATCH
 from rollbook.plans.courses import course_outlines
 from rollbook.plans.enrolments import ENROLMENT, active, finished_contents
-from rollbook.plans.events import ANSWERED_ATTEMPT, attempt_totals, holding_answers
+from rollbook.plans.events import ANSWERED_ATTEMPT, attempt_totals, graded_answers, holding_answers
 from rollbook.workspace import Workspace
 
 # Scores closer than this differ only by rounding.
@@ -85,7 +85,8 @@ def attempt_event_drift(spark: SparkSession, data_dir: str, *, output: str | Non
     ``stored_lower`` or ``stored_higher``. Answers that name no attempt cannot be matched and are left out.
     """
     workspace = Workspace(spark, data_dir, output)
-    holding = holding_answers(workspace.read("telemetry"), workspace.read("content_catalog"))
+    graded = graded_answers(workspace.read("telemetry"), workspace.read("content_catalog"), workspace.settings)
+    holding = holding_answers(graded)
     recomputed = attempt_totals(holding.where(F.col("attempt_id") != "")).select(
         *ANSWERED_ATTEMPT, "questions", F.col("total_score").alias("event_score")
     )

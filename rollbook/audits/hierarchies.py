@@ -24,7 +24,7 @@ def hierarchy_nodes(spark: SparkSession, data_dir: str, *, output: str | None =
         F.when(F.col("hierarchy").isNull(), "missing").otherwise("broken").alias("reason"),
     )
     write_files(unreadable, workspace.run_folder("unreadable-hierarchies"), "csv")
-    return course_nodes(catalog).select(
+    return course_nodes(catalog, workspace.settings).select(
         "courseid", "path", "depth", "node_id", "parent_id", "content_type", "is_assessment", "descendants"
     )
 
@@ -39,7 +39,7 @@ def hierarchy_leaf_audit(spark: SparkSession, data_dir: str, *, output: str | No
     root = parse_object("hierarchy", "leafNodes array<string>, leafNodesCount int")
     declared = courses.select(F.col("identifier").alias("courseid"), root.alias("root"))
     actual = aggregate(
-        course_nodes(courses),
+        course_nodes(courses, workspace.settings),
         ["courseid"],
         leaves=_node_ids(F.col("is_leaf") & (F.col("depth") > 0)),
         assessments=_node_ids(F.col("is_assessment")),

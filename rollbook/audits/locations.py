@@ -22,13 +22,13 @@ def users_below(users: DataFrame, chains: DataFrame) -> DataFrame:
     return aggregate(reached, [F.col("ancestor").alias("id")], users=F.sum("count"))
 
 
-def location_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_ancestry(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Trace every place up its parent links, say how the chain ends, and roll users up the tree.
 
     A chain is ``rooted`` if it ends at a place without parent, an ``orphan`` if it ends at an unknown id, and a
     ``loop`` if it comes back to itself.
     """
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     places = workspace.read("geo_location").select("id", F.col("parentid").alias("parent"))
     chains = ancestors(places)
     ends = aggregate(chains, ["id"], chain_length=F.max("steps") + 1, last=F.max_by("ancestor", "steps"))

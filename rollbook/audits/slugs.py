@@ -10,9 +10,9 @@ from rollbook.operators.keyed import with_group_totals
 from rollbook.workspace import Workspace
 
 
-def name_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_slugs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Make a file-safe slug of every organisation's and content's name, and count the rows that share it."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     organisations = workspace.read("organisation").select(F.lit("organisation"), "id", slug("orgname"))
     contents = workspace.read("content_catalog").select(F.lit("content"), "identifier", slug("name"))
     slugs = organisations.union(contents).toDF("kind", "id", "slug")

@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = build_session(cores)
-    settings = {f"{PREFIX}run_date": spark.conf.get(f"{PREFIX}run_date", None) or _today(spark)} | dict(pairs)
+    settings = {f"{PREFIX}run_date": str(vars(Settings.load(spark)).get("run_date") or _today(spark))} | dict(pairs)
     with configured(spark, settings):
         rows = all_jobs()[job](spark, data_dir, **options)
         if result:
@@ -72,7 +72,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def _setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
-    if name not in Settings.__dataclass_fields__:
+    if name not in Settings.__annotations__:
         raise argparse.ArgumentTypeError(f"unknown setting {name}")
     return PREFIX + name, value
 
@@ -82,5 +82,5 @@ def _time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-def _today(spark: SparkSession) -> str:
-    return str(spark.range(1).select(day_in(Settings.load(spark).local_zone, F.current_timestamp())).first()[0])
+def _today(spark: SparkSession) -> date:
+    return spark.range(1).select(day_in(Settings.load(spark).local_zone, F.current_timestamp())).first()[0]

@@ -119,9 +119,19 @@ def completion_prediction(
     return scored.select(*ENROLMENT, "completed", "holdout", "early_done", "probability")
 
 
-def score_open_enrolments(spark: SparkSession, data_dir: str, *, model: str, output: str | None = None) -> DataFrame:
-    """Give every active, uncompleted enrolment its chance of completion under the stored ``model``."""
-    workspace = Workspace(spark, data_dir, output)
-    enrolments = active(workspace.read("user_enrolments")).where(~is_completed() & enrolment_time().isNotNull())
+def score_open_enrolments(
+    spark: SparkSession, data_dir: str, *, model: str, output: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Give every active, uncompleted enrolment its chance of completion under the stored ``model``.
+
+    Until ``week_over`` the chance rests on less than a week. An enrolment without a time has none.
+    """
+    workspace = Workspace(spark, data_dir, output, run_date=run_date)
+    enrolments = active(workspace.read("user_enrolments")).where(~is_completed())
     scored = predict(PipelineModel.load(model), first_week_features(workspace, enrolments))
-    return scored.select(*ENROLMENT, "early_done", "probability")
+    return scored.select(
+        *ENROLMENT,
+        "early_done",
+        (F.col("mark") <= workspace.settings.run_time).eqNullSafe(True).alias("week_over"),
+        F.when(F.col("mark").isNotNull(), F.col("probability")).alias("probability"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.keyed import aggregate, totals
 from rollbook.operators.ranking import first_by
 from rollbook.plans.attempts import ATTEMPTED_CONTENT, earliest_first, is_correct, is_graded, question_fields
-from rollbook.scratch import materialize
+from rollbook.scratch import Passes, materialize
 from rollbook.workspace import Workspace
 
 # Abilities and difficulties can drift together almost without changing the fit, so exact alternating steps only
@@ -44,12 +44,14 @@ def fit_difficulties(answers: DataFrame, tolerance: float, max_passes: int) -> D
     """Alternate Newton steps on abilities and difficulties until no difficulty has ``tolerance`` left to move."""
     right = F.sum("correct")
     log_odds = F.log((F.count("*") - right + 2) / (right + 2))
-    questions = materialize(aggregate(answers, ["question_id"], difficulty=log_odds))
+    of_users, of_questions = Passes(answers.sparkSession), Passes(answers.sparkSession)
+    questions = of_questions.materialize(aggregate(answers, ["question_id"], difficulty=log_odds))
     rated, moves = answers.withColumn("ability", F.lit(0.0)), []
     for _ in range(max_passes):
         users = _newton_step(rated.join(questions, "question_id", "left"), "user_id", "ability", sign=1)
-        rated = answers.join(users.drop("move"), "user_id", "left")
+        rated = answers.join(of_users.materialize(users.drop("move")), "user_id", "left")
         moved = _newton_step(rated.join(questions, "question_id", "left"), "question_id", "difficulty", sign=-1)
+        moved = of_questions.materialize(moved)
         moves.append(totals(moved, move=F.zeroifnull(F.max(F.abs("move"))))["move"])
         questions = moved.drop("move")
         if _has_settled(moves, tolerance):
@@ -72,8 +74,7 @@ def _newton_step(answers: DataFrame, key: str, parameter: str, sign: int) -> Dat
     chance = F.col("chance")
     step = (sign * F.sum(F.col("correct") - chance) - F.col(parameter)) / (F.sum(chance * (1 - chance)) + 1)
     move = F.greatest(F.least(OVER_RELAXATION * step, F.lit(LONGEST_STEP)), F.lit(-LONGEST_STEP))
-    moved = aggregate(expected, [key, parameter], move=move).withColumn(parameter, F.col(parameter) + F.col("move"))
-    return materialize(moved)
+    return aggregate(expected, [key, parameter], move=move).withColumn(parameter, F.col(parameter) + F.col("move"))
 
 
 def _has_settled(moves: list[float], tolerance: float) -> bool:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.keyed import aggregate, totals
 from rollbook.operators.ranking import top_per_group
 from rollbook.plans.enrolments import active
-from rollbook.scratch import materialize
+from rollbook.scratch import Passes, materialize
 from rollbook.workspace import Workspace
 
 # Each group is pulled towards overall popularity as if it had this many more enrolments.
@@ -48,23 +48,25 @@ def first_shares(baskets: DataFrame, groups: list[str]) -> DataFrame:
     return picks.withColumns(dict.fromkeys(groups, F.lit(0.0)) | besides)
 
 
-def fit_tastes(baskets: DataFrame, groups: list[str], passes: int) -> tuple[DataFrame, DataFrame]:
-    """Fit the mixture to the learners' ``courses``.
+def fit_tastes(baskets: DataFrame, groups: list[str], tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """Fit the mixture to the learners' ``courses``, until a pass gains under ``tolerance`` of log-likelihood a pick.
 
     Returns, with one column per group, each course's chance of being picked and each learner's log-likelihood.
     """
     pairs = baskets.select("userid", F.explode("courses").alias("courseid"))
-    shares = first_shares(baskets, groups)
-    for _ in range(passes):
-        expected = {group: F.sum(group) for group in groups}
-        counts = materialize(aggregate(shares, ["courseid"], picks=F.count("*"), **expected))
-        sizes = totals(counts, **{name: F.zeroifnull(F.sum(name)) for name in ["picks", *groups]})
+    shares, passes, fits = first_shares(baskets, groups).withColumn("fit", F.lit(0.0)), Passes(baskets.sparkSession), []
+    while len(fits) < 3 or fits[-1] - fits[-2] >= tolerance:
+        expected = {name: F.sum(name) for name in ["fit", *groups]}
+        counts = passes.materialize(aggregate(shares, ["courseid"], picks=F.count("*"), **expected))
+        sizes = totals(counts, **{name: F.zeroifnull(F.sum(name)) for name in ["picks", *expected]})
+        fits.append(sizes["fit"] / max(sizes["picks"], 1))
         prior = SMOOTHING * F.col("picks") / max(sizes["picks"], 1)
         chances = counts.withColumns({group: (F.col(group) + prior) / (sizes[group] + SMOOTHING) for group in groups})
         evidence = {group: F.sum(F.log(group)) + math.log(sizes[group] + SMOOTHING) for group in groups}
         picked = pairs.join(chances, "courseid", "left")
         learners = aggregate(picked, ["userid"], courses=F.collect_list("courseid"), **evidence)
-        shares = _softmax(learners, groups).withColumn("courseid", F.explode("courses"))
+        fitted = _softmax(learners, groups).withColumn("fit", F.col("fit") / F.size("courses"))
+        shares = fitted.withColumn("courseid", F.explode("courses"))
     return chances, learners
 
 
@@ -75,7 +77,7 @@ def course_recommendations(
     output: str | None = None,
     places: int = 10,
     taste_groups: int = 16,
-    passes: int = 5,
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """Recommend to every learner the favourite courses of their taste group that they have not taken.
 
@@ -84,7 +86,7 @@ def course_recommendations(
     enrolments = active(Workspace(spark, data_dir, output).read("user_enrolments"))
     baskets = materialize(learner_baskets(enrolments))
     groups = [f"group_{number}" for number in range(taste_groups)]
-    chances, likelihoods = fit_tastes(baskets, groups, passes)
+    chances, likelihoods = fit_tastes(baskets, groups, tolerance)
 
     scores = chances.select("courseid", F.posexplode(F.array(*groups)).alias("taste", "score"))
     rank = F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "courseid"))
@@ -101,8 +103,8 @@ def course_recommendations(
 
 
 def _softmax(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Turn columns of log-likelihoods into shares that add up to 1."""
+    """Turn columns of log-likelihoods into shares that add up to 1, and add the log of their sum as ``fit``."""
     peaked = rows.withColumn("peak", F.array_max(F.array(*names)))
     odds = peaked.withColumns({name: F.exp(F.col(name) - F.col("peak")) for name in names})
-    summed = odds.withColumn("total", reduce(add, map(F.col, names)))
+    summed = odds.withColumn("total", reduce(add, map(F.col, names))).withColumn("fit", F.col("peak") + F.log("total"))
     return summed.withColumns({name: F.col(name) / F.col("total") for name in names}).drop("peak", "total")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,15 @@ from rollbook.functions.dates import newest_first, printed_day
 from rollbook.functions.json import parse_object
 from rollbook.functions.nested import entry_count, first_where
 from rollbook.functions.text import file_name, single_quoted
+from rollbook.ondemand.claims import claimed
 from rollbook.ondemand.queue import (
     FAILED,
     PROGRAM_JOB,
     SUCCESS,
     is_original,
     millis_since,
-    pending_requests,
+    record_results,
+    selects,
     share_results,
     store_results,
     with_originals,
@@ -31,7 +34,7 @@ from rollbook.plans.batches import BATCH
 from rollbook.plans.profiles import full_name, gives_consent
 from rollbook.scratch import materialize
 from rollbook.settings import Settings
-from rollbook.sinks.reports import Layout, Reports, csv_header, csv_line
+from rollbook.sinks.reports import Layout, Reports, csv_header, csv_line, report_location
 from rollbook.workspace import Workspace
 
 # The report's columns and their headings.
@@ -56,6 +59,13 @@ PROGRAM_USER_LAYOUT = {
 }
 CONSENT_COLUMNS = ("username", "phone", "email", "consent", "consent_date")
 REPORT_ORDER = ("district", "block", "cluster", "school_code", "userid")
+PROGRAM_LEVELS = ("job", "report")
+
+# A membership is an entry of a user's list of programs.
+MEMBER = ["userid", "entry"]
+
+REQUEST_FIELDS = """params struct<filters: array<struct<
+    table_name: string, table_filters: array<struct<name: string, operator: string, value: string>>>>>"""
 
 # What a filter may compare, the most selective field first, and how.
 FILTER_FIELDS = ("program_id", "program_name", "created_at", "user_sub_type", "user_type")
@@ -69,39 +79,57 @@ COMPARISONS = {
 }
 
 
+def table_filters(table_name: str) -> Column:
+    """The tests of a request's first filter on that table."""
+    tables = parse_object("request_data", REQUEST_FIELDS)["params"]["filters"]
+    return first_where(tables, lambda table: table["table_name"] == table_name)["table_filters"]
+
+
+def filter_fault(filters: str, fields: Sequence[str], subject: str) -> Column:
+    """Why the tests in the column ``filters`` cannot be used, or null."""
+    supported = F.forall(filters, lambda test: test["name"].isin(*fields) & test["operator"].isin(*COMPARISONS))
+    return F.when(entry_count(filters) == 0, f"The request has no filter on {subject}").when(
+        ~supported.eqNullSafe(True), "A filter names an unknown field or operator"
+    )
+
+
+def field_texts(fields: Sequence[str]) -> Column:
+    return F.map_from_arrays(F.lit(list(fields)), F.array(*(F.col(name).cast("string") for name in fields)))
+
+
+def passes_all(filters: str, texts: Column) -> Column:
+    """Whether :func:`field_texts` pass every test. Filter values are only ever data."""
+    return F.forall(filters, lambda test: _passes(texts[test["name"]], test))
+
+
 def with_filters(requests: DataFrame) -> DataFrame:
     """Add a request's member ``filters`` and, if it cannot be served, a ``message``."""
-    fields = """params struct<filters: array<struct<
-        table_name: string, table_filters: array<struct<name: string, operator: string, value: string>>>>>"""
-    tables = parse_object("request_data", fields)["params"]["filters"]
-    filters = first_where(tables, lambda table: table["table_name"] == "program_enrollment")["table_filters"]
-    supported = F.forall(
-        "filters", lambda test: test["name"].isin(*FILTER_FIELDS) & test["operator"].isin(*COMPARISONS)
-    )
-    message = (
-        F.when(F.col("encryption_key").isNull(), "This report needs an encryption key")
-        .when(entry_count("filters") == 0, "The request has no filter on program members")
-        .when(~supported.eqNullSafe(True), "A filter names an unknown field or operator")
-    )
-    return requests.withColumn("filters", filters).withColumn("message", message)
+    no_key = F.when(F.col("encryption_key").isNull(), "This report needs an encryption key")
+    message = F.coalesce(no_key, filter_fault("filters", FILTER_FIELDS, "program members"))
+    return requests.withColumn("filters", table_filters("program_enrollment")).withColumn("message", message)
 
 
 def program_members(users: DataFrame) -> DataFrame:
     """One row per complete program membership, with the texts that filters compare as the map ``fields``."""
     complete = F.col("pii_consent_required").isNotNull() & (entry_count("user_locations") > 0)
-    texts = F.array(*(F.col(name).cast("string") for name in FILTER_FIELDS))
-    fields = F.map_from_arrays(F.lit(list(FILTER_FIELDS)), texts)
-    return users.select("*", F.inline("programs")).where(complete).withColumn("fields", fields)
+    entries = users.select("*", F.posexplode("programs").alias("entry", "program")).select("*", "program.*")
+    return entries.where(complete).withColumn("fields", field_texts(FILTER_FIELDS))
 
 
-def shown_members(members: DataFrame, consents: DataFrame, settings: Settings) -> DataFrame:
-    """Members as the report shows them. The latest consent for the program decides about personal data."""
-    order = [*newest_first("last_updated_on"), "consumer_id"]
-    latest = first_per_group(consents.drop("object_type", "expiry"), ["user_id", "object_id"], order)
-    given = latest.where(gives_consent()).select(
-        F.col("user_id").alias("userid"), F.col("object_id").alias("program_id"), "consumer_id", "last_updated_on"
-    )
-    consented = F.col("pii_consent_required") & F.col("consumer_id").isNotNull()
+def latest_consents(consents: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The consent or withdrawal that decides for each ``group``, and whether it is ``granted``."""
+    granted = gives_consent().eqNullSafe(True).alias("granted")
+    decided = consents.select(*group, "consumer_id", "last_updated_on", granted)
+    return first_per_group(decided, group, [*newest_first("last_updated_on"), "consumer_id"])
+
+
+def program_consents(workspace: Workspace) -> DataFrame:
+    return workspace.read("user_consent").withColumns({"userid": F.col("user_id"), "program_id": F.col("object_id")})
+
+
+def shown_members(members: DataFrame, settings: Settings, *kept: str) -> DataFrame:
+    """Members, joined with their :func:`latest_consents`, as the report shows them."""
+    consented = F.col("pii_consent_required") & F.col("granted")
     personal = {
         "username": single_quoted(full_name()),
         "email": readable_contact("email", settings),
@@ -115,8 +143,8 @@ def shown_members(members: DataFrame, consents: DataFrame, settings: Settings) -
         | {name: places[name] for name in ("school_code", "school_name")}
         | {"consent": F.when(consented, "Yes").otherwise("No"), "program_name": single_quoted("program_name")}
     )
-    shown = members.join(given, ["userid", "program_id"], "left").withColumns(columns)
-    return shown.select(*PROGRAM_USER_LAYOUT, "program_id", "pii_consent_required", "fields").fillna("")
+    shown = members.withColumns(columns)
+    return shown.select(*PROGRAM_USER_LAYOUT, "program_id", "pii_consent_required", *kept).fillna("")
 
 
 def filter_lookups(requests: DataFrame, members: DataFrame) -> DataFrame:
@@ -139,11 +167,25 @@ def filter_lookups(requests: DataFrame, members: DataFrame) -> DataFrame:
     return exact.unionByName(ranged).drop("lead")
 
 
-def select_members(lookups: DataFrame, members: DataFrame) -> DataFrame:
-    """Pair each ``request_id`` with the members that pass all its filters. Filter values are only ever data."""
-    indexed = members.select("*", F.explode("fields").alias("field", "text"))
-    passes_all = F.forall("filters", lambda test: _passes(F.col("fields")[test["name"]], test))
-    return indexed.join(lookups, ["field", "text"]).where(passes_all).drop("field", "text", "fields", "filters")
+def select_members(requests: DataFrame, members: DataFrame) -> DataFrame:
+    """Pair each valid ``request_id`` with the keys of the members that pass all its filters."""
+    lookups = materialize(filter_lookups(requests.where(F.col("message").isNull()), members))
+    indexed = members.select(*MEMBER, "fields", F.explode("fields").alias("field", "text"))
+    selected = indexed.join(lookups, ["field", "text"]).where(passes_all("filters", F.col("fields")))
+    return materialize(selected.select("request_id", *MEMBER))
+
+
+def program_reports(rows: DataFrame, layout: Layout, settings: Settings) -> Reports:
+    """Render numbered rows by request. A report in which no membership requires consent has no columns about it."""
+    rows = rows.withColumn("path", _report_path(settings))
+    impersonal = {name: heading for name, heading in layout.items() if name not in CONSENT_COLUMNS}
+    files = aggregate(rows, ["path"], personal=F.bool_or("pii_consent_required"))
+    header = F.when(F.col("personal"), csv_header(layout)).otherwise(csv_header(impersonal))
+    line = F.when(F.col("personal"), csv_line(*layout)).otherwise(csv_line(*impersonal))
+    return Reports(
+        files.select("path", header.alias("header")),
+        rows.join(files, "path").select("path", line.alias("line"), "line_number"),
+    )
 
 
 def program_user_report(
@@ -156,31 +198,36 @@ def program_user_report(
 ) -> DataFrame:
     """Serve the pending program requests: one sorted CSV report each, and their results stored in the queue.
 
-    Equal requests share one file. A request that is invalid or selects nobody fails.
+    Equal valid requests share one report. A request that is invalid or selects nobody fails. Only the selected
+    members who have consented are ever decrypted.
     """
-    started = time.monotonic()
-    workspace = Workspace(spark, data_dir, output)
-    settings, folder = workspace.settings, f"{workspace.output}/requested-reports"
-    requests = materialize(with_filters(with_originals(pending_requests(workspace, [PROGRAM_JOB], group_number))))
-    originals = requests.where(is_original())
-
-    members = program_members(workspace.read("user_account"))
-    lookups = materialize(filter_lookups(originals.where(F.col("message").isNull()), members))
-    selected = select_members(lookups, materialize(shown_members(members, workspace.read("user_consent"), settings)))
-    rows = materialize(numbered(selected, ["request_id"], REPORT_ORDER, "line_number"))
-
-    path = F.concat(F.lit(f"{PROGRAM_JOB}/"), file_name("request_id", f"_{settings.run_stamp}.csv"))
-    reports = _render(rows.withColumn("path", path), layout)
-    reports.write(folder, settings.rows_per_file)
-
-    written = originals.withColumn("path", path).join(reports.sizes(), "path")
-    files = written.select("request_id", F.concat(F.lit(f"{folder}/"), "path").alias("file"), "file_size")
-    invalid = originals.select("request_id", "message").dropna()
-    outcomes = union_all(files.withColumn("status", F.lit(SUCCESS)), invalid.withColumn("status", F.lit(FAILED)))
-    # A program report is rolled up like a request for a single, nameless batch.
-    rolled = roll_up(originals, outcomes.withColumns(dict.fromkeys(BATCH, F.lit(""))), settings)
-    results = share_results(requests, rolled.withColumn("execution_time", millis_since(started)))
-    store_results(workspace, "program_user_report", materialize(results))
+    started, workspace = time.monotonic(), Workspace(spark, data_dir, output)
+    settings, folder = workspace.settings, workspace.run_folder("requested-reports")
+
+    def plan(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
+        checked = with_filters(pending.where(selects([PROGRAM_JOB], group_number)))
+        grouped = materialize(with_originals(checked, [F.isnull("encryption_key")]).drop("encryption_key"))
+        return grouped, grouped
+
+    with claimed(workspace, plan) as requests:
+        originals, members = requests.where(is_original()), program_members(workspace.read("user_account"))
+        selected = select_members(originals, members)
+        consents = latest_consents(program_consents(workspace), ["userid", "program_id"])
+        decided = members.join(selected, MEMBER, "left_semi").join(consents, ["userid", "program_id"], "left")
+        shown = materialize(shown_members(decided, settings, "entry"))
+        rows = materialize(numbered(selected.join(shown, MEMBER), ["request_id"], REPORT_ORDER, "line_number"))
+        reports = program_reports(rows, layout, settings).measured()
+        reports.write(folder, settings.rows_per_file, PROGRAM_LEVELS)
+
+        written = originals.withColumn("path", _report_path(settings)).join(reports.headers, "path")
+        files = written.select("request_id", report_location(folder, PROGRAM_LEVELS).alias("file"), "file_size")
+        invalid = originals.select("request_id", "message").dropna()
+        outcomes = union_all(files.withColumn("status", F.lit(SUCCESS)), invalid.withColumn("status", F.lit(FAILED)))
+        # A program report is rolled up like a request for a single, nameless batch.
+        rolled = roll_up(originals, outcomes.withColumns(dict.fromkeys(BATCH, F.lit(""))), settings)
+        results = materialize(share_results(requests, rolled.withColumn("execution_time", millis_since(started))))
+        store_results(workspace, results)
+    record_results(workspace, "program_user_report", results)
     return share_results(requests, rows).select(
         *("request_id", "userid", "program_id", "program_name", "consent", "username", "email", "phone"),
         *("state", "district", "school_code"),
@@ -193,13 +240,5 @@ def _passes(text: Column, test: Column) -> Column:
     return F.coalesce(*(F.when(symbol == name, compare(text, value)) for name, compare in COMPARISONS.items()))
 
 
-def _render(rows: DataFrame, layout: Layout) -> Reports:
-    """A report in which no membership requires consent has no columns about it."""
-    impersonal = {name: heading for name, heading in layout.items() if name not in CONSENT_COLUMNS}
-    files = aggregate(rows, ["path"], personal=F.bool_or("pii_consent_required"))
-    header = F.when(F.col("personal"), csv_header(layout)).otherwise(csv_header(impersonal))
-    line = F.when(F.col("personal"), csv_line(*layout)).otherwise(csv_line(*impersonal))
-    return Reports(
-        files.select("path", header.alias("header")),
-        rows.join(files, "path").select("path", line.alias("line"), "line_number"),
-    )
+def _report_path(settings: Settings) -> Column:
+    return F.concat(F.lit(f"{PROGRAM_JOB}/"), file_name("request_id", f"_{settings.run_stamp}.csv"))

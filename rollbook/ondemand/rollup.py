@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from rollbook.functions.text import or_empty
 from rollbook.ondemand.queue import (
     BATCH_JOBS,
     FAILED,
+    MESSAGE_LENGTH,
     PROCESSING,
     RESULT_FIELDS,
     SUBMITTED,
@@ -27,21 +30,21 @@ from rollbook.workspace import Workspace
 NO_DATA = "No data found"
 
 
-def roll_up(requests: DataFrame, results: DataFrame, settings: Settings) -> DataFrame:
-    """The new result fields of ``requests``, and their number of ``batches_done``.
+def roll_up(requests: DataFrame, results: DataFrame, settings: Settings, kept: Sequence[str] = ()) -> DataFrame:
+    """The new result fields of ``requests``, their number of ``batches_done`` and their ``kept`` columns.
 
     ``results`` has one row per request and batch: ``request_id``, ``courseid``, ``batchid``, ``status``,
     ``message``, ``file`` and ``file_size``. A request fails if it has no result or a failed one, goes back to
     the queue if one is still processing, and succeeds otherwise. Finished files are remembered in every case.
     """
-    status = F.col("status")
+    status, message = F.col("status"), F.substring("message", 1, MESSAGE_LENGTH + 1)
     file = record(batchId=F.col("batchid"), filePath=or_empty("file"), fileSize=F.col("file_size"))
     outcomes = aggregate(
         results,
         ["request_id"],
         failures=F.count_if(status == FAILED),
         waiting=F.count_if(status == PROCESSING),
-        messages=F.concat_ws(",", ordered_list(F.when(status == FAILED, F.col("message")), "batchid", "courseid")),
+        messages=F.concat_ws(",", ordered_list(F.when(status == FAILED, message), "batchid", "courseid")),
         files=ordered_list(F.when(status == SUCCESS, file), "batchid", "courseid"),
     )
 
@@ -67,7 +70,7 @@ def roll_up(requests: DataFrame, results: DataFrame, settings: Settings) -> Data
         "batches_done": F.size(files),
     }
     combined = requests.withColumn("_earlier", processed_files()).join(outcomes, "request_id", "left")
-    return combined.withColumns(fields).select("request_id", *RESULT_FIELDS, "batches_done")
+    return combined.withColumns(fields).select("request_id", *RESULT_FIELDS, "batches_done", *kept)
 
 
 def store_batch_results(workspace: Workspace, results: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import file_name
-from rollbook.ondemand.planning import open_units, unit_path
+from rollbook.ondemand.claims import claimed
+from rollbook.ondemand.planning import open_units, report_kind
 from rollbook.ondemand.queue import (
     BATCH_JOBS,
     FAILED,
@@ -27,24 +28,25 @@ from rollbook.ondemand.queue import (
     USER_INFO_JOB,
     is_original,
     millis_since,
-    pending_requests,
     processed_files,
+    record_results,
+    selects,
     share_results,
     store_results,
     with_originals,
 )
 from rollbook.ondemand.rollup import roll_up
-from rollbook.ondemand.throttle import CHANNEL, next_units, with_pass_number
+from rollbook.ondemand.throttle import CHANNEL, first_pass, lined_up, with_pass_number
 from rollbook.ondemand.validation import reason_message, with_policy, with_reason
-from rollbook.operators.keyed import aggregate, union_all
+from rollbook.operators.keyed import aggregate, join_groups, union_all
 from rollbook.plans.batches import BATCH
-from rollbook.reports.batch_report import BatchReport
+from rollbook.reports.batch_report import REPORT_LEVELS, BatchReport, published_batches, report_path
 from rollbook.reports.progress import ProgressReport, best_attempt_scores, counter_scores
 from rollbook.reports.responses import ResponseReport
 from rollbook.reports.user_info import UserInfoReport
 from rollbook.scratch import materialize
 from rollbook.sinks.files import write_files
-from rollbook.sinks.reports import Reports
+from rollbook.sinks.reports import Reports, report_location
 from rollbook.workspace import Workspace
 
 UNPROTECTED = "The tenant's data policy does not protect the personal fields of this report"
@@ -64,120 +66,122 @@ def queue_reports(job_ids: Sequence[str], from_activity: bool, with_archive: boo
 
 @dataclass(frozen=True)
 class QueueRun:
-    """One trip from the stored queue back to the stored queue, covering up to ``passes`` throttled passes.
+    """One trip from the stored queue back to the stored queue.
 
-    With ``share_files``, the requests of one channel for one batch point to one file instead of each getting a
-    copy. With ``give_up``, a request that fails is not left for a retry.
+    It makes one throttled pass, or with ``drain`` as many as the requests need. The requests of one channel for one
+    batch then share a report, which is computed once.
     """
 
     workspace: Workspace
     reports: Mapping[str, BatchReport]
     group_number: int | None = None
     byte_limit: int | None = None
-    passes: int = 1
-    share_files: bool = False
-    give_up: bool = False
+    drain: bool = False
 
-    @property
-    def folder(self) -> str:
-        return f"{self.workspace.output}/requested-reports"
-
-    def serve(self, earlier_passes: int = 0) -> DataFrame:
+    def serve(self) -> DataFrame:
         """Serve the pending requests; returns their result fields and what was delivered for each.
 
-        Files are published before the queue changes. A run that stops in between is simply repeated: it finds
-        the same units, and the files that it finished stay.
+        Only the requests that change are claimed and stored. A report counts once the queue names it. Those of a run
+        that stopped before are never handed out, since consents may have changed; the next run writes them afresh.
         """
-        started = time.monotonic()
-        requests = materialize(self._checked_requests())
+        started, workspace = time.monotonic(), self.workspace
+        with claimed(workspace, self._plan) as (requests, due):
+            originals, delivered = requests.where(is_original()), self._deliver(due)
+            amounts = aggregate(
+                delivered,
+                ["request_id"],
+                batches_run=F.count("*").cast("int"),
+                report_rows=F.sum("report_rows"),
+                report_bytes=F.sum("file_size"),
+                last_pass=F.max("pass_number"),
+            )
+            counted = originals.join(amounts, "request_id", "left").fillna(0, amounts.columns[1:])
+            kept = ["job_id", "level", *amounts.columns[1:]]
+            rolled = roll_up(counted, _batch_results(counted, delivered), workspace.settings, kept)
+            results = share_results(requests, rolled.withColumn("execution_time", millis_since(started)), "changes")
+            results = materialize(results)
+            store_results(workspace, results.where("changes"))
+        record_results(workspace, "request_queue", results)
+        return results
+
+    def _plan(self, pending: DataFrame) -> tuple[DataFrame, tuple[DataFrame, DataFrame]]:
+        """The requests to claim; and all requests, with their ``open_units`` and ``changes``, beside the due units."""
+        requests = materialize(self._checked(pending.where(selects(list(self.reports), self.group_number))))
         originals = requests.where(is_original())
-        units = materialize(self._units(originals.where(F.col("message").isNull())))
-        delivered = self._deliver(units.where(F.col("message").isNull()), earlier_passes)
-
-        rolled = roll_up(originals, self._batch_results(originals, units, delivered), self.workspace.settings)
-        rolled = rolled.withColumn("execution_time", millis_since(started))
-        if self.give_up:
-            last_try = F.when(F.col("status") == FAILED, self.workspace.settings.max_failures)
-            rolled = rolled.withColumn("iteration", last_try.otherwise(F.col("iteration")))
-        amounts = aggregate(
-            delivered,
-            ["request_id"],
-            batches_run=F.count("*").cast("int"),
-            report_rows=F.sum("report_rows"),
-            report_bytes=F.sum("file_size"),
-            last_pass=F.max("pass_number"),
+        refusals = [F.when(F.col("job_id") == job_id, report.refusal()) for job_id, report in self.reports.items()]
+        batches = materialize(published_batches(self.workspace))
+        units = open_units(originals.where(F.col("message").isNull()), batches)
+        refusal = F.coalesce(*refusals).alias("refusal")
+        keys = units.select("request_id", *CHANNEL, *BATCH, "dt_job_submitted", "requester", "sees_all", refusal)
+        limit = None if self.drain else self.workspace.settings.batches_per_channel
+        due = lined_up(keys.where(F.col("refusal").isNull()), limit).join(batches, BATCH)
+        due = materialize(due.join(originals.select("request_id", "level"), "request_id"))
+
+        marks = union_all(
+            keys.select("request_id", "refusal", F.col("refusal").isNull().alias("is_open")),
+            due.select("request_id", "place"),
+            originals.select("request_id", "iteration"),
         )
-        described = rolled.join(originals.select("request_id", "job_id", "level"), "request_id")
-        counted = described.join(amounts, "request_id", "left").fillna(0, amounts.columns[1:])
-        results = materialize(share_results(requests, counted))
-        store_results(self.workspace, "request_queue", results)
-        return results
+        work = aggregate(
+            marks,
+            [F.col("request_id").alias("original_id")],
+            open_units=F.count_if("is_open"),
+            refusal=F.min("refusal"),
+            waits=(F.count_if("is_open") > 0) & (F.count("place") == 0),
+            failures_before=F.max("iteration"),
+        )
+        stays = F.col("waits") & (F.col("status") == SUBMITTED) & (F.col("iteration") == F.col("failures_before"))
+        with_work = join_groups(requests.drop("request_data"), work, ["original_id"])
+        planned = materialize(with_work.withColumn("changes", ~stays))
+        return planned.where("changes"), (planned, due)
 
-    def _checked_requests(self) -> DataFrame:
-        """Pending requests with their original, policy and, if they cannot be served, a ``message``."""
+    def _checked(self, requests: DataFrame) -> DataFrame:
+        """Add a request's policy, its original and, if it cannot be served, a ``message``."""
         workspace = self.workspace
-        # Consent and policy belong to a channel, so contact data is never handed on from another channel's request.
-        channel = F.when(F.col("job_id") == USER_INFO_JOB, F.col("requested_channel"))
-        requests = with_originals(pending_requests(workspace, list(self.reports), self.group_number), [channel])
+        message = F.coalesce(reason_message(workspace.settings), F.when(~F.col("allowed"), UNPROTECTED))
         checked = with_policy(with_reason(workspace, requests), workspace.read("organisation"))
-        return checked.withColumn(
-            "message", F.coalesce(reason_message(workspace.settings), F.when(~F.col("allowed"), UNPROTECTED))
-        )
+        # Consent and policy belong to a channel, and a missing key is no empty one, so neither hands on contact data.
+        access = F.when(F.col("job_id") == USER_INFO_JOB, F.struct("requested_channel", F.isnull("encryption_key")))
+        return with_originals(checked.withColumn("message", message), [access]).drop("encryption_key")
 
-    def _units(self, requests: DataFrame) -> DataFrame:
-        """The open units of ``requests``; those that their report refuses have a ``message``."""
-        refusals = [F.when(F.col("job_id") == job_id, report.refusal()) for job_id, report in self.reports.items()]
-        units = open_units(self.workspace, requests).withColumn("message", F.coalesce(*refusals))
-        if self.share_files:
-            folder = F.concat_ws("/", F.lit(self.workspace.run_id), file_name("requested_channel"))
-            units = units.withColumn("path", unit_path(self.workspace, folder))
-        return units.join(requests.select("request_id", "level"), "request_id")
-
-    def _deliver(self, units: DataFrame, earlier_passes: int) -> DataFrame:
-        """Write the files of the units that fit their channels' limits, and a manifest that lists them."""
+    def _deliver(self, due: DataFrame) -> DataFrame:
+        """Write the reports of the units that fit their channels' limits, and a manifest that lists them."""
         workspace, settings = self.workspace, self.workspace.settings
-        due = materialize(next_units(units, settings.batches_per_channel, self.passes))
-        files = due.dropDuplicates(["path", *BATCH]) if self.share_files else due
-        rendered, row_counts = [], []
+        level, owner = ("channel", "requested_channel") if self.drain else ("request", "request_id")
+        folder, levels = workspace.run_folder("requested-reports"), ("job", level, *REPORT_LEVELS)
+        due = due.withColumn("path", F.concat_ws("/", "job_id", file_name(owner), report_path(report_kind(), settings)))
+        files = materialize(due.dropDuplicates(["path"])) if self.drain else due
+        rendered = []
         for job_id, kind in self.reports.items():
-            report = replace(kind, few_batches=self.passes == 1)
-            job_files = files.where(F.col("job_id") == job_id)
-            rows = materialize(report.rows(workspace, job_files))
-            rendered.append(report.render(rows, job_files))
-            row_counts.append(aggregate(rows, ["path", *BATCH], report_rows=F.count("*")))
-        reports = reduce(Reports.union, rendered)
-
-        sized = due.join(reports.sizes(), "path").join(union_all(*row_counts), ["path", *BATCH], "left")
-        scheduled = with_pass_number(sized, settings.batches_per_channel, self.byte_limit)
-        delivered = materialize(
-            scheduled.where(F.col("pass_number") <= self.passes).select(
-                *("request_id", *CHANNEL, *BATCH, "level", "path", "file_size"),
-                F.zeroifnull("report_rows").alias("report_rows"),
-                (F.col("pass_number") + earlier_passes).alias("pass_number"),
-            )
-        )
-        reports.only(delivered).write(self.folder, settings.rows_per_file)
-        write_files(delivered, f"{workspace.run_folder('deliveries')}/from-pass-{earlier_passes + 1}", "json")
+            report, job_files = replace(kind, few_batches=not self.drain), files.where(F.col("job_id") == job_id)
+            rendered.append(report.render(materialize(report.rows(workspace, job_files)), job_files))
+        reports = reduce(Reports.union, rendered).measured()
+
+        sizes = reports.headers.drop("header")
+        sized = due.select("request_id", *CHANNEL, *BATCH, "level", "place", "path").join(sizes, "path")
+        if self.drain:
+            scheduled = with_pass_number(sized, settings.batches_per_channel, self.byte_limit)
+        else:
+            scheduled = first_pass(sized, self.byte_limit)
+        delivered = materialize(scheduled.withColumn("file", report_location(folder, levels)))
+        if self.byte_limit is not None and not self.drain:
+            reports = reports.only(delivered)
+        reports.write(folder, settings.rows_per_file, levels)
+        write_files(delivered.drop("path", "place"), workspace.run_folder("deliveries"), "json")
         return delivered
 
-    def _batch_results(self, requests: DataFrame, units: DataFrame, delivered: DataFrame) -> DataFrame:
-        """The input of :func:`roll_up`. Refused units only fail a request that has nothing else to run."""
-        runnable = units.where(F.col("message").isNull()).select("request_id", *BATCH)
-        file = F.concat(F.lit(f"{self.folder}/"), "path")
-        current = runnable.join(delivered, runnable.columns, "left").select(
-            *runnable.columns,
-            F.when(file.isNull(), PROCESSING).otherwise(SUCCESS).alias("status"),
-            file.alias("file"),
-            "file_size",
-        )
-        earlier = requests.join(runnable, "request_id", "left_semi").select(
-            "request_id",
-            F.lit(SUCCESS).alias("status"),
-            F.inline(F.array_compact(processed_files())).alias("channel", "batchid", "file", "file_size"),
-        )
-        refused = units.join(runnable, "request_id", "left_anti").select("request_id", "message").distinct()
-        invalid = requests.where(F.col("message").isNotNull()).select("request_id", "message")
-        return union_all(current, earlier, refused.unionByName(invalid).withColumn("status", F.lit(FAILED)))
+
+def _batch_results(requests: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The input of :func:`roll_up`. Refused units only fail a request that has nothing else to run."""
+    runnable, message = F.col("open_units") > 0, F.coalesce("message", "refusal").alias("message")
+    files = F.inline(F.array_compact(processed_files())).alias("channel", "batchid", "file", "file_size")
+    earlier = requests.where(runnable).select("request_id", files)
+    outcomes = {
+        SUCCESS: union_all(earlier, delivered.select("request_id", *BATCH, "file", "file_size")),
+        PROCESSING: requests.where(F.col("open_units") > F.col("batches_run")).select("request_id"),
+        FAILED: requests.where(~runnable).select("request_id", message).dropna(),
+    }
+    return union_all(*(rows.withColumn("status", F.lit(status)) for status, rows in outcomes.items()))
 
 
 def on_demand_progress_run(
@@ -216,33 +220,18 @@ def on_demand_all_reports_run(
     output: str | None = None,
     job_ids: Sequence[str] = BATCH_JOBS,
     group_number: int | None = None,
-    passes_per_save: int = 1000,
     from_activity: bool = False,
     with_archive: bool = False,
 ) -> DataFrame:
-    """Serve progress, response and user-info requests, pass after pass, until none is pending.
+    """Serve all pending progress, response and user-info requests, so that each has succeeded or failed.
 
-    Every pass keeps to each channel's batch and byte limits, and user-info requests need a protective policy.
-    Up to ``passes_per_save`` passes are computed together, so that the tables are not read again for each; then
-    the queue is saved and the work resumes from it. Files are shared within a channel, so the output does not
-    grow with the number of requests. A failed request is given up, because the same tables would fail it again.
+    User-info requests need a protective policy. Each distinct report is computed once and shared within its channel.
+    The delivery manifest cuts a channel's reports into passes that keep to its batch and byte limits, for whatever
+    ships them. A failed request is left to a later run, because the same tables would fail it again.
     """
     workspace = Workspace(spark, data_dir, output)
     reports, byte_limit = queue_reports(job_ids, from_activity, with_archive), workspace.settings.bytes_per_channel
-    run = QueueRun(workspace, reports, group_number, byte_limit, passes_per_save, share_files=True, give_up=True)
-    saves = [run.serve()]
-    while not saves[-1].where(F.col("status") == SUBMITTED).isEmpty():
-        saves.append(run.serve(earlier_passes=len(saves) * passes_per_save))
-
-    history = union_all(*(results.withColumn("save", F.lit(number)) for number, results in enumerate(saves)))
-    final = {name: F.max_by(name, "save") for name in ("level", "status", "iteration", "err_message")}
-    return aggregate(
-        history,
-        ["request_id", "job_id"],
-        served_by=F.max_by("original_id", "save"),
-        **final,
-        batches_run=F.sum("batches_run"),
-        report_rows=F.sum("report_rows"),
-        report_bytes=F.sum("report_bytes"),
-        last_pass=F.max("last_pass"),
+    return QueueRun(workspace, reports, group_number, byte_limit, drain=True).serve().select(
+        *("request_id", "job_id", F.col("original_id").alias("served_by"), "level", "status", "iteration"),
+        *("err_message", "batches_run", "report_rows", "report_bytes", "last_pass"),
     )

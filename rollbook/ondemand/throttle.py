@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.ondemand.queue import processed_files, queue_order
@@ -13,27 +15,30 @@ from rollbook.workspace import Workspace
 CHANNEL = ["job_id", "requested_channel"]
 
 
-def next_units(units: DataFrame, batch_limit: int, passes: int) -> DataFrame:
-    """The units that the next ``passes`` can reach at most, each with its ``place`` in its channel's line."""
+def lined_up(units: DataFrame, limit: int | None) -> DataFrame:
+    """Add each unit's ``place`` in its channel's line, and keep the first ``limit`` of each line if that is given."""
     order = [*queue_order(), "batchid", "courseid"]
-    if passes == 1:
-        return top_per_group(units, CHANNEL, order, batch_limit)
-    return numbered(units, CHANNEL, order, "place").where(F.col("place") <= batch_limit * passes)
+    return numbered(units, CHANNEL, order, "place") if limit is None else top_per_group(units, CHANNEL, order, limit)
+
+
+def first_pass(units: DataFrame, byte_limit: int | None) -> DataFrame:
+    """Of units lined up to a limit, with their ``file_size``: those before which ``byte_limit`` is not reached."""
+    if byte_limit is not None:
+        units = units.withColumn("_fits", _bytes_before(CHANNEL) < byte_limit).where("_fits").drop("_fits")
+    return units.withColumn("pass_number", F.lit(1))
 
 
-def with_pass_number(units: DataFrame, batch_limit: int, byte_limit: int | None) -> DataFrame:
-    """Cut the result of :func:`next_units`, with each ``file_size`` added, into passes numbered from 1.
+def with_pass_number(units: DataFrame, batch_limit: int, byte_limit: int) -> DataFrame:
+    """Cut lined-up units, with their ``file_size``, into passes numbered from 1.
 
     A pass holds at most ``batch_limit`` files, and takes no further file once it has reached ``byte_limit``.
-    The windows here see no more of a channel than :func:`next_units` let through.
     """
-    turn = F.ceil(F.col("place") / batch_limit)
-    if byte_limit is None:
-        return units.withColumn("pass_number", turn.cast("int"))
-    earlier = Window.partitionBy(*CHANNEL, turn).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    overflow = F.floor(F.zeroifnull(F.sum("file_size").over(earlier)) / byte_limit)
-    passes = F.dense_rank().over(Window.partitionBy(*CHANNEL).orderBy(turn, "_overflow"))
-    return units.withColumn("_overflow", overflow).withColumn("pass_number", passes).drop("_overflow")
+    turn = [*CHANNEL, F.ceil(F.col("place") / batch_limit)]
+    filled = units.withColumn("_overflow", F.floor(_bytes_before(turn) / byte_limit))
+    opens = ~F.col("_overflow").eqNullSafe(F.lag("_overflow").over(Window.partitionBy(*turn).orderBy("place")))
+    marked = filled.withColumn("_opens", opens.cast("int"))
+    counted = running_totals(marked, CHANNEL, ["place"], _passes=F.col("_opens"))
+    return counted.select(*units.columns, (F.col("_passes") + F.col("_opens")).cast("int").alias("pass_number"))
 
 
 def request_channel_throttle(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -54,3 +59,8 @@ def request_channel_throttle(spark: SparkSession, data_dir: str, *, output: str
     )
     admitted = (F.col("files_before") < limits.batches_per_channel) & (F.col("bytes_before") < limits.bytes_per_channel)
     return queued.drop(*CHANNEL, "dt_job_submitted").withColumn("admitted", admitted)
+
+
+def _bytes_before(group: Sequence[Column | str]) -> Column:
+    earlier = Window.partitionBy(*group).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum("file_size").over(earlier))

@@ -86,7 +86,7 @@ def request_validation(spark: SparkSession, data_dir: str, *, output: str | None
     requests = pending_requests(workspace, [*BATCH_JOBS, PROGRAM_JOB])
     checked = materialize(with_reason(workspace, requests).select("request_id", "reason", "iteration"))
     failure = failure_fields(reason_message(workspace.settings), workspace.settings)
-    queue.update(checked.where(F.col("reason") != VALID).withColumns(failure))
+    queue.update(checked.where(F.col("reason") != VALID).withColumns(failure).select("request_id", *failure))
     return checked.drop("iteration").join(queue.read().select("request_id", "status", "iteration"), "request_id")
 
 

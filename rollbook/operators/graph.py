@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.keyed import aggregate, join_groups, with_group_totals
-from rollbook.scratch import materialize
+from rollbook.scratch import Passes
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     length, the links never grow in number, and a node's neighbours are only ever reduced to their minimum.
     """
     ends = links.dropna().select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = materialize(ends.where(F.col("node") != F.col("root")).distinct())
+    passes = Passes(links.sparkSession)
+    edges = passes.materialize(ends.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.materialize(_small_star(_large_star(edges)))
     return edges
 
 
@@ -31,18 +32,18 @@ def ancestors(parents: DataFrame) -> DataFrame:
     """
     own = parents.select("id", F.col("id").alias("ancestor"), F.lit(0).alias("steps"))
     direct = parents.select("id", F.col("parent").alias("ancestor"), F.lit(1).alias("steps"))
-    chains = _shortest(own.unionByName(direct.join(own.select("ancestor"), "ancestor", "left_semi")))
-    reach = 1
+    passes, reach = Passes(parents.sparkSession), 1
+    chains = _shortest(own.unionByName(direct.join(own.select("ancestor"), "ancestor", "left_semi")), passes)
     while not (frontier := chains.where(F.col("steps") == reach)).isEmpty():
         halfway = frontier.select("id", F.col("ancestor").alias("via"))
         onward = halfway.join(chains.withColumnRenamed("id", "via"), "via")
-        chains = _shortest(chains.unionByName(onward.drop("via").withColumn("steps", F.col("steps") + reach)))
+        chains = _shortest(chains.unionByName(onward.drop("via").withColumn("steps", F.col("steps") + reach)), passes)
         reach *= 2
     return chains
 
 
-def _shortest(chains: DataFrame) -> DataFrame:
-    return materialize(aggregate(chains, ["id", "ancestor"], steps=F.min("steps")))
+def _shortest(chains: DataFrame, passes: Passes) -> DataFrame:
+    return passes.materialize(aggregate(chains, ["id", "ancestor"], steps=F.min("steps")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

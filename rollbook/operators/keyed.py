@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.sources.formats import WRITE_OPTIONS
+
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     """A join condition between two aliases under which null keys are equal."""
@@ -41,13 +43,11 @@ def totals(rows: DataFrame, /, **aggregates: Column) -> dict[str, object]:
     return aggregate(rows, [], **aggregates).first().asDict()
 
 
-def overlay(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], *, insert: bool = False, keep_on_null: bool = False
-) -> DataFrame:
-    """The rows that ``changes`` names, with the columns that it holds replaced.
+def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str], *, keep_on_null: bool = False) -> DataFrame:
+    """The rows that ``changes`` alters, with the columns that it holds replaced.
 
-    With ``insert``, unknown keys give rows too, null in the other columns. With ``keep_on_null``, a null in
-    ``changes`` leaves the old value.
+    Unknown keys give rows too, null in the other columns. With ``keep_on_null``, a null in ``changes`` leaves the old
+    value.
     """
 
     def merged(name: str) -> Column:
@@ -57,8 +57,15 @@ def overlay(
         return F.coalesce(new, old).alias(name) if keep_on_null else new
 
     matching = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
-    joined = rows.alias("old").join(changes.alias("new"), matching, "right" if insert else "inner")
-    return joined.select(*map(merged, rows.columns))
+    joined = rows.alias("old").join(changes.alias("new"), matching, "right")
+    before, after = [F.col(f"old.`{name}`") for name in rows.columns], list(map(merged, rows.columns))
+    # Maps can only be compared as text.
+    differs = F.col(f"old.{keys[0]}").isNull() | (exact_json(*before) != exact_json(*after))
+    return joined.where(differs).select(*after)
+
+
+def exact_json(*columns: Column | str) -> Column:
+    return F.to_json(F.struct(*columns), WRITE_OPTIONS["json"])
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

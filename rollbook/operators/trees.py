@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from itertools import islice
 
 import pyarrow as pa
@@ -11,8 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rollbook.functions.json import is_object
+
 _NODE_COLUMNS = "path string, depth int, node_id string, parent_id string, is_leaf boolean, descendants bigint"
 _NODES_PER_BATCH = 10_000
+_JSON_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*+"|[\[\]{}]|[^\s,:\[\]{}]+')
 
 
 def tree_nodes(trees: DataFrame, key: str, tree: str, fields: Sequence[str] = ()) -> DataFrame:
@@ -56,19 +61,34 @@ def tree_nodes(trees: DataFrame, key: str, tree: str, fields: Sequence[str] = ()
             parent["descendants"] += child["descendants"] + 1
         return rows
 
+    def parse_deep(text: str) -> dict:
+        """Read valid JSON without recursion."""
+        open_values = [[]]
+        for token in _JSON_TOKEN.findall(text):
+            if token in ("{", "["):
+                open_values.append([])
+            elif token in ("}", "]"):
+                items = open_values.pop()
+                open_values[-1].append(items if token == "]" else dict(zip(items[::2], items[1::2], strict=True)))
+            else:
+                open_values[-1].append(json.loads(token))
+        return open_values[0][0]
+
+    def parse(text: str) -> dict:
+        try:
+            return json.loads(text)
+        except RecursionError:
+            return parse_deep(text)
+
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for entry in batch.to_pylist():
-                try:
-                    root = json.loads(entry[tree])
-                except ValueError:
-                    continue
-                if isinstance(root, dict):
-                    yield from walk(entry[key], root)
+                with suppress(ValueError):
+                    yield from walk(entry[key], parse(entry[tree]))
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining = nodes(batches)
         while rows := list(islice(remaining, _NODES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return trees.select(key, tree).dropna(subset=[tree]).mapInArrow(flatten, schema)
+    return trees.select(key, tree).where(is_object(tree)).mapInArrow(flatten, schema)

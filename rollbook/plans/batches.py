@@ -19,10 +19,12 @@ BatchIds = str | Sequence[str] | None
 """One batch id, several, or None for all."""
 
 
+def id_list(ids: str | Sequence[str]) -> list[str]:
+    return [ids] if isinstance(ids, str) else list(ids)
+
+
 def in_batches(rows: DataFrame, batch_ids: BatchIds, column: str = "batchid") -> DataFrame:
-    if batch_ids is None:
-        return rows
-    return rows.where(F.col(column).isin([batch_ids] if isinstance(batch_ids, str) else list(batch_ids)))
+    return rows if batch_ids is None else rows.where(F.col(column).isin(id_list(batch_ids)))
 
 
 def start_day(zone: str = "UTC") -> Column:

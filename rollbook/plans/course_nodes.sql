@@ -8,5 +8,6 @@ WITH RECURSIVE nodes AS (
 SELECT courseid, path, depth, node ->> 'identifier' AS node_id, parent_id, node ->> 'contentType' AS content_type,
        coalesce(content_type = 'SelfAssess' OR ((node ->> 'objectType') = 'QuestionSet'
                 AND (node ->> 'primaryCategory') = 'Practice Question Set'), false) AS is_assessment,
+       (node ->> 'objectType') = 'QuestionSet' AND (node ->> 'primaryCategory') = 'Exam Question Set' AS is_exam,
        coalesce(json_type(node, '$.children'), 'NULL') = 'NULL' AS is_leaf
 FROM nodes

@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from rollbook.functions.json import STRICT, is_object
 from rollbook.functions.nested import or_no_entries
 from rollbook.operators.trees import tree_nodes
+from rollbook.settings import Settings
 
 PUBLISHED = ("Live", "Unlisted")
-SELF_ASSESSMENT = "SelfAssess"
 
 
 def is_published() -> Column:
     return F.col("status").isin(*PUBLISHED)
 
 
+def is_self_assessment(settings: Settings) -> Column:
+    """Never null."""
+    return F.col("contenttype").isNotNull() & F.col("contenttype").isin(settings.assessment_content_types)
+
+
 def course_roots(catalog: DataFrame, fields: str) -> DataFrame:
     """``courseid`` and the ``root`` node's ``fields`` for every readable hierarchy."""
     return catalog.where(F.col("hierarchy").isNotNull() & is_object("hierarchy")).select(
@@ -33,21 +38,22 @@ def course_outlines(catalog: DataFrame) -> DataFrame:
     )
 
 
-def course_nodes(catalog: DataFrame) -> DataFrame:
+def course_nodes(catalog: DataFrame, settings: Settings) -> DataFrame:
     """Every node of every readable hierarchy, with its ``content_type`` and whether it ``is_assessment``."""
     trees = catalog.select(F.col("identifier").alias("courseid"), "hierarchy")
     nodes = tree_nodes(trees, "courseid", "hierarchy", ["contentType", "objectType", "primaryCategory"])
-    practice_set = (F.col("objectType") == "QuestionSet") & (F.col("primaryCategory") == "Practice Question Set")
-    assessment = F.coalesce((F.col("contentType") == SELF_ASSESSMENT) | practice_set, F.lit(False))
+    of_object_type = F.col("objectType").isin(settings.assessment_object_types)
+    question_set = of_object_type & F.col("primaryCategory").isin(settings.assessment_categories)
+    assessment = is_self_assessment(settings) | question_set.eqNullSafe(True)
     return nodes.withColumn("is_assessment", assessment).withColumnRenamed("contentType", "content_type")
 
 
-def course_assessments(catalog: DataFrame) -> DataFrame:
+def course_assessments(catalog: DataFrame, settings: Settings) -> DataFrame:
     """The distinct pairs of ``courseid`` and the ``content_id`` of an assessment anywhere in its tree."""
-    nodes = course_nodes(catalog).where(F.col("is_assessment") & F.col("node_id").isNotNull())
+    nodes = course_nodes(catalog, settings).where(F.col("is_assessment") & F.col("node_id").isNotNull())
     return nodes.select("courseid", F.col("node_id").alias("content_id")).distinct()
 
 
-def self_assessments(catalog: DataFrame) -> DataFrame:
+def self_assessments(catalog: DataFrame, settings: Settings) -> DataFrame:
     """The ``content_id`` of every content that the catalog lists as a self-assessment."""
-    return catalog.where(F.col("contenttype") == SELF_ASSESSMENT).select(F.col("identifier").alias("content_id"))
+    return catalog.where(is_self_assessment(settings)).select(F.col("identifier").alias("content_id"))

@@ -10,6 +10,7 @@ from rollbook.functions.nested import id_of_type
 from rollbook.functions.text import has_text, or_empty
 from rollbook.operators.keyed import aggregate
 from rollbook.plans.courses import self_assessments
+from rollbook.settings import Settings
 
 SUMMARY = "ME_WORKFLOW_SUMMARY"
 
@@ -52,21 +53,28 @@ def ratings(events: DataFrame) -> DataFrame:
     return with_payload(feedback, "rating double").where(F.col("rating") > 0)
 
 
-def answers(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def answers(events: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
     """Learners' answers to self-assessments, with ``content_id`` and ``attempt_id`` (empty if none is named)."""
     assessed = learner_events(events.where(F.col("eid") == "ASSESS")).withColumns(
         {"content_id": F.col("object_id"), "attempt_id": or_empty(id_of_type("cdata", "AttemptId"))}
     )
-    return assessed.join(self_assessments(catalog), "content_id", "left_semi")
+    return assessed.join(self_assessments(catalog, settings), "content_id", "left_semi")
 
 
-def holding_answers(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The latest answer's ``ets``, ``score`` and ``max_score`` per attempt and question; ties go to the higher."""
-    parsed = with_payload(answers(events, catalog), "item struct<id: string, maxscore: double>, score double")
-    graded = parsed.withColumn("question_id", F.col("item.id")).dropna(subset=["question_id", "ets"])
-    answer = F.struct("ets", F.zeroifnull("score").alias("score"), F.zeroifnull("item.maxscore").alias("max_score"))
+def graded_answers(events: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
+    """The attempt, ``question_id``, ``ets``, ``score`` and ``max_score`` of every timed answer to a question."""
+    fields = "item struct<id: string, maxscore: double>, score double"
+    scores = [F.zeroifnull("score").alias("score"), F.zeroifnull("item.maxscore").alias("max_score")]
+    parsed = with_payload(answers(events, catalog, settings), fields)
+    graded = parsed.select(*ANSWERED_ATTEMPT, F.col("item.id").alias("question_id"), "ets", *scores)
+    return graded.dropna(subset=["question_id", "ets"])
+
+
+def holding_answers(graded: DataFrame) -> DataFrame:
+    """Of :func:`graded_answers`, the latest per attempt and question; ties go to the higher score."""
     question = [*ANSWERED_ATTEMPT, "question_id"]
-    return aggregate(graded, question, answer=F.max(answer)).select(*question, "answer.*")
+    latest = F.max(F.struct("ets", "score", "max_score"))
+    return aggregate(graded, question, answer=latest).select(*question, "answer.*")
 
 
 def attempt_totals(holding: DataFrame) -> DataFrame:

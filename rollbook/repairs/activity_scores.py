@@ -12,6 +12,7 @@ from rollbook.operators.keyed import aggregate
 from rollbook.plans.attempts import ATTEMPTS_PREFIX, CONTEXT_PREFIX, MAX_SCORE_PREFIX, SCORE_PREFIX
 from rollbook.plans.batches import BatchIds, in_batches
 from rollbook.scratch import materialize
+from rollbook.settings import Settings
 from rollbook.workspace import Workspace
 
 # The part of an activity row's key that names an enrolment.
@@ -23,12 +24,12 @@ def attempts_by_activity(workspace: Workspace, batch_ids: BatchIds) -> DataFrame
     return attempts.withColumns({"activity_id": F.col("course_id"), "context_id": prefixed(CONTEXT_PREFIX, "batch_id")})
 
 
-def detail_list() -> Column:
+def detail_list(settings: Settings) -> Column:
     """Aggregate attempts into the entries of ``agg_details``, which the table keeps in a single cell."""
     detail = record(
         max_score=F.col("total_max_score"),
         score=F.col("total_score"),
-        type="attempt_metrics",
+        type=settings.attempt_detail_type,
         attempt_id=F.col("attempt_id"),
         content_id=F.col("content_id"),
         attempted_on=F.unix_seconds("last_attempted_on"),
@@ -36,7 +37,7 @@ def detail_list() -> Column:
     return ordered_list(detail, "content_id", "attempt_id")
 
 
-def fresh_counters(attempts: DataFrame) -> DataFrame:
+def fresh_counters(attempts: DataFrame, settings: Settings) -> DataFrame:
     """Per activity row: the map of ``fresh`` counters that its attempts give, and their ``details``."""
     figures = {
         SCORE_PREFIX: F.max("total_score"),
@@ -44,7 +45,7 @@ def fresh_counters(attempts: DataFrame) -> DataFrame:
         ATTEMPTS_PREFIX: F.count("*").cast("double"),
     }
     counters = F.array(*(record(key=prefixed(prefix, "content_id"), value=value) for prefix, value in figures.items()))
-    per_content = aggregate(attempts, [*ACTIVITY, "content_id"], counters=counters, details=detail_list())
+    per_content = aggregate(attempts, [*ACTIVITY, "content_id"], counters=counters, details=detail_list(settings))
 
     def joined(lists: str) -> Column:
         return F.flatten(ordered_list(F.col(lists), "content_id"))
@@ -63,7 +64,7 @@ def score_metric_migration(
     """
     workspace = Workspace(spark, data_dir, output)
     table = workspace.working_copy("user_activity_agg")
-    fresh = fresh_counters(attempts_by_activity(workspace, batch_ids))
+    fresh = fresh_counters(attempts_by_activity(workspace, batch_ids), workspace.settings)
 
     old_times, now = F.col("agg_last_updated"), F.lit(workspace.settings.run_time)
     new_times = F.transform_values("fresh", lambda key, _: F.coalesce(old_times[key], now))
@@ -73,8 +74,8 @@ def score_metric_migration(
         "agg_last_updated": overlay_maps(old_times, new_times),
         "agg_details": _as_json("details"),
     }
-    updated = materialize(table.read().join(fresh, ACTIVITY).withColumns(merged).select(*table.schema.names))
-    table.put(updated)
+    updated = materialize(table.read().join(fresh, ACTIVITY).withColumns(merged).select(*table.keys, *merged))
+    table.update(updated)
     workspace.record("score_metric_migration", rows_updated=updated.count())
     entries = updated.select("*", F.explode("aggregates").alias("metric", "value"))
     return entries.select(*table.keys, "metric", "value", old_times[F.col("metric")].alias("updated_on"))
@@ -86,19 +87,21 @@ def attempt_details_append(
     """Add the attempts that an activity row's details lack, leaving every old entry as and where it is."""
     workspace = Workspace(spark, data_dir, output)
     table = workspace.working_copy("user_activity_agg")
-    attempts = aggregate(attempts_by_activity(workspace, batch_ids), ACTIVITY, details=detail_list())
-    activity = table.read().join(attempts, ACTIVITY).select("*", F.explode(F.array(_attempt_ids())).alias("listed"))
+    attempts, keys = attempts_by_activity(workspace, batch_ids), list(table.keys)
+    activity = table.read().select(*keys, "agg_details").join(attempts, ACTIVITY, "left_semi")
+    listed = activity.select(*keys, F.explode(_attempt_ids()).alias("attempt_id"))
+    unlisted = attempts.join(activity.select(*keys), ACTIVITY).join(listed, [*keys, "attempt_id"], "left_anti")
+    missing = aggregate(unlisted, keys, missing=detail_list(workspace.settings))
 
-    missing = F.filter("details", lambda detail: ~F.array_contains("listed", detail["attempt_id"]).eqNullSafe(True))
-    extended = activity.withColumn("missing", missing).withColumns(
+    extended = activity.join(missing, keys, "left").withColumns(
         {
-            "agg_details": F.concat(or_no_entries("agg_details"), _as_json("missing")),
+            "agg_details": F.concat(or_no_entries("agg_details"), or_no_entries(_as_json("missing"))),
             "kept": entry_count("agg_details"),
-            "appended": F.size("missing"),
+            "appended": entry_count("missing"),
         }
     )
-    rows = materialize(extended.select(*table.schema.names, "kept", "appended"))
-    table.put(rows.where(F.col("appended") > 0))
+    rows = materialize(extended.select(*keys, "agg_details", "kept", "appended"))
+    table.update(rows.where(F.col("appended") > 0))
     return rows.select(*table.keys, "kept", "appended", F.transform(_attempt_ids(), or_empty).alias("attempt_ids"))
 
 

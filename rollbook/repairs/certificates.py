@@ -94,8 +94,8 @@ def certificate_migration_events(
     spark: SparkSession,
     data_dir: str,
     *,
+    batch_ids: Sequence[str] | str,
     output: str | None = None,
-    batch_ids: Sequence[str] | str = "all",
     dry_run: bool = True,
     target: str | None = None,
 ) -> DataFrame:

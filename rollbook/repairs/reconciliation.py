@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import legacy_text, whole_seconds
+from rollbook.functions.json import record
 from rollbook.functions.nested import entry_count
-from rollbook.operators.keyed import aggregate, totals
+from rollbook.operators.keyed import aggregate
 from rollbook.plans.batches import BATCH, batch_days
 from rollbook.plans.courses import course_outlines
 from rollbook.plans.enrolments import (
@@ -24,6 +26,7 @@ from rollbook.plans.enrolments import (
 from rollbook.repairs.certificates import issue_requests
 from rollbook.scratch import materialize
 from rollbook.sinks.events import deliver, event_target
+from rollbook.sinks.table import Table
 from rollbook.workspace import Workspace
 
 
@@ -67,6 +70,25 @@ def enrolment_date_repair() -> Repair:
     return Repair("enrolment_dates", lacks_enrolment_date(), values)
 
 
+def all_repairs() -> list[Repair]:
+    return [content_status_repair(), completion_repair(), enrolment_date_repair()]
+
+
+def plan_repairs(enrolments: DataFrame, repairs: Sequence[Repair]) -> dict[str, DataFrame]:
+    """By name, the keys and new values of each repair, all found in one pass."""
+    changes = {repair.name: F.when(repair.applies, record(**repair.values)) for repair in repairs}
+    planned = enrolments.withColumns(changes).select(*ENROLMENT, *changes)
+    planned = materialize(planned.dropna(how="all", subset=list(changes)))
+    return {name: planned.dropna(subset=name).select(*ENROLMENT, f"{name}.*") for name in changes}
+
+
+def write_repairs(table: Table, changes: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Store the result of :func:`plan_repairs`, and return the number of rows of each repair."""
+    for rows in changes.values():
+        table.update(rows)
+    return {name: rows.count() for name, rows in changes.items()}
+
+
 def audit(enrolments: DataFrame, name: str) -> DataFrame:
     """Count five kinds of trouble, as rows of ``metric`` and ``name``, over :func:`with_course_and_batch`."""
     troubles = {
@@ -117,45 +139,48 @@ def enrolment_reconciliation(
     """
     workspace = Workspace(spark, data_dir, output)
     destination = event_target(target, dry_run, workspace.run_folder("certificate-requests"))
-    table = workspace.working_copy("user_enrolments")
+    table = (workspace.trial_copy if dry_run else workspace.working_copy)("user_enrolments")
     stored = table.read()
-    if dry_run:
-        table = workspace.table(f"dry_runs/enrolments/{workspace.run_id}", table.schema, table.keys, origin=stored)
 
     # A completion that cannot be dated is left for the audit to show.
     completion = completion_repair()
     dated = Repair(completion.name, completion.applies & _last_read().isNotNull(), completion.values)
-    repairs = [content_status_repair(), dated, enrolment_date_repair()]
     before = with_course_and_batch(workspace, stored)
-    flagged = before.withColumns({repair.name: repair.applies for repair in repairs})
-    values = {
-        column: F.when(F.col(repair.name), value).otherwise(F.col(column))
-        for repair in repairs
-        for column, value in repair.values.items()
-    }
-    names = [repair.name for repair in repairs]
-    repaired = materialize(flagged.where(F.greatest(*names)).withColumns(values).select(*stored.columns, *names))
-    table.put(repaired)
+    counts_before = materialize(audit(before, "count_before"))
+    changed = write_repairs(table, plan_repairs(before, [content_status_repair(), dated, enrolment_date_repair()]))
 
     after = table.read()
     requests = materialize(issue_requests(after, workspace.read("course_batch"), workspace.settings).select("event"))
     deliver(requests, destination)
-    changed = totals(repaired, **{name: F.count_if(name) for name in names})
     workspace.record("enrolment_reconciliation", dry_run=dry_run, certificate_requests=requests.count(), **changed)
-    return audit(before, "count_before").join(audit(with_course_and_batch(workspace, after), "count_after"), "metric")
+    return counts_before.join(audit(with_course_and_batch(workspace, after), "count_after"), "metric")
+
+
+def repair_write_back(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, dry_run: bool = True
+) -> DataFrame:
+    """Write the three repairs' own columns to the enrolments' store, and return it as its readers then see it.
+
+    What others have changed meanwhile in other columns stays. A dry run writes the changes to a separate table.
+    """
+    workspace = Workspace(spark, data_dir, output)
+    table = workspace.working_copy("user_enrolments")
+    changes = plan_repairs(with_course_and_batch(workspace, table.read()), all_repairs())
+    written = write_repairs(workspace.trial_copy("user_enrolments") if dry_run else table, changes)
+    workspace.record("repair_write_back", dry_run=dry_run, **written)
+    return table.read()
 
 
 def _run(workspace: Workspace, repair: Repair, dry_run: bool, details: dict[str, Column]) -> DataFrame:
     """Store one repair's columns, in the enrolments or in a table of their own, and return them with ``details``."""
     table = workspace.working_copy("user_enrolments")
     affected = with_course_and_batch(workspace, table.read()).where(repair.applies)
-    # Taking whole rows along spares joining the changes back to the table, so a repair needs no shuffle.
-    repaired = materialize(affected.withColumns(repair.values | details).select(*table.schema.names, *details))
+    repaired = materialize(affected.withColumns(repair.values | details).select(*ENROLMENT, *repair.values, *details))
     changes = repaired.select(*ENROLMENT, *repair.values)
     if dry_run:
         workspace.table(f"dry_runs/{repair.name}", changes.schema).replace(changes)
     else:
-        table.put(repaired)
+        table.update(changes)
     return repaired.select(*changes.columns, *details)
 
 

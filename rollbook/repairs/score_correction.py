@@ -11,22 +11,23 @@ from rollbook.functions.text import file_name, has_text
 from rollbook.operators.keyed import aggregate, totals
 from rollbook.plans.attempts import ATTEMPTED_CONTENT, by_enrolment
 from rollbook.plans.batches import BATCH, BatchIds, in_batches
-from rollbook.plans.courses import SELF_ASSESSMENT
+from rollbook.plans.courses import is_self_assessment
 from rollbook.plans.enrolments import ENROLMENT
 from rollbook.scratch import materialize
+from rollbook.settings import Settings
 from rollbook.sinks.events import deliver
 from rollbook.sinks.files import write_files
 from rollbook.sinks.reports import Reports
 from rollbook.workspace import Workspace
 
 
-def checked_attempts(attempts: DataFrame, catalog: DataFrame) -> DataFrame:
+def checked_attempts(attempts: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
     """Each attempt's key, its content's ``total_questions`` (null if unknown) and whether it is ``invalid``."""
     contents = catalog.select(
         F.col("identifier").alias("content_id"), "contenttype", F.zeroifnull("totalquestions").alias("total_questions")
     )
     asked = entry_count(F.array_compact("question.id"))
-    invalid = F.col("contenttype").eqNullSafe(SELF_ASSESSMENT) & (F.col("asked") != F.col("total_questions"))
+    invalid = is_self_assessment(settings) & (F.col("asked") != F.col("total_questions"))
     counted = attempts.select(*ATTEMPTED_CONTENT, "attempt_id", asked.alias("asked"))
     return counted.join(contents, "content_id", "left").withColumn("invalid", invalid).drop("asked", "contenttype")
 
@@ -46,17 +47,17 @@ def doubtful_certificates(checked: DataFrame, enrolments: DataFrame) -> DataFram
 
 
 def assessment_score_correction(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, batch_ids: BatchIds = None, dry_run: bool = False
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batch_ids: BatchIds = None, dry_run: bool = True
 ) -> DataFrame:
     """Delete invalid attempts and request rescoring; returns the counts per batch and content.
 
     Before anything is deleted, the run writes the attempts' keys, the rescoring instructions, the certificates
-    in doubt and the contents that the catalog lacks. A dry run skips only the deletion.
+    in doubt and the contents that the catalog lacks. A dry run, the default, skips only the deletion.
     """
     workspace = Workspace(spark, data_dir, output)
     table, folder = workspace.working_copy("assessment_aggregator"), workspace.run_folder("score-correction")
     attempts = in_batches(table.read(), batch_ids, "batch_id")
-    checked = checked_attempts(attempts, workspace.read("content_catalog"))
+    checked = checked_attempts(attempts, workspace.read("content_catalog"), workspace.settings)
     invalid = materialize(checked.where("invalid").select(*table.keys, "invalid"))
     content = ["batch_id", "content_id"]
     attempted = materialize(checked.select(*content, "total_questions").distinct())
@@ -90,7 +91,7 @@ def certificates_to_revoke(
     """Write, per batch and content, the issued certificates that rest on an invalid attempt."""
     workspace = Workspace(spark, data_dir, output)
     attempts = in_batches(workspace.read("assessment_aggregator"), batch_ids, "batch_id")
-    checked = checked_attempts(attempts, workspace.read("content_catalog"))
+    checked = checked_attempts(attempts, workspace.read("content_catalog"), workspace.settings)
     certificates = materialize(doubtful_certificates(checked, workspace.read("user_enrolments")))
     path = F.concat_ws("-", file_name("batchid"), file_name("content_id", ".csv"))
     files = Reports.csv(certificates.withColumn("path", path), {name: name for name in certificates.columns})

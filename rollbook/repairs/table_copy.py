@@ -1,36 +1,84 @@
-"""Copying a table into a reporting table that is organised for another way of reading."""
+"""Copying tables into reporting tables that are organised for another way of reading."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.json import record
 from rollbook.functions.nested import entry_count
-from rollbook.operators.keyed import aggregate
+from rollbook.operators.keyed import aggregate, union_all
 from rollbook.plans.enrolments import certificate_count, is_completed
 from rollbook.sources.schemas import KEYS
+from rollbook.sources.tables import read_source
 from rollbook.workspace import Workspace
 
 
-def copy_table(workspace: Workspace, source: str, target: str, organise_by: Sequence[str]) -> DataFrame:
+def source_rows(workspace: Workspace, source: str) -> DataFrame:
+    """Any table with the columns that it has; a platform table also with the workspace's changes."""
+    given = read_source(workspace.spark, workspace.data_dir, source)
+    return workspace.table(source, given.schema, KEYS[source], origin=given).read() if source in KEYS else given
+
+
+def copy_table(workspace: Workspace, source: str, target: str, organise_by: Sequence[str] = ()) -> DataFrame:
     """Make ``target`` hold exactly the rows of ``source``, in one folder per value of ``organise_by``.
 
-    Returns the copy. If the run fails, the target keeps what it held, and the run record says so.
+    Returns the copy, which others find through ``published/<target>/latest``. If the run fails, the target keeps what
+    it held, and the run record says so.
     """
-    rows = workspace.read(source)
-    table = workspace.table(target, rows.schema, KEYS[source], partition_by=list(organise_by))
     try:
-        table.replace(rows)
+        rows = source_rows(workspace, source)
+        table = workspace.table(target, rows.schema, partition_by=list(organise_by))
+        workspace.publication(target).point("latest", [table.replace(rows)])
+        copy = table.read()
+        outcome = {"status": "SUCCESS", "rows_copied": copy.count()}
     except Exception as error:
         workspace.record("table_copy", source=source, target=target, status="FAILED", message=str(error))
         raise
-    copy = table.read()
-    workspace.record("table_copy", source=source, target=target, status="SUCCESS", rows_copied=copy.count())
+    workspace.record("table_copy", source=source, target=target, **outcome)
     return copy
 
 
+def column_account(rows: DataFrame) -> DataFrame:
+    """Per ``column_name``: rows, nulls, the size of texts and collections, and the distinct texts and times."""
+
+    def cell(name: str, kind: str, value: Column) -> Column:
+        size = F.zeroifnull(F.octet_length(value)) if kind == "string" else F.lit(None)
+        size = entry_count(value) if kind.startswith(("array", "map")) else size
+        counted = kind == "string" or kind.startswith("timestamp")
+        text = (value if counted else F.lit(None)).cast("string")
+        return record(column_name=name, counted=counted, text=text, missing=value.isNull(), size=size.cast("long"))
+
+    def cells(table: DataFrame, weight: int) -> DataFrame:
+        listed = F.array(*(cell(name, kind, table[f"`{name}`"]) for name, kind in rows.dtypes))
+        return table.select(F.inline(listed), F.lit(weight).alias("weight"))
+
+    # A row of nulls without weight makes every column of an empty table appear.
+    blank = rows.sparkSession.range(1).select(*(F.lit(None).cast(new.dataType).alias(new.name) for new in rows.schema))
+    sums = {
+        "row_count": F.sum("weight"),
+        "nulls": F.sum(F.col("missing").cast("int") * F.col("weight")),
+        "size": F.sum("size"),
+    }
+    values = aggregate(cells(rows, 1).union(cells(blank, 0)), ["column_name", "counted", "text"], **sums)
+    distinct = F.when(F.bool_or("counted"), F.count("text"))
+    return aggregate(values, ["column_name"], **{name: F.sum(name) for name in sums}, distinct_values=distinct)
+
+
+def store_migration(
+    spark: SparkSession, data_dir: str, *, copies: Sequence[Mapping[str, object]], output: str | None = None
+) -> DataFrame:
+    """Copy any tables, each given by ``source``, ``target`` and optionally ``organise_by``.
+
+    Returns an account of every column, read from the targets, to compare with ``column_account`` of the sources.
+    """
+    workspace = Workspace(spark, data_dir, output)
+    accounts = [(copy["source"], column_account(copy_table(workspace, **copy))) for copy in copies]
+    return union_all(*(account.select(F.lit(source).alias("table_name"), "*") for source, account in accounts))
+
+
 def enrolment_table_migration(
     spark: SparkSession,
     data_dir: str,
@@ -40,9 +88,12 @@ def enrolment_table_migration(
     target: str = "report_user_enrolments",
     organise_by: Sequence[str] = ("batchid",),
 ) -> DataFrame:
-    """Copy the enrolments into a table from which one batch can be read alone, and account for every row."""
+    """Copy a table of enrolments into one from which a batch can be read alone, and account for every row."""
+    workspace = Workspace(spark, data_dir, output)
+    if not {*KEYS["user_enrolments"], "contentstatus"} <= set(source_rows(workspace, source).columns):
+        raise ValueError(f"{source} holds no enrolments; store_migration copies any table.")
     return aggregate(
-        copy_table(Workspace(spark, data_dir, output), source, target, organise_by),
+        copy_table(workspace, source, target, organise_by),
         ["batchid", "courseid"],
         row_count=F.count("*"),
         active_rows=F.count_if("active"),

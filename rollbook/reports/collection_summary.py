@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,9 +17,9 @@ from rollbook.plans.enrolments import ENROLMENT, active, outcome_counts, outcome
 from rollbook.plans.places import user_places
 from rollbook.plans.profiles import with_org_name, with_user_types
 from rollbook.scratch import materialize
-from rollbook.sinks.files import write_files
+from rollbook.settings import Settings
 from rollbook.sinks.reports import labelled
-from rollbook.sinks.table import Table
+from rollbook.sources.formats import READ_OPTIONS
 from rollbook.workspace import Workspace
 
 # The summary's columns and their field names in the JSON report.
@@ -132,8 +132,8 @@ def collection_summary_report(
 ) -> DataFrame:
     """Count enrolments, completions and certificates per batch, state and district, and publish them as JSON.
 
-    All batches are counted unless an option narrows them. The report is written under the run date and as the
-    table ``collection_summary_latest``.
+    All batches are counted unless an option narrows them. The report is published as ``collection_summary``, under the
+    run date and as the latest.
     """
     workspace = Workspace(spark, data_dir, output)
     settings = workspace.settings
@@ -144,9 +144,7 @@ def collection_summary_report(
         batches = batches.where(F.col("start_day") >= started_since)
 
     summary = materialize(summarise(workspace, materialize(batches)))
-    report = _as_report(summary, settings.run_date)
-    write_files(report, workspace.run_folder(f"collection-summary-report-{settings.run_stamp}"), "json")
-    _publish_latest(workspace, report)
+    workspace.publication("collection_summary").publish(_as_report(summary, settings), settings.run_date)
     workspace.record("collection_summary_report", records=summary.count())
     return summary.select(
         *BATCH,
@@ -161,38 +159,29 @@ def collection_summary_snapshot(
     data_dir: str,
     *,
     output: str | None = None,
-    backfill: Sequence[date] | None = None,
+    run_date: date | None = None,
     fields: Mapping[str, str] = SNAPSHOT_FIELDS,
 ) -> DataFrame:
     """Load the summary of unexpired batches into the snapshot table, which has one replaceable slice per day.
 
-    The days in ``backfill``, by default the three up to the run date, are loaded first. The run date's own load
-    always comes last, so that it stays the latest report. Returns the whole table.
+    The run publishes its summary as the latest report and loads that as the slice of its own day. Other days stay as
+    they are. Returns the whole table.
     """
-    workspace = Workspace(spark, data_dir, output)
-    today = workspace.settings.run_date
-    if backfill is None:
-        backfill = [today - timedelta(days=age) for age in (2, 1, 0)]
-    days = [*backfill, today]
+    workspace = Workspace(spark, data_dir, output, run_date=run_date)
+    day, publication = workspace.settings.run_date, workspace.publication("collection_summary")
+    batches = materialize(described_batches(workspace).where(unexpired_on(day)))
+    report = _as_report(summarise(workspace, batches), workspace.settings)
+    publication.publish(report, day)
 
-    batches = described_batches(workspace).where(unexpired_on(min(days)))
-    summary = materialize(summarise(workspace, materialize(batches)))
-    for day in days:
-        latest = _publish_latest(workspace, _as_report(summary.where(unexpired_on(day)), day))
-        rows = latest.read().withColumnsRenamed(dict(fields)).withColumn("snapshot_day", F.lit(day))
-        snapshot = workspace.table("collection_snapshot", rows.schema, ["snapshot_day"], partition_by=["snapshot_day"])
-        snapshot.put(rows, drop=spark.range(1).select(F.lit(day).alias("snapshot_day")))
+    latest = workspace.spark.read.json(publication.listed("latest"), report.schema, **READ_OPTIONS["json"])
+    rows = latest.withColumnsRenamed(dict(fields)).withColumn("snapshot_day", F.lit(day))
+    snapshot = workspace.table("collection_snapshot", rows.schema, ["snapshot_day"], partition_by=["snapshot_day"])
+    snapshot.put(rows, drop=workspace.spark.range(1).select(F.lit(day).alias("snapshot_day")))
 
     shown = ("courseid", "batchid", "state", "district", "enrolled", "completed", "certified", "channel", "end_day")
     report_fields = [REPORT_FIELDS[name] for name in shown]
     return snapshot.read().select("snapshot_day", *(fields.get(name, name) for name in report_fields))
 
 
-def _as_report(summary: DataFrame, day: date) -> DataFrame:
-    return labelled(summary.withColumn("run_millis", F.unix_millis(F.lit(day).cast("timestamp"))), REPORT_FIELDS)
-
-
-def _publish_latest(workspace: Workspace, report: DataFrame) -> Table:
-    latest = workspace.table("collection_summary_latest", report.schema, file_format="json")
-    latest.replace(report)
-    return latest
+def _as_report(summary: DataFrame, settings: Settings) -> DataFrame:
+    return labelled(summary.withColumn("run_millis", F.lit(settings.run_millis)), REPORT_FIELDS)

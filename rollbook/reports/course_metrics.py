@@ -110,9 +110,7 @@ def course_enrolment_report(
 
     dated_layout = {"report_date": "Date"} | dict(layout)
     written = _write_per_tenant(workspace, report, dated_layout, "course_enrollments")
-    running = workspace.table("course_enrollments", written.schema, partition_by=["slug"], file_format="csv")
-    # The whole report is written again, so that a tenant finds all its dates in one folder.
-    running.replace(running.read().where(F.col(dated_layout["report_date"]) != day).unionByName(written))
+    workspace.publication("course_enrollments").extend_running(written, workspace.settings.run_date)
     return report
 
 

@@ -115,7 +115,7 @@ class ProgressReport(BatchReport):
         batches = units.select(*BATCH).distinct()
         catalog = workspace.read("content_catalog")
         courses = catalog.join(batches, catalog["identifier"] == batches["courseid"], "left_semi")
-        assessments = materialize(course_assessments(courses).join(batches, "courseid"))
+        assessments = materialize(course_assessments(courses, workspace.settings).join(batches, "courseid"))
 
         enrolments = unit_enrolments(workspace, units).withColumns(
             {

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.json import display_json
-from rollbook.operators.ranking import first_per_group
-from rollbook.plans.attempts import by_enrolment
+from rollbook.functions.text import or_empty
+from rollbook.operators.keyed import totals
+from rollbook.plans.attempts import ENROLMENT_NAMES, by_enrolment
 from rollbook.plans.batches import BATCH, BatchIds
-from rollbook.plans.enrolments import ENROLMENT
 from rollbook.reports.batch_report import LEADING_COLUMNS, BatchReport, unit_enrolments, visible
 from rollbook.sinks.reports import Layout
 from rollbook.sources.archive import AttemptArchive
@@ -64,7 +64,7 @@ class ResponseReport(BatchReport):
     with_archive: bool = False
 
     def rows(self, workspace: Workspace, units: DataFrame) -> DataFrame:
-        attempts, keys = by_enrolment(self._attempts(workspace)), BATCH
+        attempts, keys = by_enrolment(self._attempts(workspace, units)), BATCH
         if self.whole_course:
             attempts, keys = attempts.drop("batchid"), ["courseid"]
         learners = visible(unit_enrolments(workspace, units), workspace.read("user_account"))
@@ -74,18 +74,25 @@ class ResponseReport(BatchReport):
         # The first join keeps the attempts of other batches, by far the widest rows, out of the shuffle.
         shown = attempts.join(units, keys, "left_semi").join(learners, ["userid", *keys])
         questions = question_rows(shown.join(names, "content_id", "left"))
-        rows = questions.select("path", "batchid", "entry_no", "origin", *RESPONSE_LAYOUT).fillna("")
-        if not self.with_archive:
-            return rows
-        live_first = [F.col("origin") != "live", "content_id", "entry_no"]
-        return first_per_group(rows, ["path", *ENROLMENT, "attempt_id", "question_id"], live_first)
+        if self.with_archive:
+            listed = F.array_position(F.concat("earlier_ids", "question_ids"), or_empty("question_id"))
+            questions = questions.where(listed == F.size("earlier_ids") + F.greatest("entry_no", F.lit(1)))
+        return questions.select("path", "batchid", "entry_no", "origin", *RESPONSE_LAYOUT).fillna("")
 
-    def _attempts(self, workspace: Workspace) -> DataFrame:
+    def _attempts(self, workspace: Workspace, units: DataFrame) -> DataFrame:
+        """With the archive, each row lists its ``question_ids`` and those of the attempt's rows that go before it."""
         live = workspace.read("assessment_aggregator").withColumn("origin", F.lit("live"))
         if not self.with_archive:
             return live
-        archived = AttemptArchive(workspace).read().withColumn("origin", F.lit("archive"))
-        return live.unionByName(archived.select(*live.columns))
+        # The catalog bounds these ids. As constants they keep the archive's other folders closed.
+        folders = totals(units, batch_id=F.collect_set("batchid"), course_id=F.collect_set("courseid"))
+        archived = AttemptArchive(workspace).read(**folders | ({"batch_id": None} if self.whole_course else {}))
+        both = live.unionByName(archived.withColumn("origin", F.lit("archive")).select(*live.columns))
+        ids = F.when(F.size("question") > 0, F.transform("question.id", or_empty)).otherwise(F.array(F.lit("")))
+        live_first = Window.partitionBy(*ENROLMENT_NAMES, "attempt_id").orderBy(F.col("origin") != "live", "content_id")
+        earlier = F.collect_list("question_ids").over(live_first.rowsBetween(Window.unboundedPreceding, -1))
+        selected = both.where(F.col("course_id").isin(folders["course_id"]))
+        return selected.withColumn("question_ids", ids).withColumn("earlier_ids", F.flatten(earlier))
 
 
 def response_report(

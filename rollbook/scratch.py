@@ -32,7 +32,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table lets later steps read single columns, and shows the optimizer its true
     size, so that it is broadcast only when it really is small.
     """
-    spark = rows.sparkSession
-    folder = f"{Folder(spark, scratch_folder(spark)).temporary()}/rows"
-    write_files(rows, folder, "parquet")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Passes(rows.sparkSession).materialize(rows)
+
+
+class Passes:
+    """The state of a loop in the scratch folder: storing it again removes what the pass before had stored."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_folder(spark))
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        path = f"{self._folder.temporary()}/rows"
+        write_files(rows, path, "parquet")
+        self._folder.release_earlier()
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,8 +15,10 @@ PLAN_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "4",
 }
 
+TIME_ZONE = "spark.sql.session.timeZone"
+
 STARTUP_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+    TIME_ZONE: "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
@@ -39,6 +41,16 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def in_utc(spark: SparkSession) -> SparkSession:
+    """The session itself if its time zone is UTC, else one like it in that zone."""
+    if spark.conf.get(TIME_ZONE) in ("UTC", "Etc/UTC"):
+        return spark
+    twin = spark.newSession()
+    for name, value in (spark.conf.getAll | {TIME_ZONE: "UTC"}).items() - twin.conf.getAll.items():
+        twin.conf.set(name, value)
+    return twin
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of ``settings`` that the session has not set."""
     for name, value in settings.items():
@@ -47,16 +59,19 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
+def configured(spark: SparkSession, settings: Mapping[str, str | None]) -> Iterator[None]:
+    """Apply session settings for the length of a ``with`` block; None unsets one."""
     before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    _apply(spark, settings)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

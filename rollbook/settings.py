@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+import os
 import tomllib
-from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time
 from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 PREFIX = "spark.rollbook."
+SETTINGS_FILE = "ROLLBOOK_SETTINGS"
+
+_PARSERS = {"date": date.fromisoformat, "int": int, "str": str, "list[str]": lambda text: text.split(",")}
 
 
-@dataclass(frozen=True)
 class Settings:
-    """The settings of one run; ``defaults.toml`` describes each of them."""
+    """The settings of one run; ``defaults.toml`` describes them. Using one that has no value is an error."""
 
     run_date: date
     custodian_org: str
-    contact_key: str = field(repr=False)
-    contact_salt: str = field(repr=False)
+    contact_key: str
+    contact_salt: str
     template_base_url: str
     certificate_base_url: str
     local_zone: str
     profile_source: str
+    assessment_content_types: list[str]
+    assessment_object_types: list[str]
+    assessment_categories: list[str]
+    attempt_detail_type: str
     max_failures: int
     batches_per_request: int
     batches_per_channel: int
@@ -32,15 +39,25 @@ class Settings:
     rows_per_file: int
     files_per_portion: int
 
+    def __init__(self, **values: object):
+        if unknown := values.keys() - Settings.__annotations__.keys():
+            raise ValueError(f"Unknown settings: {', '.join(sorted(unknown))}")
+        vars(self).update(values)
+
+    def __getattr__(self, name: str) -> object:
+        if name in Settings.__annotations__:
+            raise ValueError(f"This job needs {name}: set {PREFIX}{name}, or put it into the file ${SETTINGS_FILE}.")
+        raise AttributeError(name)
+
     @classmethod
     def load(cls, spark: SparkSession, **overrides: object) -> Settings:
-        """Take the packaged defaults, then the session's ``spark.rollbook.*`` settings, then ``overrides``."""
+        """Take the defaults, then the file ``$ROLLBOOK_SETTINGS``, then ``spark.rollbook.*``, then ``overrides``."""
         values = tomllib.loads(files(__package__).joinpath("defaults.toml").read_text(encoding="utf-8"))
-        for name, default in values.items():
-            configured = spark.conf.get(PREFIX + name, None)
-            if configured is not None:
-                parse = date.fromisoformat if isinstance(default, date) else type(default)
-                values[name] = parse(configured)
+        if path := os.environ.get(SETTINGS_FILE):
+            values |= tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        for name, kind in cls.__annotations__.items():
+            if (configured := spark.conf.get(PREFIX + name, None)) is not None:
+                values[name] = _PARSERS[kind](configured)
         return cls(**values | {name: value for name, value in overrides.items() if value is not None})
 
     @property

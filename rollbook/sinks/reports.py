@@ -1,30 +1,30 @@
-"""Writing many named report files in one Spark job.
+"""Writing many named reports in one Spark job.
 
-Spark's CSV writer gives all files of a job one header and names of its own. Reports need a name, and
-sometimes columns, of their own, so their lines are rendered as a column, written as text, and renamed.
+Spark's CSV writer gives all files of a job one header. Reports can have columns of their own, and a header without
+rows, so their lines are rendered as a column and written as text, each report into its own partition folder.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections import defaultdict
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.keyed import aggregate
 from rollbook.scratch import materialize
 from rollbook.sinks.files import writer
 from rollbook.sources.formats import CSV_DIALECT
-from rollbook.storage import Folder
 
 Layout = Mapping[str, str]
 """The columns of a report, in order, each with its heading."""
 
-_RENAME_THREADS = 8
+
+def report_location(folder: str, levels: Sequence[str]) -> Column:
+    """The folder into which :meth:`Reports.write` puts the report of ``path``."""
+    steps = F.split(F.replace("path", F.lit("%"), F.lit("%25")), "/")
+    return F.concat(F.lit(folder), *(F.concat(F.lit(f"/{level}="), steps[place]) for place, level in enumerate(levels)))
 
 
 def csv_line(*cells: Column | str) -> Column:
@@ -46,8 +46,8 @@ def labelled(rows: DataFrame, layout: Layout) -> DataFrame:
 class Reports:
     """Rendered reports. ``lines`` is read more than once, so it should rest on materialized rows.
 
-    ``headers`` has one row per report: its relative ``path`` and its ``header`` line, null for none.
-    ``lines`` has ``path`` and ``line``, and where order matters a ``line_number`` that counts from 1.
+    ``headers`` has one row per report: its ``header`` line, null for none, and its ``path``, whose steps come from
+    ``file_name``. ``lines`` has ``path`` and ``line``, and where order matters a ``line_number`` that counts from 1.
     """
 
     headers: DataFrame
@@ -64,10 +64,11 @@ class Reports:
         return cls(named.withColumn("header", csv_header(layout)), lines)
 
     @classmethod
-    def text(cls, rows: DataFrame, line: Column) -> Reports:
+    def text(cls, rows: DataFrame, line: Column, line_number: str | None = None) -> Reports:
         """One file without header per ``path`` of ``rows``."""
         headers = rows.select("path").distinct().withColumn("header", F.lit(None).cast("string"))
-        return cls(headers, rows.select("path", line.alias("line")))
+        order = [F.col(line_number).alias("line_number")] if line_number else []
+        return cls(headers, rows.select("path", line.alias("line"), *order))
 
     def union(self, other: Reports) -> Reports:
         return Reports(self.headers.unionByName(other.headers), self.lines.unionByName(other.lines))
@@ -76,72 +77,45 @@ class Reports:
         wanted = paths.select("path").distinct()
         return Reports(self.headers.join(wanted, "path", "left_semi"), self.lines.join(wanted, "path", "left_semi"))
 
-    def sizes(self) -> DataFrame:
-        """Each report's ``path`` and its ``file_size`` in bytes, known before anything is written."""
-        body = self.lines.groupBy("path").agg(F.sum(F.octet_length("line") + 1).alias("body_size"))
-        file_size = F.zeroifnull(F.octet_length("header") + 1) + F.zeroifnull("body_size")
-        return self.headers.join(body, "path", "left").select("path", file_size.alias("file_size"))
+    def measured(self) -> Reports:
+        """Render the lines once, and add to each header the ``report_rows`` and their ``file_size`` with one header."""
+        lines = materialize(self.lines)
+        body = aggregate(lines, ["path"], report_rows=F.count("*"), file_size=F.sum(F.octet_length("line") + 1))
+        sized = self.headers.join(body, "path", "left").fillna(0)
+        header_size = F.zeroifnull(F.octet_length("header") + 1)
+        return Reports(materialize(sized.withColumn("file_size", F.col("file_size") + header_size)), lines)
 
-    def write(self, folder: str, rows_per_file: int) -> None:
-        """Publish every report as ``<folder>/<path>``.
+    def write(self, folder: str, rows_per_file: int, levels: Sequence[str] = ("report",)) -> None:
+        """Write every report under the new ``folder``, with one subfolder ``<level>=<step>`` per step of its path.
 
-        A report of more than ``rows_per_file`` lines becomes a folder of that name, whose parts each have the
-        header and are written by different tasks. A report appears whole or not at all, and one that is
-        already there is kept, so that a restarted run leaves finished files alone.
+        At any size a report is a folder of parts, each of which has the header, and whose names sort in the order of
+        the lines. It gets one task per ``rows_per_file`` lines, up to the session's number of shuffle partitions.
         """
-        spark = self.lines.sparkSession
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(self.lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        task = F.pmod(F.xxhash64("path"), tasks - F.col("parts") + 1) + F.col("part")
         text = (
-            self._in_parts(rows_per_file)
-            .repartition(tasks, "piece")
-            .sortWithinPartitions("piece", "line_number")
-            .select("piece", "line")
+            self._in_parts(rows_per_file, tasks)
+            .repartitionById(tasks, task.cast("int"))
+            .withColumns({level: F.split("path", "/")[place] for place, level in enumerate(levels)})
+            .sortWithinPartitions(*levels, "line_number")
+            .select(*levels, "line")
         )
-        target = Folder(spark, folder)
-        with target.staging() as staging:
-            writer(text, "text").option("maxRecordsPerFile", 0).partitionBy("piece").save(f"{folder}/{staging}")
-            _publish(target, staging)
-
-    def _in_parts(self, rows_per_file: int) -> DataFrame:
-        """Header and body lines, each with the ``piece`` (part number and path) that it belongs to."""
-        counts = self.lines.groupBy("path").agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
-        # Rendered lines are far larger than Spark estimates. On the left of an outer join they cannot be broadcast.
-        large, parts = materialize(counts.where(F.col("parts") > 1)), F.coalesce("parts", F.lit(1))
+        writer(text, "text").option("maxRecordsPerFile", 0).partitionBy(*levels).save(folder)
+
+    def _in_parts(self, rows_per_file: int, tasks: int) -> DataFrame:
+        """Header and body lines, each with its ``part`` and the number of ``parts`` of its report."""
+        is_measured = "report_rows" in self.headers.columns
+        counts = self.headers if is_measured else aggregate(self.lines, ["path"], report_rows=F.count("*"))
+        large = counts.where(F.col("report_rows") > rows_per_file).select("path", "report_rows")
+        large = large if is_measured else materialize(large)
+        parts = F.least(F.ceil(F.coalesce("report_rows", F.lit(1)) / rows_per_file), F.lit(tasks)).alias("parts")
         if "line_number" in self.lines.columns:
-            body = self.lines.withColumn("part", F.floor((F.col("line_number") - 1) / rows_per_file))
+            order = F.col("line_number")
+            part = F.zeroifnull(F.floor((order - 1) * parts / F.col("report_rows")))
         else:
-            spread = {"part": F.pmod(F.xxhash64("line"), parts), "line_number": F.lit(1)}
-            body = self.lines.join(large, "path", "left").withColumns(spread).drop("parts")
-        heads = self.headers.dropna().join(large, "path", "left").select(
-            "path",
-            F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-            F.lit(0).alias("line_number"),
-            F.col("header").alias("line"),
-        )
-        return body.unionByName(heads).withColumn("piece", F.concat_ws("-", "part", "path"))
-
-
-def _publish(target: Folder, staging: str) -> None:
-    """Give staged files their final names. This handles names only, one per file, as any job commit does."""
-    staged: dict[str, dict[int, str]] = defaultdict(dict)
-    for name in target.glob(f"{staging}/piece=*/part-*"):
-        part, path = unquote(name.split("/")[1].removeprefix("piece=")).split("-", 1)
-        staged[path][int(part)] = name
-
-    def publish(path: str) -> None:
-        if len(staged[path]) == 1:
-            (source,) = staged[path].values()
-        else:
-            source = f"{staging}/whole/{path}"
-            target.make_folder(source)
-            for part, name in staged[path].items():
-                target.rename(name, f"{source}/part-{part:05d}{posixpath.splitext(path)[1]}")
-        target.rename(source, path)
-
-    def prepare(folder: str) -> list[str]:
-        target.make_folder(folder)
-        return target.glob(posixpath.join(folder, "*"))
-
-    with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        finished = set().union(*pool.map(prepare, {posixpath.dirname(path) for path in staged}))
-        list(pool.map(publish, staged.keys() - finished))
+            order, part = F.lit(1), F.pmod(F.xxhash64("line"), parts)
+        # Rendered lines are far larger than Spark estimates. On the left of an outer join they cannot be broadcast.
+        sized = self.lines.join(large, "path", "left")
+        body = sized.select("path", parts, part.alias("part"), order.alias("line_number"), "line")
+        heads = self.headers.select("path", "header").dropna().join(large, "path", "left")
+        return body.union(heads.select("path", parts, F.explode(F.sequence(F.lit(0), parts - 1)), F.lit(0), "header"))

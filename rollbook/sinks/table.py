@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from rollbook.operators.keyed import overlay, same_keys
+from rollbook.functions.json import record
+from rollbook.operators.keyed import aggregate, overlay, same_keys
 from rollbook.sinks.files import write_files
 from rollbook.sources.formats import READ_OPTIONS
 from rollbook.storage import Folder
 
 # Spark gives empty text and null the same folder name; this keeps them apart.
 _EMPTY_FOLDER_VALUE = "__EMPTY__"
+_FOLDED = "_FOLDED"
 
 
 class Version(NamedTuple):
-    """One write: ``full`` holds all rows, ``add`` more rows, ``put`` and ``drop`` rows that replace others."""
+    """One write: all rows (``full``), more rows (``add``), replacing rows (``put``, ``drop``) or columns (``set``)."""
 
     number: str
     kind: str
@@ -37,6 +37,14 @@ class Version(NamedTuple):
     def folder(self) -> str:
         return "version=" + ".".join(self)
 
+    @property
+    def rows(self) -> str:
+        return f"rows/{self.folder}"
+
+    @property
+    def replaces(self) -> bool:
+        return self.kind in ("put", "drop")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -44,11 +52,12 @@ class Table:
 
     Every write goes to a new subfolder and counts once Spark has marked it successful. Nothing is overwritten
     or deleted, so a failed write leaves the table as it was, a job may read the table that it changes, and a
-    change costs only the rows that it touches.
+    change costs only the rows that it touches. After ``max_writes`` changes, they are folded into one.
 
-    ``keys`` name what a write replaces. They need not be unique: keyed by a day, a table is replaced day by
-    day. ``origin`` is the content before the first write. A write with a ``label`` happens at most once,
-    which makes a replayed streaming portion harmless.
+    ``keys`` name what a write replaces. They need not be unique: keyed and partitioned by a day, a table is replaced
+    folder by folder. ``origin`` is the content under the writes, and may change. A write with a ``label`` happens at
+    most once, which makes a replayed streaming portion harmless. With a ``sink``, the format and options of a
+    connector that upserts by key, updates and new rows go there instead.
     """
 
     spark: SparkSession
@@ -59,26 +68,24 @@ class Table:
     file_format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
     origin: DataFrame | None = None
+    sink: Mapping[str, str] | None = None
+    max_writes: int = 50
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows as they are now; later writes do not show.
 
-    def read(self, **key_values: object) -> DataFrame:
-        """The rows as they are now, or those with the given values of key columns. Later writes do not show."""
-        wanted = reduce(and_, (F.col(key) == value for key, value in key_values.items()), F.lit(True))
+        ``where`` reaches every scan, so a row is only replaced by one that meets it too.
+        """
+        wanted = F.lit(True) if where is None else where
         versions = self._current_versions()
-        if not versions:
-            return self._no_rows() if self.origin is None else self.origin.where(wanted)
-        rows = self._load(versions)
-        if self.origin is not None and versions[0].kind != "full":
-            rows = rows.unionByName(self.origin.withColumn("version", F.lit("")))
-        replacing = [version for version in versions if version.kind in ("put", "drop")]
-        if replacing:
-            last_writes = self._last_writes(replacing).where(wanted)
-            outdated = same_keys("old", "new", self.keys) & (F.col("old.version") < F.col("new.version"))
-            rows = rows.alias("old").join(last_writes.alias("new"), outdated, "left_anti")
-        return rows.where(wanted).select(*self.schema.names)
+        rows = self._whole_rows([version for version in versions if version.kind != "set"], wanted).where(wanted)
+        if updates := [version for version in versions if version.kind == "set"]:
+            rows = self._updated(rows, updates)
+        return rows.select(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only content."""
-        self._write("full", rows)
+    def replace(self, rows: DataFrame) -> str:
+        """Make ``rows`` the table's only content, and return the plain folder that holds them."""
+        return self._write("full", rows)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._write("add", rows, label=label)
@@ -86,69 +93,149 @@ class Table:
     def put(self, rows: DataFrame, drop: DataFrame | None = None, label: str | None = None) -> None:
         """Store whole rows in place of those with the same keys, and remove the keys in ``drop``, as one step."""
         self._write("put" if drop is None else "drop", rows, drop, label)
+        if self.origin is None and not self.partition_by:
+            self.compact(self.max_writes)
 
     def update(self, changes: DataFrame) -> None:
-        """Set the columns that ``changes`` has on the existing rows with its keys."""
-        self.put(overlay(self.read(), changes, self.keys))
+        """Set the columns that ``changes`` has on the rows with its keys. Only these columns are stored."""
+        self._write("set", changes)
+        updates = [version for version in self._current_versions() if version.kind == "set"]
+        if len(updates) >= self.max_writes:
+            write_files(self._latest_cells(updates), f"{self.path}/{self._next_version('set').rows}", "parquet")
+            for version in updates:
+                self._folder.write_text(f"{version.rows}/{_FOLDED}", "")
 
     def upsert(self, changes: DataFrame, keep_on_null: bool = False) -> None:
-        """Like :meth:`update`, but unknown keys become new rows."""
-        self.put(overlay(self.read(), changes, self.keys, insert=True, keep_on_null=keep_on_null))
+        """Merge ``changes`` into the rows with their keys, and store those that are new or differ."""
+        self.put(overlay(self.read(), changes, self.keys, keep_on_null=keep_on_null))
 
     def delete(self, keys: DataFrame) -> None:
         self.put(self._no_rows(), drop=keys)
 
     def compact(self, min_writes: int = 0) -> None:
-        """Fold the writes into one if there are ``min_writes`` of them, so that readers no longer merge them."""
-        if len(self._current_versions()) >= min_writes:
+        """After ``min_writes`` replacing writes, store all rows anew. Later changes of ``origin`` no longer show."""
+        if sum(version.replaces for version in self._current_versions()) >= min_writes:
             self.replace(self.read())
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer open, for the storage's retention process to remove."""
-        current = self._current_versions()
-        names = Folder(self.spark, self.path).glob("*/version=*") if current else []
-        return [f"{self.path}/{name}" for name in names if Version.of(name) < current[0]]
+        current, folded = self._current_versions(), self._versions(f"rows/version=*/{_FOLDED}")
+        names = self._folder.glob("*/version=*") if current else []
+        old = [name for name in names if Version.of(name) < current[0] or Version.of(name) in folded]
+        old += [name for name, is_current in self._slices(current).items() if not is_current]
+        return [f"{self.path}/{name}" for name in old]
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @property
+    def _is_sliced(self) -> bool:
+        return bool(self.keys) and list(self.keys) == list(self.partition_by) and self.origin is None
 
     def _versions(self, pattern: str = "rows/version=*/_SUCCESS") -> list[Version]:
-        return [Version.of(name) for name in Folder(self.spark, self.path).glob(pattern)]
+        return [Version.of(name) for name in self._folder.glob(pattern)]
 
     def _current_versions(self) -> list[Version]:
-        versions = self._versions()
+        # Marks are listed first, so that a fold which finishes meanwhile is seen whenever its marks are.
+        folded = self._versions(f"rows/version=*/{_FOLDED}")
+        versions = sorted(set(self._versions()) - set(folded))
         start = max((place for place, version in enumerate(versions) if version.kind == "full"), default=0)
         return versions[start:]
 
-    def _write(self, kind: str, rows: DataFrame, drop: DataFrame | None = None, label: str | None = None) -> None:
+    def _next_version(self, kind: str, label: str | None = None) -> Version:
+        number = 1 + max((int(version.number) for version in self._versions("*/version=*")), default=0)
+        return Version(f"{number:09d}", kind, label or uuid4().hex[:8])
+
+    def _write(self, kind: str, rows: DataFrame, drop: DataFrame | None = None, label: str | None = None) -> str | None:
+        columns = [column for column in self.schema.toNullable() if kind != "set" or column.name in rows.columns]
+        rows = rows.select(*(column.name for column in columns))
+        if self.sink is not None and kind in ("set", "add"):
+            rows.write.save(mode="append", **self.sink)
+            return None
         finished = self._versions()
         if any(version.label == label for version in finished):
-            return
-        if not finished and self.origin is None:
+            return None
+        if not finished and self.origin is None and kind != "set":
             kind, drop = "add", None
-        number = 1 + max((int(version.number) for version in self._versions("*/version=*")), default=0)
-        version = Version(f"{number:09d}", kind, label or uuid4().hex[:8])
+        version = self._next_version(kind, label)
+        folder = f"{self.path}/{version.rows}"
+        if kind == "set":
+            stamp = F.lit(".".join(version))
+            changed = (column for column in columns if column.name not in self.keys)
+            cells = {new.name: record(version=stamp, value=F.col(new.name).cast(new.dataType)) for new in changed}
+            write_files(rows.withColumns(cells), folder, "parquet")
+            return folder
         if drop is not None:
-            write_files(drop.select(*self.keys), f"{self.path}/dropped/{version.folder}", "parquet")
-        rows = self._swap_folder_values(rows.select(*self.schema.names), "", _EMPTY_FOLDER_VALUE)
-        folder = f"{self.path}/rows/{version.folder}"
+            keys, levels = drop.select(*self.keys, F.lit(True).alias("dropped")), self.keys if self._is_sliced else ()
+            keys = self._swap_folder_values(keys, "", _EMPTY_FOLDER_VALUE) if levels else keys
+            write_files(keys, f"{self.path}/dropped/{version.folder}", "parquet", levels)
+        rows = self._swap_folder_values(rows, "", _EMPTY_FOLDER_VALUE)
         write_files(rows, folder, self.file_format, self.partition_by, **self.write_options)
-
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
-        rows = self._scan("rows", versions, self.schema, self.file_format)
-        return self._swap_folder_values(rows, _EMPTY_FOLDER_VALUE, "")
-
-    def _last_writes(self, versions: Sequence[Version]) -> DataFrame:
+        return folder
+
+    def _whole_rows(self, versions: Sequence[Version], wanted: Column) -> DataFrame:
+        """The rows that no later write has replaced, each with its ``version``."""
+        if slices := self._slices(versions):
+            return self._load([name for name, is_current in slices.items() if is_current])
+        rows = self._load([version.rows for version in versions]) if versions or self.origin is None else None
+        if self.origin is not None and not (versions and versions[0].kind == "full"):
+            given = self.origin.withColumn("version", F.lit(""))
+            rows = given if rows is None else rows.unionByName(given)
+        if replacing := [version for version in versions if version.replaces]:
+            outdated = same_keys("old", "new", self.keys) & (F.col("old.version") < F.col("new.version"))
+            rows = rows.alias("old").join(self._last_writes(replacing, wanted).alias("new"), outdated, "left_anti")
+        return rows
+
+    def _slices(self, versions: Sequence[Version]) -> dict[str, bool]:
+        """Where folders are what writes replace: each folder of rows, and whether it is still current."""
+        if not self._is_sliced or not any(version.replaces for version in versions):
+            return {}
+        names = self._folder.glob("*/version=*" + "/*=*" * len(self.keys))
+        written = sorted(
+            (Version.of(name), name.split("/", 2)[2], name) for name in names if Version.of(name) in versions
+        )
+        last = {value: version for version, value, _ in written if version.replaces}
+        return {
+            name: version >= last.get(value, version) for version, value, name in written if name.startswith("rows/")
+        }
+
+    def _last_writes(self, versions: Sequence[Version], wanted: Column) -> DataFrame:
         """Each key that ``versions`` put or dropped, with the last version that did."""
-        touched = self._load(versions).select(*self.keys, "version")
-        dropping = [version for version in versions if version.kind == "drop"]
-        if dropping:
+        touched = self._load([version.rows for version in versions]).where(wanted).select(*self.keys, "version")
+        if dropping := [f"dropped/{version.folder}" for version in versions if version.kind == "drop"]:
             key_schema = StructType([self.schema[key] for key in self.keys])
             touched = touched.unionByName(self._scan("dropped", dropping, key_schema, "parquet"))
-        return touched.groupBy(*self.keys).agg(F.max("version").alias("version"))
+        return aggregate(touched, self.keys, version=F.max("version"))
+
+    def _updated(self, rows: DataFrame, updates: Sequence[Version]) -> DataFrame:
+        """Give each row the values that were set after it was written."""
+
+        def current(name: str) -> Column:
+            cell = F.col("_cells")[name]
+            return F.when(cell.version > F.col("version"), cell.value).otherwise(F.col(name))
+
+        cells = self._latest_cells(updates)
+        changed = cells.drop(*self.keys).columns
+        joined = rows.join(cells.select(*self.keys, F.struct(*changed).alias("_cells")), list(self.keys), "left")
+        return joined.withColumns({name: current(name) for name in changed})
+
+    def _latest_cells(self, updates: Sequence[Version]) -> DataFrame:
+        """Per key, for each column that any update has set: the ``version`` and ``value`` of the last that did."""
+        cells = self.spark.read.parquet(*(f"{self.path}/{version.rows}" for version in updates), mergeSchema=True)
+        latest = {name: F.max_by(name, F.col(name).version) for name in cells.drop(*self.keys).columns}
+        return aggregate(cells, self.keys, **latest)
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._no_rows().withColumn("version", F.lit(""))
+        rows = self._scan("rows", folders, self.schema, self.file_format)
+        return self._swap_folder_values(rows, _EMPTY_FOLDER_VALUE, "")
 
-    def _scan(self, part: str, versions: Sequence[Version], schema: StructType, file_format: str) -> DataFrame:
-        root = f"{self.path}/{part}"
+    def _scan(self, part: str, folders: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add("version", StringType()))
-        folders = [f"{root}/{version.folder}" for version in versions]
-        return reader.load(folders, file_format, basePath=root, **READ_OPTIONS[file_format])
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.load(paths, file_format, basePath=f"{self.path}/{part}", **READ_OPTIONS[file_format])
 
     def _swap_folder_values(self, rows: DataFrame, old: str, new: str) -> DataFrame:
         names = [name for name in self.partition_by if self.schema[name].dataType == StringType()]

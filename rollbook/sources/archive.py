@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.keyed import exact_json, totals
 from rollbook.sources.schemas import KEYS, QUESTIONS
 from rollbook.workspace import Workspace
 
@@ -34,28 +37,33 @@ class AttemptArchive:
         )
 
     def store(self, attempts: DataFrame) -> None:
-        """Archive the attempts that have a time of their last attempt."""
+        """Archive the attempts that have a time of their last attempt, unless their week holds them just so."""
         dated = attempts.where(F.col("last_attempted_on").isNotNull()).withColumns(
             {
                 "iso_year": F.extract(F.lit("YEAROFWEEK"), "last_attempted_on"),
                 "iso_week": F.weekofyear("last_attempted_on"),
             }
         )
-        self.table.put(_convert_times(dated, F.unix_millis).withColumn("question", F.to_json("question")))
+        rows = _convert_times(dated, F.unix_millis).withColumn("question", F.to_json("question"))
+        week = F.col("iso_year") * 100 + F.col("iso_week")
+        archived = self.table.read(week.isin(totals(dated, weeks=F.collect_set(week))["weeks"]))
+        digest = F.md5(exact_json(*self.table.schema.names)).alias("digest")
+        self.table.put(rows.select("*", digest).join(archived.select(digest), "digest", "left_anti"))
 
     def read(
         self,
-        batch_id: str | None = None,
-        course_id: str | None = None,
+        batch_id: str | list[str] | None = None,
+        course_id: str | list[str] | None = None,
         iso_year: int | None = None,
         iso_week: int | None = None,
     ) -> DataFrame:
-        """Archived attempts with their types restored. Only the selected folders are opened."""
-        keys = {"batch_id": batch_id, "course_id": course_id}
-        stored = self.table.read(**{name: value for name, value in keys.items() if value is not None})
-        for name, value in (("iso_year", iso_year), ("iso_week", iso_week)):
-            if value is not None:
-                stored = stored.where(F.col(name) == value)
+        """Archived attempts with their types restored.
+
+        Only the selected folders are opened, so a week still shows an attempt that has since moved to another.
+        """
+        selection = zip(FOLDERS, (batch_id, course_id, iso_year, iso_week), strict=True)
+        tests = (F.col(name).isin(values) for name, values in selection if values is not None)
+        stored = self.table.read(reduce(and_, tests, F.lit(True)))
         parsed = stored.withColumn("question", F.from_json("question", _STORED_QUESTIONS))
         return _convert_times(parsed, F.timestamp_millis)
 

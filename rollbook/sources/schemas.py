@@ -44,7 +44,8 @@ SCHEMAS = {
         request_id string, job_id string, status string, request_data string, requested_by string,
         requested_channel string, dt_job_submitted timestamp, dt_job_completed timestamp,
         execution_time bigint, iteration int, err_message string, encryption_key string,
-        processed_batches string, download_urls array<string>, batch_number int""",
+        processed_batches string, download_urls array<string>, batch_number int, claimed_by string,
+        claimed_at timestamp""",
     "organisation": """
         id string, orgname string, channel string, slug string, rootorgid string, istenant boolean,
         status int, externalid string, organisationtype string, orglocation string, preferences string""",

@@ -11,16 +11,26 @@ from rollbook.settings import PREFIX
 from rollbook.sources.schemas import SCHEMAS
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, or the source that the session names for this table.
+def table_setting(spark: SparkSession, role: str, name: str) -> dict | None:
+    """The JSON object in ``spark.rollbook.<role>.<name>``, if it is set."""
+    return json.loads(spark.conf.get(f"{PREFIX}{role}.{name}", "null"))
+
+
+def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, or the source that the session names for this table, as it is.
 
     ``spark.rollbook.source.<name>`` may hold a JSON object with the ``format`` and options of any Spark data
-    source, such as a JDBC or wide-column connector. Its columns are brought into the declared shape.
+    source, such as a JDBC or wide-column connector.
     """
-    source = spark.conf.get(f"{PREFIX}source.{name}", None)
-    if source is None:
+    source = table_setting(spark, "source", name)
+    return spark.read.load(**source) if source else spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_source`, with the columns brought into the declared shape."""
+    if table_setting(spark, "source", name) is None:
         return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    rows, schema = spark.read.load(**json.loads(source)), StructType.fromDDL(SCHEMAS[name])
+    rows, schema = read_source(spark, data_dir, name), StructType.fromDDL(SCHEMAS[name])
     # Some stores hand out numbers and flags as text, such as 'TRUE'.
     texts = [column for column, kind in rows.dtypes if kind == "string" and column in schema.names]
     return rows.withColumns({column: rows[column].try_cast(schema[column].dataType) for column in texts}).to(schema)

@@ -14,7 +14,7 @@ class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.spark, self.path, self._temporary = spark, path.rstrip("/"), []
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,9 +32,22 @@ class Folder:
         if not self._system.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
+    def publish(self, staging: str, name: str) -> bool:
+        """Give a ``staging`` subfolder its name if that is free. Of several runs that try at once, one succeeds."""
+        moved = self._system.rename(self._resolve(staging), self._resolve(name))
+        # Where the name is taken, Hadoop moves the staged folder into the other one.
+        return moved and not self._system.delete(self._resolve(f"{name}/{staging}"), True)
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
-        """Create a small file; it must not exist yet."""
-        stream = self._system.create(self._resolve(name), False)
+        """Set the content of a small file."""
+        stream = self._system.create(self._resolve(name))
         try:
             stream.write(bytearray(text, "utf-8"))
         finally:
@@ -54,7 +67,13 @@ class Folder:
         name = f"intermediate-{uuid4().hex}"
         self.make_folder(name)
         self._system.deleteOnExit(self._resolve(name))
+        self._temporary.append(name)
         return f"{self.path}/{name}"
 
+    def release_earlier(self) -> None:
+        """Remove all but the last of the subfolders that :meth:`temporary` of this object has made."""
+        while len(self._temporary) > 1:
+            self._system.delete(self._resolve(self._temporary.pop(0)), True)
+
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -2,66 +2,77 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import has_text
-from rollbook.operators.keyed import aggregate
+from rollbook.operators.keyed import aggregate, union_all
+from rollbook.operators.ranking import first_per_group
 from rollbook.plans.events import is_complete, play_identity, plays
 from rollbook.scratch import materialize
 from rollbook.sources.schemas import SCHEMAS
-from rollbook.streaming.runner import LONGEST_DELAY, LONGEST_LEAD, catch_up, is_timely, keep_current, read_inbox
-from rollbook.telemetry.ingest import first_arrivals
+from rollbook.streaming.runner import catch_up, earliest, is_timely, read_inbox
+from rollbook.telemetry.ingest import ARRIVAL_ORDER
 from rollbook.workspace import Workspace
 
-# The newest event seen may be ahead of its arrival, and the next one far behind its own. The extra hour keeps
-# an event exactly at both limits, and allows for files that arrive slightly out of order.
-WATERMARK = LONGEST_LEAD + LONGEST_DELAY + timedelta(hours=1)
+COURSE_HOUR = ["courseid", "hour_start"]
 
 
 def deliver_events_once(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Append the first row of every message to ``delivered_events``, and incomplete rows to ``rejected_events``.
 
-    A repeat may come months later, so no watermark could ever drop an id from a state store. The delivered
-    table, which holds all ids anyway, is the memory instead. Returns that table.
+    A repeat may come months later, so the stream's state keeps every id, and a portion looks up only its own. If
+    files come out of order, a row that arrived before the delivered one takes its place. Returns the delivered rows.
     """
     workspace = Workspace(spark, data_dir, output)
-    delivered = workspace.table("delivered_events", SCHEMAS["telemetry"])
+    delivered = workspace.table("delivered_events", SCHEMAS["telemetry"], ["mid"])
     rejected = workspace.table("rejected_events", SCHEMAS["telemetry"])
 
     def handle(portion: DataFrame, label: str) -> None:
-        events = materialize(portion)
+        stored = materialize(portion)
+        events, new_ids = stored.where(F.col("is_new").isNull()), stored.where("is_new")
         rejected.append(events.where(~is_complete()), label)
-        delivered.append(first_arrivals(events.where(is_complete()), delivered.read()), label)
+        firsts = first_per_group(events.where(is_complete()), ["mid"], ARRIVAL_ORDER)
+        # Files that come in order leave nothing to read here.
+        later = delivered.read().where(F.col("syncts") > earliest(events, "syncts"))
+        if not later.isEmpty():
+            rivals = firsts.join(later.select("mid", F.col("syncts").alias("delivered_at")), "mid")
+            delivered.put(rivals.where(F.col("syncts") < F.col("delivered_at")), label=f"{label}-earlier")
+        delivered.append(firsts.join(new_ids, "mid", "left_semi"), label)
 
-    catch_up(workspace, "delivered_events", read_inbox(workspace, inbox, "telemetry"), handle)
+    arriving = read_inbox(workspace, inbox, "telemetry")
+    unseen = arriving.where(is_complete()).select("mid").dropDuplicates().withColumn("is_new", F.lit(True))
+    catch_up(workspace, "delivered_events", union_all(arriving, unseen), handle)
     return delivered.read()
 
 
 def track_course_play_hours(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Keep distinct plays and their minutes per course and hour in ``course_play_hours``, and return that table.
 
-    Untimely plays go to ``untimely_plays``. That bounds how late a play can be, so a watermark can clear old
-    hours from the state without losing any.
+    Untimely plays go to ``untimely_plays``. The others are logged, and each portion counts the hours that it touches
+    again, so the order and the cut of the files do not matter.
     """
     workspace = Workspace(spark, data_dir, output)
     events = read_inbox(workspace, inbox, "telemetry").dropna(subset=["mid", "ets"]).where(has_text("object_rollup_l1"))
+    hour = [F.col("object_rollup_l1").alias("courseid"), F.date_trunc("hour", "ets").alias("hour_start")]
+    logged = [*hour, *play_identity(), "time_spent"]
     untimely = workspace.table("untimely_plays", SCHEMAS["telemetry"])
-    catch_up(workspace, "untimely_plays", plays(events.where(~is_timely())), untimely.append)
-
-    distinct_plays = (
-        plays(events.where(is_timely()))
-        .select(F.col("object_rollup_l1").alias("courseid"), *play_identity(), "time_spent")
-        .withWatermark("ets", f"{int(WATERMARK.total_seconds())} seconds")
-        .dropDuplicates()
-    )
-    hours = aggregate(
-        distinct_plays,
-        ["courseid", F.window("ets", "1 hour")],
-        plays=F.count("*"),
-        minutes=F.sum(F.greatest("time_spent", F.lit(0.0))) / 60,
-    )
-    figures = hours.select("courseid", F.col("window.start").alias("hour_start"), "plays", "minutes")
-    return keep_current(workspace, "course_play_hours", figures, ["courseid", "hour_start"])
+    log = workspace.table("timely_plays", plays(events).select(*logged).schema)
+    table = workspace.table("course_play_hours", _hourly_figures(log.read()).schema, COURSE_HOUR)
+
+    def handle(portion: DataFrame, label: str) -> None:
+        arrived = materialize(portion)
+        untimely.append(arrived.where(~is_timely()), label)
+        timely = arrived.where(is_timely()).select(*logged)
+        log.append(timely, label)
+        recent = log.read().where(F.col("hour_start") >= earliest(timely, "hour_start"))
+        touched = timely.select(*COURSE_HOUR).distinct()
+        table.put(_hourly_figures(recent.join(touched, COURSE_HOUR, "left_semi")), label=label)
+
+    catch_up(workspace, "course_play_hours", plays(events), handle)
+    return table.read()
+
+
+def _hourly_figures(logged: DataFrame) -> DataFrame:
+    minutes = F.sum(F.greatest("time_spent", F.lit(0.0))) / 60
+    return aggregate(logged.distinct(), COURSE_HOUR, plays=F.count("*"), minutes=minutes)

@@ -17,7 +17,7 @@ from rollbook.functions.json import record
 from rollbook.operators.keyed import aggregate, union_all
 from rollbook.plans.events import plays, ratings
 from rollbook.scratch import materialize
-from rollbook.streaming.runner import catch_up, earliest, is_timely, read_inbox, tidied
+from rollbook.streaming.runner import catch_up, earliest, is_timely, read_inbox
 from rollbook.workspace import Workspace
 
 LOOKBACK = timedelta(minutes=30)
@@ -72,4 +72,4 @@ def track_rating_plays(spark: SparkSession, data_dir: str, *, inbox: str, output
     stream = timely.dropna(subset=["mid", "actor_id", "object_id"])
     both = union_all(plays(stream), ratings(stream)).withColumnRenamed("object_id", "content_id")
     catch_up(workspace, "rating_plays", both.select(*log.schema.names), handle)
-    return tidied(table)
+    return table.read()

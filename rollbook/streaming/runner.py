@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.keyed import totals
 from rollbook.session import set_defaults
-from rollbook.sinks.table import Table
 from rollbook.sources.schemas import SCHEMAS
 from rollbook.workspace import Workspace
 
@@ -26,8 +25,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-WRITES_BEFORE_COMPACTION = 50
-
 PortionHandler = Callable[[DataFrame, str], None]
 """Takes a portion and its label. A portion that is replayed after a stop comes with the same label."""
 
@@ -81,10 +78,4 @@ def keep_current(workspace: Workspace, name: str, groups: DataFrame, keys: Seque
     """
     table = workspace.table(name, groups.schema, keys)
     catch_up(workspace, name, groups, lambda changed, _: table.put(changed))
-    return tidied(table)
-
-
-def tidied(table: Table) -> DataFrame:
-    """The rows of a table that every portion upserts into, compacted now and then."""
-    table.compact(WRITES_BEFORE_COMPACTION)
     return table.read()

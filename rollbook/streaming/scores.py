@@ -5,37 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.keyed import aggregate
+from rollbook.operators.keyed import aggregate, union_all
 from rollbook.operators.ranking import first_by
 from rollbook.plans.attempts import ATTEMPTED_CONTENT, best_first
-from rollbook.plans.events import ANSWERED_ATTEMPT, attempt_totals, holding_answers
+from rollbook.plans.events import ANSWERED_ATTEMPT, attempt_totals, graded_answers, holding_answers
 from rollbook.scratch import materialize
-from rollbook.streaming.runner import catch_up, keep_current, read_inbox, tidied
+from rollbook.streaming.runner import catch_up, earliest, keep_current, read_inbox
 from rollbook.workspace import Workspace
 
 
 def track_attempt_scores(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
     """Keep each attempt's totals in ``attempt_scores`` as answer events arrive, and return that table.
 
-    The latest answer to a question holds, however late it arrives. The stream's state picks it; each portion
-    then sums up again only the attempts that it touched.
+    The latest answer to a question holds, however late it arrives. Answers are logged, and the stream's state knows
+    when each attempt began, so a portion reads the log only back to the oldest attempt that it touches.
     """
     workspace = Workspace(spark, data_dir, output)
     # A stateful stream is not planned again at run time, so the static side has to show its true, small size.
     catalog = materialize(workspace.read("content_catalog").select("identifier", "contenttype"))
-    holding = holding_answers(read_inbox(workspace, inbox, "telemetry"), catalog)
-    answer_table = workspace.table("attempt_answers", holding.schema, [*ANSWERED_ATTEMPT, "question_id"])
-    score_table = workspace.table("attempt_scores", attempt_totals(answer_table.read()).schema, ANSWERED_ATTEMPT)
+    graded = graded_answers(read_inbox(workspace, inbox, "telemetry"), catalog, workspace.settings)
+    log = workspace.table("attempt_answers", graded.schema)
+    table = workspace.table("attempt_scores", attempt_totals(log.read()).schema, ANSWERED_ATTEMPT)
 
     def handle(portion: DataFrame, label: str) -> None:
-        changed = materialize(portion)
-        answer_table.put(changed, label=label)
-        touched = answer_table.read().join(changed, ANSWERED_ATTEMPT, "left_semi")
-        score_table.put(attempt_totals(touched), label=label)
-
-    catch_up(workspace, "attempt_scores", holding, handle)
-    tidied(answer_table)
-    return tidied(score_table)
+        stored = materialize(portion)
+        log.append(stored.where(F.col("began").isNull()), label)
+        touched = stored.where(F.col("began").isNotNull())
+        recent = log.read().where(F.col("ets") >= earliest(touched, "began"))
+        table.put(attempt_totals(holding_answers(recent.join(touched, ANSWERED_ATTEMPT, "left_semi"))), label=label)
+
+    beginnings = aggregate(graded, ANSWERED_ATTEMPT, began=F.min("ets"))
+    catch_up(workspace, "attempt_scores", union_all(graded, beginnings), handle)
+    return table.read()
 
 
 def track_best_scores(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:

@@ -3,7 +3,10 @@
 Spark's session windows would send all events of an actor to one task, keep their ids in one state row, and
 hold back open sessions. A shared actor makes the first two impossible. Here time is cut into slots as long as
 the longest pause instead. Events of one slot always share a session, so sessions follow from one row per actor
-and slot, and events find their session by an equi-join on the slot.
+and slot.
+
+A session's events are never read again. The stream's state passes on each message once per slot, and sessions add
+up these sightings. The few messages that are sighted in several slots are listed, to take off what they add twice.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import time_slot
 from rollbook.operators.keyed import aggregate, union_all
 from rollbook.scratch import materialize
-from rollbook.streaming.runner import catch_up, earliest, is_timely, read_inbox, tidied
+from rollbook.streaming.runner import catch_up, earliest, is_timely, read_inbox
 from rollbook.workspace import Workspace
 
 LONGEST_PAUSE = timedelta(minutes=30)
@@ -34,9 +37,11 @@ def merge_spans(spans: DataFrame) -> DataFrame:
         ["actor_id", "number"],
         session_start=F.min("session_start"),
         session_end=F.max("session_end"),
+        sightings=F.sum("sightings"),
+        course_ids=F.array_distinct(F.flatten(F.collect_set("course_ids"))),
         is_new=F.bool_or("is_new"),
     )
-    return sessions.where("is_new").select(*SESSION, "session_end")
+    return sessions.where("is_new").drop("number", "is_new")
 
 
 def covered_slots(sessions: DataFrame) -> DataFrame:
@@ -51,36 +56,42 @@ def track_learner_sessions(spark: SparkSession, data_dir: str, *, inbox: str, ou
     A late event may extend a session or join two; a portion rewrites just the sessions that it touches.
     """
     workspace = Workspace(spark, data_dir, output)
-    log = workspace.table("session_events", "actor_id string, slot bigint, mid string, courseid string")
-    schema = "actor_id string, session_start timestamp, session_end timestamp, events bigint, courses bigint"
+    repeats = workspace.table(
+        "session_repeats", "actor_id string, mid string, slots array<bigint>", ["actor_id", "mid"]
+    )
+    schema = """actor_id string, session_start timestamp, session_end timestamp, events bigint, sightings bigint,
+        course_ids array<string>"""
     table = workspace.table("learner_sessions", schema, SESSION)
 
     def handle(portion: DataFrame, label: str) -> None:
-        events = materialize(portion)
-        log.append(events, label)
-        new_spans = aggregate(events, SLOT, session_start=F.min("ets"), session_end=F.max("ets"))
-        reachable = table.read().where(F.col("session_end") >= earliest(events, "ets") - F.lit(LONGEST_PAUSE))
-        stored = reachable.select(*SESSION, "session_end").join(events.select("actor_id").distinct(), "actor_id")
-        spans = union_all(new_spans.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False)))
-        touched = materialize(covered_slots(merge_spans(spans)))
-
-        recent = log.read().where(F.col("slot") >= time_slot(earliest(touched, "session_start"), LONGEST_PAUSE))
-        sessions = aggregate(
-            recent.join(touched, SLOT),
-            [*SESSION, "session_end"],
-            events=F.count_distinct("mid"),
-            courses=F.count_distinct("courseid"),
+        arrived = materialize(portion)
+        repeats.put(arrived.where(F.col("slots").isNotNull()), label=label)
+        events = arrived.where(F.col("slots").isNull())
+        new_spans = aggregate(
+            events,
+            SLOT,
+            session_start=F.min("ets"),
+            session_end=F.max("ets"),
+            sightings=F.count("mid"),
+            course_ids=F.sort_array(F.collect_set("courseid")),
         )
+        reachable = table.read(F.col("session_end") >= earliest(events, "ets") - F.lit(LONGEST_PAUSE))
+        stored = materialize(reachable.join(events.select("actor_id").distinct(), "actor_id"))
+        spans = union_all(new_spans.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False)))
+        sessions = materialize(merge_spans(spans))
+
+        touched = covered_slots(sessions.select(*SESSION, "session_end"))
+        repeated = repeats.read().withColumn("slot", F.explode("slots")).join(touched, SLOT)
+        surplus = aggregate(repeated, SESSION, surplus=F.count("*") - F.count_distinct("mid"))
+        distinct = F.col("sightings") - F.zeroifnull("surplus")
+        counted = sessions.join(surplus, SESSION, "left").withColumn("events", distinct)
         absorbed = stored.withColumn("slot", time_slot("session_start", LONGEST_PAUSE)).join(touched, SLOT, "left_semi")
-        table.put(sessions, drop=absorbed, label=label)
+        table.put(counted, drop=absorbed.join(sessions, SESSION, "left_anti"), label=label)
 
     stream = read_inbox(workspace, inbox, "telemetry").where((F.col("actor_type") == "User") & is_timely())
-    events = stream.dropna(subset=["actor_id", "mid"]).select(
-        "actor_id",
-        "mid",
-        "ets",
-        time_slot("ets", LONGEST_PAUSE).alias("slot"),
-        F.nullif("object_rollup_l1", F.lit("")).alias("courseid"),
-    )
-    catch_up(workspace, "learner_sessions", events, handle)
-    return tidied(table)
+    slotted = stream.dropna(subset=["actor_id", "mid"]).withColumn("slot", time_slot("ets", LONGEST_PAUSE))
+    times = slotted.select(*SLOT, "ets", F.nullif("object_rollup_l1", F.lit("")).alias("courseid"))
+    sightings = slotted.select(*SLOT, "mid").dropDuplicates()
+    spread = aggregate(slotted, ["actor_id", "mid"], slots=F.collect_set("slot")).where(F.size("slots") > 1)
+    catch_up(workspace, "learner_sessions", union_all(times, sightings, spread), handle)
+    return table.read().select(*SESSION, "session_end", "events", F.size("course_ids").cast("long").alias("courses"))

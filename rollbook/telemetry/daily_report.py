@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import on_days
 from rollbook.functions.text import or_empty
-from rollbook.operators.keyed import aggregate
+from rollbook.operators.keyed import aggregate, totals
 from rollbook.scratch import materialize
 from rollbook.sinks.table import Table
 from rollbook.workspace import Workspace
 
 REPORT_DAY = ["day", "channel"]
+SCAN_RANGES = 64
 
 
 def daily_usage(events: DataFrame) -> DataFrame:
@@ -39,11 +41,14 @@ def daily_report_merge(
     workspace = Workspace(spark, data_dir, output)
     events = workspace.read("telemetry")
     touched = _by_day(events.where(on_days(F.col("syncts"), arrived_since, None))).select(*REPORT_DAY).distinct()
+    touched = materialize(touched)
+    days = totals(touched, days=F.sort_array(F.collect_set(F.unix_date("day"))))["days"]
     report, delta_files = usage_table(workspace), usage_table(workspace, "daily_usage_delta")
-    delta_files.replace(daily_usage(_by_day(events).join(materialize(touched), REPORT_DAY, "left_semi")))
+    delta_files.replace(daily_usage(_by_day(events.where(_around(days))).join(touched, REPORT_DAY, "left_semi")))
 
     before, delta = report.read(), delta_files.read()
-    report.replace(before.join(delta, REPORT_DAY, "left_anti").unionByName(delta))
+    merged = report.replace(before.join(delta, REPORT_DAY, "left_anti").unionByName(delta))
+    workspace.publication("daily_usage").point_running(merged, instead_of=report.path)
     origin = F.when(F.col("in_delta").isNull(), "kept").when(F.col("known"), "replaced").otherwise("added")
     return (
         report.read()
@@ -53,6 +58,17 @@ def daily_report_merge(
     )
 
 
+def _around(days: list[int]) -> Column:
+    """A few ranges of ``ets`` that cover the sorted day numbers and leave out the widest gaps, to skip other files."""
+    gaps = sorted(pairwise(days), key=lambda pair: pair[0] - pair[1])[: SCAN_RANGES - 1]
+    edges = [*days[:1], *(day for gap in sorted(gaps) for day in gap), *days[-1:]]
+    covered = F.lit(False)
+    for first, last in batched(edges, 2):
+        start, end = (F.timestamp_seconds(F.lit(day * 86_400)) for day in (first, last + 1))
+        covered |= (F.col("ets") >= start) & (F.col("ets") < end)
+    return covered
+
+
 def _by_day(events: DataFrame) -> DataFrame:
     return events.where(F.col("ets").isNotNull()).withColumns({"day": F.to_date("ets"), "channel": or_empty("channel")})
 

@@ -17,6 +17,8 @@ from rollbook.sources.backups import read_backups
 from rollbook.sources.schemas import SCHEMAS
 from rollbook.workspace import Workspace
 
+ARRIVAL_ORDER = ["syncts", "ets", "eid"]
+
 
 def clean_events(workspace: Workspace) -> Table:
     return workspace.table("clean_events", f"{SCHEMAS['telemetry']}, event_day date", partition_by=["event_day"])
@@ -30,7 +32,7 @@ def first_arrivals(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The earliest row of each message that ``stored`` does not hold yet."""
     # Narrowing the stored ids to those that arrive now spares shuffling the whole history for a small load.
     seen = stored.select("mid").join(events.select("mid").distinct(), "mid", "left_semi")
-    return first_per_group(events, ["mid"], ["syncts", "ets", "eid"]).join(seen, "mid", "left_anti")
+    return first_per_group(events, ["mid"], ARRIVAL_ORDER).join(seen, "mid", "left_anti")
 
 
 def telemetry_backup_ingest(
@@ -50,7 +52,7 @@ def telemetry_backup_ingest(
     workspace = Workspace(spark, data_dir, output)
     clean = clean_events(workspace)
     reason = F.when(~is_object("edata"), "malformed").when(~is_complete(), "incomplete")
-    checked = read_backups(spark, backups, first_day, last_day).withColumn("reason", reason)
+    checked = read_backups(workspace.spark, backups, first_day, last_day).withColumn("reason", reason)
     rejected = F.col("reason").isNotNull()
     lines = materialize(checked.withColumn("line", F.when(rejected, F.col("line"))))
 

@@ -57,12 +57,13 @@ def job_counter_audit(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     job_names: Sequence[str] = BACKEND_JOBS,
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
     """Sum, per day, the message counters that the named back-end jobs reported from ``start`` to ``end``."""
-    events = Workspace(spark, data_dir).read("telemetry")
+    events = Workspace(spark, data_dir, output).read("telemetry")
     metrics = events.where((F.col("eid") == "METRIC") & within(F.col("ets"), start, end))
     fields = ", ".join(["`job-name` string", *(f"`{counter}` bigint" for counter in JOB_COUNTERS)])
     reported = with_payload(metrics, fields).where(F.col("job-name").isin(list(job_names)))
@@ -70,9 +71,9 @@ def job_counter_audit(
     return aggregate(reported, [F.to_date("ets").alias("day"), F.col("job-name").alias("job_name")], **sums)
 
 
-def telemetry_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_arrival_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Count events per local day of arrival, split by how long before that day they happened."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     zone = workspace.settings.local_zone
     arrivals = workspace.read("telemetry").select(
         day_in(zone, "syncts").alias("sync_day"),

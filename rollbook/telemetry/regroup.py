@@ -10,34 +10,38 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.json import record
 from rollbook.functions.nested import ordered_list
-from rollbook.operators.keyed import aggregate, totals
+from rollbook.functions.text import file_name
+from rollbook.operators.keyed import aggregate, totals, union_all
+from rollbook.operators.ranking import numbered
 from rollbook.plans.batches import BATCH, BatchIds, in_batches
 from rollbook.plans.enrolments import ENROLMENT, active
 from rollbook.plans.events import answers
 from rollbook.scratch import materialize
 from rollbook.settings import Settings
 from rollbook.sinks.events import deliver
+from rollbook.sinks.reports import Reports
 from rollbook.sinks.table import Table
 from rollbook.sources.backups import read_backups
 from rollbook.workspace import Workspace
 
 ATTEMPT = [*BATCH, "userid", "content_id", "attempt_id"]
+SKIPPED_LEVELS = ("course", "batch", "user", "content", "attempt")
 
-# A larger message is never put together: each of its events is set aside in an envelope of its own.
-LARGEST_ASSEMBLED_MESSAGE = 16_000_000
+_TAIL = "]}"
 
 
 def enrolled_answers(
-    workspace: Workspace, events: DataFrame, batch_ids: BatchIds, extra: Sequence[str] = ()
+    workspace: Workspace, events: DataFrame, batch_ids: BatchIds, extra: Sequence[str] = (), derive_ids: bool = True
 ) -> DataFrame:
     """Pair each answer with its learner's enrolments in the course, and render it as the JSON ``event``.
 
-    An answer that names no attempt gets an id derived from its content and enrolment.
+    With ``derive_ids``, an answer that names no attempt gets an id derived from its content and enrolment.
     """
     dated = active(workspace.read("user_enrolments")).where(F.col("enrolleddate").isNotNull())
     enrolments = in_batches(dated, batch_ids).select(*ENROLMENT)
-    paired = answers(events, workspace.read("content_catalog")).join(enrolments, ["userid", "courseid"])
-    derived_id = F.md5(F.concat("content_id", "courseid", "userid", "batchid"))
+    answered = answers(events, workspace.read("content_catalog"), workspace.settings)
+    paired = answered.join(enrolments, ["userid", "courseid"])
+    derived_id = F.md5(F.concat("content_id", "courseid", "userid", "batchid")) if derive_ids else F.lit("")
     event = record(
         eid=F.col("eid"),
         mid=F.col("mid"),
@@ -70,36 +74,31 @@ def measure_messages(events: DataFrame, keys: Sequence[str], settings: Settings)
         first_ets=F.min("ets"),
         last_ets=F.max("ets"),
         edata_bytes=F.sum("edata_bytes"),
-        message_bytes=F.octet_length(_message(F.lit(""), settings)) + F.sum(F.octet_length("event")) + commas,
+        message_bytes=F.octet_length(_head(settings)) + len(_TAIL) + F.sum(F.octet_length("event")) + commas,
     )
     return measured.withColumn("oversize", F.col("message_bytes") > settings.message_bytes)
 
 
-def assemble_messages(
-    events: DataFrame,
-    sizes: DataFrame,
-    keys: Sequence[str],
-    settings: Settings,
-    largest: int = LARGEST_ASSEMBLED_MESSAGE,
-) -> DataFrame:
-    """Each ``message`` with its ``keys``, its number of ``events`` and whether it is ``oversize``."""
-    fits = F.col("message_bytes") <= max(largest, settings.message_bytes)
-    sized = events.join(sizes.select(*keys, "oversize", fits.alias("fits")), list(keys))
-    whole = aggregate(
-        sized.where("fits"),
-        [*keys, "oversize"],
-        events=F.count("*"),
-        body=F.concat_ws(",", ordered_list(F.col("event"), "ets")),
-    )
-    apart = sized.where(~F.col("fits")).withColumns({"events": F.lit(1), "body": F.col("event")})
-    bodies = whole.unionByName(apart.select(*whole.columns))
-    return bodies.withColumn("message", _message(F.col("body"), settings)).drop("body")
+def assemble_messages(events: DataFrame, sizes: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+    """Each ``message`` that fits the event bus, whose limit also bounds the group, with its number of ``events``."""
+    fitting = events.join(sizes.where("oversize"), list(keys), "left_anti")
+    message = F.concat(_head(settings), F.concat_ws(",", ordered_list(F.col("event"), "ets")), F.lit(_TAIL))
+    return aggregate(fitting, keys, events=F.count("*"), message=message)
+
+
+def message_fragments(events: DataFrame, sizes: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+    """Oversize messages with one row per event: their ``message`` texts, ordered by ``part``, are the JSON."""
+    oversize = events.join(sizes.where("oversize").select(*keys, "events"), list(keys))
+    before = F.when(F.col("part") == 1, _head(settings)).otherwise(",")
+    after = F.when(F.col("part") == F.col("events"), _TAIL).otherwise("")
+    ordered = numbered(oversize, keys, ["ets", "event"], "part")
+    return ordered.select(*keys, "part", F.concat(before, "event", after).alias("message"))
 
 
 def replayed_messages(workspace: Workspace) -> Table:
-    """The output of replays, replaceable day by day."""
+    """The output of replays, replaceable day by day. An ``oversize`` message is stored as its fragments."""
     schema = """day date, courseid string, batchid string, userid string, content_id string, attempt_id string,
-        oversize boolean, events bigint, message string"""
+        oversize boolean, part bigint, events bigint, message string"""
     return workspace.table("replayed_messages", schema, ["day"], partition_by=["day"])
 
 
@@ -113,16 +112,15 @@ def assessment_event_regroup(
 ) -> DataFrame:
     """Send one JSON message per attempt and batch to ``target``, or to a file; returns a row per message.
 
-    Messages too large for the event bus go to a skipped-events file instead.
+    A message too large for the event bus gets a folder under ``skipped-events`` instead. Its parts, joined in the
+    order of their names, are that one JSON message, however large it is.
     """
     workspace = Workspace(spark, data_dir, output)
-    telemetry = workspace.read("telemetry")
+    telemetry, settings = workspace.read("telemetry"), workspace.settings
     events = materialize(enrolled_answers(workspace, telemetry, batch_ids))
-    sizes = materialize(measure_messages(events, ATTEMPT, workspace.settings))
-    sent, skipped = target or workspace.run_folder("assessment-messages"), workspace.run_folder("skipped-events")
-    for oversize, destination in ((False, sent), (True, skipped)):
-        messages = assemble_messages(events, sizes.where(F.col("oversize") == oversize), ATTEMPT, workspace.settings)
-        deliver(messages.select("message"), destination)
+    sizes = materialize(measure_messages(events, ATTEMPT, settings))
+    messages = assemble_messages(events, sizes, ATTEMPT, settings)
+    deliver(messages.select("message"), target or workspace.run_folder("assessment-messages"))
 
     figures = totals(
         sizes,
@@ -130,6 +128,11 @@ def assessment_event_regroup(
         sent_messages=F.count_if(~F.col("oversize")),
         skipped_messages=F.count_if("oversize"),
     )
+    if figures["skipped_messages"]:
+        path = F.concat_ws("/", *map(file_name, ATTEMPT))
+        fragments = message_fragments(events, sizes, ATTEMPT, settings).withColumn("path", path)
+        skipped = Reports.text(fragments, F.col("message"), "part")
+        skipped.write(workspace.run_folder("skipped-events"), settings.rows_per_file, SKIPPED_LEVELS)
     workspace.record("assessment_event_regroup", input_events=telemetry.count(), **figures)
     return sizes.drop("message_bytes")
 
@@ -145,20 +148,22 @@ def assessment_event_replay(
     if first_day > last_day:
         raise ValueError("first_day is after last_day")
     workspace = Workspace(spark, data_dir, output)
-    backed_up = read_backups(spark, backups, first_day, last_day).withColumnRenamed("sync_day", "day")
+    backed_up = read_backups(workspace.spark, backups, first_day, last_day).withColumnRenamed("sync_day", "day")
     keys = ["day", *ATTEMPT]
-    events = materialize(enrolled_answers(workspace, backed_up, None, ["day"]))
+    events = materialize(enrolled_answers(workspace, backed_up, None, ["day"], derive_ids=False))
     sizes = materialize(measure_messages(events, keys, workspace.settings))
 
     table = replayed_messages(workspace)
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
-    table.put(assemble_messages(events, sizes, keys, workspace.settings), drop=days)
+    days = workspace.spark.tvf.explode(F.sequence(F.lit(first_day), F.lit(last_day))).toDF("day")
+    whole = assemble_messages(events, sizes, keys, workspace.settings).withColumn("oversize", F.lit(False))
+    fragments = message_fragments(events, sizes, keys, workspace.settings).withColumn("oversize", F.lit(True))
+    table.put(union_all(whole, fragments).fillna(1, ["part", "events"]), drop=days.join(sizes, "day", "left_anti"))
     stored = aggregate(table.read(), keys, events=F.sum("events"))
     return aggregate(stored, ["day", *BATCH], messages=F.count("*"), events=F.sum("events"))
 
 
-def _message(events: Column, settings: Settings) -> Column:
-    """The JSON message around ``events``, which are JSON already and joined by commas."""
+def _head(settings: Settings) -> Column:
+    """A JSON message up to its first event."""
     envelope = record(
         assessmentTs=settings.run_millis,
         batchId=F.col("batchid"),
@@ -167,4 +172,4 @@ def _message(events: Column, settings: Settings) -> Column:
         attemptId=F.col("attempt_id"),
         contentId=F.col("content_id"),
     )
-    return F.concat(F.rtrim(F.to_json(envelope), F.lit("}")), F.lit(',"events":['), events, F.lit("]}"))
+    return F.concat(F.rtrim(F.to_json(envelope), F.lit("}")), F.lit(',"events":['))

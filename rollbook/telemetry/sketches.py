@@ -55,9 +55,9 @@ def approx_active_learners(
     return active_learners(table.read())
 
 
-def approx_play_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_play_time_quantiles(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of play time, in seconds, per course and app."""
-    timed = plays(Workspace(spark, data_dir).read("telemetry")).where(F.col("time_spent") >= 0)
+    timed = plays(Workspace(spark, data_dir, output).read("telemetry")).where(F.col("time_spent") >= 0)
     summary = aggregate(
         timed,
         [or_empty("object_rollup_l1").alias("courseid"), or_empty("pdata_id").alias("pdata_id")],
@@ -69,14 +69,16 @@ def approx_play_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumns(estimates).drop("quantiles")
 
 
-def approx_busiest_contents(spark: SparkSession, data_dir: str, *, min_share: float = 0.004) -> DataFrame:
+def approx_busiest_contents(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, min_share: float = 0.004
+) -> DataFrame:
     """Find the contents that draw at least about ``min_share`` of their tenant's events.
 
     A frequent-items sketch with m counters is off by at most 3.5/m of the events, here under a tenth of
     ``min_share``, however many contents there are.
     """
     most = int(1 / min_share) + 1
-    events = Workspace(spark, data_dir).read("telemetry").where(F.col("object_id").isNotNull())
+    events = Workspace(spark, data_dir, output).read("telemetry").where(F.col("object_id").isNotNull())
     frequent = F.call_function("approx_top_k", F.col("object_id"), F.lit(most), F.lit(40 * most))
     channels = aggregate(events, [or_empty("channel").alias("channel")], channel_events=F.count("*"), frequent=frequent)
     contents = channels.select("channel", "channel_events", F.inline("frequent").alias("content_id", "events"))

@@ -17,10 +17,10 @@ AUTHORING_TOOL = "creation-portal"
 DEFAULT_PERIOD = timedelta(days=30)
 
 
-def content_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_ratings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Each content's number of ratings, their sum and their average."""
     return aggregate(
-        ratings(Workspace(spark, data_dir).read("telemetry")),
+        ratings(Workspace(spark, data_dir, output).read("telemetry")),
         [F.col("object_id").alias("content_id")],
         ratings=F.count("*"),
         rating_sum=F.sum("rating"),
@@ -28,9 +28,12 @@ def content_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def content_play_sessions(spark: SparkSession, data_dir: str, *, excluded_component: str = AUTHORING_TOOL) -> DataFrame:
+def content_play_sessions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, excluded_component: str = AUTHORING_TOOL
+) -> DataFrame:
     """Play sessions and seconds spent per content and app, leaving out authors' previews of their own work."""
-    events = Workspace(spark, data_dir).read("telemetry").where(~F.col("pdata_pid").eqNullSafe(excluded_component))
+    workspace = Workspace(spark, data_dir, output)
+    events = workspace.read("telemetry").where(~F.col("pdata_pid").eqNullSafe(excluded_component))
     return aggregate(
         plays(events),
         [or_empty("object_id").alias("content_id"), or_empty("pdata_id").alias("pdata_id")],
@@ -40,13 +43,18 @@ def content_play_sessions(spark: SparkSession, data_dir: str, *, excluded_compon
 
 
 def contents_used_between(
-    spark: SparkSession, data_dir: str, *, start: datetime | None = None, end: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """The contents used from ``start`` to ``end``, both included, whose published figures need refreshing.
 
     The period defaults to the 30 days before the run.
     """
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     end = end or workspace.settings.run_time
     in_period = within(F.col("ets"), start or end - DEFAULT_PERIOD, end)
     summaries = workspace.read("telemetry").where((F.col("eid") == SUMMARY) & in_period).dropna(subset="object_id")

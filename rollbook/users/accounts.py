@@ -17,9 +17,9 @@ def framework_json(key: str) -> Column:
     return F.to_json(F.col("framework")[key])
 
 
-def user_org_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_org_resolution(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Each user's current sub-organisations, or the root organisation for members of nothing else."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     others = F.array_remove(current_memberships(), F.col("rootorgid"))
     shown = F.when(F.size(others) > 0, others).otherwise(current_memberships())
     rooted = workspace.read("user_account").where(F.col("rootorgid").isNotNull())
@@ -33,9 +33,9 @@ def user_org_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def user_framework_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_framework_index(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """One row per user, board and framework, with the other curriculum choices as JSON text."""
-    users = Workspace(spark, data_dir).read("user_account")
+    users = Workspace(spark, data_dir, output).read("user_account")
     by_board = users.withColumn("board", F.explode_outer("framework.board"))
     lists = [framework_json(key).alias(name) for name, key in CURRICULUM_LISTS.items()]
     return by_board.select("userid", "board", F.explode_outer("framework.id").alias("framework_id"), *lists)

@@ -34,12 +34,12 @@ def account_links(users: DataFrame, settings: Settings) -> DataFrame:
     return join_groups(contacts, shared, ["contact"]).select("userid", "other").unionByName(known_managers)
 
 
-def linked_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_account_clusters(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Group the accounts that share a contact or manage one another, directly or through others.
 
     Each user gets the smallest user id of their cluster, and its size.
     """
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     users = workspace.read("user_account")
     members = connected_components(account_links(users, workspace.settings)).toDF("userid", "cluster_id")
     others = aggregate(members, ["cluster_id"], others=F.count("*"))

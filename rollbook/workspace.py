@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.scratch import scratch_folder
-from rollbook.session import PLAN_SETTINGS, set_defaults
+from rollbook.session import PLAN_SETTINGS, in_utc, set_defaults
 from rollbook.settings import Settings
+from rollbook.sinks.publication import Publication
 from rollbook.sinks.table import Table
-from rollbook.sources.schemas import KEYS
-from rollbook.sources.tables import read_table
+from rollbook.sources.schemas import KEYS, SCHEMAS
+from rollbook.sources.tables import read_table, table_setting
 from rollbook.storage import Folder
 
 logger = logging.getLogger(__name__)
@@ -32,9 +33,8 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None, **settings: object):
         # Stored days are UTC days, and Spark takes the day of a timestamp in the session's zone.
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-        set_defaults(spark, PLAN_SETTINGS)
-        self.spark = spark
+        self.spark = in_utc(spark)
+        set_defaults(self.spark, PLAN_SETTINGS)
         self.data_dir = str(data_dir)
         self.settings = Settings.load(spark, **settings)
         self.run_id = _new_id()
@@ -45,15 +45,31 @@ class Workspace:
         return self.working_copy(name).read()
 
     def working_copy(self, name: str) -> Table:
-        """A writable copy of a platform table. Only its changes take up space."""
+        """A platform table that can be changed. Only its changes take up space.
+
+        They stay in this workspace, unless ``spark.rollbook.sink.<name>`` names a connector that takes them back to
+        the source. ``spark.rollbook.store.<name>`` may instead give the ``path`` and ``keys`` of a whole table on
+        files that several workspaces share.
+        """
+        if store := table_setting(self.spark, "store", name):
+            return Table(self.spark, schema=StructType.fromDDL(SCHEMAS[name]), **{"keys": KEYS[name]} | store)
         given = read_table(self.spark, self.data_dir, name)
-        return self.table(name, given.schema, KEYS[name], origin=given)
+        return self.table(name, given.schema, KEYS[name], origin=given, sink=table_setting(self.spark, "sink", name))
+
+    def trial_copy(self, name: str) -> Table:
+        """A platform table whose changes go to a folder of this run, for dry runs."""
+        table = self.working_copy(name)
+        return self.table(f"dry_runs/{name}/{self.run_id}", table.schema, table.keys, origin=table.read())
 
     def table(self, name: str, schema: StructType | str, keys: Sequence[str] = (), **options) -> Table:
         """A table that lasts from run to run."""
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return Table(self.spark, f"{self.output}/tables/{name}", declared, keys, **options)
 
+    def publication(self, name: str) -> Publication:
+        """The fixed paths at which others find the report ``name``."""
+        return Publication(self.spark, f"{self.output}/published/{name}")
+
     def run_folder(self, name: str) -> str:
         """Where this run puts the files called ``name``."""
         return f"{self.output}/{name}/{self.run_id}"
