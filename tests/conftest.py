@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import tomllib
 from pathlib import Path
 
 import pytest
 
 from rollbook import build_session
+from rollbook.settings import PREFIX
 from tests.support import Platform, roughen
 
 SESSION_SETTINGS = {
@@ -20,7 +22,8 @@ SESSION_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(4, SESSION_SETTINGS)
+    deployment = tomllib.loads(Path(__file__).with_name("settings.toml").read_text())
+    session = build_session(4, SESSION_SETTINGS | {PREFIX + name: str(value) for name, value in deployment.items()})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -28,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -68,6 +68,10 @@ def attempt(attempt_id: str = "a", score: float | None = 2.0, **columns) -> dict
     return key | scores | {"last_attempted_on": at("2024-02-01")} | columns
 
 
+def activity(user_id: str = "u", **columns) -> dict:
+    return {"activity_type": "Course", "activity_id": "c", "user_id": user_id, "context_id": "cb:007"} | columns
+
+
 def consent(user_id: str = "u", **columns) -> dict:
     return {"user_id": user_id, "consumer_id": TENANT, "object_id": "c", "status": "ACTIVE"} | columns
 

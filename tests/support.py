@@ -40,6 +40,9 @@ def read_rows(folder: str | Path, name: str) -> list[dict]:
 
 
 def read_csv(path: str | Path) -> list[dict]:
+    """The rows of a file, or of all parts of a report."""
+    if Path(path).is_dir():
+        return [row for part in sorted(Path(path).glob("part-*")) for row in read_csv(part)]
     with open(path, newline="", encoding="utf-8") as file:
         return list(csv.DictReader(file))
 
@@ -80,6 +83,9 @@ class Platform:
     def json(self, pattern: str) -> list:
         return [json.loads(line) for path in self.files(pattern) for line in path.read_bytes().splitlines()]
 
+    def published(self, place: str) -> list[Path]:
+        return list(map(Path, (self.output / "published" / place / "manifest").read_text().splitlines()))
+
     def last_record(self, job: str) -> dict:
         return self.json(f"runs/{job}/*")[-1]
 
@@ -88,8 +94,8 @@ def query(folder: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """Run DuckDB SQL over the tables in ``folder``; returns the column names and the rows."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
 

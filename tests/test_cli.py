@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from rollbook.cli import build_parser, main
+from rollbook.session import configured
 from tests import rows
 from tests.support import at, tuples
 
@@ -23,19 +24,24 @@ def test_options_follow_the_jobs_parameters():
         {"userid": "Who"},
     ]
     assert parse("contents_used_between", "in", "--end", "2024-03-01T10:00")["end"] == at("2024-03-01 10:00")
-    assert parse("collection_summary_snapshot", "in", "--backfill", "2024-03-01")["backfill"] == [date(2024, 3, 1)]
+    assert parse("collection_summary_snapshot", "in", "--run-date", "2024-03-01")["run_date"] == date(2024, 3, 1)
     assert parse("enrolment_reconciliation", "in", "--no-dry-run")["dry_run"] is False
     assert "track_best_scores" in build_parser().format_help()
 
 
-@pytest.mark.parametrize("arguments", [("track_best_scores", "in"), ("name_slugs", "in", "--set", "colour=red")])
+@pytest.mark.parametrize(
+    "arguments",
+    [("track_best_scores", "in"), ("certificate_migration_events", "in"), ("name_slugs", "in", "--set", "colour=red")],
+)
 def test_missing_and_unknown_options_are_refused(arguments):
     with pytest.raises(SystemExit):
         parse(*arguments)
 
 
-def test_a_job_runs_for_today_unless_a_date_is_set(spark, platform, tmp_path):
+def test_a_job_runs_for_today_unless_a_date_is_set(spark, platform, tmp_path, monkeypatch):
+    monkeypatch.delenv("ROLLBOOK_SETTINGS", raising=False)
     platform.fill(course_batch=[rows.batch(enddate="2024-12-31")])
     for name, extra, status in (("today", [], 2), ("earlier", ["--set", "run_date=2024-07-01"], 1)):
-        main(["batch_status_update", str(platform.data), "--result", str(tmp_path / name), *extra])
+        with configured(spark, {"spark.rollbook.run_date": None}):
+            main(["batch_status_update", str(platform.data), "--result", str(tmp_path / name), *extra])
         assert tuples(spark.read.parquet(str(tmp_path / name)), "status") == [(status,)]

@@ -88,7 +88,7 @@ def test_recommendations_find_hidden_courses_more_often_than_popularity(spark, s
 def test_recommendations_with_few_candidates(platform):
     pairs = [("u1", course) for course in "abcde"] + [("u2", "a"), ("u2", "b"), ("u3", "e"), ("", "")]
     platform.fill(user_enrolments=[{"userid": u, "courseid": c, "batchid": "b", "active": True} for u, c in pairs])
-    check_recommendations(records(platform.run(course_recommendations, passes=2)), pairs)
+    check_recommendations(records(platform.run(course_recommendations, tolerance=0.1)), pairs)
 
 
 def exact_difficulties(answers: list[tuple]) -> dict[str, float]:

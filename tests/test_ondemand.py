@@ -1,11 +1,15 @@
 """Serving the request queue: files, stored results, limits and restarts."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from rollbook.ondemand import serving
+from rollbook.ondemand.claims import Turn, claim_requests, request_claim, request_release_stuck
+from rollbook.ondemand.program_consent import program_consent_decisions
 from rollbook.ondemand.program_users import program_user_report
 from rollbook.ondemand.queue import request_duplicates, request_group_numbering
 from rollbook.ondemand.rollup import store_batch_results
@@ -51,8 +55,7 @@ def test_a_throttled_request_is_finished_by_later_runs_despite_a_crash(spark, qu
         with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
             crash.setattr(serving, "store_results", lambda *_: 1 / 0)
             queue.run(on_demand_progress_run)
-        finished = {path: path.stat().st_mtime_ns for path in queue.files("requested-reports/*/*/*")}
-        assert len(finished) == 3 and stored_requests(queue) == before
+        assert stored_requests(queue) == before
 
         assert tuples(queue.run(on_demand_progress_run)) == [
             ("first", "first", "SUBMITTED", 0, 2, 4),
@@ -62,12 +65,16 @@ def test_a_throttled_request_is_finished_by_later_runs_despite_a_crash(spark, qu
         ]
         record = queue.last_record("request_queue")
         assert [record[name] for name in ("total", "successful", "failed", "duplicate")] == [4, 1, 1, 1]
+        finished = {path: path.stat().st_mtime_ns for path in queue.files("requested-reports/**/part-*")}
         queue.run(on_demand_progress_run)
 
     after = stored_requests(queue)
-    folder = queue.output / "requested-reports/progress-exhaust"
-    urls = [f"{folder}/first/{batchid}_progress_20240701.csv" for batchid in BATCHES]
-    assert after["first"]["download_urls"] == after["repeat"]["download_urls"] == urls
+    urls = after["first"]["download_urls"]
+    names = [
+        f"job=progress-exhaust/request=first/course=c/report={batchid}_progress_20240701.csv" for batchid in BATCHES
+    ]
+    assert all(map(str.endswith, urls, names)) and after["repeat"]["download_urls"] == urls
+    assert [Path(url) in {path.parent for path in finished} for url in urls] == [True, True, False]
     assert (after["repeat"]["status"], after["repeat"]["dt_job_completed"]) == ("SUCCESS", at("2024-07-01"))
     assert [entry["filePath"] for entry in json.loads(after["first"]["processed_batches"])] == urls
     assert [row["User UUID"] for row in read_csv(after["visitor"]["download_urls"][0])] == ["guest"]
@@ -76,8 +83,7 @@ def test_a_throttled_request_is_finished_by_later_runs_despite_a_crash(spark, qu
     assert all(path.stat().st_mtime_ns == written for path, written in finished.items())
 
 
-@pytest.mark.parametrize("passes_per_save", [2, 1000])
-def test_the_queue_is_drained_within_each_channels_limits(spark, queue, passes_per_save):
+def test_the_queue_is_drained_within_each_channels_limits(spark, queue):
     # The encryption keys are made up for the test.
     contacts = {"job_id": "userinfo-exhaust", "encryption_key": "k", "requested_by": "same person"}
     queue.fill(
@@ -91,18 +97,19 @@ def test_the_queue_is_drained_within_each_channels_limits(spark, queue, passes_p
         assessment_aggregator=[rows.attempt(user_id="guest", batch_id="001")],
     )
     with configured(spark, {"spark.rollbook.batches_per_channel": "3", "spark.rollbook.bytes_per_channel": "100"}):
-        result = queue.run(on_demand_all_reports_run, passes_per_save=passes_per_save)
+        result = queue.run(on_demand_all_reports_run)
     assert tuples(result, "request_id", "status", "iteration", "batches_run", "report_rows", "last_pass") == [
         ("a", "SUCCESS", 0, 3, 6, 3),
         ("b", "SUCCESS", 0, 1, 2, 4),
         ("protected", "SUCCESS", 0, 1, 1, 1),
         ("responses", "SUCCESS", 0, 1, 1, 1),
-        ("unprotected", "FAILED", 3, 0, 0, 0),
+        ("unprotected", "FAILED", 1, 0, 0, 0),
     ]
     after = stored_requests(queue)
     assert [len(read_csv(url)) for url in after["a"]["download_urls"]] == [2, 2, 2]
-    assert [row["User UUID"] for row in queue.csv("requested-reports/userinfo-exhaust/**/*.csv")] == ["own"]
-    levels = {row["request_id"]: row["level"] for row in queue.json("deliveries/*/*/*")}
+    assert len(queue.files("requested-reports/*/job=progress-exhaust/**/*")) == 3
+    assert [row["User UUID"] for row in queue.csv("requested-reports/*/job=userinfo-exhaust/**/*")] == ["own"]
+    levels = {row["request_id"]: row["level"] for row in queue.json("deliveries/*/*")}
     assert levels["protected"] == "TEXT_KEY_ENCRYPTED_DATASET" and "policy" in after["unprotected"]["err_message"]
 
 
@@ -111,7 +118,7 @@ def test_requested_responses_can_include_the_archive(queue):
     request = rows.request("a", {"batchId": "001"}, job_id="response-exhaust")
     queue.fill(assessment_aggregator=[], job_request=[request])
     queue.run(on_demand_progress_run, job_id="response-exhaust", with_archive=True)
-    assert [row["Attempt Id"] for row in queue.csv("requested-reports/response-exhaust/a/*")] == ["a"]
+    assert [row["Attempt Id"] for row in queue.csv("requested-reports/*/job=response-exhaust/**/*")] == ["a"]
     with pytest.raises(ValueError, match="Name one or more"):
         queue.run(on_demand_progress_run, job_id="program-user-exhaust")
 
@@ -200,7 +207,7 @@ def test_program_reports_are_sorted_shared_and_hide_what_needs_no_consent(platfo
     ).run(program_user_report)
 
     after = stored_requests(platform)
-    assert len(platform.files("requested-reports/*/*")) == 2
+    assert len(platform.files("requested-reports/**/*")) == 2
     assert after["repeat"]["download_urls"] == after["private"]["download_urls"]
     private, recent = (read_csv(after[name]["download_urls"][0]) for name in ("private", "recent"))
     assert [(row["User UUID"], row["User Name(On user consent)"]) for row in private] == [("v", ""), ("u", "'Ana'")]
@@ -210,3 +217,107 @@ def test_program_reports_are_sorted_shared_and_hide_what_needs_no_consent(platfo
     ] == [("FAILED", 1)] * 2
     record = platform.last_record("program_user_report")
     assert [record[name] for name in ("total", "successful", "failed", "duplicate")] == [5, 3, 2, 1]
+
+
+def program_request(request_id: str, *consent_tests: tuple, **columns) -> dict:
+    filters = {"program_enrollment": [("program_id", "=", "p")], "user_consent": consent_tests}
+    tables = [
+        {"table_name": table, "table_filters": [dict(zip(("name", "operator", "value"), test)) for test in tests]}
+        for table, tests in filters.items()
+    ]
+    return rows.request(request_id, {"params": {"filters": tables}}, job_id="program-user-exhaust", **columns)
+
+
+MEMBERSHIP = {"program_id": "p", "pii_consent_required": True, "user_locations": {"district_name": "Hill"}}
+
+
+@pytest.mark.parametrize("job_id", ["program-user-exhaust", "userinfo-exhaust"])
+def test_a_request_without_a_key_neither_gets_nor_spoils_the_result_of_its_twin(queue, job_id):
+    requests = [
+        program_request(request_id, encryption_key=key, requested_by=request_id[0])
+        for request_id, key in (("a1", ""), ("a2", None), ("b1", None), ("b2", ""))
+    ]
+    queue.fill(user_account=[rows.user("own", programs=[MEMBERSHIP])])
+    if job_id == "userinfo-exhaust":
+        requests = [request | {"job_id": job_id, "request_data": '{"batchId":"001"}'} for request in requests]
+        queue.fill(job_request=requests).run(on_demand_progress_run, job_id=job_id)
+    else:
+        assert tuples(queue.fill(job_request=requests).run(program_user_report), "request_id") == [("a1",), ("b2",)]
+    outcomes = {name: (row["status"], len(row["download_urls"])) for name, row in stored_requests(queue).items()}
+    assert outcomes == {"a1": ("SUCCESS", 1), "a2": ("FAILED", 0), "b1": ("FAILED", 0), "b2": ("SUCCESS", 1)}
+
+
+def test_consent_that_is_revoked_after_a_crash_is_honoured(queue, monkeypatch):
+    queue.fill(job_request=[rows.request("a", {"batchId": "001"}, job_id="userinfo-exhaust", encryption_key="")])
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(serving, "store_results", lambda *_: 1 / 0)
+        queue.run(on_demand_progress_run, job_id="userinfo-exhaust")
+    assert len(queue.csv("requested-reports/**/*")) == 1
+    queue.fill(user_consent=[rows.consent("own", status="REVOKED")])
+    assert tuples(
+        queue.run(on_demand_progress_run, job_id="userinfo-exhaust"), "status", "learners"
+    ) == [("SUCCESS", 0)]
+    assert [read_csv(url) for url in stored_requests(queue)["a"]["download_urls"]] == [[]]
+
+
+def test_a_pass_claims_what_it_serves_and_stores_nothing_for_those_that_wait(spark, queue, monkeypatch):
+    queue.fill(job_request=[rows.request(name, {"batchId": "001"}) for name in "abc"])
+    before, meanwhile, store = stored_requests(queue), [], serving.store_results
+
+    def look_and_store(*given):
+        meanwhile.extend(tuples(queue.stored("job_request"), "request_id", "status"))
+        store(*given)
+
+    monkeypatch.setattr(serving, "store_results", look_and_store)
+    with configured(spark, {"spark.rollbook.batches_per_channel": "1"}):
+        queue.run(on_demand_progress_run)
+    assert meanwhile == [("a", "PROCESSING"), ("b", "SUBMITTED"), ("c", "SUBMITTED")]
+    assert [name for name, row in stored_requests(queue).items() if row != before[name]] == ["a"]
+
+
+def test_of_runs_that_claim_at_once_exactly_one_wins(queue):
+    workspace = queue.fill(job_request=[rows.request("a", {}), rows.request("nameless", {}, job_id=None)]).workspace()
+    turns = {f"run {number}": Turn(workspace) for number in range(3)}
+    with ThreadPoolExecutor() as pool:
+        won = pool.map(lambda run: records(claim_requests(turns[run], run, at("2024-07-01"), None, None)), turns)
+        (claim,) = [row for rows_of_run in won for row in rows_of_run]
+    assert stored_requests(queue)["a"].items() >= claim.items() and claim["status"] == "PROCESSING"
+
+
+def test_requests_are_released_a_day_after_their_claim(queue, monkeypatch):
+    old = {"dt_job_submitted": at("2024-01-01")}
+    requests = [rows.request(name, {}, job_id=name, **old) for name in ("stuck", "edge")]
+    queue.fill(job_request=[*requests, rows.request("foreign", {}, status="PROCESSING", iteration=2)])
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(Turn, "store", lambda *_: 1 / 0)
+        queue.run(request_claim, job_ids=["stuck"], time=at("2024-06-29 23:59:59"))
+    assert tuples(queue.run(request_claim, time=at("2024-06-30")), "request_id") == [("edge",)]
+    assert tuples(queue.run(request_release_stuck, now=at("2024-07-01"))) == [("stuck", "stuck", 1, True)]
+    later = queue.run(request_release_stuck, now=at("2024-07-02 00:00:01"))
+    assert tuples(later, "request_id", "iteration", "will_retry") == [("edge", 1, True), ("foreign", 3, False)]
+
+
+def test_a_requests_own_filter_decides_which_consents_count(platform):
+    def asking(request_id, *tests):
+        return program_request(request_id, *tests, encryption_key="")
+
+    withdrawn = {"consumer_id": "other", "status": None, "last_updated_on": at("2024-02-03")}
+    decisions = platform.fill(
+        user_account=[rows.user(programs=[MEMBERSHIP] * 2)],
+        user_consent=[rows.consent(object_id="p"), rows.consent(object_id="p", **withdrawn)],
+        job_request=[
+            asking("own", ("consumer_id", "=", rows.TENANT)),
+            asking("any", ("object_id", ">=", "p")),
+            asking("quoted", ("status", "=", "x' OR '1'='1")),
+            asking("invalid", ("expiry", "=", "")),
+            asking("missing"),
+        ],
+    ).run(program_consent_decisions)
+    assert tuples(decisions) == [
+        ("any", "u", "p", "withdrawn", "other", "03/02/2024"),
+        ("own", "u", "p", "granted", rows.TENANT, ""),
+        ("quoted", "u", "p", "none", "", ""),
+    ]
+    names = [row["User Name(On user consent)"] for row in platform.csv("program-consent-reports/**/*")]
+    assert names == ["", "", "'Ana'", "'Ana'", "", ""]
+    assert {row["request_id"] for row in platform.json("program-consent-refusals/*/*")} == {"invalid", "missing"}

@@ -5,19 +5,23 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from rollbook.repairs.activity_scores import attempt_details_append, score_metric_migration
 from rollbook.repairs.archival import assessment_archival, assessment_archive_removal
 from rollbook.repairs.batch_status import batch_status_update, course_open_batches
 from rollbook.repairs.certificates import certificate_migration_events, missing_certificate_events
+from rollbook.repairs.counters import activity_counter_rebuild
+from rollbook.repairs.purge import deleted_user_purge
 from rollbook.repairs.reconciliation import (
     enrolment_reconciliation,
     reconcile_completion_dates,
     reconcile_content_status,
     reconcile_enrolment_dates,
+    repair_write_back,
 )
 from rollbook.repairs.score_correction import assessment_score_correction, certificates_to_revoke
-from rollbook.repairs.table_copy import copy_table, enrolment_table_migration
+from rollbook.repairs.table_copy import copy_table, enrolment_table_migration, store_migration
 from rollbook.sources.archive import AttemptArchive
 from tests import rows
 from tests.support import at, records, tuples
@@ -159,9 +163,9 @@ def test_invalid_attempts_are_recorded_before_they_are_deleted(platform):
         ],
     )
     platform.run(certificates_to_revoke)
-    assert [row["valid_attempts"] for row in platform.csv("certificates-to-revoke/*/007-quiz.csv")] == ["1"]
+    assert [row["valid_attempts"] for row in platform.csv("certificates-to-revoke/*/report=007-quiz.csv/*")] == ["1"]
 
-    platform.run(assessment_score_correction, batch_ids=["007"], dry_run=True)
+    platform.run(assessment_score_correction, batch_ids=["007"])
     assert platform.stored("assessment_aggregator").count() == 5
     assert {row["attempt_id"] for row in platform.csv("score-correction/*/invalid-attempts/*")} == {"short", "long"}
     assert [row["userId"] for row in platform.json("score-correction/*/instructions/*")] == ["u"]
@@ -169,7 +173,7 @@ def test_invalid_attempts_are_recorded_before_they_are_deleted(platform):
     assert [row["content_id"] for row in platform.csv("score-correction/*/unknown-contents/*")] == ["gone"]
 
     for invalid, users in ((2, 1), (0, 0)):
-        result = platform.run(assessment_score_correction, batch_ids=["007"])
+        result = platform.run(assessment_score_correction, batch_ids=["007"], dry_run=False)
         assert tuples(result) == [("007", "gone", None, 0, 0, 1), ("007", "quiz", 1, invalid, users, 1)]
     assert tuples(platform.stored("assessment_aggregator"), "attempt_id") == [("elsewhere",), ("stray",), ("valid",)]
 
@@ -248,3 +252,68 @@ def test_a_copy_replaces_the_target_and_is_organised_by_batch(damaged):
     assert tuples(account, "batchid", "row_count") == [("008", 1)]
     assert damaged.files("tables/copy/rows/*/batchid=008/*")
     assert damaged.last_record("table_copy").items() >= {"status": "SUCCESS", "rows_copied": 1}.items()
+    with pytest.raises(ValueError, match="holds no enrolments"):
+        damaged.run(enrolment_table_migration, source="course_batch")
+
+
+def test_any_table_can_be_copied_and_accounted_for(spark, damaged):
+    notes = [("", ["a", None], 1), (None, None, None), ("é", [], 1), ("é", [], 1)]
+    spark.createDataFrame(notes, "kind string, tags array<string>, n int").write.parquet(
+        f"{damaged.data}/notes.parquet"
+    )
+    copies = [{"source": "notes", "target": "n", "organise_by": ["kind"]}, {"source": "user_consent", "target": "c"}]
+    account = damaged.run(store_migration, copies=copies).where("column_name IN ('kind', 'tags', 'n', 'expiry')")
+    assert tuples(account) == [
+        ("notes", "kind", 4, 1, 4, 2),
+        ("notes", "n", 4, 1, None, None),
+        ("notes", "tags", 4, 1, 2, None),
+        ("user_consent", "expiry", 0, 0, None, 0),
+    ]
+    with pytest.raises(AnalysisException):
+        damaged.run(store_migration, copies=[{"source": "missing", "target": "n"}])
+    assert damaged.last_record("table_copy")["status"] == "FAILED"
+
+
+def test_written_back_repairs_do_not_hide_later_changes_of_other_columns(damaged):
+    before = enrolments(damaged)
+    damaged.run(repair_write_back)
+    assert enrolments(damaged) == before
+    damaged.run(repair_write_back, dry_run=False)
+    later = {userid: row | {"lastreadcontentid": "later"} for userid, row in before.items()}
+    later["undated"]["completedon"] = at("2024-07-02")
+    damaged.fill(user_enrolments=later.values())
+    assert enrolments(damaged) == {userid: row | REPAIRS.get(userid, {}) for userid, row in later.items()}
+
+
+def test_counters_are_rebuilt_for_the_course_and_its_units(counters):
+    done = {"lesson": 2, "quiz": 1, "removed": 2}
+    counters.fill(
+        content_catalog=[rows.course()], user_enrolments=[rows.enrolment(contentstatus=done), rows.enrolment("v")]
+    )
+    changes = [("c", "u", "cb:007", 4, 1, "updated"), ("c", "v", "cb:007", 4, 0, "updated")]
+    changes.append(("unit", "u", "cb:007", None, 1, "inserted"))
+    assert tuples(counters.run(activity_counter_rebuild, dry_run=True)) == changes
+    assert tuples(counters.run(activity_counter_rebuild)) == changes
+    assert tuples(counters.run(activity_counter_rebuild), "action") == [("kept",)] * 3
+    stored = records(counters.stored("user_activity_agg"), "activity_id", "user_id")
+    assert [row["aggregates"]["completedCount"] for row in stored] == [1, 0, 1] and len(stored[0]["agg_details"]) == 2
+
+
+def test_deleted_users_are_purged_and_guests_stay(platform):
+    platform.fill(
+        user_account=[rows.user()],
+        user_enrolments=[rows.enrolment(), rows.enrolment("gone", active=False)],
+        user_consent=[rows.consent("U")],
+        telemetry=[rows.event("m", "2024-03-01", actor_id=actor) for actor in ("u", "gone", "gone", "guest", None)],
+        cert_registry=[{"id": "1", "recipient": '{"id":"gone"}'}, {"id": "2", "recipient": '{"id":"gone"'}],
+    )
+    assert ("user_enrolments", 2, 2, 1, 1, 2) in tuples(platform.run(deleted_user_purge))
+    assert tuples(platform.run(deleted_user_purge, dry_run=False)) == [
+        ("assessment_aggregator", 0, 0, 0, 0, 0),
+        ("cert_registry", 2, 2, 1, 1, 0),
+        ("telemetry", 5, 5, 2, 1, 2),
+        ("user_activity_agg", 0, 0, 0, 0, 0),
+        ("user_consent", 1, 0, 1, 1, 0),
+        ("user_enrolments", 2, 1, 1, 1, 1),
+    ]
+    assert platform.run(deleted_user_purge).where("purged > 0").count() == 0

@@ -13,9 +13,11 @@ from rollbook.reports.declared_users import declared_user_report
 from rollbook.reports.geo import geo_district_summary, geo_school_report, geo_tenant_summary
 from rollbook.reports.program_snapshot import program_day_snapshot
 from rollbook.reports.progress import PROGRESS_LAYOUT, progress_report, progress_report_from_activity
+from rollbook.reports.publishing import report_publication
 from rollbook.reports.responses import response_report, response_report_with_archive
 from rollbook.reports.user_info import user_info_report
 from rollbook.session import configured
+from rollbook.sources.archive import AttemptArchive
 from rollbook.users.cache import user_cache, user_cache_index
 from tests import rows
 from tests.support import at, read_csv, tuples
@@ -54,8 +56,8 @@ def school(platform):
 
 def test_each_progress_file_has_the_score_columns_of_its_own_batch(school):
     school.run(progress_report)
-    first, second = school.files("progress/*/*")
-    assert (first.name, second.name) == ("007_progress_20240701.csv", "008_progress_20240701.csv")
+    first, second = school.files("progress/*/*/*/*")
+    assert first.match("course=c/report=007_progress_20240701.csv/*") and "008_progress" in second.parent.name
     (learner,), (finisher,) = read_csv(first), read_csv(second)
     assert list(learner) == [*PROGRESS_LAYOUT.values(), "exam - Score", "quiz - Score"]
     assert list(finisher) == list(PROGRESS_LAYOUT.values())
@@ -73,7 +75,7 @@ def test_each_progress_file_has_the_score_columns_of_its_own_batch(school):
 
 def test_progress_of_one_batch_by_latest_attempts_in_another_layout(school):
     school.run(progress_report, batch_ids="007", latest_attempts=True, layout={"total_score": "Sum", "userid": "Who"})
-    assert school.csv("progress/*/*") == [{"Sum": "67%", "Who": "u", "exam - Score": "", "quiz - Score": "34%"}]
+    assert school.csv("progress/*/*/*/*") == [{"Sum": "67%", "Who": "u", "exam - Score": "", "quiz - Score": "34%"}]
 
 
 def test_counter_scores_match_whole_content_ids(school):
@@ -82,7 +84,7 @@ def test_counter_scores_match_whole_content_ids(school):
     school.fill(user_activity_agg=[key | {"aggregates": counters}]).run(
         progress_report_from_activity, batch_ids=["007"]
     )
-    (learner,) = school.csv("progress/*/*")
+    (learner,) = school.csv("progress/*/*/*/*")
     assert list(learner.items())[-3:] == [("Total Score", "50%"), ("exam - Score", ""), ("quiz - Score", "25%")]
 
 
@@ -93,14 +95,14 @@ def test_reports_can_read_profiles_from_the_cache(spark, school):
     )
     with configured(spark, {"spark.rollbook.profile_source": "cache"}):
         school.fill(user_account=[]).run(progress_report, batch_ids="007")
-    assert [(row["State"], row["Declared Board"]) for row in school.csv("progress/*/*")] == [("North", "Central")]
+    assert [(row["State"], row["Declared Board"]) for row in school.csv("progress/*/*/*/*")] == [("North", "Central")]
 
 
 def test_responses_survive_the_csv_and_can_span_a_course(school):
     school.fill(user_enrolments=[rows.enrolment(batchid="008")])
     assert school.run(response_report, course_filter="name = 'Algebra'").count() == 0
     assert school.run(response_report, whole_course=True).count() == 3
-    written = {row["Attempt Id"]: row for row in school.csv("response/*/008_response_20240701.csv")}
+    written = {row["Attempt Id"]: row for row in school.csv("response/*/*/report=008_response_20240701.csv/*")}
     assert written["best"]["Question Title"] == 'Say "hi",\nthen go'
     assert [written["later"][name] for name in ("Attempted On", "Question Id")] == ["2024-03-01 00:00:00", ""]
 
@@ -124,11 +126,11 @@ def test_archived_responses_fill_in_behind_live_ones(school):
 def test_user_info_needs_consent_and_a_course_that_asks_for_it(school):
     consents = [rows.consent(status="REVOKED"), rows.consent(consumer_id="other"), rows.consent("v", status="active")]
     school.fill(user_consent=[*consents, rows.consent("v", object_id="broken")]).run(user_info_report)
-    assert [path.name for path in school.files("userinfo/*/*")] == [
-        "007_userinfo_20240701.csv",
-        "008_userinfo_20240701.csv",
+    assert [path.parent.name for path in school.files("userinfo/*/*/*/*")] == [
+        "report=007_userinfo_20240701.csv",
+        "report=008_userinfo_20240701.csv",
     ]
-    assert [(row["Email ID"], row["Consent Provided"]) for row in school.csv("userinfo/*/*")] == [
+    assert [(row["Email ID"], row["Consent Provided"]) for row in school.csv("userinfo/*/*/*/*")] == [
         ("v@mail.example", "true")
     ]
     assert [row["batchid"] for row in school.json("userinfo-status/*/*") if row["status"] == "FAILED"] == ["009"]
@@ -136,8 +138,9 @@ def test_user_info_needs_consent_and_a_course_that_asks_for_it(school):
 
 def test_the_summary_is_published_dated_and_as_latest(school):
     school.run(collection_summary_report)
-    dated = school.json("collection-summary-report-20240701/*/*")
-    assert dated == school.json("tables/collection_summary_latest/rows/*/*")
+    (edition,) = school.published("collection_summary/dated/2024-07-01")
+    dated = school.json(f"{edition.relative_to(school.output)}/*")
+    assert school.published("collection_summary/latest") == [edition]
     assert sorted((row["batchid"], row["completionuserscount"], row["timestamp"]) for row in dated) == [
         (f"batch-{batchid}", completed, 1719792000000) for batchid, completed in (("007", 0), ("008", 1), ("009", 0))
     ]
@@ -156,20 +159,72 @@ def test_the_summary_selects_batches(school, selection, batchid):
     assert tuples(school.run(collection_summary_report, **selection), "batchid") == [(batchid,)]
 
 
-def test_a_snapshot_load_replaces_only_its_own_day(school):
-    school.run(collection_summary_snapshot, backfill=[date(2024, 6, 30)])
-    snapshot = school.fill(user_enrolments=[]).run(collection_summary_snapshot, backfill=[])
-    assert tuples(snapshot, "snapshot_day", "batch_id") == [
-        (date(2024, 6, 30), "batch-007"),
-        (date(2024, 6, 30), "batch-008"),
+def test_daily_snapshot_runs_replace_only_their_own_day(school):
+    school.run(collection_summary_snapshot, run_date=date(2024, 6, 30))
+    school.run(collection_summary_snapshot)
+    school.fill(user_enrolments=[rows.enrolment(userid, "008") for userid in "uv"])
+    snapshot = school.run(collection_summary_snapshot, run_date=date(2024, 7, 2))
+    counts = [
+        (day.day, batch, total) for day, batch, total in tuples(snapshot, "snapshot_day", "batch_id", "total_enrolment")
     ]
+    assert counts == [(30, "batch-007", 1), (30, "batch-008", 1), (1, "batch-008", 1), (2, "batch-008", 2)]
+    emptied = school.fill(user_enrolments=[]).run(collection_summary_snapshot)
+    assert [day.day for (day,) in tuples(emptied, "snapshot_day")] == [30, 30, 2]
+
+
+def test_a_republished_day_leaves_nothing_of_its_faulty_run(spark, platform):
+    for day, slugs in ((1, "a"), (2, "ab"), (2, "a")):
+        report = spark.createDataFrame([(day, slug, "007") for slug in slugs], "day int, slug string, batchid string")
+        platform.run(report_publication, name="r", rows=report, run_date=date(2024, 1, day))
+    assert [row["day"] for folder in platform.published("r/running/slug=a") for row in read_csv(folder)] == ["1", "2"]
+    assert platform.published("r/running/slug=b") == []
+    assert tuples(spark.read.json(*map(str, platform.published("r/latest")))) == [("007", 2, "a")]
+    assert platform.published("r/dated/2024-01-01") != platform.published("r/dated/2024-01-02") == platform.published(
+        "r/latest"
+    )
+
+
+def test_tenants_that_share_a_batch_id_never_share_a_report(school):
+    school.fill(
+        content_catalog=[rows.course(), rows.course("d", channel="other"), rows.course("old", status="Retired")],
+        course_batch=[rows.batch(), rows.batch(courseid="d"), rows.batch("008", "old")],
+        user_enrolments=[rows.enrolment(), rows.enrolment("v", courseid="d")],
+        user_consent=[rows.consent(), rows.consent("v", consumer_id="other", object_id="d")],
+    ).run(user_info_report, batch_ids=["007", "008", "999"])
+    statuses = {(row.get("courseid"), row["batchid"]): row for row in school.json("userinfo-status/*/*")}
+    assert [
+        [row["User UUID"] for row in read_csv(statuses[course, "007"]["file"])] for course in "cd"
+    ] == [["u"], ["v"]]
+    failures = {key: row["message"] for key, row in statuses.items() if row["status"] == "FAILED"}
+    assert failures == {("old", "008"): "The course is not published", (None, "999"): "Unknown batch"}
+
+
+def test_only_the_selected_folders_of_the_archive_are_opened(school):
+    def attempts(score):
+        later = {"last_attempted_on": at("2024-05-01")}
+        return [rows.attempt(score=score), rows.attempt("other", score, user_id="v", batch_id="008", **later)]
+
+    for score in (1.0, 2.0, 2.0):
+        school.fill(assessment_aggregator=attempts(score)).run(assessment_archival)
+    others = school.files("tables/attempt_archive/rows/*/batch_id=008/**/*")
+    assert len(others) == 2
+    for path in others:
+        path.write_text("deliberately corrupted")
+    school.fill(assessment_aggregator=[])
+    assert tuples(school.run(response_report_with_archive, batch_ids="007"), "attempt_id") == [("a",)]
+    assert tuples(AttemptArchive(school.workspace()).read(iso_week=5), "total_score") == [(2,)]
+
+
+def test_assessment_types_are_settings(spark, school):
+    with configured(spark, {"spark.rollbook.assessment_content_types": "Survey,Poll"}):
+        assert tuples(school.run(progress_report, batch_ids="007"), "content_scores") == [(["exam="],)]
 
 
 def test_the_running_enrolment_report_keeps_earlier_dates(school):
     school.run(course_enrolment_report, run_date=date(2024, 6, 30))
     school.run(course_enrolment_report)
     school.fill(course_batch=[rows.batch()]).run(course_enrolment_report)
-    running = school.csv("tables/course_enrollments/rows/version=000000003.*/slug=board/*")
+    running = [row for folder in school.published("course_enrollments/running/slug=board") for row in read_csv(folder)]
     assert sorted(row["Date"] for row in running) == ["01-07-2024"] + ["30-06-2024"] * 3
     assert school.csv("course-metrics/*/slug=board/report=course_enrollments/*")[-1]["Enrollment Count"] == "1"
 
@@ -201,7 +256,7 @@ def test_declared_details_are_written_per_provider(school):
         user_account=[rows.user(declarations=[declaration])], user_consent=[rows.consent(object_type="Organisation")]
     )
     school.run(declared_user_report)
-    (row,) = school.csv("declared-user-detail/*/BOARD.csv")
+    (row,) = school.csv("declared-user-detail/*/report=BOARD.csv/*")
     assert [row[name] for name in ("State provided ext. ID", "State", "Block", "Cluster")] == ["0042", "North", "", ""]
 
 
@@ -213,10 +268,10 @@ def test_geo_reports_are_written_per_tenant(school):
     for job in (geo_school_report, geo_tenant_summary, geo_district_summary):
         school.run(job)
     assert [
-        (row["index"], row["School id"]) for row in school.csv("geo-detail/*/board.csv")
+        (row["index"], row["School id"]) for row in school.csv("geo-detail/*/report=board.csv/*")
     ] == [("1", "2"), ("2", "1")]
-    assert school.json("geo-summary/*/board.json") == [{"schools": 2, "districts": 2, "blocks": 1}]
-    assert json.loads(school.files("geo-summary-district/*/board.json")[0].read_text()) == [
+    assert school.json("geo-summary/*/report=board.json/*") == [{"schools": 2, "districts": 2, "blocks": 1}]
+    assert json.loads(school.files("geo-summary-district/*/report=board.json/*")[0].read_text()) == [
         {"index": 1, "districtName": "Dale", "blocks": 0, "schools": 1},
         {"index": 2, "districtName": "Hill", "blocks": 1, "schools": 1},
     ]

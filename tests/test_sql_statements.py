@@ -12,8 +12,15 @@ STATEMENTS = {name: f"{job.__module__.split('.')[1]}/{name}" for name, job in al
 STATED_JOBS = [
     name for name, statement in STATEMENTS.items() if files("rollbook").joinpath(f"{statement}.sql").is_file()
 ]
+OPTIONS = {
+    "assessment_outcomes": {"categories": ["Practice Question Set", "Exam Question Set"]},
+    "assessment_score_correction": {"dry_run": False},
+    "certificate_migration_events": {"batch_ids": "all"},
+    "deleted_user_purge": {"dry_run": False},
+}
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_statement(spark, rough_tables, name):
-    assert_matches_sql(all_jobs()[name](spark, rough_tables), rough_tables, load_sql(STATEMENTS[name]))
+    rows = all_jobs()[name](spark, rough_tables, **OPTIONS.get(name, {}))
+    assert_matches_sql(rows, rough_tables, load_sql(STATEMENTS[name]))

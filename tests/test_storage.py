@@ -2,19 +2,22 @@
 
 import json
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rollbook import Settings
+from rollbook.functions.contacts import decrypt
 from rollbook.functions.text import file_name
-from rollbook.scratch import materialize
+from rollbook.scratch import Passes, materialize
 from rollbook.session import configured
 from rollbook.sinks.events import event_target
-from rollbook.sinks.reports import Reports
+from rollbook.sinks.reports import Reports, report_location
 from rollbook.sources.tables import read_table
-from tests.support import assert_same_rows, read_csv, tuples
+from tests.support import assert_same_rows, at, read_csv, tuples
 
 SCHEMA = "key string, name string, size int"
 
@@ -75,38 +78,85 @@ def test_text_formats_keep_every_value(platform, frame, file_format):
     assert_same_rows(tuples(table.read()), rows)
 
 
+def test_later_changes_of_the_origin_show_through_updates_and_their_folding(platform, frame):
+    def table(*origin):
+        return platform.workspace().table("t", SCHEMA, ["key"], origin=frame(*origin), max_writes=3)
+
+    for key, size in (("a", 5), ("b", 6), ("a", None)):
+        table().update(frame((key, size), schema="key string, size int"))
+    changed = table(("a", "renamed", 1), ("b", "B", 2), ("c", "new", 3))
+    assert tuples(changed.read()) == [("a", "renamed", None), ("b", "B", 6), ("c", "new", 3)]
+    assert len(changed.superseded()) == 3 and len({Path(name).parent for name in changed.read().inputFiles()}) == 1
+
+
+def test_a_table_of_its_own_is_compacted_as_it_is_written(platform, frame):
+    table = platform.workspace().table("t", SCHEMA, ["key"], max_writes=2)
+    for size in range(3):
+        table.put(frame(("a", "A", size)))
+    assert tuples(table.read()) == [("a", "A", 2)] and all(".full." in name for name in table.read().inputFiles())
+
+
+def test_a_sink_gets_only_the_keys_and_the_changed_columns(spark, platform, frame):
+    sink = json.dumps({"format": "json", "path": str(platform.output / "sink")})
+    with configured(spark, {"spark.rollbook.sink.job_request": sink}):
+        queue = platform.workspace().working_copy("job_request")
+    queue.update(frame(("r", "SUCCESS", 1), schema="request_id string, status string, helper int"))
+    assert platform.json("sink/*") == [{"request_id": "r", "status": "SUCCESS"}] and not platform.files("tables/**/*")
+
+
 def test_reports_get_their_own_names_headers_and_sizes(frame, tmp_path):
     rows = frame(*(("x/odd%2F.csv", text, size) for size, text in enumerate(AWKWARD))).withColumnRenamed("key", "path")
-    paths = frame(("x/odd%2F.csv",), ("empty.csv",), schema="path string")
-    reports = Reports.csv(rows, {"size": "No.", "name": 'The "name", in full'}, paths=paths)
-    reports.write(str(tmp_path), rows_per_file=100)
-
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["empty.csv", "x"]
-    written = {int(row["No."]): row['The "name", in full'] for row in read_csv(tmp_path / "x/odd%2F.csv")}
+    paths = frame(("x/odd%2F.csv",), ("y/empty.csv",), schema="path string")
+    reports = Reports.csv(rows, {"size": "No.", "name": 'The "name", in full'}, paths=paths).measured()
+    folder, levels = str(tmp_path / "reports"), ["kind", "report"]
+    reports.write(folder, 100, levels)
+
+    (odd, _), (empty, _) = sizes = tuples(reports.headers.select(report_location(folder, levels), "file_size"))
+    assert empty == f"{folder}/kind=y/report=empty.csv" and read_csv(empty) == []
+    written = {int(row["No."]): row['The "name", in full'] for row in read_csv(odd)}
     assert written == {size: text or "" for size, text in enumerate(AWKWARD)}
-    assert all((tmp_path / path).stat().st_size == size for path, size in tuples(reports.sizes()))
+    assert all([part.stat().st_size for part in Path(location).iterdir()] == [size] for location, size in sizes)
 
 
 @pytest.mark.parametrize("line_number", ["id", None])
-def test_a_large_report_is_cut_into_parts_with_headers(spark, tmp_path, line_number):
+@pytest.mark.parametrize(("rows_per_file", "parts"), [(1000, 1), (999, 2), (400, 3), (2, 4)])
+def test_a_report_has_one_shape_at_every_size(spark, tmp_path, line_number, rows_per_file, parts):
     rows = spark.range(1, 1001).withColumn("path", F.lit("large.csv"))
-    Reports.csv(rows, {"id": "Id"}, line_number).write(str(tmp_path), rows_per_file=300)
-    parts = sorted((tmp_path / "large.csv").iterdir())
-    ids = [int(row["Id"]) for part in parts for row in read_csv(part)]
-    assert len(parts) == 4 and (ids if line_number else sorted(ids)) == list(range(1, 1001))
+    Reports.csv(rows, {"id": "Id"}, line_number).write(str(tmp_path / "reports"), rows_per_file)
+    report = tmp_path / "reports/report=large.csv"
+    ids = [int(row["Id"]) for row in read_csv(report)]
+    assert len(list(report.iterdir())) == parts and (ids if line_number else sorted(ids)) == list(range(1, 1001))
 
 
-def test_long_names_in_any_script_give_separate_files(spark, tmp_path):
+def test_long_names_in_any_script_give_separate_reports(spark, tmp_path):
     rows = spark.createDataFrame([("विद्यालय" * 40 + end,) for end in "ab"], "name string")
-    Reports.csv(rows.withColumn("path", file_name("name", ".csv")), {"name": "Name"}).write(str(tmp_path), 10)
-    assert sorted(row["Name"][-1] for (row,) in map(read_csv, tmp_path.iterdir())) == ["a", "b"]
+    Reports.csv(rows.withColumn("path", file_name("name", ".csv")), {"name": "Name"}).write(str(tmp_path / "r"), 10)
+    assert sorted(row["Name"][-1] for (row,) in map(read_csv, tmp_path.glob("r/report=*"))) == ["a", "b"]
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = Passes(spark)
+    first = passes.materialize(spark.range(3))
+    second = passes.materialize(first.selectExpr("id + 1"))
+    assert tuples(second) == [(1,), (2,), (3,)] and not Path(urlsplit(first.inputFiles()[0]).path).exists()
+
+
+def test_a_job_leaves_the_callers_time_zone_alone(spark, platform):
+    platform.fill(telemetry=[{"ets": at("2024-03-01 23:00")}])
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        days = tuples(platform.stored("telemetry").select(F.to_date("ets")))
+        assert days == [(date(2024, 3, 1),)] and spark.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
 
 
-def test_a_finished_report_is_kept(spark, tmp_path):
-    (tmp_path / "0.csv").write_text("finished")
-    rows = spark.range(2).withColumn("path", F.format_string("%d.csv", "id"))
-    Reports.csv(rows, {"id": "Id"}).write(str(tmp_path), rows_per_file=10)
-    assert [path.read_text() for path in sorted(tmp_path.iterdir())] == ["finished", "Id\n1\n"]
+def test_dates_and_keys_have_no_defaults_but_can_come_from_a_file(spark, monkeypatch, tmp_path):
+    bare = spark.newSession()
+    bare.conf.unset("spark.rollbook.contact_key")
+    monkeypatch.delenv("ROLLBOOK_SETTINGS", raising=False)
+    with pytest.raises(ValueError, match="needs contact_key"):
+        decrypt("email", Settings.load(bare))
+    (tmp_path / "own.toml").write_text('contact_key = "made up"')
+    monkeypatch.setenv("ROLLBOOK_SETTINGS", str(tmp_path / "own.toml"))
+    assert Settings.load(bare).contact_key == "made up"
 
 
 def test_a_table_can_come_from_another_source(spark, tmp_path):

@@ -1,8 +1,11 @@
 """Streaming jobs, stopped and started again between portions."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook.session import configured
 from rollbook.sinks.table import Table
 from rollbook.sources.schemas import SCHEMAS
 from rollbook.streaming.enrolments import track_batch_summary
@@ -132,3 +135,23 @@ def test_plays_count_even_when_they_arrive_after_their_rating(arrive):
         track_rating_plays, [rows.play(mid, march(clock)) for mid, clock in times], crash_after="rating_signals"
     )
     assert tuples(matched, "rating", "plays", "last_play") == [(5, 2, at(march("10:10")))]
+
+
+@pytest.mark.parametrize("files_per_portion", ["1", "100000"])
+def test_results_do_not_depend_on_how_a_disordered_backlog_is_cut(spark, platform, tmp_path, files_per_portion):
+    for number, (mid, day) in enumerate([("a", "2024-06-01"), ("b", "2024-06-02"), ("a", "2024-03-01")]):
+        write_rows(tmp_path / f"inbox/{number}.parquet", "telemetry", [rows.play(mid, day)])
+        os.utime(tmp_path / f"inbox/{number}.parquet", (number + 1, number + 1))
+    with configured(spark, {"spark.rollbook.files_per_portion": files_per_portion}):
+        hours, delivered = (
+            platform.run(job, inbox=str(tmp_path / "inbox")) for job in (track_course_play_hours, deliver_events_once)
+        )
+    assert tuples(hours, "plays") == [(1,)] * 3
+    assert tuples(delivered, "mid", "syncts") == [("a", at("2024-03-01")), ("b", at("2024-06-02"))]
+
+
+def test_a_message_counts_once_in_each_session_that_has_it(arrive):
+    first = [rows.event("m", march(clock)) for clock in ("10:00", "10:30", "11:30")]
+    assert tuples(arrive(track_learner_sessions, first), "events") == [(1,), (1,)]
+    second = [rows.event("bridge", march("11:00")), rows.event("m", march("12:00"))]
+    assert tuples(arrive(track_learner_sessions, second), "events") == [(2,)]

@@ -15,7 +15,7 @@ from rollbook.telemetry.ingest import clean_events, quarantined_lines, telemetry
 from rollbook.telemetry.monitoring import job_counter_audit, telemetry_flag_audit
 from rollbook.telemetry.usage import contents_used_between
 from tests import rows
-from tests.support import at, records, tuples
+from tests.support import at, read_csv, records, tuples
 
 
 def back_up(folder: Path, day: str, *lines: dict | str) -> None:
@@ -69,18 +69,27 @@ def test_a_message_is_skipped_exactly_when_it_exceeds_the_limit(spark, enrolled)
         assert [
             record[name] for name in ("input_events", "sent_messages", "skipped_messages")
         ] == [2, 1 - skipped, skipped]
-    assert enrolled.json("skipped-events/*/*") == [message]
+    assert [json.loads(part.read_text()) for part in enrolled.files("skipped-events/**/*")] == [message]
 
 
-def test_a_huge_message_is_never_assembled_but_loses_no_event(spark, enrolled):
-    enrolled.fill(telemetry=[rows.answer(str(number), "2024-03-01") for number in range(5)])
+def test_an_oversize_message_is_written_by_many_tasks_and_stays_one_message(spark, enrolled):
+    enrolled.fill(telemetry=[rows.answer(str(day), f"2024-03-0{day}") for day in (5, 1, 4, 2, 3)])
+    with configured(spark, {"spark.rollbook.message_bytes": "10", "spark.rollbook.rows_per_file": "2"}):
+        enrolled.run(regroup.assessment_event_regroup, batch_ids="007")
+    parts = enrolled.files("skipped-events/*/course=c/batch=007/user=u/content=quiz/attempt=a/*")
+    message = json.loads("".join(part.read_text() for part in parts))
+    assert len(parts) == 3 and [event["mid"] for event in message["events"]] == list("12345")
+
+
+def test_a_replay_stores_missing_attempt_ids_as_empty_and_oversize_messages_whole(spark, enrolled, tmp_path):
+    back_up(tmp_path / "backups", "2024-03-01", *[rows.answer("m", "2024-03-01") | {"cdata": None}] * 3)
+    days = dict.fromkeys(["first_day", "last_day"], date(2024, 3, 1))
     with configured(spark, {"spark.rollbook.message_bytes": "10"}):
-        workspace = enrolled.workspace()
-    events = regroup.enrolled_answers(workspace, workspace.read("telemetry"), "007")
-    sizes = regroup.measure_messages(events, regroup.ATTEMPT, workspace.settings)
-    messages = regroup.assemble_messages(events, sizes, regroup.ATTEMPT, workspace.settings, largest=100)
-    parts = [[event["mid"] for event in json.loads(text)["events"]] for (text,) in tuples(messages, "message")]
-    assert parts == [[str(number)] for number in range(5)]
+        account = enrolled.run(regroup.assessment_event_replay, backups=str(tmp_path / "backups"), **days)
+    assert tuples(account, "messages", "events") == [(1, 3)] * 2
+    fragments = records(regroup.replayed_messages(enrolled.workspace()).read().where("batchid = '007'"), "part")
+    message = json.loads("".join(fragment["message"] for fragment in fragments))
+    assert (message["attemptId"], fragments[0]["attempt_id"], len(message["events"])) == ("", "", 3)
 
 
 def test_a_replay_replaces_its_days_or_nothing(enrolled, tmp_path, monkeypatch):
@@ -103,6 +112,9 @@ def test_a_replay_replaces_its_days_or_nothing(enrolled, tmp_path, monkeypatch):
         replay(1, 3)
     assert regroup.replayed_messages(enrolled.workspace()).read().count() == 6
     assert replay(2, 3) == replay(2, 3) == [(1, 1), (3, 2)]
+    table = regroup.replayed_messages(enrolled.workspace())
+    assert sorted(folder[-2:] for folder in table.superseded()) == ["02", "03", "03"]
+    assert not any(folder in name for folder in table.superseded() for name in table.read().inputFiles())
 
 
 def test_late_events_correct_the_running_report(platform):
@@ -118,6 +130,8 @@ def test_late_events_correct_the_running_report(platform):
     ]
     again = platform.run(daily_report_merge, arrived_since=date(2024, 3, 9))
     assert tuples(again.drop("origin")) == [row[:-1] for row in merged]
+    (folder,) = platform.published(f"daily_usage/running/channel={rows.TENANT}")
+    assert sorted(row["day"] for row in read_csv(folder)) == ["2024-03-01", "2024-03-09"]
 
 
 def test_each_days_flag_counts_become_one_event(platform):

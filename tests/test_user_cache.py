@@ -35,6 +35,7 @@ def test_indexing_keeps_what_other_services_wrote(cached):
     first = records(user_cache(cached.workspace()).read(), "userid")
     cached.run(user_cache_index)
     assert records(user_cache(cached.workspace()).read(), "userid") == first
+    assert cached.spark.read.parquet(str(max(cached.output.glob("tables/user_cache/rows/*")))).count() == 0
     assert [first[2][name] for name in ("userid", "firstname", "userlogintype", "medium")] == [
         "u",
         None,
