@@ -35,7 +35,6 @@ MIN_CONTEXT_COUNT = 200
 TOKENS_PER_STEP = 4096
 WORDS_PER_COUNT = 1 << 20
 ROWS_PER_SHARD = 1 << 12
-SPLITS_PER_REPLICA = 8
 
 
 @dataclass(frozen=True)
@@ -173,7 +172,9 @@ def train_language_model(
     is_common = F.col("count") >= ceil(tokens / max_common_words)
 
     predictor = _unigram_predictor(counts.where(is_common).toArrow(), endings, features, width, table_bits)
-    replicas = max(docs.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // SPLITS_PER_REPLICA)
+    # Whole waves of tasks, each of which learns from at most as much text as one input split holds.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    replicas = cores * max(1, ceil(texts.rdd.getNumPartitions() / (rounds * cores)))
     for number in range(rounds):
         portion = texts.where(F.pmod(F.xxhash64("text"), rounds) == number)
         predictor = _train_round(portion.coalesce(replicas), predictor, rate)
@@ -202,7 +203,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         ]
 
     # A token's lift is the log10 of how much likelier the unigram model finds it than an unseen word.
-    scored = map_texts(docs.select("doc_id", whole_text()), score, "n_tokens long, lift double, gain double, rare array<long>")
+    sums = "n_tokens long, lift double, gain double, rare array<long>"
+    scored = map_texts(docs.select("doc_id", whole_text()), score, sums)
     rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     shared.destroy()
     seen = rows.select("row", F.explode("rare").alias("word")).join(model.rare_counts, "word")
