@@ -28,7 +28,7 @@ class Workspace:
 
     The tables in ``data_dir`` are never written. Changes to them, the tables that jobs keep, report files
     and run records all go under ``output``. Runs that share an ``output`` see each other's changes; without
-    one, a run starts from the tables as given, in a new folder under ``spark.checkpoint.dir``.
+    one, a run starts from the tables as given, in a scratch folder that is removed when the application ends.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None, **settings: object):
@@ -38,7 +38,7 @@ class Workspace:
         self.data_dir = str(data_dir)
         self.settings = Settings.load(spark, **settings)
         self.run_id = _new_id()
-        self.output = str(output or f"{scratch_folder(spark)}/rollbook-{self.run_id}").rstrip("/")
+        self.output = str(output or Folder(spark, scratch_folder(spark)).temporary()).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
         """A platform table with the changes stored in this workspace so far."""
