@@ -31,8 +31,11 @@ from rollbook.scratch import materialize
 # Rotated unit vectors are scaled by this and rounded. Their squared distances are then whole numbers that single
 # precision holds exactly, so all tasks agree on which block finds a pair first.
 SCALE = 2000
-PROBES_PER_STEP = 128
-PAIRS_PER_STEP = 8192
+ROWS_PER_STEP = 512
+TARGETS_PER_BOX = 256
+
+# Where more of the tested pairs are candidates, verifying all by matrix products is faster than picking them out.
+DENSE_SHARE = 0.05
 CELL = ("length", "block", "cell")
 
 # For each vector length and block, the edges between the cells along each axis.
@@ -74,22 +77,25 @@ def embedding_groups(
     ignored. The grid is fitted on ``grid_sample`` vectors; it, ``cell_rows`` and ``seed`` affect only the speed.
     """
     space = Subspaces(min_cosine, block_dimensions)
-    rows = vectors.select("vec_id", _usable(vectors).alias("vector"))
-    distinct = aggregate(rows.dropna(subset="vector"), ["vector"], first=F.min("vec_id"), copies=F.count("*"))
+    digest = F.struct(*(F.xxhash64(F.lit(half), "vector") for half in range(2)))
+    rows = vectors.select("vec_id", _usable(vectors).alias("vector")).withColumn("digest", digest)
+    copies = {"first": F.min("vec_id"), "copies": F.count("*")}
+    distinct = aggregate(rows.dropna(subset="vector"), ["digest", "vector"], **copies)
     numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "length": F.size("vector")})
     nodes = materialize(_rotated(numbered, seed))
 
-    places = materialize(_placed(nodes.drop("first"), space, _fit_grids(nodes, space, cell_rows, grid_sample)))
+    grids = _fit_grids(nodes, space, cell_rows, grid_sample)
+    places = materialize(_placed(nodes.drop("first", "digest"), space, grids))
     tiles = _tiled(places, cell_rows).groupBy(*CELL, "tile")
     found = materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, space), "node long, root long, links long"))
 
     counts = aggregate(found, ["node"], links=F.sum("links"))
     roots = connected_components(found.select("node", "root"))
-    linked = nodes.select("node", "first", "copies").join(counts, "node", "left").join(roots, "node", "left")
+    linked = nodes.select("node", "digest", "first", "copies").join(counts, "node", "left").join(roots, "node", "left")
     rooted = linked.withColumn("root", F.coalesce("root", "node"))
-    groups = with_group_totals(rooted, ["root"], smallest=F.min("first")).join(nodes.select("node", "vector"), "node")
+    groups = with_group_totals(rooted, ["root"], smallest=F.min("first"))
     component = F.coalesce("smallest", "vec_id")
-    return join_groups(rows, groups, ["vector"], "left").select(
+    return join_groups(rows, groups, ["digest"], "left").select(
         "vec_id",
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -159,8 +165,8 @@ def _placed(nodes: DataFrame, space: Subspaces, grids: Grids) -> DataFrame:
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, batch in _by_length(batches):
-            for start in range(0, len(batch), PROBES_PER_STEP):
-                some = batch.slice(start, PROBES_PER_STEP)
+            for start in range(0, len(batch), ROWS_PER_STEP):
+                some = batch.slice(start, ROWS_PER_STEP)
                 points, budgets = _points(some["point"]), space.budgets(length)
                 reached = (
                     _cells_in_reach(points[:, block], grids.get((length, number), []), budgets[number])
@@ -218,15 +224,15 @@ def _link_tile(tile: pa.Table, space: Subspaces) -> pa.Table:
     norms, blocks, budgets = np.linalg.norm(values, axis=1), space.blocks(length), space.budgets(length)
 
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for left, right in _range_join(points[:, blocks[block]], probes, targets, budgets[block]):
-        once = ~resides[left] | (left < right)
-        left, right = left[once], right[once]
-        close = np.vecdot(values[left], values[right]) / (norms[left] * norms[right]) >= space.min_cosine
-        left, right = left[close], right[close]
-        for earlier, budget in zip(blocks[:block], budgets, strict=False):
-            gaps = points[left, earlier] - points[right, earlier]
-            new = np.vecdot(gaps, gaps) > budget
-            left, right = left[new], right[new]
+    pieces = [np.ascontiguousarray(points[:, part]) for part in blocks[: block + 1]]
+    squares = [np.vecdot(piece, piece) for piece in pieces]
+    for left, right, found in _range_join(pieces[block], probes, targets, budgets[block]):
+        found &= ~resides[left] | (left < right)
+        found &= _products(values, left, right) / (norms[left] * norms[right]) >= space.min_cosine
+        for piece, square, budget in zip(pieces[:block], squares, budgets, strict=False):
+            if found.any():
+                found &= square[left] + square[right] - 2 * _products(piece, left, right) > budget
+        left, right = (side[found] for side in np.broadcast_arrays(left, right))
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         unite(roots, left, right)
@@ -236,14 +242,32 @@ def _link_tile(tile: pa.Table, space: Subspaces) -> pa.Table:
 
 def _range_join(
     points: np.ndarray, probes: np.ndarray, targets: np.ndarray, budget: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The probes and targets within squared distance ``budget`` of each other, a bounded number at a time."""
-    squares = np.vecdot(points, points)
-    weights = np.vstack([-2 * points[targets].T, squares[targets]])
-    padded = np.hstack([points, np.ones((len(points), 1), np.float32)])
-    for start in range(0, len(probes), PROBES_PER_STEP):
-        some = probes[start : start + PROBES_PER_STEP]
-        hits = np.flatnonzero(padded[some] @ weights <= np.float32(budget) - squares[some, None])
-        for first in range(0, len(hits), PAIRS_PER_STEP):
-            left, right = np.divmod(hits[first : first + PAIRS_PER_STEP], len(targets))
-            yield some[left], targets[right]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Probes and targets, side by side or as a column and a row, and which of these pairs are within ``budget``.
+
+    Targets are halved into small boxes, each of which meets only the probes that can reach it.
+    """
+    boxed, around = points.take(targets, axis=0), points.take(probes, axis=0)
+    low, high = boxed.min(axis=0, initial=np.inf), boxed.max(axis=0, initial=-np.inf)
+    gaps = around - around.clip(low, high)
+    probes = probes[np.vecdot(gaps, gaps) <= budget]
+    if len(targets) > TARGETS_PER_BOX:
+        for half in np.array_split(targets[np.argsort(boxed[:, np.argmax(high - low)])], 2):
+            yield from _range_join(points, probes, half, budget)
+        return
+    weights = np.vstack([-2 * boxed.T, np.vecdot(boxed, boxed)])
+    for start in range(0, len(probes), ROWS_PER_STEP):
+        some = probes[start : start + ROWS_PER_STEP]
+        near = points.take(some, axis=0)
+        slack = np.float32(budget) - np.vecdot(near, near)
+        within = np.hstack([near, np.ones((len(near), 1), np.float32)]) @ weights <= slack[:, None]
+        if np.count_nonzero(within) > DENSE_SHARE * within.size:
+            yield some[:, None], targets, within
+        else:
+            left, right = np.divmod(np.flatnonzero(within), len(targets))
+            yield some[left], targets[right], within[left, right]
+
+
+def _products(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    first, second = rows.take(left.ravel(), axis=0), rows.take(right, axis=0)
+    return first @ second.T if left.ndim == 2 else np.vecdot(first, second)
