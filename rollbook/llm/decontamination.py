@@ -23,6 +23,9 @@ from rollbook.scratch import materialize
 FULL_WEIGHT = 1000
 FLIPS_PER_BLOCK = 2
 
+# A Bloom filter of this many 64-bit words lets about one in 600 other shingles pass if it holds a million.
+FILTER_WORDS = 1 << 19
+
 
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, min_similarity: float = 0.8, radius: int = 17
@@ -83,7 +86,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshol
     vocabulary = lookup_side(items.select("shingle", "size", "weight").distinct())
 
     texts = docs.select(*identity(), word_list(whole_text()).alias("words"))
-    known = _shingles(texts, shingle_words).drop("size").join(vocabulary, "shingle")
+    known = _sieve(_shingles(texts, shingle_words).drop("size"), items).join(vocabulary, "shingle")
     places = materialize(_windows(known, threshold))
     contents = places.dropDuplicates(["window"]).select("window", "size", F.inline("shingles"))
     windows = materialize(aggregate(contents, ["window", "size", "shingle", "weight"], repeats=F.count("*")))
@@ -104,6 +107,14 @@ def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     return placed.withColumn("shingle", F.xxhash64(*words)).drop("words")
 
 
+def _sieve(shingles: DataFrame, items: DataFrame) -> DataFrame:
+    """Drop most shingles that no item has, so that a benchmark too large to broadcast shuffles little."""
+    word = F.col("shingle").bitwiseAND(FILTER_WORDS - 1).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(shingle, {low}) & 63))" for low in (46, 52, 58)))
+    probed = shingles.select("*", word).join(F.broadcast(aggregate(items, [word], bits=F.bit_or(bits))), "word")
+    return probed.where(F.col("bits").bitwiseAND(bits) == bits).drop("word", "bits")
+
+
 def _weighted_items(items: DataFrame, shingle_words: int) -> DataFrame:
     """Each item's distinct shingles. Wording that many items share, such as instructions, weighs little."""
     counted = aggregate(_shingles(items, shingle_words), ["item", "size", "shingle"], repeats=F.count("*"))

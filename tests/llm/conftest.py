@@ -5,6 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from rollbook.llm import corpus
+from rollbook.session import configured
+
 
 @pytest.fixture
 def no_python(monkeypatch):
@@ -17,3 +20,11 @@ def no_python(monkeypatch):
         save(writer, *given, **named)
 
     monkeypatch.setattr(DataFrameWriter, "save", checked)
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Treat every lookup table as too large to broadcast, as it would be for a very large corpus."""
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", -1)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

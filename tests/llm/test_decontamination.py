@@ -77,6 +77,7 @@ def test_the_index_finds_each_fingerprint_within_the_radius_once(spark, radius):
     assert tuples(found, "probe", "item", "distance") == [pair for pair in pairs if pair[2] <= radius]
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_odd_documents_and_items(spark):
     shouted = ITEMS[1].upper().replace(" ", ",\n")
     clean = [(1, None), (2, ""), (3, "too short"), (3, "too short"), (4, prose(50, 4))]

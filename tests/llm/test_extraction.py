@@ -116,6 +116,7 @@ def test_wandering_adverts_and_long_discussions_stay_out_of_the_article(spark):
     assert extracted(spark, pages) == ["\n".join(article(number)) for number in range(12)] * 2
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_articles_survive_on_hosts_full_of_copies_and_shared_lines(spark):
     shared = prose(60, "shared")
     stories = [article(5)] * 10 + [[*article(5), f"edit {n}"] for n in range(20)] + [

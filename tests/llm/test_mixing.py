@@ -58,6 +58,7 @@ def test_the_sample_has_the_target_shares_however_it_is_partitioned(spark, no_py
     assert tuples(mix(docs.repartition(7), targets, 0.3), "doc_id") == tuples(sample, "doc_id")
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_odd_rows_are_tagged_and_mixed(spark):
     texts = [
         None,

@@ -1,6 +1,7 @@
 """URL rules and host reputations."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.queries import URL_RULES, url_verdicts
@@ -23,6 +24,7 @@ def test_rules_decide_the_sample_as_stated(spark, samples, no_python):
     assert_same_rows(tuples(by_rule), stated(samples / "sf0.01", "pages", "url_rules"))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_odd_urls_and_rules(spark):
     long_host = "a." * 5000 + "net"
     cases = {
