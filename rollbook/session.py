@@ -38,7 +38,9 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     builder = SparkSession.builder.appName("rollbook").config(map=STARTUP_SETTINGS)
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config(map=LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": cores})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    set_defaults(spark, PLAN_SETTINGS)
+    return spark
 
 
 def in_utc(spark: SparkSession) -> SparkSession:
