@@ -45,6 +45,11 @@ def identity() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """Each document's identity, and all its columns in the struct ``row``."""
+    return docs.select(F.struct("*").alias("row"), *identity())
+
+
 def unpack(rows: DataFrame, /, **added: Column) -> DataFrame:
     """The fields of the struct ``row``, and then the ``added`` columns, which replace fields of the same name.
 
@@ -64,6 +69,5 @@ def lookup_side(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
 
 def filter_documents(docs: DataFrame, listed: DataFrame, *, keep: bool) -> DataFrame:
     """The rows of ``docs`` whose identity is among ``listed``, or those whose is not; all columns stay."""
-    packed = docs.select(F.struct("*").alias("row"), *identity()).alias("docs")
-    others = lookup_side(listed.select(*IDENTITY)).alias("listed")
-    return packed.join(others, same_keys("docs", "listed", IDENTITY), "semi" if keep else "anti").select("row.*")
+    packed, others = identified(docs).alias("docs"), lookup_side(listed.select(*IDENTITY)).alias("listed")
+    return unpack(packed.join(others, same_keys("docs", "listed", IDENTITY), "semi" if keep else "anti"))

@@ -16,6 +16,7 @@ MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?""", re.S
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -113,7 +114,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].hidden:
-            self._pieces.append(text := unescape(text))
+            self._pieces.append(text := unescape(OVERLONG_REFERENCE.sub("\ufffd", text)))
             self._linked += len(text) * self._open[-1].linked
             self._after_break &= text.isspace()
 

@@ -51,9 +51,10 @@ def _iban(text: str) -> str | None:
 
 def _address(text: str) -> str | None:
     try:
-        return ipaddress.ip_address(text).compressed
+        address = ipaddress.ip_address(text)
     except ValueError:
         return None
+    return address.packed.hex(":", 2) if address.version == 6 and address.ipv4_mapped else address.compressed
 
 
 # What stands before \K, such as a country code or the name of a secret, is context and stays.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rollbook.llm.batches import as_bytes, find_sorted, map_texts, unite
-from rollbook.llm.corpus import IDENTITY, filter_documents, identity, whole_text
+from rollbook.llm.corpus import IDENTITY, filter_documents, identified, identity, unpack, whole_text
 from rollbook.operators.graph import connected_components
 from rollbook.operators.keyed import aggregate, join_groups, union_all, with_group_totals
 from rollbook.scratch import materialize
@@ -57,7 +57,8 @@ def drop_near_duplicates(
     kept = filter_documents(docs, surplus, keep=False)
     if (repeated := surplus.where("leads")).isEmpty():
         return kept
-    return kept.union(filter_documents(docs, repeated, keep=True).dropDuplicates(["doc_id", "text"]))
+    copies = identified(filter_documents(docs, repeated, keep=True))
+    return kept.union(unpack(copies.dropDuplicates(list(IDENTITY))))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

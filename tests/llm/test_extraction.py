@@ -37,6 +37,7 @@ def links(seed: int) -> str:
     [
         ("<p>a<b>b</b> &amp;\n\tc&#233;<br>d<p>e &lt;p&gt; 1 < 2", ["ab & cé d", "e <p> 1 < 2"]),
         ("<title>t</title><script>x='</p>'</SCRIPT ><style>p{}</style><!-- <p>c --><P title='a>b'>kept", ["kept"]),
+        ("&#" + "9" * 5000 + ";&#xD800;", ["\ufffd\ufffd"]),
         ("a<br>b<br>\n<br/>c", ["a b", "c"]),
         ("<b><p>one</b> two</p>three<hr>four</div></p>", ["one two", "three", "four"]),
         ("<ul><li>a<ul><li>b<li>c</ul>d<li>e</ul><table><tr><td>f<td>g<tr><td>h", list("abcdefgh")),

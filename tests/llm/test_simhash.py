@@ -79,5 +79,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert tuples(kept, "doc_id", "text") == [(None, prose(40, 3)), (3, " "), (7, prose(40, 1)), (8, prose(40, 2))]
 
 
+def test_a_null_and_an_empty_text_under_one_id_are_copies(spark):
+    assert drop_near_duplicates(documents(spark, [(1, None), (1, "")])).count() == 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash_groups(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
