@@ -74,7 +74,7 @@ def embedding_groups(
     is the smallest vec_id reachable, and a row is ``kept`` if that is its own. Vectors that are null, empty or zero,
     or hold null or non-finite numbers, link with nothing; nor do vectors of different lengths. Repeated rows link
     with each other and are all returned. A null vec_id names only a group without any other id. Other columns are
-    ignored. The grid is fitted on ``grid_sample`` vectors; it, ``cell_rows`` and ``seed`` affect only the speed.
+    ignored. The grid is fitted on about ``grid_sample`` vectors; it, ``cell_rows`` and ``seed`` affect only speed.
     """
     space = Subspaces(min_cosine, block_dimensions)
     digest = F.struct(*(F.xxhash64(F.lit(half), "vector") for half in range(2)))
@@ -146,8 +146,8 @@ def _rotated(nodes: DataFrame, seed: int) -> DataFrame:
 
 def _fit_grids(nodes: DataFrame, space: Subspaces, cell_rows: int, sample_rows: int) -> Grids:
     """Halve one axis after the other at its quantiles, until a cell should hold at most ``cell_rows`` residents."""
-    sample = nodes.select("length", "point").orderBy(F.xxhash64("point")).limit(sample_rows).toArrow()
-    rows_per_sampled, grids = nodes.count() / max(len(sample), 1), {}
+    rows_per_sampled, grids = nodes.count() // sample_rows + 1, {}
+    sample = nodes.where(F.xxhash64("digest") % rows_per_sampled == 0).select("length", "point").toArrow()
     for length, batch in _by_length(sample.combine_chunks().to_batches()):
         halvings = max(0, ceil(log2(len(batch) * rows_per_sampled / cell_rows)))
         for number, block in enumerate(space.blocks(length)):

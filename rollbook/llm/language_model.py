@@ -34,7 +34,9 @@ SMOOTHING = 0.1
 MIN_CONTEXT_COUNT = 200
 TOKENS_PER_STEP = 4096
 WORDS_PER_COUNT = 1 << 20
-ROWS_PER_SHARD = 1 << 12
+
+# Weights are averaged in shards of table rows, which narrow as replicas multiply so that no task gets too many.
+ROWS_PER_SHARD, CHANGES_PER_SHARD = 1 << 12, 1 << 22
 
 
 @dataclass(frozen=True)
@@ -177,7 +179,7 @@ def train_language_model(
     replicas = cores * max(1, ceil(texts.rdd.getNumPartitions() / (rounds * cores)))
     for number in range(rounds):
         portion = texts.where(F.pmod(F.xxhash64("text"), rounds) == number)
-        predictor = _train_round(portion.coalesce(replicas), predictor, rate)
+        predictor = _train_round(portion, replicas, predictor, rate)
     return LanguageModel(predictor, counts.where(~is_common).drop("ending"), tokens, distinct)
 
 
@@ -265,10 +267,10 @@ def _unigram_predictor(
     return Predictor(features, words, counts, outputs, ending_outputs, shares, weights, np.zeros(len(weights)))
 
 
-def _train_round(texts: DataFrame, predictor: Predictor, rate: float) -> Predictor:
+def _train_round(texts: DataFrame, replicas: int, predictor: Predictor, rate: float) -> Predictor:
     """Let each task train a copy, and average the changes of each table row by how often the tasks used it."""
     shared = texts.sparkSession.sparkContext.broadcast(vars(predictor))
-    width = predictor.weights.shape[1]
+    width, shard_rows = predictor.weights.shape[1], min(ROWS_PER_SHARD, ceil(CHANGES_PER_SHARD / replicas))
     record = np.dtype([("row", "<i4"), ("uses", "<f4"), ("change", "<f2", width)])
     schema = "shard long, changes binary"
 
@@ -278,13 +280,13 @@ def _train_round(texts: DataFrame, predictor: Predictor, rate: float) -> Predict
         for batch in text_slices(batches):
             replica.learn(Tokens.of(batch["text"]), rate)
         uses = replica.updates - start.updates
-        for first in range(0, len(uses), ROWS_PER_SHARD):
-            if len(rows := first + np.flatnonzero(uses[first : first + ROWS_PER_SHARD])):
+        for first in range(0, len(uses), shard_rows):
+            if len(rows := first + np.flatnonzero(uses[first : first + shard_rows])):
                 changes = np.rec.fromarrays([rows, uses[rows], replica.weights[rows] - start.weights[rows]], record)
                 yield pa.record_batch({"shard": [first], "changes": [changes.tobytes()]})
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses, squares, sums = np.zeros(ROWS_PER_SHARD), np.zeros(ROWS_PER_SHARD), np.zeros((ROWS_PER_SHARD, width))
+        uses, squares, sums = np.zeros(shard_rows), np.zeros(shard_rows), np.zeros((shard_rows, width))
         for batch in batches:
             first = batch["shard"][0].as_py()
             for packed in batch["changes"]:
@@ -298,7 +300,7 @@ def _train_round(texts: DataFrame, predictor: Predictor, rate: float) -> Predict
         mixed = np.rec.fromarrays([first + rows, squares[rows] / uses[rows], sums[rows] / uses[rows, None]], record)
         yield pa.record_batch({"shard": [first], "changes": [mixed.tobytes()]})
 
-    shards = texts.mapInArrow(train, schema).groupBy("shard").applyInArrow(average, schema).toArrow()
+    shards = texts.coalesce(replicas).mapInArrow(train, schema).groupBy("shard").applyInArrow(average, schema).toArrow()
     shared.destroy()
     changes = np.frombuffer(b"".join(shards["changes"].to_pylist()), record)
     weights, updates = predictor.weights.copy(), predictor.updates.copy()
