@@ -163,8 +163,12 @@ def filter_lookups(requests: DataFrame, members: DataFrame) -> DataFrame:
     leading = requests.select("request_id", "filters", most_selective.alias("lead")).withColumn("field", lead["name"])
     exact = leading.where(lead["operator"] == "=").withColumn("text", lead["value"])
     texts = members.select(F.explode("fields").alias("field", "text")).distinct()
-    ranged = leading.where(lead["operator"] != "=").join(texts, "field").where(_passes(F.col("text"), lead))
-    return exact.unionByName(ranged).drop("lead")
+    # There are only five fields, so their texts are salted to spread the comparisons.
+    salts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    ranged = leading.where(lead["operator"] != "=").withColumn("salt", every_salt)
+    tried = ranged.join(texts.withColumn("salt", F.pmod(F.hash("text"), salts)), ["field", "salt"])
+    return exact.unionByName(tried.where(_passes(F.col("text"), lead)).drop("salt")).drop("lead")
 
 
 def select_members(requests: DataFrame, members: DataFrame) -> DataFrame:

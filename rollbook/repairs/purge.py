@@ -36,8 +36,9 @@ def deleted_user_purge(
 ) -> DataFrame:
     """Remove the rows of users who no longer have an account, and their ids from events and certificates.
 
-    An affected table is stored anew, so that no current file holds them; retention can then remove the superseded
-    ones. Guests never had an account and stay. A dry run, the default, only counts. Returns an account per table.
+    An affected table is stored anew and no longer follows its source, so that no current file holds them; retention
+    can then remove the superseded ones. Guests never had an account and stay. A dry run, the default, only counts.
+    Returns an account per table.
     """
     workspace = Workspace(spark, data_dir, output)
     owned = (workspace.read(trace.table).select(trace.user.alias("person")) for trace in traces() if not trace.blank)

@@ -57,7 +57,7 @@ class Table:
     ``keys`` name what a write replaces. They need not be unique: keyed and partitioned by a day, a table is replaced
     folder by folder. ``origin`` is the content under the writes, and may change. A write with a ``label`` happens at
     most once, which makes a replayed streaming portion harmless. With a ``sink``, the format and options of a
-    connector that upserts by key, updates and new rows go there instead.
+    connector that upserts by key, updates and new rows go there instead; deletions, which it cannot take, stay here.
     """
 
     spark: SparkSession

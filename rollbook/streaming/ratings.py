@@ -34,7 +34,8 @@ def in_cells(signals: DataFrame) -> DataFrame:
 def match_ratings(signals: DataFrame) -> DataFrame:
     """For all signals of some cells: each rating with the distinct ``plays`` before it and the ``last_play``.
 
-    A play counts from its time until it is too old, or until a row with the same id takes over from it.
+    A play counts from its time until it is too old, or until a row with the same id takes over from it. Changes
+    are summed per instant first, so the clock bounds the rows of a cell, however busy its actor is.
     """
     distinct = aggregate(
         signals, [*CELL, "mid", "ets", F.col("rating").isNull().alias("is_play")], rating=F.max("rating")
@@ -43,15 +44,14 @@ def match_ratings(signals: DataFrame) -> DataFrame:
     repeated = F.lead("ets").over(Window.partitionBy(*CELL, "mid", "is_play").orderBy("ets"))
     counted = F.array(record(at=F.col("ets"), change=1), record(at=F.col("until"), change=-1))
     steps = F.when(F.col("is_play"), counted).otherwise(F.array(record(at=F.col("ets"), change=0)))
-    timeline = distinct.withColumn("until", F.least(too_old, repeated)).select("*", F.inline(steps))
-
-    so_far = Window.partitionBy(*CELL).orderBy("at")
-    running = timeline.withColumns(
-        {"plays": F.sum("change").over(so_far), "latest": F.max(F.when(F.col("change") == 1, F.col("at"))).over(so_far)}
-    )
-    return running.where(~F.col("is_play")).withColumnRenamed("ets", "rated_at").select(
-        *RATING, "rating", "plays", F.when(F.col("plays") > 0, F.col("latest")).alias("last_play")
-    )
+    changes = distinct.withColumn("until", F.least(too_old, repeated)).select(*CELL, F.inline(steps))
+    began = F.max(F.when(F.col("change") == 1, F.col("at")))
+    timeline = aggregate(changes, [*CELL, F.col("at").alias("ets")], change=F.sum("change"), began=began)
+
+    so_far = Window.partitionBy(*CELL).orderBy("ets")
+    running = timeline.withColumns({"plays": F.sum("change").over(so_far), "latest": F.max("began").over(so_far)})
+    rated = distinct.where(~F.col("is_play")).join(running, [*CELL, "ets"]).withColumnRenamed("ets", "rated_at")
+    return rated.select(*RATING, "rating", "plays", F.when(F.col("plays") > 0, F.col("latest")).alias("last_play"))
 
 
 def track_rating_plays(spark: SparkSession, data_dir: str, *, inbox: str, output: str) -> DataFrame:
