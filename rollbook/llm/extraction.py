@@ -146,7 +146,8 @@ def _article(page: Page, slots: list[int], template: Collection[int], fresh: Map
     openers = {box: block for block in reversed(page.blocks) for box in _container(block.node).lineage()}
     captioned = {box for box, block in openers.items() if slots[block.node.place] in template}
     core, sections = _core_sections(content, slots, fresh, captioned)
-    furniture = captioned.difference(*(section.lineage() for section in sections))
+    spine = {node for section in sections for node in section.lineage()}
+    furniture = captioned - spine
     around = [node for node in core.lineage() if all(node in section.lineage() for section in sections)]
     region = next((node for node in around if node.tag == "article"), around[0])
 
@@ -158,6 +159,9 @@ def _article(page: Page, slots: list[int], template: Collection[int], fresh: Map
 
     kept = list(filter(is_kept, page.blocks))
     inside = [number for number, block in enumerate(kept) if region in block.node.lineage()]
+    if region.tag != "article" and any(block.node.tag == "p" and block.node.parent is core for block in content):
+        # Where no markup says how far a run of paragraphs goes, the boxes before and after it do not belong to it.
+        inside = [n for n in inside if all(node in spine or node.tag != "div" for node in kept[n].node.lineage())]
     headlines = [number for number, block in enumerate(kept[: inside[-1] + 1]) if block.node.tag == "h1"]
     return kept[min([inside[0], *headlines[-1:]]) : inside[-1] + 1]
 

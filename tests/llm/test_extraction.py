@@ -92,16 +92,20 @@ def test_templates_are_learned_where_the_markup_says_nothing(spark):
     def cells(number: int, title: str, *body: str) -> str:
         return f"<h1>{title}</h1><table><tr><td><p>{about}</p>{links(number)}<td>{paragraphs(body)}</table><p>{plea}"
 
+    def flat(number: int, title: str, *body: str) -> str:
+        advert, remark = (f"<div>{prose(20, (number, kind))}</div>" for kind in ("advert", "remark"))
+        return f"{links(0)}{advert}<h1>{title}</h1>{paragraphs(body)}{remark}<p>{about}"
+
     def sections(number: int, title: str, *body: str) -> str:
         parts = "".join(f"<section><p>{line}</p></section>" for line in body)
         return f"<h1>{plea}</h1><div class=x{number}><h1>{title}</h1>{parts}</div><div class=y>{about}</div>"
 
     pages = [
         (f"http://{site.__name__}.example/", site(n, *article(n)))
-        for site in (boxes, cells, sections)
+        for site in (boxes, cells, flat, sections)
         for n in range(12)
     ]
-    assert extracted(spark, pages) == ["\n".join(article(n)) for n in range(12)] * 3
+    assert extracted(spark, pages) == ["\n".join(article(n)) for n in range(12)] * 4
 
 
 def test_wandering_adverts_and_long_discussions_stay_out_of_the_article(spark):
