@@ -127,6 +127,9 @@ def train_toxicity_model(
     sample = sample.filter(_first_of_its_kind(sample["text"].combine_chunks(), sample["toxic"].to_numpy()))
     toxic = sample["toxic"].to_numpy()
     model = fit(sample["text"].combine_chunks(), toxic, hidden, rounds, steps, np.random.default_rng(seed))
+    # Arrow would hold on to the sample's working memory for the rest of the application.
+    del sample
+    pa.default_memory_pool().release_unused()
     if 0 < toxic.sum() < len(toxic):
         classes = totals(marks, toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
         model.network["offset"] += log(classes["toxic"] / classes["clean"])
