@@ -4,7 +4,6 @@ import random
 import re
 import unicodedata
 from collections import Counter
-from dataclasses import replace
 from datetime import date
 from urllib.parse import unquote_plus
 
@@ -133,7 +132,8 @@ def test_contacts_survive_encryption_and_bad_values_stay(spark, evaluate):
 
     bad = [None, "", "plain@mail.example", "abcd", stored[0][:-5], stored[0][:64]]
     assert evaluate(lambda text: readable_contact(text, settings), bad) == bad
-    for other in (replace(settings, contact_key="another-16-bytes"), replace(settings, contact_salt="axb (c")):
+    for change in ({"contact_key": "another-16-bytes"}, {"contact_salt": "axb (c"}):
+        other = Settings.load(spark, **change)
         assert evaluate(lambda text, other=other: decrypt(text, other), stored) == [None] * len(stored)
 
 
