@@ -9,6 +9,7 @@ from rollbook.functions.json import parse_object
 from rollbook.functions.nested import id_of_type
 from rollbook.functions.text import has_text, or_empty
 from rollbook.operators.keyed import aggregate
+from rollbook.operators.membership import among
 from rollbook.plans.courses import self_assessments
 from rollbook.settings import Settings
 
@@ -58,7 +59,7 @@ def answers(events: DataFrame, catalog: DataFrame, settings: Settings) -> DataFr
     assessed = learner_events(events.where(F.col("eid") == "ASSESS")).withColumns(
         {"content_id": F.col("object_id"), "attempt_id": or_empty(id_of_type("cdata", "AttemptId"))}
     )
-    return assessed.join(self_assessments(catalog, settings), "content_id", "left_semi")
+    return among(assessed, self_assessments(catalog, settings), ["content_id"], ["actor_id", "ets"])
 
 
 def graded_answers(events: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.keyed import aggregate
+from rollbook.operators.membership import among
 from rollbook.plans.batches import BATCH
 from rollbook.plans.enrolments import ENROLMENT, active, enrolment_time, outcome_counts, outcome_flags
 from rollbook.plans.places import user_places
@@ -23,9 +24,8 @@ def track_batch_summary(spark: SparkSession, data_dir: str, *, inbox: str, outpu
     # Resolved once per run; left lazy, the users' place lists would be parsed again for every portion.
     users, locations = workspace.read("user_account"), workspace.read("geo_location")
     states = materialize(user_places(users, locations, ["state"]).dropna())
-    batches = materialize(workspace.read("course_batch").select(*BATCH))
     arriving = active(read_inbox(workspace, inbox, "user_enrolments"))
     enrolments = arriving.select(*ENROLMENT, *outcome_flags(), enrolment_time().alias("enrolled_at"))
-    placed = enrolments.join(batches, BATCH, "left_semi").join(states, "userid", "left")
+    placed = among(enrolments, workspace.read("course_batch"), BATCH, ["userid"]).join(states, "userid", "left")
     counts = aggregate(placed.fillna(""), [*BATCH, "state"], **outcome_counts(), last_enrolled=F.max("enrolled_at"))
     return keep_current(workspace, "batch_summary", counts, [*BATCH, "state"])

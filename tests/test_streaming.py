@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook.operators import membership
 from rollbook.session import configured
 from rollbook.sinks.table import Table
 from rollbook.sources.schemas import SCHEMAS
@@ -155,3 +156,18 @@ def test_a_message_counts_once_in_each_session_that_has_it(arrive):
     assert tuples(arrive(track_learner_sessions, first), "events") == [(1,), (1,)]
     second = [rows.event("bridge", march("11:00")), rows.event("m", march("12:00"))]
     assert tuples(arrive(track_learner_sessions, second), "events") == [(2,)]
+
+
+def test_a_hot_key_is_spread_over_tasks_where_the_known_keys_are_too_many_to_broadcast(platform, tmp_path, monkeypatch):
+    monkeypatch.setattr(membership, "BROADCAST_BYTES", 0)
+    arrived = [rows.enrolment(f"u{number}", batchid) for number in range(200) for batchid in ("007", "unknown", None)]
+    write_rows(tmp_path / "inbox" / "0.parquet", "user_enrolments", arrived)
+    workspace, seen = platform.fill(course_batch=[rows.batch()] * 2).workspace(), []
+    stream = read_inbox(workspace, str(tmp_path / "inbox"), "user_enrolments")
+    kept = membership.among(stream, workspace.read("course_batch"), ["courseid", "batchid"], ["userid"])
+    placed = kept.selectExpr("batchid", "spark_partition_id()")
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(workspace.spark, unaided):
+        catch_up(workspace, "known", placed, lambda portion, _: seen.extend(tuples(portion)))
+    batches, tasks = zip(*seen)
+    assert batches == ("007",) * 200 and max(map(tasks.count, tasks)) < 100
