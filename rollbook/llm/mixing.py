@@ -13,9 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.nested import lookup
 from rollbook.llm.corpus import lookup_side, unpack, whole_text, word_list
-from rollbook.operators.keyed import aggregate, join_groups, totals
-from rollbook.scratch import materialize
+from rollbook.operators.keyed import aggregate, join_groups, totals, union_all, with_group_totals
+from rollbook.scratch import Passes, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -88,57 +89,83 @@ def rake(
         raise ValueError("Mixing needs at least one margin and a token share above 0 and up to 1.")
     keys = _margin_keys(targets)
     cells = materialize(aggregate(docs, _margins(targets), n_tokens=F.sum(F.greatest("n_tokens", F.lit(0)))))
-    size = totals(cells, cells=F.count("*"), tokens=F.zeroifnull(F.sum("n_tokens")))
-    budget, tasks = token_share * size["tokens"], size["cells"] // CELLS_PER_TASK + 1
-
-    fitted = cells.coalesce(tasks).withColumn("weight", F.lit(float(token_share)))
-    for key, target in zip(keys, targets.values(), strict=True):
-        fitted = _with_quota(fitted, key, target, budget)
+    values = materialize(union_all(*(_claims(cells, *margin) for margin in zip(keys, targets.values(), strict=True))))
+    size = totals(
+        values,
+        cells=F.zeroifnull(F.sum(_of_margin(keys[0], F.col("cells")))),
+        tokens=F.zeroifnull(F.sum(_of_margin(keys[0], F.col("supply")))),
+        **{key: F.zeroifnull(F.max(_of_margin(key, F.col("cells")))) for key in keys},
+    )
+    budget, tasks, passes = token_share * size["tokens"], size["cells"] // CELLS_PER_TASK + 1, Passes(docs.sparkSession)
     probability = F.least("weight", F.lit(1.0))
-    drawn = {key: F.sum(probability * F.col("n_tokens")).over(Window.partitionBy(key)) for key in keys}
-    gap = F.greatest(F.lit(0.0), *(F.abs(drawn[key] - F.col(f"{key}_quota")) for key in keys)) / max(budget, 1)
+
+    def with_drawn(rows: DataFrame, key: str) -> DataFrame:
+        """Add the tokens now ``drawn`` for the cell's value; in a window only if every value's cells fit a task."""
+        tokens = F.sum(probability * F.col("n_tokens"))
+        if size[key] <= CELLS_PER_TASK:
+            return rows.withColumn("drawn", tokens.over(Window.partitionBy(key)))
+        return with_group_totals(passes.materialize(rows.drop("drawn")), [key], drawn=tokens)
+
+    fitted, quotas = cells.withColumn("weight", F.lit(float(token_share))), _quotas(values, keys, budget)
+    for key in keys:
+        own = quotas.where(F.col("margin") == key).select("value", "quota", "claim").toDF(key, f"{key}_quota", "claim")
+        fitted = join_groups(fitted, own, [key]).withColumn("weight", F.col("weight") * F.signum("claim")).drop("claim")
 
     missed = float("inf")
     for _ in range(0, max_sweeps, SWEEPS_PER_JOB):
+        fitted = fitted.coalesce(tasks).withColumn("gap", F.lit(0.0))
         for key in keys * SWEEPS_PER_JOB:
-            factor = F.coalesce(F.try_divide(f"{key}_quota", drawn[key]), F.lit(1.0))
-            fitted = fitted.withColumn("weight", F.col("weight") * factor)
-        fitted = materialize(fitted.withColumn("gap", gap)).coalesce(tasks)
+            factor = F.coalesce(F.try_divide(f"{key}_quota", "drawn"), F.lit(1.0))
+            fitted = with_drawn(fitted, key).withColumn("weight", F.col("weight") * factor)
+        for key in keys:
+            gap = F.abs(F.col("drawn") - F.col(f"{key}_quota")) / max(budget, 1)
+            fitted = with_drawn(fitted, key).withColumn("gap", F.greatest("gap", gap))
+        fitted = passes.materialize(fitted)
         before, missed = missed, totals(fitted, gap=F.zeroifnull(F.max("gap")))["gap"]
         if missed <= tolerance or before - missed < tolerance / 10:
             break
     if missed > tolerance:
         logger.warning("The mixing targets are missed by up to %.2f%% of the sample.", 100 * missed)
-    values = (F.col(key).alias(name) for key, name in zip(keys, targets, strict=True))
-    return fitted.select(*values, "n_tokens", F.round(probability, 12).alias("probability"))
+    named = (F.col(key).alias(name) for key, name in zip(keys, targets, strict=True))
+    return fitted.select(*named, "n_tokens", F.round(probability, 12).alias("probability"))
 
 
-def _with_quota(cells: DataFrame, key: str, target: Target, budget: float) -> DataFrame:
-    """Add ``<key>_quota``, the tokens to draw for the cell's value of one margin.
-
-    Values get tokens in proportion to their claim until they run out. Taking them in the order in which they do,
-    the tokens per claim are the highest that any cut between exhausted and other values would give.
-    """
-    supply = F.col("supply")
+def _claims(cells: DataFrame, key: str, target: Target) -> DataFrame:
+    """For each ``value`` of one ``margin``: its ``cells``, its ``supply`` of tokens and its ``claim`` on the sample."""
+    value = F.col("value")
     if isinstance(target, Mapping):
-        named = {str(value): float(share) for value, share in target.items() if value is not None}
+        named = {str(name): float(share) for name, share in target.items() if name is not None}
         shares = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))
-        listed = F.when(F.col(key).isNull(), target.get(None)).otherwise(F.try_element_at(shares, F.col(key)))
+        listed = F.when(value.isNull(), target.get(None)).otherwise(F.try_element_at(shares, value))
         claim = F.coalesce(listed, F.lit(0.0))
     else:
-        claim = F.pow(F.greatest(supply, F.lit(1)), target)
-    valued = cells.withColumn("supply", F.sum("n_tokens").over(Window.partitionBy(key))).withColumn("claim", claim)
-
-    usable = F.when(F.col("claim") > 0, F.col("n_tokens")).otherwise(0)
-    in_order = Window.partitionBy(F.col("claim") > 0).orderBy(F.try_divide(supply, "claim"), key)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    own_claim = F.zeroifnull(F.try_divide(F.col("claim") * usable, supply))
-    all_claims = F.sum(own_claim).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    open_claims = F.greatest(all_claims - F.zeroifnull(F.sum(own_claim).over(so_far)), own_claim)
-    level = F.when(usable > 0, F.try_divide(budget - F.zeroifnull(F.sum(usable).over(so_far)), open_claims))
-    highest = F.zeroifnull(F.max("level").over(Window.partitionBy(F.col("claim") > 0)))
-    quoted = valued.withColumn("level", level).withColumn(f"{key}_quota", F.least(supply, F.col("claim") * highest))
-    return quoted.withColumn("weight", F.col("weight") * F.signum("claim")).drop("supply", "claim", "level")
+        claim = F.pow(F.greatest("supply", F.lit(1)), target)
+    values = aggregate(cells, [F.col(key).alias("value")], cells=F.count("*"), supply=F.sum("n_tokens"))
+    return values.withColumns({"margin": F.lit(key), "claim": claim})
+
+
+def _quotas(values: DataFrame, keys: Sequence[str], budget: float) -> DataFrame:
+    """Add each value's ``quota``: in every margin, values share the budget by their claims until they run out.
+
+    The tokens per claim start at 0. Each pass deals what the exhausted values leave to the others, which may exhaust
+    more of them. That is Newton's method on a concave function, so it ends, exactly, after a few passes.
+    """
+    supply, claim, levels = F.col("supply"), F.col("claim"), dict.fromkeys(keys, 0.0)
+    while True:
+        asked = claim * lookup(levels, F.col("margin"))
+        given, open_claim = F.when(supply <= asked, supply).otherwise(0), F.when(supply > asked, claim)
+        per_claim = {
+            key: F.try_divide(budget - F.sum(_of_margin(key, given)), F.sum(_of_margin(key, open_claim)))
+            for key in keys
+        }
+        found = totals(values, **per_claim)
+        if not (risen := {key: found[key] for key in keys if (found[key] or 0) > levels[key] * (1 + 1e-12)}):
+            return values.withColumn("quota", F.least(supply, asked))
+        levels |= risen
+
+
+def _of_margin(key: str, figure: Column) -> Column:
+    return F.when(F.col("margin") == key, figure)
 
 
 def _margin_keys(targets: Mapping[str, Target]) -> list[str]:

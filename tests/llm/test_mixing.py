@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rollbook.llm import mixing
 from rollbook.llm.mixing import mix, rake, tag_topics
 from tests.llm.support import documents, prose, with_extras
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 def shares(rows, margin, amount) -> dict:
@@ -28,6 +30,20 @@ def test_raking_agrees_with_plain_proportional_fitting(spark, no_python):
     assert [row[-1] for row in tuples(raked)] == pytest.approx((fitted / tokens).ravel(), rel=1e-5)
 
 
+@pytest.mark.usefixtures("no_broadcasts", "no_python")
+def test_values_with_more_cells_than_a_task_holds_are_raked_alike_without_a_window(spark, monkeypatch):
+    cells = spark.range(600).selectExpr("id div 3 AS source", "id % 3 AS lang", "1 + id * id % 997 AS n_tokens")
+    targets = {"source": 0.0, "lang": {0: 2, 1: 1, 2: 1}}
+    expected = tuples(rake(cells, targets, 0.5, max_sweeps=5))
+    assert any(probability == 1 for *_, probability in expected)
+
+    windowed, partition_by = set(), Window.partitionBy
+    monkeypatch.setattr(Window, "partitionBy", lambda key: windowed.add(key) or partition_by(key))
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", 100)
+    assert_same_rows(tuples(rake(cells, targets, 0.5, max_sweeps=5)), expected)
+    assert windowed == {"margin_0"}
+
+
 def test_a_value_that_runs_out_gives_all_and_one_without_share_nothing(spark):
     supply = [("large", 10_000), ("middle", 1000), ("small", 100), (None, 900), ("unwanted", 8000), ("blank", None)]
     target = {"large": 1, "middle": 1, "small": 1, None: 0.25, "blank": 1, "absent": 9}
