@@ -26,6 +26,9 @@ COMPOUND_SUFFIXES = (
 LEVELS = ("suffix", "domain", "site")
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 1000.0
 
+# The cube root of a gamma variable of smaller shape is far from normal, so its relative spread is taken from this one.
+SMALLEST_SHAPE = 0.2
+
 # DNS allows no name of more labels, so neither a rule nor a suffix has more.
 MAX_LABELS = 127
 
@@ -92,8 +95,8 @@ def host_reputation(
 ) -> DataFrame:
     """For rows of ``host`` and ``bad`` (null if unlabelled): each host's posterior ``bad_rate`` and its bounds.
 
-    Each bound holds with ``confidence`` in the normal approximation of the beta posterior. Hosts that differ only
-    in user, port or a final dot are one site. An IP address is its own domain, and all of them share a suffix.
+    Each bound holds with ``confidence``; see ``beta_lower_bound``. Hosts that differ only in user, port or a final
+    dot are one site. An IP address is its own domain, and all of them share a suffix.
     """
     counted = aggregate(evidence, ["host"], pages=F.count("bad"), bad=F.count_if("bad"))
     hosts = stored = materialize(_with_levels(counted, suffixes))
@@ -111,14 +114,30 @@ def host_reputation(
         strength = _prior_strength(hosts.where(F.col("host") == F.col(f"{level}_first")), pages, bad, prior)
         alpha, weight = strength * prior + bad, strength + pages
 
-    rate = F.col("bad_rate")
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt(rate * (1 - rate) / (weight + 1))
-    bounds = {
-        "bad_rate_low": F.greatest(rate - margin, F.lit(0.0)),
-        "bad_rate_high": F.least(rate + margin, F.lit(1.0)),
+    posteriors = hosts.withColumns({"alpha": alpha, "beta": weight - alpha})
+    alpha, beta = F.col("alpha"), F.col("beta")
+    rates = {
+        "bad_rate": alpha / (alpha + beta),
+        "bad_rate_low": beta_lower_bound(alpha, beta, confidence),
+        "bad_rate_high": 1 - beta_lower_bound(beta, alpha, confidence),
     }
-    rated = hosts.withColumn("bad_rate", alpha / weight).withColumns(bounds)
-    return rated.select("host", "domain", "suffix", "pages", "bad", "bad_rate", *bounds)
+    return posteriors.withColumns(rates).select("host", "domain", "suffix", "pages", "bad", *rates)
+
+
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """The rate that a beta variable exceeds with ``confidence``, which must be one half or more.
+
+    Its odds are a ratio of two gamma variables, whose cube roots are nearly normal (Paulson, 1942). Unlike a normal
+    curve for the rate itself, this follows the skew that a posterior has after few pages.
+    """
+    if not 0.5 <= confidence < 1:
+        raise ValueError("The confidence must be at least 0.5 and below 1.")
+    z = NormalDist().inv_cdf(confidence)
+    # The variances of the two cube roots; their means are 1 less these.
+    a, b = (1 / (9 * F.greatest(shape, F.lit(SMALLEST_SHAPE))) for shape in (alpha, beta))
+    room = F.greatest((1 - a) ** 2 - z * z * a, F.lit(0.0))
+    root = room / ((1 - a) * (1 - b) + z * F.sqrt(room * b + (1 - b) ** 2 * a))
+    return 1 - F.zeroifnull(F.try_divide(beta, beta + alpha * root**3))
 
 
 def _prior_strength(members: DataFrame, pages: Column, bad: Column, prior: Column) -> float:

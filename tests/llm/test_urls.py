@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.queries import URL_RULES, url_verdicts
-from rollbook.llm.urls import content_outcomes, host_reputation, judge_urls
+from rollbook.llm.urls import beta_lower_bound, content_outcomes, host_reputation, judge_urls
 from tests.llm.support import prose, stated, with_extras
 from tests.support import assert_same_rows, tuples
 
@@ -76,6 +76,16 @@ def test_shrunken_rates_are_nearer_the_truth_and_their_bounds_hold(spark):
     assert 0.85 < np.mean((low <= rates) & (rates <= high)) < 0.96
 
 
+@pytest.mark.parametrize("confidence", [0.9, 0.95])
+def test_bounds_follow_the_skew_of_posteriors_with_few_pages(spark, confidence):
+    shapes = [0.001, 0.3, 1.0, 2.0, 5.0, 40.0, 100_000.0]
+    posteriors = [(alpha, beta) for alpha in shapes for beta in shapes if alpha + beta >= 2]
+    bound = beta_lower_bound(F.col("alpha"), F.col("beta"), confidence)
+    chance = np.random.default_rng(0)
+    for alpha, beta, low in tuples(spark.createDataFrame(posteriors, ["alpha", "beta"]).withColumn("low", bound)):
+        assert low == pytest.approx(np.quantile(chance.beta(alpha, beta, 100_000), 1 - confidence), abs=0.02)
+
+
 def test_content_outcomes(spark):
     htmls = [f"<p>{prose(80, 0)}&nbsp;</p>", f"<script>{prose(80, 0)}", prose(80, 0).replace(" ", "### "), "", None]
     pages = spark.createDataFrame(list(enumerate(htmls)), "page_id long, html string")
