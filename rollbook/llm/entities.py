@@ -1,4 +1,4 @@
-"""Detecting personal data in one text: names, contacts, account numbers, network addresses and secrets."""
+"""Detecting personal data in one text: names, contacts, account numbers, street and network addresses, secrets."""
 
 from __future__ import annotations
 
@@ -11,6 +11,19 @@ from typing import NamedTuple
 
 import regex
 
+FEMALE_NAME, MALE_NAME, FAMILY_NAME = "female_name", "male_name", "family_name"
+
+# A given name whose gender its text does not tell. The corpus as a whole decides it.
+GIVEN_NAME = "given_name"
+
+# Lower-case words that may stand before a family name.
+PARTICLES = "van der|van den|von der|de la|van|von|del|de|du|da|di|bin|ibn"
+
+# The words of an address that say what kind of street it is; German attaches them to the name.
+STREET_WORDS = (
+    r"\b(?:street|road|lane|drive|avenue|boulevard|rue|calle|avenida|de|del|des|du|la)\b|(?:straße|gasse|allee)\b"
+)
+
 
 class Mention(NamedTuple):
     """A span of text. All spellings of one entity have the same ``kind`` and ``value``."""
@@ -41,6 +54,11 @@ def _signs(text: str) -> str:
     return "".join(filter(str.isalnum, text))
 
 
+def _folded(text: str) -> str:
+    """Lower case of the same length."""
+    return "".join(sign.lower()[0] for sign in text)
+
+
 def _card(text: str) -> str | None:
     return None if luhn_sum(digits := _signs(text)) % 10 else digits
 
@@ -84,6 +102,14 @@ FORMATS = {
         r"|[0-9]{1,5}\K[0-9]{10})\b",
         _signs,
     ),
+    "street": Format(
+        r" (?:Street|Road|Lane|Drive|[Aa]venue|[Bb]oulevard)|\d,? rue |(?:straße|gasse|allee) \d|Calle |Avenida ",
+        r"\b[0-9]{1,5}(?: \p{Lu}\p{Ll}+){1,3} (?:Street|Road|Lane|Drive|Avenue|Boulevard)\b"
+        r"|\b[0-9]{1,4},? (?:rue|avenue|boulevard)(?: de la| des?| du)?(?: \p{Lu}[\p{L}-]+){1,3}"
+        r"|\b\p{Lu}\p{Ll}{2,30}(?:straße|gasse|allee) [0-9]{1,4}(?![.-]?\w)"
+        r"|\b(?:Calle|Avenida)(?: de la| del?)?(?: \p{Lu}\p{Ll}+){1,3},? [0-9]{1,4}(?![.-]?\w)",
+        _folded,
+    ),
 }
 
 
@@ -97,7 +123,7 @@ def standard_names() -> dict:
 
 
 class Detector:
-    """Finds ``FORMATS``, and people by a title or a listed given name before a family name."""
+    """Finds ``FORMATS``, and names of up to four parts that follow a title or begin with a listed given name."""
 
     def __init__(self, names: Mapping):
         self.scripts = {
@@ -107,12 +133,14 @@ class Detector:
         }
         lists = self.scripts.values()
         self.genders = {name: sex for parts in lists for sex in ("female", "male") for name in parts[sex]}
-        given, titles = ("|".join(map(regex.escape, words)) for words in (self.genders, names["titles"]))
-        caseless = (regex.escape(name) for parts in lists for name in parts["family"] if not name.istitle())
-        family = "|".join([r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)?", *caseless])
-        first_names = rf"(?:(?P<given>{given}) (?:\p{{Lu}}\. )?)"
-        opening = f"(?:{titles}) {first_names}{{0,3}}|{first_names}{{1,3}}"
-        self.person = regex.compile(rf"\b(?:{opening})(?P<family>{family})\b")
+        self.families = {name for parts in lists for name in parts["family"] + parts.get("female_family", [])}
+        self.titles = {title: sex for sex, listed in names["titles"].items() for title in listed}
+        given, titles = ("|".join(map(regex.escape, words)) for words in (self.genders, self.titles))
+        caseless = sorted(regex.escape(name) for name in {*self.genders, *self.families} if not name.istitle())
+        word = "|".join([r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)?", *caseless])
+        part = rf"(?!(?:{titles}) )(?:\p{{Lu}}\. ){{0,3}}(?:(?:{PARTICLES}) )?(?P<part>{word})\b"
+        titled = rf"(?:(?P<title>{titles}) ){{1,3}}{part}(?: {part}){{0,3}}"
+        self.person = regex.compile(rf"\b(?:{titled}|(?P<part>{given})(?: {part}){{1,3}})")
         self.patterns = {kind: regex.compile(form.pattern) for kind, form in FORMATS.items()}
         self.hints = {kind: form.hint for kind, form in FORMATS.items()} | {"person": f"(?:{given}|{titles}) "}
 
@@ -137,9 +165,22 @@ class Detector:
         """Each part of a full name, wherever the text has it, so that 'Smith' goes on to mean 'Jane Smith'."""
         kinds = {}
         for match in self.person.finditer(text):
-            for name in (*match.captures("given"), *match["family"].split("-")):
-                kinds[name.lower()] = f"{self.genders.get(name, 'family')}_name"
+            for name, kind in self._name_kinds(match.captures("title"), match.captures("part")):
+                if kind != GIVEN_NAME or name.lower() not in kinds:
+                    kinds[name.lower()] = kind
         if kinds:
             for word in regex.finditer(r"\b(?:\p{Lu}['’])?[\p{Lu}\p{Lo}][\p{L}\p{M}]+\b", text):
                 if kind := kinds.get(word[0].lower()):
                     yield Mention(*word.span(), kind, word[0].lower())
+
+    def _name_kinds(self, titles: list[str], parts: list[str]) -> Iterator[tuple[str, str]]:
+        """A listed name is what its list says. Any other is a family name, unless it is the first of several parts."""
+        told = [*map(self.titles.get, titles), *map(self.genders.get, parts[:-1])]
+        first = next((f"{sex}_name" for sex in told if sex in ("female", "male")), GIVEN_NAME)
+        for place, part in enumerate(parts):
+            for name in part.split("-"):
+                if sex := self.genders.get(name.capitalize()):
+                    yield name, f"{sex}_name"
+                else:
+                    is_given = place == 0 and len(parts) > 1 and name.capitalize() not in self.families
+                    yield name, first if is_given else FAMILY_NAME

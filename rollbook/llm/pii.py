@@ -3,7 +3,7 @@
 A surrogate is a keyed function of the entity, so all mentions in all documents agree without any lookup. That alone
 could give two entities one surrogate, or turn one into another real entity of the corpus. The distinct entities are
 therefore checked against each other in joins, and those that collide draw again. Only the documents with such an
-entity need to be told, so the texts themselves are usually not shuffled.
+entity, or with a name whose gender other texts settle, need to be told, so the texts are usually not shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import map_texts
 from rollbook.llm.corpus import lookup_side, unpack, whole_text
-from rollbook.llm.entities import Detector, Mention, standard_names
+from rollbook.llm.entities import FEMALE_NAME, GIVEN_NAME, MALE_NAME, Detector, Mention, standard_names
 from rollbook.llm.surrogates import invent, spell_like
 from rollbook.operators.keyed import aggregate, join_groups, totals, union_all
 from rollbook.scratch import materialize
@@ -28,6 +28,9 @@ ATTEMPTS_PER_ROUND = 8
 MAX_ROUNDS = 16
 ENTITIES_PER_STEP = 2048
 
+# The last resort for a given name's gender: last letters that are mostly female, in each packaged script.
+FEMALE_ENDING = "[aeаяαηाीة]$"
+
 
 def pseudonymize(
     docs: DataFrame, key: str | None, *, names: Mapping | None = None, spans: str | None = "surrogates"
@@ -51,16 +54,17 @@ def pseudonymize(
     listed = map_texts(docs.select(*hashed), entities, "entities array<struct<kind string, value string>>")
     mentions = materialize(listed.select("text_hash", F.inline("entities")).distinct())
     secret = (_derived_key(mentions) if key is None else key).encode()
-    redrawn = assign_surrogates(mentions.select(*ENTITY), secret, detector).where("attempt > 0")
-    per_text = F.collect_list(F.struct(*ENTITY, "attempt"))
-    notes = aggregate(mentions.join(redrawn, ENTITY), ["text_hash"], redrawn=per_text)
+    settled = _with_settled_kinds(mentions)
+    assigned = settled.join(assign_surrogates(settled.select(*ENTITY), secret, detector), ENTITY)
+    unforeseen = assigned.where((F.col("attempt") > 0) | (F.col("kind") != F.col("seen_as")))
+    notes = aggregate(unforeseen, ["text_hash"], redrawn=F.collect_list(F.struct("seen_as", "value", "surrogate")))
 
     def rewrite(texts: pa.Array, noted: pa.Array) -> list:
         found = _detect(detector, texts)
         changed, spans = [None] * len(texts), [[]] * len(texts)
         for row in (row for row, mentions in enumerate(found) if mentions):
-            attempts = {(note["kind"], note["value"]): note["attempt"] for note in noted[row].as_py() or ()}
-            changed[row], spans[row] = _rewritten(texts[row].as_py(), found[row], attempts, secret, detector)
+            told = {(note["seen_as"], note["value"]): note["surrogate"] for note in noted[row].as_py() or ()}
+            changed[row], spans[row] = _rewritten(texts[row].as_py(), found[row], told, secret, detector)
         return [pc.coalesce(pa.array(changed, texts.type), texts), spans]
 
     # Inside ``row`` the text shrinks to a mark of whether it is null, so that it is sent to Python only once.
@@ -97,6 +101,16 @@ def assign_surrogates(entities: DataFrame, key: bytes, detector: Detector) -> Da
     raise ValueError(f"The corpus leaves too few unused values of the kind {pending.first().kind}.")
 
 
+def _with_settled_kinds(mentions: DataFrame) -> DataFrame:
+    """Give a name that its text left open the ``kind`` that most other texts give it; ``seen_as`` keeps the old one."""
+    seen, is_open = mentions.withColumn("seen_as", F.col("kind")), F.col("kind") == GIVEN_NAME
+    votes = aggregate(mentions.where(F.col("kind").endswith("_name") & ~is_open), ENTITY, texts=F.count("*"))
+    usual = aggregate(votes, ["value"], usual=F.max_by("kind", F.struct("texts", "kind")))
+    by_ending = F.when(F.col("value").rlike(FEMALE_ENDING), FEMALE_NAME).otherwise(MALE_NAME)
+    voted = join_groups(seen.where(is_open), usual, ["value"], "left")
+    return union_all(seen.where(~is_open), voted.withColumn("kind", F.coalesce("usual", by_ending)).drop("usual"))
+
+
 def _candidates(entities: DataFrame, key: bytes, attempts: range, detector: Detector) -> DataFrame:
     names = detector.scripts
 
@@ -127,11 +141,11 @@ def _detect(detector: Detector, texts: pa.Array) -> list[list[Mention]]:
 
 
 def _rewritten(
-    text: str, mentions: list[Mention], attempts: Mapping[tuple[str, str], int], key: bytes, detector: Detector
+    text: str, mentions: list[Mention], told: Mapping[tuple[str, str], str], key: bytes, detector: Detector
 ) -> tuple[str, list[tuple[str, int, int]]]:
     pieces, spans, read, shift = [], [], 0, 0
     for start, end, kind, value in mentions:
-        surrogate = invent(key, kind, value, attempts.get((kind, value), 0), detector.scripts)
+        surrogate = told.get((kind, value)) or invent(key, kind, value, 0, detector.scripts)
         written = spell_like(text[start:end], kind, surrogate)
         pieces += [text[read:start], written]
         spans.append((kind, start + shift, start + shift + len(written)))

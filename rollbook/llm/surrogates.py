@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from ipaddress import ip_address
 from random import Random
 
-from rollbook.llm.entities import iban_remainder, luhn_sum, script_of
+from rollbook.llm.entities import STREET_WORDS, iban_remainder, luhn_sum, script_of
 
 # From this attempt on, the candidates come from a larger space than the entity's exact format or a list of names.
 WIDENING_ATTEMPT = 9
 
+VOWELS, CONSONANTS = "aeiou", "bdfgklmnprstv"
 OCTETS_BY_DIGITS = {1: (1, 9), 2: (10, 99), 3: (100, 223)}
 
 NameLists = Mapping[str, Mapping[str, Sequence[str]]]
@@ -42,6 +43,8 @@ def invent(key: bytes, kind: str, value: str, attempt: int, names: NameLists) ->
         return ip_address(re.sub(r"\w+", lambda group: _hexadecimal(len(group[0]), random), value)).compressed
     if kind in ("phone", "national_id"):
         return f"{random.randint(2, 8)}{_redraw(value[1:], random)}"
+    if kind == "street":
+        return re.sub(rf"({STREET_WORDS})|\w", lambda found: found[1] or _same_sound(found[0], random), value)
     if re.fullmatch("[0-9a-f]*[a-f][0-9a-f]*", value[:256]):
         return _hexadecimal(len(value), random)
     return _redraw(value + "0" * widening, random)
@@ -56,7 +59,7 @@ def spell_like(mention: str, kind: str, surrogate: str) -> str:
         return surrogate
     if mention.isupper():
         return surrogate.upper()
-    if kind == "email":
+    if kind in ("email", "street"):
         capitals = {place for place, sign in enumerate(mention) if sign.isupper()}
         return "".join(sign.upper() if place in capitals else sign for place, sign in enumerate(surrogate))
     return surrogate.capitalize() if kind.endswith("_name") else surrogate
@@ -77,8 +80,18 @@ def _name(part: str, value: str, widening: int, names: NameLists, random: Random
         return _redraw(value + value[-1] * widening, random)
     if part == "family" and value.endswith(tuple(lists.get("female_endings", ()))):
         part = "female_family"
-    openings = [name[: random.randint(2, 4)] for name in random.choices(lists[part], k=widening)]
-    return "".join([*openings, random.choice(lists[part])]).lower()
+    stock = [*lists["female"], *lists["male"]] if part == "given" else lists[part]
+    openings = [name[: random.randint(2, 4)] for name in random.choices(stock, k=widening)]
+    return "".join([*openings, random.choice(stock)]).lower()
+
+
+def _same_sound(sign: str, random: Random) -> str:
+    """A vowel for a vowel and a consonant for a consonant, so that a word can still be spoken; a digit is never 0."""
+    if sign.isdigit():
+        return str(random.randint(1, 9))
+    if script_of(sign) != "LATIN":
+        return _redraw(sign, random)
+    return random.choice(VOWELS if unicodedata.normalize("NFD", sign)[0] in VOWELS else CONSONANTS)
 
 
 def _redraw(text: str, random: Random) -> str:
