@@ -20,7 +20,10 @@ from rollbook.workspace import Workspace
 VALID = "ok"
 
 # Policy levels under which personal data may leave the platform, and the fields that count as personal.
-PROTECTED_LEVELS = ("PASSWORD_PROTECTED_DATASET", "TEXT_KEY_ENCRYPTED_DATASET", "PUBLIC_KEY_ENCRYPTED_DATASET")
+PASSWORD_LEVEL = "PASSWORD_PROTECTED_DATASET"
+TEXT_KEY_LEVEL = "TEXT_KEY_ENCRYPTED_DATASET"
+PUBLIC_KEY_LEVEL = "PUBLIC_KEY_ENCRYPTED_DATASET"
+PROTECTED_LEVELS = (PASSWORD_LEVEL, TEXT_KEY_LEVEL, PUBLIC_KEY_LEVEL)
 PERSONAL_FIELDS = ("email", "phone", "username")
 
 

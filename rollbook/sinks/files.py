@@ -20,7 +20,7 @@ _FILE_SYSTEM_OPTIONS = {
 _PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # A partitioned write costs per file rather than per byte, so it should use every core even for few bytes.
-_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
@@ -37,6 +37,6 @@ def write_files(
     """
     settings = _PRUNABLE_TIMES
     if partition_by:
-        rows, settings = rows.hint("rebalance", *partition_by), settings | _ALL_CORES
+        rows, settings = rows.hint("rebalance", *partition_by), settings | ALL_CORES
     with configured(rows.sparkSession, settings):
         writer(rows, file_format).options(**options).partitionBy(*partition_by).save(folder)

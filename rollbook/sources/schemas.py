@@ -59,6 +59,8 @@ SCHEMAS = {
         courseid string, batchid string, name string, status int, startdate string, start_date timestamp,
         enddate string, end_date timestamp, enrollmentenddate string, enrollment_enddate timestamp,
         enrollmenttype string, createdfor array<string>, cert_templates map<string, map<string, string>>""",
+    "report_file": "file_id bigint, request_id string, name string, content string",
+    "tenant_key": "key_id bigint, orgid string, public_key string, private_key string",
 }
 
 KEYS = {
@@ -74,4 +76,6 @@ KEYS = {
     "geo_location": ["id"],
     "content_catalog": ["identifier"],
     "course_batch": ["courseid", "batchid"],
+    "report_file": ["file_id"],
+    "tenant_key": ["key_id"],
 }

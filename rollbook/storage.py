@@ -18,6 +18,11 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, also where ``path`` leaves out the scheme or is relative."""
+        return self._system.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match ``pattern``."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
