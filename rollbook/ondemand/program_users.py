@@ -188,7 +188,7 @@ def program_reports(rows: DataFrame, layout: Layout, settings: Settings) -> Repo
     line = F.when(F.col("personal"), csv_line(*layout)).otherwise(csv_line(*impersonal))
     return Reports(
         files.select("path", header.alias("header")),
-        rows.join(files, "path").select("path", line.alias("line"), "line_number"),
+        materialize(rows.join(files, "path").select("path", line.alias("line"), "line_number")),
     )
 
 

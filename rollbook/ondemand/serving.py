@@ -38,7 +38,7 @@ from rollbook.ondemand.queue import (
 from rollbook.ondemand.rollup import roll_up
 from rollbook.ondemand.throttle import CHANNEL, first_pass, lined_up, with_pass_number
 from rollbook.ondemand.validation import reason_message, with_policy, with_reason
-from rollbook.operators.keyed import aggregate, join_groups, union_all
+from rollbook.operators.keyed import aggregate, join_groups, union_all, with_group_totals
 from rollbook.plans.batches import BATCH
 from rollbook.reports.batch_report import REPORT_LEVELS, BatchReport, published_batches, report_path
 from rollbook.reports.progress import ProgressReport, best_attempt_scores, counter_scores
@@ -69,7 +69,7 @@ class QueueRun:
     """One trip from the stored queue back to the stored queue.
 
     It makes one throttled pass, or with ``drain`` as many as the requests need. The requests of one channel for one
-    batch then share a report, which is computed once.
+    batch then share a report, which is computed once. The platform's own requests share that of the course's owner.
     """
 
     workspace: Workspace
@@ -147,7 +147,7 @@ class QueueRun:
     def _deliver(self, due: DataFrame) -> DataFrame:
         """Write the reports of the units that fit their channels' limits, and a manifest that lists them."""
         workspace, settings = self.workspace, self.workspace.settings
-        level, owner = ("channel", "requested_channel") if self.drain else ("request", "request_id")
+        due, level, owner = (_with_holder(due), "channel", "holder") if self.drain else (due, "request", "request_id")
         folder, levels = workspace.run_folder("requested-reports"), ("job", level, *REPORT_LEVELS)
         due = due.withColumn("path", F.concat_ws("/", "job_id", file_name(owner), report_path(report_kind(), settings)))
         files = materialize(due.dropDuplicates(["path"])) if self.drain else due
@@ -171,6 +171,18 @@ class QueueRun:
         return delivered
 
 
+def _with_holder(due: DataFrame) -> DataFrame:
+    """Add the ``holder``, the channel in whose folder a unit's report is written.
+
+    The platform acts for a course's owner and gets the very same report, so it needs no copy of one that is due for
+    the owner anyway. No channel ever holds a report that it has not been granted itself.
+    """
+    channel, same_report = F.col("requested_channel"), ["job_id", *BATCH, "requester", "sees_all"]
+    marked = with_group_totals(due, same_report, requester_asks=F.bool_or(channel == F.col("requester")))
+    holder = F.when(F.col("requester_asks"), F.col("requester")).otherwise(channel)
+    return marked.select(*due.columns, holder.alias("holder"))
+
+
 def _batch_results(requests: DataFrame, delivered: DataFrame) -> DataFrame:
     """The input of :func:`roll_up`. Refused units only fail a request that has nothing else to run."""
     runnable, message = F.col("open_units") > 0, F.coalesce("message", "refusal").alias("message")

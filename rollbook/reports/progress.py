@@ -117,7 +117,9 @@ class ProgressReport(BatchReport):
         courses = catalog.join(batches, catalog["identifier"] == batches["courseid"], "left_semi")
         assessments = materialize(course_assessments(courses, workspace.settings).join(batches, "courseid"))
 
-        enrolments = unit_enrolments(workspace, units).withColumns(
+        units = units.withColumn("syllabus", F.struct("outline", "optionalnodes"))
+        syllabuses = units.select(*BATCH, "syllabus").distinct().select("*", "syllabus.*")
+        enrolments = unit_enrolments(workspace, units).join(F.broadcast(syllabuses), BATCH).withColumns(
             {
                 "enrolment_date": printed_day(enrolment_time()),
                 "completion_date": printed_day("completedon"),
@@ -125,9 +127,9 @@ class ProgressReport(BatchReport):
                 "progress": course_progress(),
             }
         )
-        learners = visible(enrolments, self.profiles(workspace, enrolments))
-        scored = learners.join(self.scores(workspace, assessments), ENROLMENT, "left")
-        return scored.select("path", "batchid", *PROGRESS_LAYOUT, "scores").fillna("")
+        scored = enrolments.join(self.scores(workspace, assessments), ENROLMENT, "left")
+        learners = scored.join(self.profiles(workspace, enrolments), "userid")
+        return visible(learners, units, "syllabus").select("path", "batchid", *PROGRESS_LAYOUT, "scores").fillna("")
 
     def render(self, rows: DataFrame, units: DataFrame) -> Reports:
         """Give each file a score column for every assessment that one of its learners has a score for."""

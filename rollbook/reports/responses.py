@@ -7,12 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.json import display_json
+from rollbook.functions.json import display_json, record
 from rollbook.functions.text import or_empty
 from rollbook.operators.keyed import totals
 from rollbook.plans.attempts import ENROLMENT_NAMES, by_enrolment
 from rollbook.plans.batches import BATCH, BatchIds
-from rollbook.reports.batch_report import LEADING_COLUMNS, BatchReport, unit_enrolments, visible
+from rollbook.reports.batch_report import LEADING_COLUMNS, BatchReport, of_units, unit_enrolments, visible
 from rollbook.sinks.reports import Layout
 from rollbook.sources.archive import AttemptArchive
 from rollbook.workspace import Workspace
@@ -35,24 +35,29 @@ RESPONSE_LAYOUT = LEADING_COLUMNS | {
 }
 
 
+def shown_questions() -> Column:
+    """An attempt's questions as the report shows them, which takes far less room than their lists of maps."""
+    return F.transform(
+        "question",
+        lambda entry: record(
+            question_id=entry["id"],
+            question_type=entry["type"],
+            question_title=entry["title"],
+            question_description=entry["description"],
+            options=display_json(entry["params"]),
+            response=display_json(entry["resvalues"]),
+            duration=F.round(entry["duration"]).cast("long"),
+            score=entry["score"],
+            max_score=entry["max_score"],
+        ),
+    )
+
+
 def question_rows(attempts: DataFrame) -> DataFrame:
-    """One row per question entry, numbered from 1; an attempt without entries gives an empty row numbered 0."""
+    """One row per shown question, numbered from 1; an attempt without entries gives an empty row numbered 0."""
     entries = attempts.select("*", F.posexplode_outer("question").alias("position", "entry"))
-    entry, exists = F.col("entry"), F.col("position").isNotNull()
-    return entries.withColumns(
-        {
-            "entry_no": F.zeroifnull(F.col("position") + 1),
-            "attempted_on": F.col("last_attempted_on"),
-            "question_id": entry["id"],
-            "question_type": entry["type"],
-            "question_title": entry["title"],
-            "question_description": entry["description"],
-            "duration": F.round(entry["duration"]).cast("long"),
-            "score": entry["score"],
-            "max_score": entry["max_score"],
-            "options": F.when(exists, display_json(entry["params"])),
-            "response": F.when(exists, display_json(entry["resvalues"])),
-        }
+    return entries.select("*", "entry.*").withColumns(
+        {"entry_no": F.zeroifnull(F.col("position") + 1), "attempted_on": F.col("last_attempted_on")}
     )
 
 
@@ -67,13 +72,13 @@ class ResponseReport(BatchReport):
         attempts, keys = by_enrolment(self._attempts(workspace, units)), BATCH
         if self.whole_course:
             attempts, keys = attempts.drop("batchid"), ["courseid"]
-        learners = visible(unit_enrolments(workspace, units), workspace.read("user_account"))
+        learners = visible(unit_enrolments(workspace, units).join(workspace.read("user_account"), "userid"), units)
         names = workspace.read("content_catalog").select(
             F.col("identifier").alias("content_id"), F.col("name").alias("content_name")
         )
-        # The first join keeps the attempts of other batches, by far the widest rows, out of the shuffle.
-        shown = attempts.join(units, keys, "left_semi").join(learners, ["userid", *keys])
-        questions = question_rows(shown.join(names, "content_id", "left"))
+        shown = of_units(attempts, units, keys).join(learners, [*keys, "userid"]).join(names, "content_id", "left")
+        # Attempts at one content repeat its questions. Side by side, they compress well on their way to the files.
+        questions = question_rows(shown.sortWithinPartitions("path", "content_id"))
         if self.with_archive:
             listed = F.array_position(F.concat("earlier_ids", "question_ids"), or_empty("question_id"))
             questions = questions.where(listed == F.size("earlier_ids") + F.greatest("entry_no", F.lit(1)))
@@ -81,14 +86,16 @@ class ResponseReport(BatchReport):
 
     def _attempts(self, workspace: Workspace, units: DataFrame) -> DataFrame:
         """With the archive, each row lists its ``question_ids`` and those of the attempt's rows that go before it."""
-        live = workspace.read("assessment_aggregator").withColumn("origin", F.lit("live"))
+        condensed = {"question": shown_questions()}
+        live = workspace.read("assessment_aggregator").withColumns(condensed).withColumn("origin", F.lit("live"))
         if not self.with_archive:
             return live
         # The catalog bounds these ids. As constants they keep the archive's other folders closed.
         folders = totals(units, batch_id=F.collect_set("batchid"), course_id=F.collect_set("courseid"))
         archived = AttemptArchive(workspace).read(**folders | ({"batch_id": None} if self.whole_course else {}))
-        both = live.unionByName(archived.withColumn("origin", F.lit("archive")).select(*live.columns))
-        ids = F.when(F.size("question") > 0, F.transform("question.id", or_empty)).otherwise(F.array(F.lit("")))
+        both = live.unionByName(archived.withColumns(condensed | {"origin": F.lit("archive")}).select(*live.columns))
+        listed = F.transform("question.question_id", or_empty)
+        ids = F.when(F.size("question") > 0, listed).otherwise(F.array(F.lit("")))
         live_first = Window.partitionBy(*ENROLMENT_NAMES, "attempt_id").orderBy(F.col("origin") != "live", "content_id")
         earlier = F.collect_list("question_ids").over(live_first.rowsBetween(Window.unboundedPreceding, -1))
         selected = both.where(F.col("course_id").isin(folders["course_id"]))

@@ -53,8 +53,9 @@ class UserInfoReport(BatchReport):
             F.col("object_id").alias("courseid"),
             printed_day("last_updated_on").alias("consent_date"),
         )
-        consenting = unit_enrolments(workspace, units).join(consents, ["userid", "requester", "courseid"])
-        shown = visible(consenting, self.profiles(workspace, consenting)).withColumns(
+        consenting = unit_enrolments(workspace, units).join(consents, ["userid", "courseid"])
+        learners = consenting.join(self.profiles(workspace, consenting), "userid")
+        shown = visible(learners, units, "requester").withColumns(
             {
                 "username": full_name(),
                 "email": readable_contact("email", settings),

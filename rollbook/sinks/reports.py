@@ -6,20 +6,25 @@ rows, so their lines are rendered as a column and written as text, each report i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.keyed import aggregate
+from rollbook.operators.keyed import aggregate, totals
 from rollbook.scratch import materialize
+from rollbook.sinks.blocks import packed, unpacked
 from rollbook.sinks.files import writer
 from rollbook.sources.formats import CSV_DIALECT
 
 Layout = Mapping[str, str]
 """The columns of a report, in order, each with its heading."""
 
+# About as much text as one task can sort in memory.
+BYTES_PER_TASK = 128 * 2**20
+
 
 def report_location(folder: str, levels: Sequence[str]) -> Column:
     """The folder into which :meth:`Reports.write` puts the report of ``path``."""
@@ -78,36 +83,44 @@ class Reports:
         return Reports(self.headers.join(wanted, "path", "left_semi"), self.lines.join(wanted, "path", "left_semi"))
 
     def measured(self) -> Reports:
-        """Render the lines once, and add to each header the ``report_rows`` and their ``file_size`` with one header."""
-        lines = materialize(self.lines)
-        body = aggregate(lines, ["path"], report_rows=F.count("*"), file_size=F.sum(F.octet_length("line") + 1))
-        sized = self.headers.join(body, "path", "left").fillna(0)
+        """Add to each header the ``report_rows`` and their ``file_size`` with one header.
+
+        The lines are not kept, since they take many times the room of the rows from which they can be rendered again.
+        """
+        sized = self.headers.join(self._body_sizes(), "path", "left").fillna(0)
         header_size = F.zeroifnull(F.octet_length("header") + 1)
-        return Reports(materialize(sized.withColumn("file_size", F.col("file_size") + header_size)), lines)
+        return Reports(materialize(sized.withColumn("file_size", F.col("file_size") + header_size)), self.lines)
 
     def write(self, folder: str, rows_per_file: int, levels: Sequence[str] = ("report",)) -> None:
         """Write every report under the new ``folder``, with one subfolder ``<level>=<step>`` per step of its path.
 
         At any size a report is a folder of parts, each of which has the header, and whose names sort in the order of
-        the lines. It gets one task per ``rows_per_file`` lines, up to the session's number of shuffle partitions.
+        the lines. It gets one task per ``rows_per_file`` lines, up to the job's number of tasks: the session's shuffle
+        partitions, or more where each would have to sort over ``BYTES_PER_TASK``.
         """
-        tasks = int(self.lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = self.headers if "report_rows" in self.headers.columns else materialize(self._body_sizes())
+        needed = math.ceil(totals(sizes, size=F.zeroifnull(F.sum("file_size")))["size"] / BYTES_PER_TASK)
+        tasks = max(needed, int(self.lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         task = F.pmod(F.xxhash64("path"), tasks - F.col("parts") + 1) + F.col("part")
+        lines = self._in_parts(sizes, rows_per_file, tasks)
+        # Numbered lines have to be sorted one by one, and little text does not repay being packed.
+        if needed > 1 and "line_number" not in self.lines.columns:
+            dealt = unpacked(packed(lines).repartitionById(tasks, task.cast("int")))
+        else:
+            dealt = lines.repartitionById(tasks, task.cast("int"))
         text = (
-            self._in_parts(rows_per_file, tasks)
-            .repartitionById(tasks, task.cast("int"))
-            .withColumns({level: F.split("path", "/")[place] for place, level in enumerate(levels)})
+            dealt.withColumns({level: F.split("path", "/")[place] for place, level in enumerate(levels)})
             .sortWithinPartitions(*levels, "line_number")
             .select(*levels, "line")
         )
         writer(text, "text").option("maxRecordsPerFile", 0).partitionBy(*levels).save(folder)
 
-    def _in_parts(self, rows_per_file: int, tasks: int) -> DataFrame:
+    def _body_sizes(self) -> DataFrame:
+        return aggregate(self.lines, ["path"], report_rows=F.count("*"), file_size=F.sum(F.octet_length("line") + 1))
+
+    def _in_parts(self, sizes: DataFrame, rows_per_file: int, tasks: int) -> DataFrame:
         """Header and body lines, each with its ``part`` and the number of ``parts`` of its report."""
-        is_measured = "report_rows" in self.headers.columns
-        counts = self.headers if is_measured else aggregate(self.lines, ["path"], report_rows=F.count("*"))
-        large = counts.where(F.col("report_rows") > rows_per_file).select("path", "report_rows")
-        large = large if is_measured else materialize(large)
+        large = materialize(sizes.where(F.col("report_rows") > rows_per_file).select("path", "report_rows"))
         parts = F.least(F.ceil(F.coalesce("report_rows", F.lit(1)) / rows_per_file), F.lit(tasks)).alias("parts")
         if "line_number" in self.lines.columns:
             order = F.col("line_number")
