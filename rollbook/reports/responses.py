@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.json import display_json, record
 from rollbook.functions.text import or_empty
 from rollbook.operators.keyed import totals
-from rollbook.plans.attempts import ENROLMENT_NAMES, by_enrolment
+from rollbook.plans.attempts import by_enrolment
 from rollbook.plans.batches import BATCH, BatchIds
 from rollbook.reports.batch_report import LEADING_COLUMNS, BatchReport, of_units, unit_enrolments, visible
 from rollbook.sinks.reports import Layout
@@ -87,7 +87,7 @@ class ResponseReport(BatchReport):
     def _attempts(self, workspace: Workspace, units: DataFrame) -> DataFrame:
         """With the archive, each row lists its ``question_ids`` and those of the attempt's rows that go before it."""
         condensed = {"question": shown_questions()}
-        live = workspace.read("assessment_aggregator").withColumns(condensed).withColumn("origin", F.lit("live"))
+        live = workspace.working_copy("assessment_aggregator").read(**condensed).withColumn("origin", F.lit("live"))
         if not self.with_archive:
             return live
         # The catalog bounds these ids. As constants they keep the archive's other folders closed.
@@ -96,9 +96,12 @@ class ResponseReport(BatchReport):
         both = live.unionByName(archived.withColumns(condensed | {"origin": F.lit("archive")}).select(*live.columns))
         listed = F.transform("question.question_id", or_empty)
         ids = F.when(F.size("question") > 0, listed).otherwise(F.array(F.lit("")))
-        live_first = Window.partitionBy(*ENROLMENT_NAMES, "attempt_id").orderBy(F.col("origin") != "live", "content_id")
+        attempt = Window.partitionBy("course_id", "batch_id", "user_id", "attempt_id")
+        live_first = attempt.orderBy(F.col("origin") != "live", "content_id")
         earlier = F.collect_list("question_ids").over(live_first.rowsBetween(Window.unboundedPreceding, -1))
-        selected = both.where(F.col("course_id").isin(folders["course_id"]))
+        # Dealt out by the keys of their join with the learners, attempts need one shuffle for that and the window.
+        learner = ["course_id", "user_id"] if self.whole_course else ["course_id", "batch_id", "user_id"]
+        selected = both.where(F.col("course_id").isin(folders["course_id"])).repartition(*learner)
         return selected.withColumn("question_ids", ids).withColumn("earlier_ids", F.flatten(earlier))
 
 

@@ -5,9 +5,12 @@ import hashlib
 from pyspark.sql import functions as F
 
 from rollbook.ondemand.serving import on_demand_all_reports_run
+from rollbook.reports.responses import response_report_with_archive
+from rollbook.session import configured
 from rollbook.sinks import reports
 from rollbook.sinks.blocks import packed, unpacked
 from rollbook.sinks.reports import Reports
+from rollbook.sources.archive import AttemptArchive
 from tests import rows
 from tests.support import read_csv, records, tuples
 
@@ -70,3 +73,38 @@ def test_the_platform_shares_a_report_that_the_owner_gets_anyway(platform):
     users = [sorted(row["User UUID"] for row in read_csv(url)) for url in (shared, alone, foreign)]
     assert users == [["guest", "own"], ["guest", "own"], ["guest"]]
     assert len(platform.files("requested-reports/**/*")) == 3
+
+
+def test_archived_attempts_are_shuffled_once_before_they_become_lines(spark, platform):
+    count, length = 200, 10_000
+    attempts = [rows.attempt(str(seed), question=[rows.question(title=noise(seed, length))]) for seed in range(count)]
+    platform.fill(
+        content_catalog=[rows.course(), rows.quiz()],
+        course_batch=[rows.batch()],
+        user_enrolments=[rows.enrolment(), *(rows.enrolment(noise(seed, 100)) for seed in range(2000))],
+        user_account=[rows.user(), *(rows.user(noise(seed, 100)) for seed in range(2000))],
+        assessment_aggregator=attempts,
+    )
+    AttemptArchive(platform.workspace()).store(platform.stored("assessment_aggregator"))
+    platform.fill(assessment_aggregator=[])
+    # Here as on a large platform, the catalog can be broadcast and the learners cannot.
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        stages = stages_of(spark, lambda: platform.run(response_report_with_archive))
+    titles = {row["Attempt Id"]: row["Question Title"] for row in platform.csv("response/*/*/*/*")}
+    assert titles == {str(seed): noise(seed, length) for seed in range(count)}
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 2.8 * count * length
+
+
+def test_wide_columns_are_condensed_before_rows_meet_their_deletions(spark, platform):
+    schema = "key int, text string"
+    table = platform.workspace().table("texts", schema, ["key"])
+    table.append(spark.createDataFrame([(key, noise(key, 100_000)) for key in range(4)], schema))
+    table.put(spark.createDataFrame([(1, "new")], schema), drop=spark.createDataFrame([(0,)], "key int"))
+    found = []
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = stages_of(spark, lambda: found.extend(tuples(table.read(text=F.length("text")))))
+    assert found == [(1, 3), (2, 100_000), (3, 100_000)]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 10_000
+
+    table.update(spark.createDataFrame([(2, "short")], schema))
+    assert tuples(table.read(text=F.length("text"))) == [(1, 3), (2, 5), (3, 100_000)]
